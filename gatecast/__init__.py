@@ -1,3 +1,10 @@
 """Gatecast: from raw flight records to evaluated arrival-delay models, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with the task, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -58,8 +58,7 @@ class Experiment:
         are somewhat optimistic. ``without_leaks`` avoids that.
         """
         featurizer = featurizer or Featurizer.fit(prepared, ROLES)
-        encoded = featurizer.transform(prepared)
-        vectors = _staged(encoded.with_rows(split(encoded.rows)), keep)
+        vectors = _vectorize(featurizer, split(featurizer.index(prepared)), keep)
         return cls(featurizer, vectors, Selection.fit(vectors, LABEL, selectors))
 
     @classmethod
@@ -69,7 +68,7 @@ class Experiment:
         """Drop rows without a label, split first, and fit everything on the training side only."""
         rows = split_by_flight(prepared.dropna(subset=LABEL))
         featurizer = Featurizer.fit(rows.where(IS_TRAIN), ROLES, drop_last=False)
-        vectors = _staged(featurizer.transform(rows), keep)
+        vectors = _vectorize(featurizer, featurizer.index(rows), keep)
         return cls(featurizer, vectors, Selection.fit(vectors.where(IS_TRAIN), LABEL, selectors))
 
     @cached_property
@@ -90,5 +89,6 @@ class Experiment:
         return local_table(spark, counts.items(), "selector string, n_features int")
 
 
-def _staged(vectors: Vectors, keep: Sequence[str]) -> Vectors:
-    return vectors.staged(*dict.fromkeys([*keep, LABEL, RECORD_ID, "side", "fold"]))
+def _vectorize(featurizer: Featurizer, indexed: DataFrame, keep: Sequence[str]) -> Vectors:
+    columns = dict.fromkeys([*keep, LABEL, *featurizer.vector_inputs, RECORD_ID, "side", "fold"])
+    return featurizer.vectorize(stage(indexed.select(*columns), "indexed"))

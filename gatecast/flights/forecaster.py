@@ -50,7 +50,8 @@ class Forecaster:
         training never met. No row is dropped, no label is filled, and ``flights`` may be a stream.
         """
         vectors = self.featurizer.transform(derive_categories(flights, keep), unfilled=[LABEL])
-        return predict(vectors, {"prediction": self.model}).drop(*VECTOR_COLUMNS)
+        scored, index = predict(vectors, {"prediction": self.model}), self.featurizer.encoder.index
+        return scored.withColumn("n_unseen", index.count_unseen()).drop(*index.outputs, *VECTOR_COLUMNS)
 
     def score_messages(self, takeoffs: DataFrame) -> DataFrame:
         """``message_id, prediction, n_unseen``, once per take-off message, in batch or stream.

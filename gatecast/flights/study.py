@@ -13,13 +13,14 @@ from gatecast.flights.preparation import read_records
 from gatecast.flights.schema import LABEL, MODELLED_NUMBERS, NUMERIC
 from gatecast.models.evaluation import regression_metrics
 from gatecast.models.training import Candidate, LinearSettings, TrainingSet, TreeSettings
-from gatecast.models.tuning import Model, Trial, Tuner, best_trial, predict
+from gatecast.models.tuning import Model, Trial, Tuner, predict
 from gatecast.operators.encoding import assemble_numeric
 from gatecast.operators.imputation import Imputer
 from gatecast.operators.profiling import preview
 from gatecast.operators.selection import SELECTORS, Selection
 from gatecast.operators.splitting import IS_TEST, IS_TRAIN, RECORD_ID
 from gatecast.operators.vectors import Vectors
+from gatecast.plans.concurrency import concurrently
 from gatecast.plans.staging import stage
 from gatecast.reporting import Report, to_console
 from gatecast.sources.tables import local_table
@@ -69,47 +70,53 @@ COMBINATIONS = tuple(
 )
 
 
+def chosen_parameters(
+    spark: SparkSession, combinations: Sequence[Combination], winners: Mapping[Combination, Trial]
+) -> DataFrame:
+    """Each combination's winning settings and ``cv_rmse``, or why it was ``skipped``."""
+
+    def row(combination: Combination) -> tuple:
+        won = winners.get(combination)
+        settings = asdict((won.candidate if won else combination.grid[0]).settings)
+        if not won:
+            settings.pop("reg_param", None)
+        if not won or combination.algorithm == "glm":
+            settings.pop("elastic_net_param", None)
+        outcome = (won.mean_rmse, None) if won else (None, "the selector keeps no slot")
+        return *combination, *map(settings.get, PARAMETER_TYPES), *outcome
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in PARAMETER_TYPES.items())
+    schema = f"algorithm string, selector string, {columns}, cv_rmse double, skipped string"
+    return local_table(spark, map(row, combinations), schema)
+
+
+def feasible_grids(
+    experiment: Experiment, combinations: Sequence[Combination] = COMBINATIONS
+) -> dict[Combination, list[Candidate]]:
+    """The grid of each combination whose selector keeps a slot. The others are skipped."""
+    return {c: c.grid for c in combinations if experiment.selection.sizes[c.selector]}
+
+
 @dataclass(frozen=True)
 class Study:
-    """The winning trial of each combination. One whose selector keeps no slot is skipped."""
+    """The winning trial of each feasible combination, and its model under the combination's name."""
 
     experiment: Experiment
     combinations: Sequence[Combination]
     winners: Mapping[Combination, Trial]
+    models: Mapping[str, Model]
 
     @classmethod
-    def tune(
-        cls,
-        experiment: Experiment,
-        combinations: Sequence[Combination] = COMBINATIONS,
-        validate_unopposed: bool = False,
-    ) -> "Study":
-        """Choose each combination's settings by the lowest mean error over the training folds."""
-        grids = {c: c.grid for c in combinations if experiment.selection.sizes[c.selector]}
-        trials = experiment.tuner.search(grids, validate_unopposed)
-        return cls(experiment, combinations, {c: best_trial(trials[c]) for c in grids})
-
-    @cached_property
-    def models(self) -> dict[str, Model]:
-        """The winners, refitted on the whole training side, under their combinations' names."""
-        return self.experiment.tuner.fit({c.name: won.candidate for c, won in self.winners.items()})
+    def run(cls, experiment: Experiment, combinations: Sequence[Combination] = COMBINATIONS) -> "Study":
+        """Choose settings by the lowest mean error over the folds, and refit on all training rows."""
+        tuned = experiment.tuner.tune(feasible_grids(experiment, combinations))
+        winners = {combination: trial for combination, (trial, _) in tuned.items()}
+        models = {combination.name: model for combination, (_, model) in tuned.items()}
+        return cls(experiment, combinations, winners, models)
 
     def parameters(self) -> DataFrame:
-        """Each combination's chosen settings and ``cv_rmse``, or why it was ``skipped``."""
-
-        def row(combination: Combination) -> tuple:
-            won = self.winners.get(combination)
-            settings = asdict((won.candidate if won else combination.grid[0]).settings)
-            if not won:
-                settings.pop("reg_param", None)
-            if not won or combination.algorithm == "glm":
-                settings.pop("elastic_net_param", None)
-            outcome = (won.mean_rmse, None) if won else (None, "the selector keeps no slot")
-            return *combination, *map(settings.get, PARAMETER_TYPES), *outcome
-
-        settings = ", ".join(f"{name} {kind}" for name, kind in PARAMETER_TYPES.items())
-        schema = f"algorithm string, selector string, {settings}, cv_rmse double, skipped string"
-        return local_table(self._spark, map(row, self.combinations), schema)
+        """The chosen settings. A model that had no rival was not validated and has no error."""
+        return chosen_parameters(self._spark, self.combinations, self.winners)
 
     def accuracy(self, vectors: Vectors) -> DataFrame:
         """``algorithm, selector, row_no, n_features, n_rows, rmse, r2`` on labelled vectors.
@@ -150,11 +157,16 @@ def compare(experiment: Experiment, report: Report = to_console) -> DataFrame:
     Returns ``algorithm, selector, row_no, n_features, n_train, n_test, rmse, r2``.
     """
     report("Features before and after selection", experiment.feature_counts())
-    study = Study.tune(experiment)
+    study = Study.run(experiment)
     report("Chosen parameters", study.parameters())
-    report("Test predictions beside their labels", study.sample_predictions())
-    n_train = experiment.vectors.rows.where(IS_TRAIN).count()
-    return study.accuracy(experiment.test).selectExpr(
+    rows = experiment.vectors.rows
+    accuracy, n_train, _ = concurrently(
+        rows.sparkSession,
+        lambda: study.accuracy(experiment.test),
+        rows.where(IS_TRAIN).count,
+        lambda: report("Test predictions beside their labels", study.sample_predictions()),
+    )
+    return accuracy.selectExpr(
         "* EXCEPT (n_rows, rmse, r2)", f"{n_train}L AS n_train", "n_rows AS n_test", "rmse", "r2"
     )
 

@@ -6,7 +6,7 @@ import numpy as np
 
 from gatecast.functions.sql import number_array
 
-QUADRATURE_POINTS = 64
+QUADRATURE_POINTS = 32
 
 
 def varies(value: str, where: str = "true") -> str:
@@ -29,17 +29,18 @@ def f_test_p_value(f_value: str, degrees: int) -> str:
     ``1 / sqrt(degrees)``, so Gauss-Legendre quadrature gives about ten significant digits from
     one degree of freedom to trillions, far into the tail.
     """
-    points, weights = np.polynomial.legendre.leggauss(QUADRATURE_POINTS)
-
-    def area_beyond(angle: str) -> str:
-        span = f"least(pi() / 2 - {angle}, {10 / math.sqrt(degrees)}D)"
-        log_cosine = f"log1p(-2 * pow(sin(({angle} + {span} * point) / 2), 2))"
-        heights = (
-            f"zip_with({number_array((points + 1) / 2, 'DOUBLE')},"
-            f" {number_array(weights, 'DOUBLE')},"
-            f" (point, weight) -> weight * coalesce(exp({degrees - 1}D * {log_cosine}), 0D))"
-        )
-        return f"({span} * aggregate({heights}, 0D, (total, height) -> total + height))"
-
-    tail = area_beyond(f"atan(sqrt({f_value} / {degrees}D))")
-    return f"CASE WHEN {f_value} IS NOT NULL THEN least(1D, {tail} / {area_beyond('0D')}) END"
+    nodes, weights = np.polynomial.legendre.leggauss(QUADRATURE_POINTS)
+    points, reach = (nodes + 1) / 2, min(math.pi / 2, 9 / math.sqrt(degrees))
+    # Near 0 a cosine rounds to 1, so its logarithm is taken by way of the sine of half the angle.
+    heights = np.exp((degrees - 1) * np.log1p(-2 * np.sin(reach * points / 2) ** 2))
+    shares = weights / (reach * weights @ heights)
+
+    span = f"least(pi() / 2 - angle, {reach}D)"
+    height = f"exp({degrees - 1}D * log1p(-2 * pow(sin((angle + {span} * point) / 2), 2)))"
+    slices = (
+        f"zip_with({number_array(points)}, {number_array(shares)},"
+        f" (point, share) -> share * coalesce({height}, 0D))"
+    )
+    tail = f"least(1D, {span} * aggregate({slices}, 0D, (area, slice) -> area + slice))"
+    angles = f"array(atan(sqrt({f_value} / {degrees}D)))"
+    return f"IF({f_value} IS NULL, NULL, transform({angles}, angle -> {tail})[0])"

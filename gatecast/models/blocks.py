@@ -1,0 +1,75 @@
+"""Sparse vectors inside a task, where NumPy sums them up before anything is shuffled."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+PADDING = -1
+
+# Larger blocks give fewer partial sums to shuffle. This size takes about 100 MB in a task.
+BLOCK_ROWS = 100_000
+
+
+class Block:
+    """Vectors as two matrices, ``slots`` and ``values``, padded with slot -1 and value 0."""
+
+    def __init__(self, slots: pa.ListArray, values: pa.ListArray):
+        lengths = slots.value_lengths().to_numpy()
+        listed = np.arange(lengths.max(initial=1)) < lengths[:, None]
+        self.slots = np.full(listed.shape, PADDING, dtype=np.int32)
+        self.slots[listed] = slots.flatten().to_numpy()
+        self.values = np.zeros(listed.shape)
+        self.values[listed] = values.flatten().to_numpy()
+        self._by_slot: tuple[np.ndarray, np.ndarray] | None = None
+        self._columns: dict[int, np.ndarray] = {}
+
+    def __len__(self) -> int:
+        return len(self.slots)
+
+    def places(self, slot: int) -> np.ndarray:
+        """Where a slot is listed, as positions in the flattened matrices."""
+        if self._by_slot is None:
+            order = np.argsort(self.slots, axis=None)
+            self._by_slot = order, self.slots.ravel()[order]
+        order, ascending = self._by_slot
+        start, end = ascending.searchsorted(np.array([slot, slot + 1], dtype=np.int32))
+        return order[start:end]
+
+    def column(self, slot: int) -> np.ndarray:
+        """Every row's value in a slot. The few slots that many rows list are remembered."""
+        if slot in self._columns:
+            return self._columns[slot]
+        places, column = self.places(slot), np.zeros(len(self))
+        column[places // self.slots.shape[1]] = self.values.ravel()[places]
+        if 8 * len(places) > len(self):
+            self._columns[slot] = column
+        return column
+
+
+def partial_sums(
+    rows: DataFrame, summarize: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Apply ``summarize`` to bounded blocks of rows. It yields lists of columns of ``schema``."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _merged(batches):
+            for columns in summarize(block):
+                yield pa.record_batch(list(columns), schema=arrow_schema)
+
+    return rows.mapInArrow(summarize_all, schema)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= BLOCK_ROWS:
+            yield pa.concat_batches(pending)
+            pending = []
+    if sum(map(len, pending)):
+        yield pa.concat_batches(pending)

@@ -5,17 +5,20 @@ One Spark aggregation gives those sums per fold. After it, every fold, penalty a
 slots is a small matrix problem that needs no further look at the data.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import functions as F
+import pandas as pd
+import pyarrow as pa
 
 from gatecast.functions.sql import quoted
+from gatecast.models.blocks import Block, partial_sums
 from gatecast.models.training import FoldError, LinearSettings, TrainingSet
+from gatecast.operators.selection import kept_numbers
+from gatecast.operators.vectors import VECTOR_COLUMNS
 
-# The label and the constant 1 join each vector as two extra terms, ahead of its slots.
+# A row's terms are its label, the constant 1, and then its slots.
 LABEL, ONE, FIRST_SLOT = 0, 1, 2
-LABEL_SLOT, ONE_SLOT = -2, -1
 
 # A variance below this share of the mean square is rounding error: the values are constant.
 CONSTANT_BELOW = 1e-12
@@ -27,98 +30,90 @@ TOLERANCE = 1e-12
 def sum_products(training: TrainingSet, slots: np.ndarray) -> np.ndarray:
     """Per fold, the matrix of summed products of the label, 1 and the ascending ``slots``.
 
-    A row has at most ``max_active + 2`` terms, so its cost is fixed. The result has a size that
-    depends on ``slots`` alone, which the caller bounds.
+    A row has at most ``max_active + 2`` non-zero terms, so its cost is fixed. The size of the
+    result depends on ``slots`` alone, which the caller bounds.
     """
-    term_slots = np.concatenate([[LABEL_SLOT, ONE_SLOT], slots]).astype(int)
-    terms = f"""filter(
-        zip_with(
-            concat(array({LABEL_SLOT}, {ONE_SLOT}), slots),
-            concat(array(double({quoted(training.label)}), 1D), slot_values),
-            (slot, value) -> named_struct('slot', slot, 'value', value)),
-        term -> term.slot IN ({", ".join(map(str, term_slots))}))"""
-    sums = (
-        training.vectors.rows.selectExpr("fold", f"{terms} AS terms")
-        .selectExpr("fold", "terms", "inline(terms) AS (slot_a, value_a)")
-        .selectExpr("fold", "slot_a", "value_a", "inline(terms) AS (slot_b, value_b)")
-        .where("slot_a <= slot_b")
-        .groupBy("fold", "slot_a", "slot_b")
-        .agg(F.expr("sum(value_a * value_b)"))
-        .toArrow()
-    )
-    fold, slot_a, slot_b, total = (column.to_numpy() for column in sums.columns)
-    a, b = np.searchsorted(term_slots, slot_a), np.searchsorted(term_slots, slot_b)
-    products = np.zeros((training.n_folds, len(term_slots), len(term_slots)))
-    products[fold, a, b] = products[fold, b, a] = total
-    return products
+    shape = (training.n_folds, FIRST_SLOT + len(slots), FIRST_SLOT + len(slots))
+
+    def products(rows: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+        block, folds = Block(rows["slots"], rows["slot_values"]), rows["fold"].to_numpy()
+        kept_nos, ones = kept_numbers(slots, block.slots.T), np.ones(len(block), dtype=int)
+        terms = np.vstack([LABEL * ones, ONE * ones, FIRST_SLOT + kept_nos])
+        values = np.vstack([rows["label"].to_numpy(), ones, block.values.T * (kept_nos >= 0)])
+        for i in range(len(terms)):
+            product = values[i] * values[i:]
+            cell, non_zero = (folds * shape[1] + terms[i]) * shape[2] + terms[i:], product != 0
+            groups, cells = pd.factorize(cell[non_zero])
+            yield [cells, np.bincount(groups, product[non_zero])]
+
+    label = f"double({quoted(training.label)}) AS label"
+    rows = training.vectors.rows.selectExpr(label, "fold", *VECTOR_COLUMNS)
+    sums = partial_sums(rows, products, "cell bigint, total double").groupBy("cell").sum("total")
+    cells, totals = (column.to_numpy() for column in sums.toArrow().columns)
+    fold, a, b = np.unravel_index(cells, shape)
+    matrices = np.zeros(shape)
+    matrices[fold, a, b] = matrices[fold, b, a] = totals
+    return matrices
+
+
+def solve(products: np.ndarray, grid: Sequence[LinearSettings]) -> list[tuple[float, np.ndarray]]:
+    """The intercept and weights for each of the settings, on the rows behind one matrix.
+
+    Ridge is solved exactly, and a penalty with an L1 share by coordinate descent. A constant slot
+    gets weight 0, and so do all slots if the label is constant.
+    """
+    n_rows = products[ONE, ONE]
+    if not n_rows:
+        raise ValueError("cannot fit a model without training rows")
+    means, mean_squares = products[ONE] / n_rows, products.diagonal() / n_rows
+    varies = mean_squares - means**2 > CONSTANT_BELOW * mean_squares
+    terms = np.flatnonzero(varies & varies[LABEL])
+    weights = np.zeros((len(grid), len(products)))
+    if len(terms) > 1:
+        deviations = np.sqrt((mean_squares - means**2)[terms])
+        correlations = products[np.ix_(terms, terms)]
+        correlations -= np.outer(n_rows * means[terms], means[terms])
+        correlations /= n_rows * deviations
+        correlations /= deviations[:, None]
+        scaled = _minimize(correlations[1:, 1:], correlations[0, 1:], deviations[0], grid)
+        weights[:, terms[1:]] = scaled * deviations[0] / deviations[1:]
+    return [(float(means[LABEL] - row @ means), row[FIRST_SLOT:]) for row in weights]
 
 
 def error_on(products: np.ndarray, intercept: float, weights: np.ndarray) -> FoldError:
-    """The error of a model on the rows behind one matrix of summed products."""
-    residual = np.concatenate([[-1.0, intercept], weights])
-    n_rows = products[ONE, ONE]
+    """The error of a model on the rows behind one matrix."""
+    residual, n_rows = np.concatenate([[-1.0, intercept], weights]), products[ONE, ONE]
     return FoldError(int(n_rows), float(np.sqrt(max(residual @ products @ residual, 0) / n_rows)))
 
 
-@dataclass(frozen=True)
-class LeastSquares:
-    """The standardized problem of one set of rows. Constant slots are left out and get weight 0."""
-
-    label_mean: float
-    label_deviation: float
-    means: np.ndarray
-    varying: np.ndarray
-    deviations: np.ndarray
-    correlations: np.ndarray
-    label_covariances: np.ndarray
-
-    @classmethod
-    def of(cls, products: np.ndarray) -> "LeastSquares":
-        """Centre and scale one matrix of summed products."""
-        if not products[ONE, ONE]:
-            raise ValueError("cannot fit a model without training rows")
-        moments = products / products[ONE, ONE]
-        means = moments[ONE]
-        covariances = moments - np.outer(means, means)
-        is_varying = covariances.diagonal() > CONSTANT_BELOW * moments.diagonal()
-        varying = np.flatnonzero(is_varying[FIRST_SLOT:] & is_varying[LABEL])
-        terms = varying + FIRST_SLOT
-        deviations = np.sqrt(covariances[terms, terms])
-        return cls(
-            label_mean=means[LABEL],
-            label_deviation=np.sqrt(covariances[LABEL, LABEL]) if is_varying[LABEL] else 1.0,
-            means=means[FIRST_SLOT:],
-            varying=varying,
-            deviations=deviations,
-            correlations=covariances[np.ix_(terms, terms)] / np.outer(deviations, deviations),
-            label_covariances=covariances[LABEL, terms] / deviations,
-        )
-
-    def solve(self, settings: LinearSettings) -> tuple[float, np.ndarray]:
-        """The intercept and weights: exact for ridge, by coordinate descent with an L1 share."""
-        l1 = settings.reg_param * settings.elastic_net_param
-        l2 = (settings.reg_param - l1) / self.label_deviation
-        if l1:
-            scaled = self._descend(l1, l2, settings.max_iter)
-        elif l2:
-            penalized = self.correlations + l2 * np.eye(len(self.varying))
-            scaled = np.linalg.solve(penalized, self.label_covariances)
+def _minimize(
+    among_slots: np.ndarray, with_label: np.ndarray, label_deviation: float, grid: Sequence[LinearSettings]
+) -> np.ndarray:
+    """One row of weights per settings, for slots and label scaled to unit deviation."""
+    penalties = np.array([settings.reg_param for settings in grid]) / label_deviation
+    l1 = penalties * [settings.elastic_net_param for settings in grid]
+    l2, sweeps = penalties - l1, np.array([settings.max_iter for settings in grid])
+    weights = np.zeros((len(grid), len(with_label)))
+    for max_sweeps in set(sweeps[l1 > 0]):
+        batch = (l1 > 0) & (sweeps == max_sweeps)
+        weights[batch] = _descend(among_slots, with_label, l1[batch], l2[batch], max_sweeps)
+    for i in np.flatnonzero(l1 == 0):
+        if l2[i]:
+            weights[i] = np.linalg.solve(among_slots + l2[i] * np.eye(len(with_label)), with_label)
         else:
-            scaled = np.linalg.lstsq(self.correlations, self.label_covariances)[0]
-        weights = np.zeros(len(self.means))
-        weights[self.varying] = scaled / self.deviations
-        return float(self.label_mean - weights @ self.means), weights
-
-    def _descend(self, l1: float, l2: float, max_sweeps: int) -> np.ndarray:
-        weights, unexplained = [0.0] * len(self.varying), self.label_covariances.copy()
-        for _ in range(max_sweeps):
-            largest_step = 0.0
-            for i, old in enumerate(weights):
-                pull = unexplained.item(i) + old
-                weights[i] = (pull - min(max(pull, -l1), l1)) / (1 + l2)
-                if step := weights[i] - old:
-                    unexplained -= step * self.correlations[i]
-                    largest_step = max(largest_step, abs(step))
-            if largest_step <= TOLERANCE * self.label_deviation:
-                break
-        return np.array(weights)
+            weights[i] = np.linalg.lstsq(among_slots, with_label)[0]
+    return weights
+
+
+def _descend(
+    among_slots: np.ndarray, with_label: np.ndarray, l1: np.ndarray, l2: np.ndarray, max_sweeps: int
+) -> np.ndarray:
+    weights, floor, shrink = np.zeros((len(l1), len(with_label))), -l1, 1 / (1 + l2)
+    for _ in range(max_sweeps):
+        before = weights.copy()
+        for i, (correlations, target) in enumerate(zip(among_slots, with_label, strict=True)):
+            pull = target - weights.dot(correlations) + weights[:, i]
+            weights[:, i] = (pull - np.minimum(np.maximum(pull, floor), l1)) * shrink
+        if np.abs(weights - before).max() <= TOLERANCE:
+            break
+    return weights

@@ -1,43 +1,26 @@
-"""Linear regression with elastic-net or ridge penalties."""
+"""Linear models: their weights and their predictions."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gatecast.models.least_squares import FIRST_SLOT, ONE, LeastSquares, error_on, sum_products
-from gatecast.models.training import (
-    Candidate,
-    FoldError,
-    LinearSettings,
-    TrainingSet,
-    require_rows_in_every_fold,
-)
+from gatecast.functions.sql import quoted
 from gatecast.operators.vectors import Vectors
-from gatecast.plans.limits import ONE_PASS_SLOTS
 from gatecast.plans.lookup import LookupTable
 
 INTERCEPT_SLOT = -1
 
-# A ridge model is defined as the exact minimizer, so MLlib may iterate until it stops improving.
-RIDGE_MAX_ITER = 2000
-RIDGE_TOLERANCE = 1e-14
-
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
     """An intercept, and a weight for each of some ascending slots."""
 
     intercept: float
-    slots: np.ndarray
     weights: np.ndarray
+    slots: np.ndarray
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``slot, weight``, with the intercept in slot -1."""
@@ -50,7 +33,7 @@ class LinearModel:
         """The model that ``to_table`` describes."""
         columns = table.select("slot", "weight").toArrow().sort_by("slot").columns
         slots, weights = (column.to_numpy() for column in columns)
-        return cls(float(weights[0]), slots[1:], weights[1:])
+        return cls(float(weights[0]), weights[1:], slots[1:])
 
 
 def predict_linear(vectors: Vectors, models: Mapping[str, LinearModel]) -> DataFrame:
@@ -60,122 +43,13 @@ def predict_linear(vectors: Vectors, models: Mapping[str, LinearModel]) -> DataF
     for i, model in enumerate(models.values()):
         weights[np.searchsorted(slots, model.slots), i] = model.weights
     by_slot = pa.ListArray.from_arrays(np.arange(len(slots) + 1) * len(models), weights.ravel())
-    entries = pa.table({"slot": slots.astype(np.int32), "weights": by_slot})
-    table = LookupTable(vectors.rows.sparkSession.createDataFrame(entries), len(slots), weights.nbytes)
-
-    def prediction(i: int, intercept: float) -> str:
-        terms = f"transform(slot_values, (value, at) -> value * coalesce(_weights[at][{i}], 0D))"
-        return f"aggregate({terms}, {intercept}D, (total, term) -> total + term)"
-
-    predictions = {
-        name: F.expr(prediction(i, model.intercept)) for i, (name, model) in enumerate(models.items())
-    }
-    return vectors.look_up(table, "_weights").withColumns(predictions).drop("_weights")
-
-
-class LinearTrainer:
-    """Fits and validates linear candidates.
-
-    All selectors within the one-pass limit share a single pass over the rows, whatever the number
-    of folds and penalties. A wider selector is fitted by MLlib, which iterates over the rows.
-    """
-
-    def __init__(self, training: TrainingSet):
-        self._training = training
-        limit = ONE_PASS_SLOTS.of(training.vectors.rows.sparkSession)
-        self._narrow = [name for name, size in training.selection.sizes.items() if size <= limit]
-        self._fitters: dict[str, _OnePassFitter | _IterativeFitter] = {}
-
-    def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
-        """Each candidate, fitted on all folds."""
-        return [self._fitter(selector).fit(settings) for selector, settings in candidates]
-
-    def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
-        """Each candidate's error on every fold when it is fitted on the others."""
-        return [self._fitter(selector).validate(settings) for selector, settings in candidates]
-
-    def _fitter(self, selector: str) -> "_OnePassFitter | _IterativeFitter":
-        if selector not in self._fitters:
-            slots = self._slots[selector]
-            if selector in self._narrow:
-                shared_slots, products = self._shared_products
-                terms = np.r_[:FIRST_SLOT, FIRST_SLOT + np.searchsorted(shared_slots, slots)]
-                fitter = _OnePassFitter(slots, products.take(terms, 1).take(terms, 2))
-            else:
-                fitter = _IterativeFitter(slots, self._training, selector)
-            self._fitters[selector] = fitter
-        return self._fitters[selector]
-
-    @cached_property
-    def _slots(self) -> dict[str, np.ndarray]:
-        """Each selector's slots: one int for each weight of its model."""
-        selection = self._training.selection
-        kept = selection.kept.select("selector", "slot").toArrow().sort_by("slot").to_pandas()
-        return {name: kept.slot[kept.selector == name].to_numpy() for name in selection.sizes}
-
-    @cached_property
-    def _shared_products(self) -> tuple[np.ndarray, np.ndarray]:
-        slots = np.unique(np.concatenate([self._slots[selector] for selector in self._narrow]))
-        return slots, sum_products(self._training, slots)
-
-
-class _OnePassFitter:
-    def __init__(self, slots: np.ndarray, products: np.ndarray):
-        self._slots, self._products = slots, products
-
-    def fit(self, settings: LinearSettings) -> LinearModel:
-        intercept, weights = self._on_all_folds.solve(settings)
-        return LinearModel(intercept, self._slots, weights)
-
-    def validate(self, settings: LinearSettings) -> list[FoldError]:
-        require_rows_in_every_fold(self._products[:, ONE, ONE])
-        return [
-            error_on(held_out, *others.solve(settings))
-            for held_out, others in zip(self._products, self._without_each_fold, strict=True)
-        ]
-
-    @cached_property
-    def _on_all_folds(self) -> LeastSquares:
-        return LeastSquares.of(self._products.sum(axis=0))
-
-    @cached_property
-    def _without_each_fold(self) -> list[LeastSquares]:
-        folds = range(len(self._products))
-        return [LeastSquares.of(np.delete(self._products, fold, 0).sum(axis=0)) for fold in folds]
-
-
-class _IterativeFitter:
-    def __init__(self, slots: np.ndarray, training: TrainingSet, selector: str):
-        self._slots, self._label = slots, training.label
-        self._rows = training.selection.cut(training.vectors, selector).to_mllib(self._label, "fold")
-        sizes = dict(self._rows.groupBy("fold").count().collect())
-        self._fold_sizes = [sizes.get(fold, 0) for fold in range(training.n_folds)]
-
-    def fit(self, settings: LinearSettings) -> LinearModel:
-        fitted = self._fit(self._rows, sum(self._fold_sizes), settings)
-        return LinearModel(fitted.intercept, self._slots, fitted.coefficients.toArray())
+    entries = vectors.rows.sparkSession.createDataFrame(
+        pa.table({"slot": slots.astype(np.int32), "weights": by_slot})
+    )
+    joined, found = vectors.look_up(LookupTable(entries, len(slots), weights.nbytes))
 
-    def validate(self, settings: LinearSettings) -> list[FoldError]:
-        require_rows_in_every_fold(self._fold_sizes)
-        evaluator, errors = RegressionEvaluator(labelCol=self._label, metricName="rmse"), []
-        for fold, size in enumerate(self._fold_sizes):
-            others = self._rows.where(f"fold != {fold}")
-            fitted = self._fit(others, sum(self._fold_sizes) - size, settings)
-            scored = fitted.transform(self._rows.where(f"fold = {fold}"))
-            errors.append(FoldError(size, evaluator.evaluate(scored)))
-        return errors
+    def prediction(i: int, name: str) -> str:
+        terms = (f"coalesce({w}[{i}] * {v}, 0D)" for w, v in zip(found, vectors.values, strict=True))
+        return f"{models[name].intercept}D + {' + '.join(terms)} AS {quoted(name)}"
 
-    def _fit(self, rows: DataFrame, n_rows: int, settings: LinearSettings) -> LinearRegressionModel:
-        if not n_rows:
-            raise ValueError("cannot fit a model without training rows")
-        estimator = LinearRegression(
-            labelCol=self._label,
-            solver="l-bfgs",
-            # This solver scales the penalty by sample deviations; the objective has population ones.
-            regParam=settings.reg_param * math.sqrt(1 - 1 / n_rows),
-            elasticNetParam=settings.elastic_net_param,
-            maxIter=settings.max_iter,
-        )
-        if not settings.elastic_net_param:
-            estimator.setMaxIter(RIDGE_MAX_ITER).setTol(RIDGE_TOLERANCE)
-        return estimator.fit(rows)
+    return joined.selectExpr("*", *(prediction(*named) for named in enumerate(models))).drop(*found)

@@ -8,14 +8,20 @@ each node is collected.
 
 import math
 import random
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, partial, reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gatecast.functions.sql import number_array, quoted
+from gatecast.functions.sql import array, quoted
+from gatecast.models.blocks import PADDING, Block, partial_sums
 from gatecast.models.evaluation import regression_metrics
+from gatecast.models.thresholds import bin_values, common_cuts
 from gatecast.models.training import (
     Candidate,
     FoldError,
@@ -23,40 +29,67 @@ from gatecast.models.training import (
     TreeSettings,
     require_rows_in_every_fold,
 )
-from gatecast.models.trees import ROOT, Node, TreeModel, step_down
+from gatecast.models.trees import ROOT, Node, TreeModel, rows_by_leaf
+from gatecast.operators.selection import kept_numbers
 from gatecast.operators.splitting import RECORD_ID
-from gatecast.plans.lookup import LookupTable
+from gatecast.operators.vectors import VECTOR_COLUMNS
+from gatecast.plans.concurrency import concurrently
 from gatecast.plans.staging import stage
+from gatecast.sources.tables import local_table
 
 NO_FOLD = -1
 
-# Thresholds lie on a logarithmic grid with this many steps per doubling, about 0.3% apart.
-GRID_STEPS = 256
+# A bootstrap sample holds each row a Poisson(1) number of times: the count for each 16-bit hash.
+POISSON_DRAWS = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]), np.arange(0.5, 2**16) / 2**16
+).astype(np.uint8)
 
-# A bootstrap sample holds each row a Poisson(1) number of times. These are the 32-bit hash values
-# from which on a row is drawn once, twice and so on; more draws are too rare for 32 bits.
-DRAW_LIMITS = [
-    int(2**32 * sum(math.exp(-1) / math.factorial(k) for k in range(draws))) - 2**31
-    for draws in range(1, 13)
-]
 
-# Two sides whose mean labels differ by less than this share differ only by rounding.
-SAME_MEAN = 1e-12
+@dataclass
+class _Sapling:
+    """A growing tree. Its random choices follow from its seed, so every task makes the same."""
 
-
-@dataclass(frozen=True)
-class _Tree:
-    """One tree to be grown, as member ``tree_no`` of model ``model_no``."""
-
-    model_no: int
-    tree_no: int
     selector: str
     settings: TreeSettings
+    member_no: int
     held_out: int
-
-    @property
-    def in_forest(self) -> bool:
-        return self.settings.num_trees > 1
+    nodes: dict[int, Node] = field(default_factory=dict)
+
+    def draws(self, rows: pa.RecordBatch) -> np.ndarray:
+        """How many times each row is in the tree's sample."""
+        trains = rows["fold"].to_numpy() != self.held_out
+        if self.settings.num_trees == 1:
+            return trains.astype(float)
+        multiplier = np.uint64(self._random("sample").getrandbits(64) | 1)
+        hashes = (rows[RECORD_ID].to_numpy().view(np.uint64) * multiplier) >> np.uint64(48)
+        return (POISSON_DRAWS[hashes.view(np.int64)] * trains).astype(float)
+
+    def considers(self, node_id: int, kept_nos: np.ndarray, n_kept: int) -> np.ndarray:
+        """Which slots a node may split on, given their ``kept_no`` or -1.
+
+        In a forest that is a third of the kept slots. A stride that shares no factor with their
+        number permutes them, so exactly a third pass and no list of slots is needed.
+        """
+        if self.settings.num_trees == 1 or not n_kept:
+            return kept_nos >= 0
+        lottery = self._random(node_id)
+        stride = lottery.randint(1, n_kept)
+        while math.gcd(stride, n_kept) != 1:
+            stride = lottery.randint(1, n_kept)
+        places = (kept_nos * stride + lottery.randrange(n_kept)) % n_kept
+        return (kept_nos >= 0) & (3 * places < n_kept)
+
+    def split(self, node_id: int, best: Row) -> None:
+        """Split a leaf. The outer side is the one that the zeros are not on."""
+        parent = self.nodes[node_id]
+        self.nodes[node_id] = parent._replace(slot=best.slot, threshold=best.cut, gain=best.gain)
+        outer = Node(best.n_outer, best.outer_sum)
+        inner = Node(parent.n_rows - outer.n_rows, parent.label_sum - outer.label_sum)
+        children = (outer, inner) if best.cut < 0 else (inner, outer)
+        self.nodes[2 * node_id], self.nodes[2 * node_id + 1] = children
+
+    def _random(self, purpose: int | str) -> random.Random:
+        return random.Random(f"{self.settings.seed}/{self.member_no}/{purpose}")
 
 
 class TreeTrainer:
@@ -64,216 +97,166 @@ class TreeTrainer:
 
     def __init__(self, training: TrainingSet):
         self._training = training
-        self._binned: dict[int, DataFrame] = {}
+        self._spark = training.vectors.rows.sparkSession
 
     def fit(self, candidates: Sequence[Candidate]) -> list[TreeModel]:
         """Each candidate, fitted on all folds."""
-        return self._grow_models([(candidate, NO_FOLD) for candidate in candidates])
+        models = self._fit_without(candidates, [NO_FOLD])
+        return [models[candidate, NO_FOLD] for candidate in candidates]
 
     def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
         """Each candidate's error on every fold when it is fitted on the others."""
-        training, folds = self._training, range(self._training.n_folds)
-        models = iter(self._grow_models([(c, fold) for c in candidates for fold in folds]))
-        predictions = {}
-        for i in range(len(candidates)):
-            cases = " ".join(f"WHEN {fold} THEN {next(models).prediction()}" for fold in folds)
-            predictions[f"_candidate_{i}"] = F.expr(f"CASE fold {cases} END")
-        scored = training.vectors.rows.withColumns(predictions)
-        metrics = regression_metrics(scored, training.label, list(predictions), by=["fold"]).collect()
-        sizes = {row.fold: row.n_rows for row in metrics}
-        require_rows_in_every_fold([sizes.get(fold, 0) for fold in folds])
-        errors = {(row.model, row.fold): FoldError(row.n_rows, row.rmse) for row in metrics}
-        return [[errors[name, fold] for fold in folds] for name in predictions]
-
-    def _grow_models(self, fits: Sequence[tuple[Candidate, int]]) -> list[TreeModel]:
-        trees = [
-            _Tree(model_no, tree_no, selector, settings, held_out)
-            for model_no, ((selector, settings), held_out) in enumerate(fits)
-            for tree_no in range(settings.num_trees)
-        ]
-        nodes_by_model = [[] for _ in fits]
-        for max_bins in {tree.settings.max_bins for tree in trees}:
-            if max_bins not in self._binned:
-                self._binned[max_bins] = _bin_values(self._training, max_bins)
-            batch = [tree for tree in trees if tree.settings.max_bins == max_bins]
-            for node in _grow(self._binned[max_bins], batch, self._training):
-                tree = batch[node.tree_no]
-                nodes_by_model[tree.model_no].append(replace(node, tree_no=tree.tree_no))
-        if not all(nodes_by_model):
-            raise ValueError("cannot fit a model without training rows")
-        return [TreeModel(tuple(nodes)) for nodes in nodes_by_model]
+        folds, names = range(self._training.n_folds), [f"_{i}" for i in range(len(candidates))]
+        models = self._fit_without(candidates, folds)
 
+        def score(fold: int) -> DataFrame:
+            predictions = (models[candidate, fold].prediction() for candidate in candidates)
+            rows = self._training.vectors.rows.where(f"fold = {fold}")
+            return rows.withColumns(dict(zip(names, predictions, strict=True)))
 
-def candidate_thresholds(entries: DataFrame, n_rows: int, max_bins: int) -> DataFrame:
-    """``slot, thresholds``: cuts that divide a slot's values, zeros included, into equal bins.
-
-    ``entries`` holds the non-zero ``slot, value`` pairs of ``n_rows`` rows. They are counted on
-    the grid first, so a slot's window is bounded by the grid and not by the number of rows. Each
-    bin gives its edge that is nearest to zero, and the first positive bin gives zero itself.
-    """
-    in_order = Window.partitionBy("slot").orderBy("edge")
-    # Half a step keeps the grid off the powers of two, which data hit exactly.
-    steps = f"log2(abs(value)) * {GRID_STEPS} - 0.5"
-    edge = f"signum(value) * pow(2, (floor({steps}) + 0.5D) / {GRID_STEPS})"
-    middle_rank = f"so_far - n / 2 + IF(edge > 0, {n_rows} - n_non_zero, 0)"
-    # One bin may lie on both sides of zero and then counts twice.
-    bin_no = f"floor(({middle_rank}) / {n_rows} * {max_bins - 2})"
-    return (
-        entries.groupBy("slot", F.expr(f"{edge} AS edge"))
-        .agg(F.expr("count(*) AS n"))
-        .select(
-            "*",
-            F.sum("n").over(in_order).alias("so_far"),
-            F.sum("n").over(Window.partitionBy("slot")).alias("n_non_zero"),
-            F.lag("edge", default=0.0).over(in_order).alias("previous_edge"),
+        scored = reduce(DataFrame.unionByName, map(score, folds))
+        metrics = regression_metrics(scored, self._training.label, names, by=["fold"]).collect()
+        errors = {(row.model, row.fold): FoldError(row.n_rows, row.rmse) for row in metrics}
+        require_rows_in_every_fold([(names[0], fold) in errors for fold in folds])
+        return [[errors[name, fold] for fold in folds] for name in names]
+
+    def _fit_without(
+        self, candidates: Sequence[Candidate], folds: Sequence[int]
+    ) -> dict[tuple[Candidate, int], TreeModel]:
+        groves = {
+            (candidate, fold): [
+                _Sapling(*candidate, member_no, fold)
+                for member_no in range(candidate.settings.num_trees)
+            ]
+            for candidate in candidates
+            for fold in folds
+        }
+        saplings = [sapling for grove in groves.values() for sapling in grove]
+        for max_bins in {sapling.settings.max_bins for sapling in saplings}:
+            self._grow([s for s in saplings if s.settings.max_bins == max_bins], max_bins)
+        # Of very few rows a bootstrap sample can be empty. That tree is left out.
+        models = {key: TreeModel([s.nodes for s in grove if s.nodes]) for key, grove in groves.items()}
+        if not all(model.trees for model in models.values()):
+            raise ValueError("cannot fit a model without training rows")
+        return models
+
+    def _grow(self, saplings: Sequence[_Sapling], max_bins: int) -> None:
+        rows, kept_slots = self._rows_and_kept_slots
+        cuts, roots = concurrently(
+            self._spark,
+            partial(common_cuts, self._training.vectors, max_bins),
+            _sample_totals(rows, saplings).collect,
         )
-        .groupBy("slot", F.expr("edge > 0 AS positive"), F.expr(bin_no))
-        .agg(F.expr("IF(positive, min(IF(previous_edge > 0, edge, 0D)), max(edge)) AS threshold"))
-        .groupBy("slot")
-        .agg(F.expr("collect_list(threshold) AS thresholds"))
-    )
-
+        for tree, n_rows, label_sum in roots:
+            saplings[tree].nodes[ROOT] = Node(n_rows, label_sum)
+
+        leaves = [(tree, ROOT) for tree, _, _ in roots]
+        while leaves := [(t, leaf) for t, leaf in leaves if leaf < 2 ** saplings[t].settings.max_depth]:
+            level = _Level(saplings, set(leaves), cuts, self._training.selection.sizes, kept_slots)
+            totals = local_table(
+                self._spark,
+                ((tree, leaf, *saplings[tree].nodes[leaf][:2]) for tree, leaf in leaves),
+                "tree int, node_id int, n_node bigint, node_sum double",
+            )
+            splits = _best_splits(partial_sums(rows, level.sum_bins, _Level.SCHEMA), totals).collect()
+            for tree, node_id, best in sorted(splits):
+                saplings[tree].split(node_id, best)
+            leaves = [(tree, 2 * node_id + side) for tree, node_id, _ in splits for side in (0, 1)]
+
+    @cached_property
+    def _rows_and_kept_slots(self) -> tuple[DataFrame, Broadcast | None]:
+        """A small selection is broadcast. A large one is joined to the rows, once."""
+        vectors, selection = self._training.vectors, self._training.selection
+        columns = [f"double({quoted(self._training.label)}) AS label", "fold", *VECTOR_COLUMNS]
+        columns += [RECORD_ID] if RECORD_ID in vectors.rows.columns else []
+        numbers = selection.numbers_by_slot()
+        if numbers.can_broadcast:
+            return vectors.rows.selectExpr(*columns), self._spark.sparkContext.broadcast(selection.slots)
+        joined, found = vectors.look_up(numbers)
+        for i, selector in enumerate(selection.sizes):
+            kept_nos = array(f"coalesce({numbers}[{i}], -1)" for numbers in found)
+            columns.append(f"slice({kept_nos}, 1, size(slots)) AS {quoted(f'kept_{selector}')}")
+        return stage(joined.selectExpr(*columns), "numbered"), None
 
-def _bin_values(training: TrainingSet, max_bins: int) -> DataFrame:
-    """Stage the rows with, per listed slot, its ``kept_no`` by selector and its ``cuts`` entry.
 
-    A value's cut is the nearest candidate threshold that separates it from zero.
+@dataclass(frozen=True)
+class _Level:
+    """What a task needs to sum up its rows for the leaves that may still be split."""
+
+    SCHEMA = "tree int, node_id int, slot int, cut double, n_rows bigint, label_sum double"
+
+    saplings: Sequence[_Sapling]
+    leaves: set[tuple[int, int]]
+    cuts: Mapping[int, np.ndarray]
+    n_kept: Mapping[str, int]
+    kept_slots: Broadcast | None
+
+    def sum_bins(self, rows: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+        """Count the rows and sum the labels per leaf and bin of a slot that the leaf considers."""
+        block, labels = Block(rows["slots"], rows["slot_values"]), rows["label"].to_numpy()
+        bins, slots, cuts = bin_values(block, self.cuts)
+        kept_nos = {name: self._kept_nos(name, rows, block, bins, slots) for name in self.n_kept}
+        for tree, sapling in enumerate(self.saplings):
+            draws, sums = sapling.draws(rows), []
+            numbers, n_kept = kept_nos[sapling.selector], self.n_kept[sapling.selector]
+            for leaf, members in rows_by_leaf(sapling.nodes, block, np.flatnonzero(draws > 0)):
+                if (tree, leaf) not in self.leaves:
+                    continue
+                listed, weights = bins.take(members, axis=0).ravel(), draws[members]
+                n_rows = np.bincount(listed, weights.repeat(bins.shape[1]))
+                label_sums = np.bincount(listed, (weights * labels[members]).repeat(bins.shape[1]))
+                hit = np.flatnonzero(n_rows > 0)
+                hit = hit[sapling.considers(leaf, numbers[hit], n_kept)]
+                node = np.full(len(hit), tree), np.full(len(hit), leaf)
+                sums.append((*node, slots[hit], cuts[hit], n_rows[hit], label_sums[hit]))
+            if sums:
+                yield [np.concatenate(column) for column in zip(*sums, strict=True)]
+
+    def _kept_nos(
+        self, selector: str, rows: pa.RecordBatch, block: Block, bins: np.ndarray, slots: np.ndarray
+    ) -> np.ndarray:
+        if self.kept_slots:
+            return kept_numbers(self.kept_slots.value[selector], slots)
+        kept_nos = np.full(len(slots), -1)
+        kept_nos[bins[block.slots != PADDING]] = rows[f"kept_{selector}"].flatten().to_numpy()
+        return kept_nos
+
+
+def _sample_totals(rows: DataFrame, saplings: Sequence[_Sapling]) -> DataFrame:
+    """``tree, n_rows, label_sum`` for each tree whose sample is not empty."""
+
+    def totals(block: pa.RecordBatch) -> Iterator:
+        labels = block["label"].to_numpy()
+        samples = enumerate(sapling.draws(block) for sapling in saplings)
+        sums = [(tree, int(draws.sum()), (draws * labels).sum()) for tree, draws in samples]
+        yield zip(*sums, strict=True)
+
+    sums = partial_sums(rows.drop(*VECTOR_COLUMNS), totals, "tree int, n bigint, label_sum double")
+    return sums.where("n > 0").groupBy("tree").sum("n", "label_sum")
+
+
+def _best_splits(bin_sums: DataFrame, totals: DataFrame) -> DataFrame:
+    """``tree, node_id, best`` for each node that some cut improves.
+
+    A cut parts from the zeros its own bin and all bins farther out, so the bins are summed from
+    the outside in. ``totals`` has one row per node, so its size is fixed by the settings.
     """
-    vectors, selectors = training.vectors, list(training.selection.sizes)
-    numbers = training.selection.numbers_by_slot()
-    thresholds = candidate_thresholds(vectors.entries(), vectors.rows.count(), max_bins)
-    entries = numbers.entries.join(thresholds, "slot").select("slot", F.struct("numbers", "thresholds"))
-    n_bytes = numbers.payload_bytes + 8 * max_bins * numbers.n_entries
-    table = LookupTable(stage(entries.toDF("slot", "facts"), "thresholds"), numbers.n_entries, n_bytes)
-    cuts = """transform(slot_values, (value, at) -> IF(
-        value > 0,
-        array_max(filter(_facts[at].thresholds, cut -> cut < value)),
-        array_min(filter(_facts[at].thresholds, cut -> value <= cut AND cut < 0))))"""
-    binned = vectors.look_up(table, "_facts").selectExpr(
-        f"double({quoted(training.label)}) AS label",
-        *(column for column in ("fold", RECORD_ID) if column in vectors.rows.columns),
-        "slots",
-        "slot_values",
-        f"{cuts} AS cuts",
-        *(f"transform(_facts, fact -> fact.numbers[{i}]) AS kept_{i}" for i in range(len(selectors))),
-    )
-    return stage(binned, "binned")
-
-
-def _grow(binned: DataFrame, trees: Sequence[_Tree], training: TrainingSet) -> list[Node]:
-    """The nodes of all trees, level by level; ``tree_no`` is the position in ``trees``."""
-    samples = _samples(binned, trees)
-    totals = samples.groupBy("tree").agg(F.expr("sum(draws)"), F.expr("sum(draws * label)"))
-    nodes = [Node(tree, ROOT, n_rows, total) for tree, n_rows, total in sorted(totals.collect())]
-    for depth in range(max(tree.settings.max_depth for tree in trees)):
-        if not nodes or nodes[-1].depth < depth:
-            break
-        cells = _count_cells(samples, nodes, depth, trees, training)
-        for split in sorted(_best_splits(cells, nodes).collect()):
-            parent = nodes[split.position]
-            nodes[split.position] = replace(parent, slot=split.slot, threshold=split.cut, gain=split.gain)
-            nodes += _children(parent, split)
-    return nodes
-
-
-def _samples(binned: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
-    """Each row once per ``tree`` that learns from it, with the number of ``draws``."""
-
-    def of_tree(values) -> str:
-        return f"{number_array(values, 'INT')}[tree]"
-
-    rows = binned.selectExpr("*", f"explode(sequence(0, {len(trees) - 1})) AS tree")
-    if any(tree.held_out != NO_FOLD for tree in trees):
-        rows = rows.where(f"fold != {of_tree(tree.held_out for tree in trees)}")
-    if not any(tree.in_forest for tree in trees):
-        return rows.withColumn("draws", F.lit(1))
-    seeds = of_tree(random.Random(f"{t.settings.seed}/{t.tree_no}").getrandbits(31) for t in trees)
-    in_forest = of_tree(int(tree.in_forest) for tree in trees)
-    lot = f"IF({in_forest} = 1, hash({RECORD_ID}, {seeds}), {DRAW_LIMITS[0]})"
-    draws = " ".join(f"WHEN lot < {limit} THEN {n}" for n, limit in enumerate(DRAW_LIMITS))
+    inward = Window.partitionBy("tree", "node_id", "slot", F.expr("cut < 0")).orderBy(F.expr("-abs(cut)"))
     return (
-        rows.selectExpr("*", f"{lot} AS lot")
-        .where(f"lot >= {DRAW_LIMITS[0]}")
-        .selectExpr("*", f"CASE {draws} ELSE {len(DRAW_LIMITS)} END AS draws")
-    )
-
-
-def _count_cells(
-    samples: DataFrame, nodes: Sequence[Node], depth: int, trees: Sequence[_Tree], training: TrainingSet
-) -> DataFrame:
-    """``position, slot, cut, n_rows, label_sum`` over the non-zero values in the nodes of a level."""
-    roots = {node.tree_no: i for i, node in enumerate(nodes) if node.node_id == ROOT}
-    root_of = number_array((roots.get(tree, -1) for tree in range(len(trees))), "INT")
-    routed = samples.withColumn("position", F.expr(f"{root_of}[tree]"))
-    step = F.expr(step_down(nodes, "position"))
-    for _ in range(depth):
-        routed = routed.withColumn("position", step)
-
-    sizes = training.selection.sizes
-    views = []
-    for node in nodes:
-        tree = trees[node.tree_no]
-        is_open = node.depth == depth < tree.settings.max_depth and sizes[tree.selector] > 0
-        views.append(
-            (list(sizes).index(tree.selector), *_slot_lottery(tree, node, sizes[tree.selector]))
-            if is_open
-            else (-1, 0, 0, 1, 0)
+        bin_sums.groupBy("tree", "node_id", "slot", "cut")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(label_sum) AS label_sum"))
+        .withColumns(
+            {"n_outer": F.sum("n_rows").over(inward), "outer_sum": F.sum("label_sum").over(inward)}
         )
-    selector, stride, start, size, quota = (
-        f"{number_array(column, 'BIGINT')}[position]" for column in zip(*views, strict=True)
-    )
-    kept = " ".join(f"WHEN {i} THEN kept_{i}" for i in range(len(sizes)))
-    return (
-        routed.selectExpr("*", f"posexplode(CASE {selector} {kept} END) AS (at, kept_no)")
-        .where(f"(kept_no * {stride} + {start}) % {size} < {quota}")
-        .groupBy("position", F.expr("slots[at] AS slot"), F.expr("cuts[at] AS cut"))
-        .agg(F.expr("sum(draws) AS n_rows"), F.expr("sum(draws * label) AS label_sum"))
-    )
-
-
-def _slot_lottery(tree: _Tree, node: Node, size: int) -> tuple[int, int, int, int]:
-    """A node considers the slots with ``(kept_no * stride + start) % size < quota``.
-
-    With a stride that shares no factor with the size this permutes the slots, so exactly
-    ``quota`` of them pass, and no list of slots has to be sent to the tasks.
-    """
-    if not tree.in_forest:
-        return 1, 0, size, size
-    lottery = random.Random(f"{tree.settings.seed}/{tree.tree_no}/{node.node_id}")
-    stride = lottery.randint(1, size)
-    while math.gcd(stride, size) != 1:
-        stride = lottery.randint(1, size)
-    return stride, lottery.randrange(size), size, math.ceil(size / 3)
-
-
-def _best_splits(cells: DataFrame, nodes: Sequence[Node]) -> DataFrame:
-    """Per node that can be improved: its best cut, and the rows that this parts from the zeros."""
-    inward = Window.partitionBy("position", "slot", F.expr("cut < 0")).orderBy(F.expr("-abs(cut)"))
-    node_rows = f"{number_array((node.n_rows for node in nodes), 'BIGINT')}[position]"
-    node_sum = f"{number_array((node.label_sum for node in nodes), 'DOUBLE')}[position]"
-    return (
-        cells.select(
-            "position",
-            "slot",
-            "cut",
-            F.sum("n_rows").over(inward).alias("n_outer"),
-            F.sum("label_sum").over(inward).alias("outer_sum"),
+        .join(F.broadcast(totals), ["tree", "node_id"])
+        .selectExpr(
+            "*",
+            "outer_sum / n_outer AS outer_mean",
+            "try_divide(node_sum - outer_sum, n_node - n_outer) AS inner_mean",
         )
-        .selectExpr("*", f"{node_rows} - n_outer AS n_inner", "outer_sum / n_outer AS outer_mean")
-        .selectExpr("*", f"outer_mean - try_divide({node_sum} - outer_sum, n_inner) AS contrast")
-        .where(f"abs(contrast) > {SAME_MEAN} * abs(outer_mean)")
-        .selectExpr("*", "contrast * contrast * n_outer * n_inner / (n_outer + n_inner) AS gain")
-        .groupBy("position")
+        # Means that agree to twelve digits differ only by rounding.
+        .where("abs(outer_mean - inner_mean) > 1e-12 * abs(outer_mean)")
+        .selectExpr("*", "pow(outer_mean - inner_mean, 2) * n_outer * (1 - n_outer / n_node) AS gain")
+        .groupBy("tree", "node_id")
         .agg(F.expr("max(struct(gain, slot, cut, n_outer, outer_sum)) AS best"))
-        .select("position", "best.*")
     )
-
-
-def _children(parent: Node, split: Row) -> list[Node]:
-    outer = (split.n_outer, split.outer_sum)
-    inner = (parent.n_rows - split.n_outer, parent.label_sum - split.outer_sum)
-    left, right = (outer, inner) if split.cut < 0 else (inner, outer)
-    return [
-        Node(parent.tree_no, 2 * parent.node_id, *left),
-        Node(parent.tree_no, 2 * parent.node_id + 1, *right),
-    ]

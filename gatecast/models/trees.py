@@ -1,11 +1,16 @@
-"""Regression trees and forests, and the SQL that leads a vector through them."""
+"""Regression trees and forests: their nodes and their predictions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatecast.functions.sql import number_array
+from gatecast.models.blocks import Block
+from gatecast.operators.vectors import VECTOR_COLUMNS
 from gatecast.sources.tables import local_table
 
 ROOT = 1
@@ -15,66 +20,68 @@ NODE_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Node:
-    """Node ``i`` sends a row to ``2i`` if its value in ``slot`` is at most ``threshold``.
+class Node(NamedTuple):
+    """The training rows that reach a node, and its split. A leaf has none.
 
-    Other rows go to ``2i + 1``. ``gain`` is the squared error that the split removes. A leaf has
-    no slot, threshold or gain.
+    Node ``i`` sends a row to node ``2i`` if its value in ``slot`` is at most ``threshold``, and
+    otherwise to ``2i + 1``. ``gain`` is the squared error that the split removes.
     """
 
-    tree_no: int
-    node_id: int
     n_rows: int
     label_sum: float
     slot: int | None = None
     threshold: float | None = None
     gain: float | None = None
 
-    @property
-    def depth(self) -> int:
-        """The number of splits above the node."""
-        return self.node_id.bit_length() - 1
-
     @property
     def prediction(self) -> float:
-        """The mean label of the training rows that reach the node."""
+        """The mean label."""
         return self.label_sum / self.n_rows
 
 
-def step_down(nodes: Sequence[Node], position: str) -> str:
-    """SQL for where in ``nodes`` a row goes from ``position``. At a leaf it stays.
+Tree = Mapping[int, Node]
 
-    Each right child must directly follow its sibling. The nodes travel with the plan as constant
-    arrays, whose length is bounded by the number of trees and their depth.
-    """
-    position_of = {(node.tree_no, node.node_id): i for i, node in enumerate(nodes)}
-    lefts = (position_of.get((node.tree_no, 2 * node.node_id), i) for i, node in enumerate(nodes))
-    slots = number_array((-1 if node.slot is None else node.slot for node in nodes), "INT")
-    thresholds = number_array((node.threshold or 0 for node in nodes), "DOUBLE")
-    value = f"coalesce(get(slot_values, int(array_position(slots, {slots}[{position}])) - 1), 0D)"
-    return f"{number_array(lefts, 'INT')}[{position}] + int({value} > {thresholds}[{position}])"
+
+def rows_by_leaf(tree: Tree, block: Block, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The id of each leaf that some of the block's ``rows`` reach, with those rows."""
+    pending = [(ROOT, rows)]
+    while pending:
+        node_id, rows = pending.pop()
+        if not len(rows):
+            continue
+        node = tree[node_id]
+        if node.slot is None:
+            yield node_id, rows
+        else:
+            left = block.column(node.slot)[rows] <= node.threshold
+            pending += [(2 * node_id, rows.compress(left)), (2 * node_id + 1, rows.compress(~left))]
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The nodes of one or more trees, level by level. It predicts the average of its trees."""
+    """One or more trees. The model predicts the average of their leaves."""
+
+    trees: Sequence[Tree]
+
+    def prediction(self) -> Column:
+        """The prediction for a row with a vector."""
+        trees = self.trees
 
-    nodes: tuple[Node, ...]
+        @F.arrow_udf("double")
+        def average_leaf(slots: pa.Array, values: pa.Array) -> pa.Array:
+            block, total = Block(slots, values), np.zeros(len(slots))
+            for tree in trees:
+                for leaf, rows in rows_by_leaf(tree, block, np.arange(len(block))):
+                    total[rows] += tree[leaf].prediction
+            return pa.array(total / len(trees))
 
-    def prediction(self) -> str:
-        """SQL for the prediction of a row with a vector."""
-        n_trees = sum(node.node_id == ROOT for node in self.nodes)
-        levels = f"array_repeat(0, {self.nodes[-1].depth})"
-        leaf = f"aggregate({levels}, root, (position, _) -> {step_down(self.nodes, 'position')})"
-        predictions = number_array((node.prediction for node in self.nodes), "DOUBLE")
-        add_tree = f"(total, root) -> total + {predictions}[{leaf}]"
-        return f"aggregate(sequence(0, {n_trees - 1}), 0D, {add_tree}) / {n_trees}"
+        return average_leaf(*VECTOR_COLUMNS)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per node."""
         rows = (
-            (n.tree_no, n.node_id, n.slot, n.threshold, n.n_rows, n.prediction, n.gain)
-            for n in self.nodes
+            (tree_no, node_id, node.slot, node.threshold, node.n_rows, node.prediction, node.gain)
+            for tree_no, tree in enumerate(self.trees)
+            for node_id, node in tree.items()
         )
         return local_table(spark, rows, NODE_SCHEMA)

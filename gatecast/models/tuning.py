@@ -1,19 +1,22 @@
 """Grid search by cross-validation, and prediction, for any mix of linear and tree models."""
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gatecast.models.linear import LinearModel, LinearTrainer, predict_linear
+from gatecast.models.linear import LinearModel, predict_linear
+from gatecast.models.linear_training import LinearTrainer
 from gatecast.models.training import Candidate, FoldError, LinearSettings, TrainingSet, TreeSettings
 from gatecast.models.tree_training import TreeTrainer
 from gatecast.models.trees import TreeModel
 from gatecast.operators.vectors import Vectors
+from gatecast.plans.concurrency import concurrently
 
 Model = LinearModel | TreeModel
+Grids = Mapping[Hashable, Sequence[Candidate]]
 
 
 @dataclass(frozen=True)
@@ -38,43 +41,55 @@ class Tuner:
     """Hands each candidate to its trainer, in batches, so that candidates share their passes."""
 
     def __init__(self, training: TrainingSet):
+        self._spark = training.vectors.rows.sparkSession
         self._trainers = {LinearSettings: LinearTrainer(training), TreeSettings: TreeTrainer(training)}
 
-    def search(
-        self, grids: Mapping[Hashable, Sequence[Candidate]], validate_unopposed: bool = True
-    ) -> dict[Hashable, list[Trial]]:
-        """Cross-validate every candidate of each named grid.
-
-        The only candidate of a grid wins anyway, so its validation can be left out.
-        """
-        contested = [
-            candidate
-            for grid in grids.values()
-            if validate_unopposed or len(grid) > 1
-            for candidate in grid
-        ]
-        errors = self._by_trainer(contested, lambda trainer, batch: trainer.cross_validate(batch))
-        return {
-            name: [Trial(candidate, errors.get(candidate, ())) for candidate in grid]
-            for name, grid in grids.items()
-        }
-
     def fit(self, candidates: Mapping[Hashable, Candidate]) -> dict[Hashable, Model]:
         """Fit each named candidate on all training rows."""
-        models = self._by_trainer(list(candidates.values()), lambda trainer, batch: trainer.fit(batch))
+        models = self._by_trainer(candidates.values(), lambda trainer, batch: trainer.fit(batch))
         return {name: models[candidate] for name, candidate in candidates.items()}
 
-    def _by_trainer(self, candidates: Sequence[Candidate], run: Callable) -> dict:
-        results = {}
-        for kind, trainer in self._trainers.items():
-            if batch := [c for c in candidates if isinstance(c.settings, kind)]:
-                results.update(zip(batch, run(trainer, batch), strict=True))
-        return results
+    def search(self, grids: Grids) -> dict[Hashable, list[Trial]]:
+        """Cross-validate every candidate of each named grid."""
+        candidates = [candidate for grid in grids.values() for candidate in grid]
+        errors = self._by_trainer(candidates, lambda trainer, batch: trainer.cross_validate(batch))
+        return {name: [Trial(c, errors[c]) for c in grid] for name, grid in grids.items()}
+
+    def tune(self, grids: Grids) -> dict[Hashable, tuple[Trial, Model]]:
+        """The best trial of each named grid, and its model refitted on all training rows.
+
+        The only candidate of a grid wins anyway, so it is fitted without being validated.
+        """
+
+        def refit(winners: Mapping[Hashable, Trial]) -> dict[Hashable, tuple[Trial, Model]]:
+            models = self.fit({name: trial.candidate for name, trial in winners.items()})
+            return {name: (trial, models[name]) for name, trial in winners.items()}
+
+        def contested() -> dict:
+            trials = self.search({name: grid for name, grid in grids.items() if len(grid) > 1})
+            return refit({name: best_trial(found) for name, found in trials.items()})
+
+        def unopposed() -> dict:
+            return refit({name: Trial(grid[0], ()) for name, grid in grids.items() if len(grid) == 1})
+
+        first, second = concurrently(self._spark, contested, unopposed)
+        return {name: (first | second)[name] for name in grids}
+
+    def _by_trainer(self, candidates: Collection[Candidate], run: Callable) -> dict:
+        def run_batch(trainer, batch: list[Candidate]) -> list[tuple]:
+            return list(zip(batch, run(trainer, batch), strict=True))
+
+        actions = [
+            partial(run_batch, trainer, batch)
+            for kind, trainer in self._trainers.items()
+            if (batch := [c for c in candidates if isinstance(c.settings, kind)])
+        ]
+        return dict(pair for pairs in concurrently(self._spark, *actions) for pair in pairs)
 
 
 def predict(vectors: Vectors, models: Mapping[str, Model]) -> DataFrame:
     """Add a column with the prediction of each named model. The rows may be a stream."""
     linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
-    trees = {name: F.expr(model.prediction()) for name, model in models.items() if name not in linear}
+    trees = {name: model.prediction() for name, model in models.items() if name not in linear}
     rows = predict_linear(vectors, linear) if linear else vectors.rows
     return rows.withColumns(trees)

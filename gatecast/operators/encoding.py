@@ -6,7 +6,7 @@ The dictionary of categories grows with the data, so it stays a table and is app
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import array, quoted, text
@@ -55,14 +55,18 @@ class CategoryIndex:
         return cls(stage(table, "categories"), n_categories, n_bytes)
 
     @property
-    def columns(self) -> list[str]:
-        """The numbered columns."""
-        return list(self.n_categories)
+    def outputs(self) -> dict[str, str]:
+        """The names of the number columns, ``<column>_index``, each with its category column."""
+        return {f"{column}_index": column for column in self.n_categories}
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``<column>_index`` for each column; it is null for a null or unseen category."""
-        lookups = {f"{column}_index": (quoted(column), self._of(column)) for column in self.columns}
-        return look_up(df, lookups)
+        """Add the number columns. A null or unseen category has a null number."""
+        return look_up(df, {name: (quoted(c), self._of(c)) for name, c in self.outputs.items()})
+
+    def count_unseen(self) -> Column:
+        """For transformed rows: how many of their non-null categories the index lacks."""
+        unseen = (f"{quoted(c)} IS NOT NULL AND {quoted(n)} IS NULL" for n, c in self.outputs.items())
+        return F.expr(" + ".join(f"int({condition})" for condition in unseen))
 
     def _of(self, column: str) -> LookupTable:
         entries = self.table.where(f"column_name = {text(column)}")
@@ -108,25 +112,21 @@ class Encoder:
             "slot int, column_name string, category string",
         )
         cases = " ".join(
-            f"WHEN {text(column)} THEN {_slot_in(block, 'category_no')}"
+            f"WHEN {text(column)} THEN IF(category_no < {len(block)}, {block.start}, NULL)"
             for column, block in self.blocks.items()
         )
         one_hot = self.index.table.selectExpr(
-            f"CASE column_name {cases} END AS slot", "column_name", "category"
+            f"CASE column_name {cases} END + category_no AS slot", "column_name", "category"
         )
         return numeric.unionByName(one_hot.where("slot IS NOT NULL"))
 
-    def transform(self, df: DataFrame) -> Vectors:
-        """Add each row's vector, and ``n_unseen``, the number of its categories that are new."""
-        terms, unseen = _numeric_terms(self.numeric), []
-        for column, block in self.blocks.items():
-            number = quoted(f"{column}_index")
-            terms.append((_slot_in(block, number), f"IF({number} < {len(block)}, 1D, 0D)"))
-            unseen.append(f"int({quoted(column)} IS NOT NULL AND {number} IS NULL)")
-        rows = self.index.transform(df).selectExpr(
-            *map(quoted, df.columns), f"{' + '.join(unseen)} AS n_unseen", *_sparse_columns(terms)
-        )
-        return Vectors(rows, self.width, max_active=len(terms))
+    def assemble(self, indexed: DataFrame) -> Vectors:
+        """Add vectors to rows that have the numeric columns and the category numbers."""
+        terms = _numeric_terms(self.numeric)
+        for number, block in zip(self.index.outputs, self.blocks.values(), strict=True):
+            has_slot = f"{quoted(number)} < {len(block)}"
+            terms.append((f"{block.start} + {quoted(number)}", f"IF({has_slot}, 1D, 0D)"))
+        return Vectors(indexed.selectExpr("*", *_sparse_columns(terms)), self.width, len(terms))
 
 
 def assemble_numeric(df: DataFrame, columns: Sequence[str]) -> Vectors:
@@ -141,10 +141,6 @@ def unseen_categories(df: DataFrame, known: DataFrame, columns: Sequence[str]) -
     return counts.join(value_counts(known, columns), ["column_name", "category"], "left_anti")
 
 
-def _slot_in(block: range, category_no: str) -> str:
-    return f"IF({category_no} < {len(block)}, {block.start} + {category_no}, NULL)"
-
-
 def _numeric_terms(columns: Sequence[str]) -> list[tuple[str, str]]:
     def value(column: str) -> str:
         complaint = text(f"fill the gaps in {column} before encoding it")

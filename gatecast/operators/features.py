@@ -7,14 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.operators.encoding import CategoryIndex, Encoder
-from gatecast.operators.imputation import (
-    Imputer,
-    category_fills,
-    counts_after_filling,
-    mean_fills,
-)
+from gatecast.operators.imputation import Imputer, category_fills, mean_fills
 from gatecast.operators.profiling import value_counts
 from gatecast.operators.vectors import Vectors
+from gatecast.plans.concurrency import concurrently
 from gatecast.plans.staging import stage
 from gatecast.sources.tables import local_table
 
@@ -42,14 +38,31 @@ class Featurizer:
     ) -> "Featurizer":
         """Learn fill values and categories, reading each column of ``df`` once."""
         counts = stage(value_counts(df, roles.categorical), "counts")
-        modes = category_fills(counts, roles.categorical)
-        index = CategoryIndex.from_counts(counts_after_filling(counts, modes), roles.categorical)
-        imputer = Imputer(mean_fills(df, [roles.label, *roles.numeric]) | modes)
-        return cls(imputer, Encoder(roles.numeric, index, drop_last), norm)
+        # Filling only adds to the category that already leads, so it does not change the numbers.
+        means, modes, index = concurrently(
+            df.sparkSession,
+            lambda: mean_fills(df, [roles.label, *roles.numeric]),
+            lambda: category_fills(counts, roles.categorical),
+            lambda: CategoryIndex.from_counts(counts, roles.categorical),
+        )
+        return cls(Imputer(means | modes), Encoder(roles.numeric, index, drop_last), norm)
 
     def transform(self, df: DataFrame, unfilled: Sequence[str] = ()) -> Vectors:
         """Fill all columns but the ``unfilled`` ones, and add vectors. ``df`` may be a stream."""
-        vectors = self.encoder.transform(self.imputer.transform(df, skip=unfilled))
+        return self.vectorize(self.index(df, unfilled))
+
+    def index(self, df: DataFrame, unfilled: Sequence[str] = ()) -> DataFrame:
+        """The first half of ``transform``: fill the gaps and look up the category numbers."""
+        return self.encoder.index.transform(self.imputer.transform(df, skip=unfilled))
+
+    @property
+    def vector_inputs(self) -> list[str]:
+        """The columns that ``vectorize`` reads. They are much smaller to store than vectors."""
+        return [*self.encoder.numeric, *self.encoder.index.outputs]
+
+    def vectorize(self, indexed: DataFrame) -> Vectors:
+        """The second half of ``transform``, a plain projection: assemble and scale."""
+        vectors = self.encoder.assemble(indexed)
         return vectors if self.norm is None else vectors.normalized(self.norm)
 
     def save(self, folder: str) -> None:

@@ -1,14 +1,16 @@
 """Fill gaps with values that are learned from one table and can be applied to any other."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from gatecast.functions.sql import quoted, text
 from gatecast.operators.profiling import summarize, top_values, value_counts
+from gatecast.plans.concurrency import concurrently
 
 # The ranking of ``top_values`` behind each way of filling a category column.
 CATEGORY_STRATEGIES = {"mode": "count", "max": "value"}
@@ -29,10 +31,11 @@ class Imputer:
         strategy: str = "mode",
     ) -> "Imputer":
         """Learn the mean of each numeric column and the mode or maximum of each category column."""
-        fills = mean_fills(df, numeric)
+        actions = [partial(mean_fills, df, numeric)] if numeric else []
         if categorical:
-            fills |= category_fills(value_counts(df, categorical), categorical, strategy)
-        return cls(fills)
+            counts = value_counts(df, categorical)
+            actions.append(partial(category_fills, counts, categorical, strategy))
+        return cls(reduce(operator.or_, concurrently(df.sparkSession, *actions), {}))
 
     def transform(self, df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
         """Fill the columns that ``df`` has, apart from those in ``skip``."""
@@ -43,8 +46,6 @@ class Imputer:
 
 def mean_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """Each column's mean without nulls and NaN, cut toward zero in a whole-number column."""
-    if not columns:
-        return {}
     rows = [
         {"column_name": text(column), "mean": f"avg(nanvl(double({quoted(column)}), NULL))"}
         for column in columns
@@ -65,11 +66,3 @@ def category_fills(
         raise ValueError(f"strategy must be one of {list(CATEGORY_STRATEGIES)}, not {strategy!r}")
     leaders = top_values(counts).where(f"ranked_by = '{CATEGORY_STRATEGIES[strategy]}'")
     return dict.fromkeys(columns) | dict(leaders.select("column_name", "category").collect())
-
-
-def counts_after_filling(counts: DataFrame, fills: Mapping[str, str | None]) -> DataFrame:
-    """The ``value_counts`` of the filled table, derived without reading the table again."""
-    fill_of = F.create_map(*(F.lit(part) for pair in fills.items() for part in pair))
-    category = F.coalesce("category", F.try_element_at(fill_of, "column_name"))
-    groups = counts.groupBy("column_name", category.alias("category"))
-    return groups.agg(F.expr("sum(n_rows) AS n_rows"))

@@ -6,7 +6,9 @@ and selections stay tables, so the width of the vectors has no limit.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +118,12 @@ class Selection:
         )
         return cls(kept, {selector: vectors.width})
 
+    @cached_property
+    def slots(self) -> dict[str, np.ndarray]:
+        """Each selector's ascending slots in memory, for models, which have a weight for each."""
+        kept = self.kept.select("selector", "slot").toArrow().sort_by("slot").to_pandas()
+        return {name: kept.slot[kept.selector == name].to_numpy() for name in self.sizes}
+
     def only(self, selectors: Sequence[str]) -> "Selection":
         """The part of the selection that belongs to the given selectors."""
         kept = self.kept.where(F.col("selector").isin(list(selectors)))
@@ -135,20 +143,24 @@ class Selection:
 
         The values are not scaled again, and a row without any kept slot stays.
         """
-        cuts = array(
-            struct(
+        joined, found = vectors.look_up(self.numbers_by_slot())
+
+        def cut(i: int, selector: str) -> str:
+            kept_nos = [f"coalesce({numbers}[{i}], -1)" for numbers in found]
+            pairs = zip(kept_nos, vectors.values, strict=True)
+            values = [f"IF({kept_no} < 0, 0D, {value})" for kept_no, value in pairs]
+            return struct(
                 {
                     "selector": text(selector),
-                    "width": str(size),
-                    "kept_nos": f"array_compact(transform(_numbers, numbers -> numbers[{i}]))",
-                    "slot_values": f"filter(slot_values, (v, at) -> _numbers[at][{i}] IS NOT NULL)",
+                    "width": str(self.sizes[selector]),
+                    "kept_nos": f"array_remove({array(kept_nos)}, -1)",
+                    "slot_values": f"array_remove({array(values)}, 0D)",
                 }
             )
-            for i, (selector, size) in enumerate(self.sizes.items())
-        )
+
         others = [quoted(column) for column in vectors.rows.columns if column not in VECTOR_COLUMNS]
-        numbered = vectors.look_up(self.numbers_by_slot(), "_numbers")
-        return numbered.selectExpr(*others, f"inline({cuts})")
+        cuts = array(cut(*numbered) for numbered in enumerate(self.sizes))
+        return joined.selectExpr(*others, f"inline({cuts})")
 
     def cut(self, vectors: Vectors, selector: str) -> Vectors:
         """The vectors of one selector, with ``kept_no`` as their slots."""
@@ -158,5 +170,13 @@ class Selection:
         )
 
 
+def kept_numbers(kept_slots: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Inside a task: the position of each slot among the ascending ``kept_slots``, or -1."""
+    if not len(kept_slots):
+        return np.full(slots.shape, -1)
+    positions = kept_slots.searchsorted(slots)
+    return np.where(kept_slots.take(positions, mode="clip") == slots, positions, -1)
+
+
 def _per_selector(conditions: Mapping[str, str]) -> str:
     return " OR ".join(f"selector = {text(name)} AND {sql}" for name, sql in conditions.items())

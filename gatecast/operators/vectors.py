@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from gatecast.functions.sql import array, struct
 from gatecast.plans.lookup import LookupTable, look_up
-from gatecast.plans.staging import scratch_path, stage
+from gatecast.plans.staging import scratch_path
 
 VECTOR_COLUMNS = ("slots", "slot_values")
 
@@ -34,9 +34,13 @@ class Vectors:
         """The rows that meet an SQL condition."""
         return self.with_rows(self.rows.where(condition))
 
-    def staged(self, *keep: str) -> "Vectors":
-        """The vectors and the ``keep`` columns, computed once for several passes."""
-        return self.with_rows(stage(self.rows.select(*keep, *VECTOR_COLUMNS), "vectors"))
+    @property
+    def values(self) -> list[str]:
+        """SQL for a row's first, second and further listed value, which is null past its last.
+
+        Unlike lambda functions over the array, expressions built from these stay in generated code.
+        """
+        return [f"get(slot_values, {i})" for i in range(self.max_active)]
 
     def entries(self, *keep: str) -> DataFrame:
         """One row per non-zero value: the ``keep`` expressions, ``slot`` and ``value``."""
@@ -44,17 +48,21 @@ class Vectors:
 
     def normalized(self, p: float = 1) -> "Vectors":
         """Divide each row by its p-norm. Signs are kept and a vector of zeros stays as it is."""
-        scaled = f"""aggregate(
-            slot_values,
-            0D,
-            (total, value) -> total + pow(abs(value), {p}D),
-            total -> transform(slot_values, value -> value / pow(total, {1 / p}D)))"""
-        return self.with_rows(self.rows.withColumn("slot_values", F.expr(scaled)))
-
-    def look_up(self, table: LookupTable, name: str) -> DataFrame:
-        """Add the array ``name``, whose i-th element is the table's value for the i-th slot."""
-        lookups = {f"_{name}_{i}": (f"get(slots, {i})", table) for i in range(self.max_active)}
-        return look_up(self.rows, lookups).withColumn(name, F.expr(array(lookups))).drop(*lookups)
+        sizes = [f"abs(coalesce({value}, 0D))" for value in self.values]
+        if p == 1:
+            norm = " + ".join(sizes)
+        else:
+            norm = f"pow({' + '.join(f'pow({size}, {p}D)' for size in sizes)}, {1 / p}D)"
+        scaled = array(f"coalesce({value} / _norm, 0D)" for value in self.values)
+        rows = self.rows.selectExpr("*", f"{norm} AS _norm")
+        return self.with_rows(
+            rows.withColumn("slot_values", F.expr(f"slice({scaled}, 1, size(slots))")).drop("_norm")
+        )
+
+    def look_up(self, table: LookupTable) -> tuple[DataFrame, list[str]]:
+        """Add the table's value for a row's first, second and further slot, and name the columns."""
+        lookups = {f"_found_{i}": (f"get(slots, {i})", table) for i in range(self.max_active)}
+        return look_up(self.rows, lookups), list(lookups)
 
     def to_mllib(self, *keep: str) -> DataFrame:
         """A staged table of the ``keep`` columns and ``features``, an MLlib sparse vector.

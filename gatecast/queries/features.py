@@ -17,14 +17,14 @@ from gatecast.sources.tables import read_table
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the values of each filled category column by falling frequency."""
-    return Featurizer.fit(_modelled(spark, data_dir), ROLES).encoder.index.table
+    filled = fill(prepare_flights(spark, data_dir), CATEGORICAL)
+    return encoding.CategoryIndex.fit(filled, CATEGORICAL).table
 
 
 def index_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every filled flight the numbers of its eight categories."""
     flights = _modelled(spark, data_dir)
-    featurizer = Featurizer.fit(flights, ROLES)
-    return featurizer.encoder.index.transform(featurizer.imputer.transform(flights))
+    return Featurizer.fit(flights, ROLES).index(flights)
 
 
 def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:

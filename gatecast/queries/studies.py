@@ -10,9 +10,17 @@ from gatecast.flights.experiment import Experiment, stage_prepared
 from gatecast.flights.forecaster import SERVICE_MODEL
 from gatecast.flights.preparation import CLEANER, derive_categories
 from gatecast.flights.schema import LABEL, ROLES
-from gatecast.flights.study import COMBINATIONS, STRICTEST, Study, compare, numeric_baseline
+from gatecast.flights.study import (
+    COMBINATIONS,
+    STRICTEST,
+    Study,
+    chosen_parameters,
+    compare,
+    feasible_grids,
+    numeric_baseline,
+)
 from gatecast.models.evaluation import regression_metrics
-from gatecast.models.tuning import predict
+from gatecast.models.tuning import best_trial, predict
 from gatecast.operators.cleaning import new_rows
 from gatecast.operators.features import Featurizer
 from gatecast.operators.profiling import by_category
@@ -38,7 +46,9 @@ def leak_free_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the chosen settings and the cross-validated error of each of the ten models."""
     experiment = Experiment.on_all_rows(_prepared(spark, data_dir))
-    return Study.tune(experiment, validate_unopposed=True).parameters().drop("skipped")
+    trials = experiment.tuner.search(feasible_grids(experiment))
+    winners = {combination: best_trial(found) for combination, found in trials.items()}
+    return chosen_parameters(spark, COMBINATIONS, winners).drop("skipped")
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +92,7 @@ def validate_on_later_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how the four kinds of model hold up on the new flights of the later delivery."""
     flights, later = (read_table(spark, data_dir, name) for name in ("flights", "later_flights"))
     experiment = Experiment.on_all_rows(stage_prepared(flights), [STRICTEST])
-    study = Study.tune(experiment, [c for c in COMBINATIONS if c.selector == STRICTEST])
+    study = Study.run(experiment, [c for c in COMBINATIONS if c.selector == STRICTEST])
     unknown = new_rows(CLEANER.admit(later.dropna(subset=LABEL)), known=CLEANER.admit(flights))
     vectors = experiment.featurizer.transform(derive_categories(unknown))
     return study.accuracy(vectors).select("algorithm", "n_rows", "rmse", "r2")
