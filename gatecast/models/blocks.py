@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,6 +51,11 @@ class Block:
         return column
 
 
+def kept_numbers(kept_slots: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The position of each of the ``slots`` among the ``kept_slots``, or -1."""
+    return pd.Index(kept_slots).get_indexer(slots.ravel()).reshape(slots.shape)
+
+
 def partial_sums(
     rows: DataFrame, summarize: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
 ) -> DataFrame:

@@ -1,119 +1,59 @@
-"""Least squares from sums of products.
+"""Minimize many penalized least-squares problems at once, one per row of each array.
 
-A linear fit and its error depend on the rows only through the sums of products of their values.
-One Spark aggregation gives those sums per fold. After it, every fold, penalty and subset of the
-slots is a small matrix problem that needs no further look at the data.
+Each problem is ``w A w / 2 - target . w + l1 * |w|``. The matrices ``A`` are known only through
+``multiply``, which serves all problems in one call, so an iteration costs at most one Spark job.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 
-from gatecast.functions.sql import quoted
-from gatecast.models.blocks import Block, partial_sums
-from gatecast.models.training import FoldError, LinearSettings, TrainingSet
-from gatecast.operators.selection import kept_numbers
-from gatecast.operators.vectors import VECTOR_COLUMNS
+Multiply = Callable[[np.ndarray], np.ndarray]
 
-# A row's terms are its label, the constant 1, and then its slots.
-LABEL, ONE, FIRST_SLOT = 0, 1, 2
-
-# A variance below this share of the mean square is rounding error: the values are constant.
-CONSTANT_BELOW = 1e-12
-
-# Coordinate descent stops when no weight moves by more than this share of the label's deviation.
+# A problem in standardized units is solved when its slope is this flat.
 TOLERANCE = 1e-12
 
 
-def sum_products(training: TrainingSet, slots: np.ndarray) -> np.ndarray:
-    """Per fold, the matrix of summed products of the label, 1 and the ascending ``slots``.
-
-    A row has at most ``max_active + 2`` non-zero terms, so its cost is fixed. The size of the
-    result depends on ``slots`` alone, which the caller bounds.
-    """
-    shape = (training.n_folds, FIRST_SLOT + len(slots), FIRST_SLOT + len(slots))
-
-    def products(rows: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-        block, folds = Block(rows["slots"], rows["slot_values"]), rows["fold"].to_numpy()
-        kept_nos, ones = kept_numbers(slots, block.slots.T), np.ones(len(block), dtype=int)
-        terms = np.vstack([LABEL * ones, ONE * ones, FIRST_SLOT + kept_nos])
-        values = np.vstack([rows["label"].to_numpy(), ones, block.values.T * (kept_nos >= 0)])
-        for i in range(len(terms)):
-            product = values[i] * values[i:]
-            cell, non_zero = (folds * shape[1] + terms[i]) * shape[2] + terms[i:], product != 0
-            groups, cells = pd.factorize(cell[non_zero])
-            yield [cells, np.bincount(groups, product[non_zero])]
-
-    label = f"double({quoted(training.label)}) AS label"
-    rows = training.vectors.rows.selectExpr(label, "fold", *VECTOR_COLUMNS)
-    sums = partial_sums(rows, products, "cell bigint, total double").groupBy("cell").sum("total")
-    cells, totals = (column.to_numpy() for column in sums.toArrow().columns)
-    fold, a, b = np.unravel_index(cells, shape)
-    matrices = np.zeros(shape)
-    matrices[fold, a, b] = matrices[fold, b, a] = totals
-    return matrices
-
-
-def solve(products: np.ndarray, grid: Sequence[LinearSettings]) -> list[tuple[float, np.ndarray]]:
-    """The intercept and weights for each of the settings, on the rows behind one matrix.
-
-    Ridge is solved exactly, and a penalty with an L1 share by coordinate descent. A constant slot
-    gets weight 0, and so do all slots if the label is constant.
-    """
-    n_rows = products[ONE, ONE]
-    if not n_rows:
-        raise ValueError("cannot fit a model without training rows")
-    means, mean_squares = products[ONE] / n_rows, products.diagonal() / n_rows
-    varies = mean_squares - means**2 > CONSTANT_BELOW * mean_squares
-    terms = np.flatnonzero(varies & varies[LABEL])
-    weights = np.zeros((len(grid), len(products)))
-    if len(terms) > 1:
-        deviations = np.sqrt((mean_squares - means**2)[terms])
-        correlations = products[np.ix_(terms, terms)]
-        correlations -= np.outer(n_rows * means[terms], means[terms])
-        correlations /= n_rows * deviations
-        correlations /= deviations[:, None]
-        scaled = _minimize(correlations[1:, 1:], correlations[0, 1:], deviations[0], grid)
-        weights[:, terms[1:]] = scaled * deviations[0] / deviations[1:]
-    return [(float(means[LABEL] - row @ means), row[FIRST_SLOT:]) for row in weights]
-
+def solve_ridge(multiply: Multiply, target: np.ndarray) -> np.ndarray:
+    """The minimizers without an L1 penalty, by conjugate gradients."""
+    weights, slope, direction = np.zeros_like(target), target.copy(), target.copy()
+    # Without rounding, one step per weight would do.
+    for _ in range(100 + 10 * target.shape[1]):
+        steepness = _dot(slope, slope)
+        steepness[steepness <= TOLERANCE**2] = 0
+        if not steepness.any():
+            return weights
+        bent = multiply(direction)
+        length = _ratio(steepness, _dot(direction, bent))
+        weights += length * direction
+        slope -= length * bent
+        direction = slope + _ratio(_dot(slope, slope), steepness) * direction
+    raise ArithmeticError("least squares did not converge; a larger reg_param will help")
+
+
+def solve_elastic_net(multiply: Multiply, target: np.ndarray, l1: np.ndarray, max_iter: int) -> np.ndarray:
+    """Approach the minimizers by proximal gradient steps of Barzilai-Borwein length."""
+    weights, slope, rate = np.zeros_like(target), target.copy(), np.ones_like(l1)
+    for _ in range(max_iter):
+        moved = weights + rate * slope
+        step = moved - np.clip(moved, -rate * l1, rate * l1) - weights
+        step *= _dot(step, step) > (rate * TOLERANCE) ** 2
+        if not step.any():
+            break
+        bent = multiply(step)
+        best_share = _ratio(_dot(step, step), rate * _dot(step, bent))
+        # The whole step sets weights to exactly 0, so it is taken whenever it clearly goes downhill.
+        share = np.where(best_share > 0.55, 1, best_share)
+        weights += share * step
+        slope -= share * bent
+        rate = _ratio(_dot(step, bent), _dot(bent, bent))
+    return weights
 
-def error_on(products: np.ndarray, intercept: float, weights: np.ndarray) -> FoldError:
-    """The error of a model on the rows behind one matrix."""
-    residual, n_rows = np.concatenate([[-1.0, intercept], weights]), products[ONE, ONE]
-    return FoldError(int(n_rows), float(np.sqrt(max(residual @ products @ residual, 0) / n_rows)))
 
+def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * b).sum(axis=1, keepdims=True)
 
-def _minimize(
-    among_slots: np.ndarray, with_label: np.ndarray, label_deviation: float, grid: Sequence[LinearSettings]
-) -> np.ndarray:
-    """One row of weights per settings, for slots and label scaled to unit deviation."""
-    penalties = np.array([settings.reg_param for settings in grid]) / label_deviation
-    l1 = penalties * [settings.elastic_net_param for settings in grid]
-    l2, sweeps = penalties - l1, np.array([settings.max_iter for settings in grid])
-    weights = np.zeros((len(grid), len(with_label)))
-    for max_sweeps in set(sweeps[l1 > 0]):
-        batch = (l1 > 0) & (sweeps == max_sweeps)
-        weights[batch] = _descend(among_slots, with_label, l1[batch], l2[batch], max_sweeps)
-    for i in np.flatnonzero(l1 == 0):
-        if l2[i]:
-            weights[i] = np.linalg.solve(among_slots + l2[i] * np.eye(len(with_label)), with_label)
-        else:
-            weights[i] = np.linalg.lstsq(among_slots, with_label)[0]
-    return weights
 
-
-def _descend(
-    among_slots: np.ndarray, with_label: np.ndarray, l1: np.ndarray, l2: np.ndarray, max_sweeps: int
-) -> np.ndarray:
-    weights, floor, shrink = np.zeros((len(l1), len(with_label))), -l1, 1 / (1 + l2)
-    for _ in range(max_sweeps):
-        before = weights.copy()
-        for i, (correlations, target) in enumerate(zip(among_slots, with_label, strict=True)):
-            pull = target - weights.dot(correlations) + weights[:, i]
-            weights[:, i] = (pull - np.minimum(np.maximum(pull, floor), l1)) * shrink
-        if np.abs(weights - before).max() <= TOLERANCE:
-            break
-    return weights
+def _ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The quotient, or 0 for a problem that is already solved."""
+    return np.divide(a, b, out=np.zeros_like(a), where=b > 0)

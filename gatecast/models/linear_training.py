@@ -1,134 +1,116 @@
-"""Fit and validate linear models with elastic-net or ridge penalties."""
+"""Fit and validate linear models with elastic-net or ridge penalties.
 
-import math
-from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+MLlib would read the rows several times for each of dozens of fits. Here they are read once, into
+sums of products, and all selectors, folds and penalties are then solved together.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
 
-from gatecast.models.least_squares import FIRST_SLOT, ONE, error_on, solve, sum_products
+from gatecast.models.least_squares import solve_elastic_net, solve_ridge
 from gatecast.models.linear import LinearModel
-from gatecast.models.training import (
-    Candidate,
-    FoldError,
-    LinearSettings,
-    TrainingSet,
-    require_rows_in_every_fold,
-)
-from gatecast.plans.concurrency import concurrently
-from gatecast.plans.limits import ONE_PASS_SLOTS
-
-# A ridge model is defined as the exact minimizer, so MLlib may iterate until it stops improving.
-RIDGE_MAX_ITER = 2000
-RIDGE_TOLERANCE = 1e-14
+from gatecast.models.product_sums import FIRST_SLOT, LABEL, ONE, sum_products
+from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows_in_every_fold
+from gatecast.plans.limits import LOCAL_MATRIX_SLOTS
 
-Grid = Sequence[LinearSettings]
+# A variance below this share of the mean square is rounding error: the values are constant.
+CONSTANT_BELOW = 1e-12
 
 
 class LinearTrainer:
     """Fits and validates linear candidates.
 
-    All selectors within the one-pass limit share a single pass over the rows, whatever the number
-    of folds and penalties. A wider selector is fitted by MLlib, which iterates over the rows.
+    Narrow selectors are summed apart from wide ones, so that they need no jobs for iterating.
     """
 
     def __init__(self, training: TrainingSet):
+        limit = LOCAL_MATRIX_SLOTS.of(training.vectors.rows.sparkSession)
         self._training = training
-        limit = ONE_PASS_SLOTS.of(training.vectors.rows.sparkSession)
-        self._narrow = [name for name, size in training.selection.sizes.items() if size <= limit]
-        self._fitters: dict[str, _OnePassFitter | _IterativeFitter] = {}
+        self._is_wide = {selector: size > limit for selector, size in training.selection.sizes.items()}
+        self._summaries: dict[bool, _Summary] = {}
 
     def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
         """Each candidate, fitted on all folds."""
-        return self._by_selector(candidates, lambda fitter, grid: fitter.fit(grid))
+        return self._in_batches(candidates, _Summary.fit)
 
-    def cross_validate(self, candidates: Sequence[Candidate]) -> list[Sequence[FoldError]]:
+    def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
         """Each candidate's error on every fold when it is fitted on the others."""
-
-        def validate(fitter, grid: Grid):
-            require_rows_in_every_fold(fitter.fold_sizes)
-            by_fold = [fitter.errors_on(fold, grid) for fold in range(self._training.n_folds)]
-            return zip(*by_fold, strict=True)
-
-        return self._by_selector(candidates, validate)
-
-    def _by_selector(self, candidates: Sequence[Candidate], run: Callable) -> list:
-        results = {}
-        for selector in dict.fromkeys(candidate.selector for candidate in candidates):
-            if selector not in self._fitters:
-                self._fitters[selector] = self._new_fitter(selector)
-            batch = [candidate for candidate in candidates if candidate.selector == selector]
-            outcomes = run(self._fitters[selector], [candidate.settings for candidate in batch])
-            results.update(zip(batch, outcomes, strict=True))
+        return self._in_batches(candidates, _Summary.cross_validate)
+
+    def _in_batches(self, candidates: Sequence[Candidate], run: Callable) -> list:
+        """Run together the candidates that share their sums, their solver and its iterations."""
+        batches, results = defaultdict(list), {}
+        for candidate in candidates:
+            selector, settings = candidate
+            batches[self._is_wide[selector], settings.l1 > 0, settings.max_iter].append(candidate)
+        for (is_wide, _, _), batch in batches.items():
+            if is_wide not in self._summaries:
+                kept = self._training.selection.slots
+                alike = {selector: slots for selector, slots in kept.items() if self._is_wide[selector] == is_wide}
+                self._summaries[is_wide] = _Summary(self._training, alike)
+            results.update(zip(batch, run(self._summaries[is_wide], batch), strict=True))
         return [results[candidate] for candidate in candidates]
 
-    def _new_fitter(self, selector: str) -> "_OnePassFitter | _IterativeFitter":
-        if selector not in self._narrow:
-            return _IterativeFitter(self._training, selector)
-        slots, (shared_slots, products) = self._training.selection.slots[selector], self._shared
-        if len(slots) < len(shared_slots):
-            terms = np.r_[:FIRST_SLOT, FIRST_SLOT + np.searchsorted(shared_slots, slots)]
-            products = products.take(terms, axis=1).take(terms, axis=2)
-        return _OnePassFitter(slots, products)
-
-    @cached_property
-    def _shared(self) -> tuple[np.ndarray, np.ndarray]:
-        kept = self._training.selection.slots
-        slots = np.unique(np.concatenate([kept[selector] for selector in self._narrow]))
-        return slots, sum_products(self._training, slots)
-
-
-class _OnePassFitter:
-    def __init__(self, slots: np.ndarray, products: np.ndarray):
-        self._slots, self._products = slots, products
-        self.fold_sizes = products[:, ONE, ONE]
-
-    def fit(self, grid: Grid) -> list[LinearModel]:
-        return [LinearModel(*fit, self._slots) for fit in solve(self._products.sum(axis=0), grid)]
 
-    def errors_on(self, fold: int, grid: Grid) -> list[FoldError]:
-        others = np.tensordot(np.arange(len(self._products)) != fold, self._products, axes=1)
-        return [error_on(self._products[fold], *fit) for fit in solve(others, grid)]
+class _Summary:
+    """The sums of products for some selectors, and the fits that follow from them."""
 
+    def __init__(self, training: TrainingSet, slots_by_selector: Mapping[str, np.ndarray]):
+        all_slots = np.unique(np.concatenate(list(slots_by_selector.values())))
+        self._n_folds, self._slots = training.n_folds, slots_by_selector
+        self._terms = {name: FIRST_SLOT + all_slots.searchsorted(slots) for name, slots in self._slots.items()}
+        self._products = sum_products(training, all_slots)
+        self._edges = self._products.edges()
+        self._fold_sizes = self._edges[0][:, ONE]
 
-class _IterativeFitter:
-    def __init__(self, training: TrainingSet, selector: str):
-        self._slots, self._label = training.selection.slots[selector], training.label
-        self._rows = training.selection.cut(training.vectors, selector).to_mllib(self._label, "fold")
-        sizes = dict(self._rows.groupBy("fold").count().collect())
-        self.fold_sizes = [sizes.get(fold, 0) for fold in range(training.n_folds)]
-
-    def fit(self, grid: Grid) -> list[LinearModel]:
-        def model(settings: LinearSettings) -> LinearModel:
-            fitted = self._fit(self._rows, sum(self.fold_sizes), settings)
-            return LinearModel(fitted.intercept, fitted.coefficients.toArray(), self._slots)
-
-        return concurrently(self._rows.sparkSession, *(partial(model, settings) for settings in grid))
-
-    def errors_on(self, fold: int, grid: Grid) -> list[FoldError]:
-        held_out, others = self._rows.where(f"fold = {fold}"), self._rows.where(f"fold != {fold}")
-        size = self.fold_sizes[fold]
-
-        def error(settings: LinearSettings) -> FoldError:
-            scored = self._fit(others, sum(self.fold_sizes) - size, settings).transform(held_out)
-            return FoldError(size, RegressionEvaluator(labelCol=self._label).evaluate(scored))
-
-        return concurrently(self._rows.sparkSession, *(partial(error, settings) for settings in grid))
-
-    def _fit(self, rows: DataFrame, n_rows: int, settings: LinearSettings) -> LinearRegressionModel:
-        if not n_rows:
+    def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
+        if not self._fold_sizes.any():
             raise ValueError("cannot fit a model without training rows")
-        estimator = LinearRegression(
-            labelCol=self._label,
-            solver="l-bfgs",
-            # This solver scales the penalty by sample deviations; the objective has population ones.
-            regParam=settings.reg_param * math.sqrt(1 - 1 / n_rows),
-            elasticNetParam=settings.elastic_net_param,
-            maxIter=settings.max_iter,
-        )
-        if not settings.elastic_net_param:
-            estimator.setMaxIter(RIDGE_MAX_ITER).setTol(RIDGE_TOLERANCE)
-        return estimator.fit(rows)
+        fitted = self._solve(candidates, np.ones((len(candidates), self._n_folds)))
+        return [
+            LinearModel(float(weights[ONE]), weights[self._terms[selector]], self._slots[selector])
+            for (selector, _), weights in zip(candidates, fitted, strict=True)
+        ]
+
+    def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
+        require_rows_in_every_fold(self._fold_sizes)
+        held_out = np.tile(np.eye(self._n_folds), (len(candidates), 1))
+        error = self._solve([c for c in candidates for _ in range(self._n_folds)], 1 - held_out)
+        error[:, LABEL] = -1
+        squared = (error * self._products.multiply(error, held_out)).sum(axis=1).clip(min=0)
+        rmse = np.sqrt(squared.reshape(-1, self._n_folds) / self._fold_sizes)
+        return [list(map(FoldError, map(int, self._fold_sizes), by_fold)) for by_fold in rmse.tolist()]
+
+    def _solve(self, candidates: Sequence[Candidate], folds: np.ndarray) -> np.ndarray:
+        """Per candidate and its row of ``folds``, a weight for each term; that of 1 is the intercept.
+
+        The problems are solved with slots and label standardized. A slot has no part in one if its
+        selector drops it, if it is constant, or if the label is.
+        """
+        n_rows = (folds @ self._fold_sizes)[:, None]
+        means, mean_squares, with_label = (folds @ edge / n_rows for edge in self._edges)
+        varies = mean_squares - means**2 > CONSTANT_BELOW * mean_squares
+        deviations = np.sqrt(np.where(varies, mean_squares - means**2, 1))
+        label_mean, label_deviation = means[:, [LABEL]], deviations[:, [LABEL]]
+        kept = np.zeros_like(varies)
+        for row, (selector, _) in zip(kept, candidates, strict=True):
+            row[self._terms[selector]] = True
+        scale = (kept & varies & varies[:, [LABEL]]) / deviations
+        l1 = [[settings.l1] for _, settings in candidates] / label_deviation
+        l2 = [[settings.l2] for _, settings in candidates] / label_deviation
+
+        def multiply(standardized: np.ndarray) -> np.ndarray:
+            weights = scale * standardized
+            centre = means * (means * weights).sum(axis=1, keepdims=True)
+            return scale * (self._products.multiply(weights, folds) / n_rows - centre) + l2 * standardized
+
+        correlations = scale * (with_label - means * label_mean) / label_deviation
+        if l1.any():
+            standardized = solve_elastic_net(multiply, correlations, l1, candidates[0].settings.max_iter)
+        else:
+            standardized = solve_ridge(multiply, correlations)
+        weights = standardized * scale * label_deviation
+        weights[:, ONE] = means[:, LABEL] - (weights * means).sum(axis=1)
+        return weights

@@ -1,0 +1,55 @@
+"""The same models through MLlib's own estimators and cross-validator.
+
+This is many times slower than ``Tuner`` and its GLM stops at 4,096 slots, but it yields ordinary
+MLlib models and gives an independent check of ours.
+"""
+
+from collections.abc import Sequence
+from dataclasses import asdict
+
+from pyspark.ml import Transformer, regression
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame
+
+from gatecast.models.training import LinearSettings, TreeSettings
+
+ESTIMATORS = {
+    "linear": regression.LinearRegression,
+    "glm": regression.GeneralizedLinearRegression,
+    "tree": regression.DecisionTreeRegressor,
+    "forest": regression.RandomForestRegressor,
+}
+
+# MLlib's name for each of our settings.
+PARAMS = {
+    "reg_param": "regParam",
+    "elastic_net_param": "elasticNetParam",
+    "max_iter": "maxIter",
+    "num_trees": "numTrees",
+    "max_depth": "maxDepth",
+    "max_bins": "maxBins",
+    "seed": "seed",
+}
+
+
+def tune_with_mllib(
+    train: DataFrame, label: str, algorithm: str, grid: Sequence[LinearSettings | TreeSettings], n_folds: int = 3
+) -> Transformer:
+    """The best model of a grid, fitted on rows with ``features``, the label and a ``fold``."""
+    estimator = ESTIMATORS[algorithm](labelCol=label)
+    params = {ours: estimator.getParam(theirs) for ours, theirs in PARAMS.items() if estimator.hasParam(theirs)}
+    param_maps = [
+        {params[name]: value for name, value in asdict(settings).items() if name in params} for settings in grid
+    ]
+    if len(param_maps) == 1:
+        return estimator.fit(train, param_maps[0])
+    validator = CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=param_maps,
+        evaluator=RegressionEvaluator(labelCol=label, metricName="rmse"),
+        numFolds=n_folds,
+        foldCol="fold",
+        parallelism=3,
+    )
+    return validator.fit(train).bestModel

@@ -1,0 +1,133 @@
+"""Sums of products: all that least squares needs to know about the rows.
+
+One aggregation gives, per fold, the symmetric matrix of summed products of a row's terms. Every
+fit and every validation error then follows from multiplying vectors by these matrices, without a
+further look at the rows. Narrow matrices are collected; wide ones stay a table.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatecast.functions.sql import quoted
+from gatecast.models.blocks import Block, kept_numbers, partial_sums
+from gatecast.models.training import TrainingSet
+from gatecast.operators.vectors import VECTOR_COLUMNS
+from gatecast.plans.limits import BROADCAST_BYTES, LOCAL_MATRIX_SLOTS
+from gatecast.plans.staging import stage
+
+# A row's terms are its label, the constant 1, and then its slots.
+LABEL, ONE, FIRST_SLOT = 0, 1, 2
+
+# An array as a table: the flat position and the value of each non-zero cell.
+CELLS = "cell bigint, total double"
+
+
+@dataclass(frozen=True)
+class LocalSums:
+    """The matrices as one array, indexed by fold, term and term."""
+
+    matrices: np.ndarray
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By fold and term: the sum of the term, of its square, and of its product with the label."""
+        return self.matrices[:, ONE], self.matrices.diagonal(axis1=1, axis2=2), self.matrices[:, LABEL]
+
+    def multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """Each row of ``vectors`` times the sum of the matrices that its row of ``folds`` marks."""
+        return sum(used[:, None] * (vectors @ matrix) for used, matrix in zip(folds.T, self.matrices, strict=True))
+
+
+@dataclass(frozen=True)
+class DistributedSums:
+    """The upper triangles as a table. It grows only with the pairs of slots that occur together."""
+
+    cells: DataFrame
+    shape: tuple[int, int, int]
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``LocalSums.edges``."""
+        n_folds, n_terms, _ = self.shape
+        on_an_edge = f"cell DIV {n_terms} % {n_terms} IN ({LABEL}, {ONE}, cell % {n_terms})"
+        cells, totals = _collect(self.cells.where(on_an_edge))
+        fold, a, b = np.unravel_index(cells, self.shape)
+        sums, squares, with_label = np.zeros((3, n_folds, n_terms))
+        for edge, on_it in ((sums, a == ONE), (squares, a == b), (with_label, a == LABEL)):
+            edge[fold[on_it], b[on_it]] = totals[on_it]
+        sums[:, LABEL] = with_label[:, ONE]
+        return sums, squares, with_label
+
+    def multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """As ``LocalSums.multiply``, in one job for as many vectors as may be broadcast at once."""
+        at_once = max(BROADCAST_BYTES.of(self.cells.sparkSession) // vectors[0].nbytes, 1)
+        groups = [slice(start, start + at_once) for start in range(0, len(vectors), at_once)]
+        return np.vstack([self._multiply(vectors[group], folds[group]) for group in groups])
+
+    def _multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        shape, shared = self.shape, self.cells.sparkSession.sparkContext.broadcast(vectors)
+
+        def multiply_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            results = np.zeros(shared.value.shape)
+            for batch in batches:
+                fold, a, b = np.unravel_index(batch["cell"].to_numpy(), shape)
+                # Each cell also stands for its mirror image, which on the diagonal is itself.
+                totals = batch["total"].to_numpy() / (1 + (a == b))
+                for result, vector, used in zip(results, shared.value, folds, strict=True):
+                    values = totals * used[fold]
+                    np.add.at(result, a, values * vector[b])
+                    np.add.at(result, b, values * vector[a])
+            yield pa.record_batch({"cell": np.flatnonzero(results), "total": results[results != 0]})
+
+        try:
+            cells, totals = _collect(_add_up(self.cells.mapInArrow(multiply_part, CELLS)))
+        finally:
+            shared.destroy()
+        products = np.zeros(vectors.shape)
+        products.flat[cells] = totals
+        return products
+
+
+ProductSums = LocalSums | DistributedSums
+
+
+def sum_products(training: TrainingSet, slots: np.ndarray) -> ProductSums:
+    """Sum up the training rows, of which only the ascending ``slots`` count, in one pass.
+
+    A row has at most ``max_active + 2`` non-zero terms, so its cost does not depend on the width.
+    """
+    n_terms = FIRST_SLOT + len(slots)
+    shape = (training.n_folds, n_terms, n_terms)
+
+    def products(rows: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+        block, folds = Block(rows["slots"], rows["slot_values"]), rows["fold"].to_numpy()
+        kept_nos, ones = kept_numbers(slots, block.slots).T, np.ones(len(block), dtype=np.int64)
+        terms = np.array([LABEL * ones, ONE * ones, *(FIRST_SLOT + kept_nos)])
+        values = np.array([rows["label"].to_numpy(), ones, *(block.values.T * (kept_nos >= 0))])
+        for i in range(len(terms)):
+            product, cell = values[i] * values[i:], (folds * n_terms + terms[i]) * n_terms + terms[i:]
+            non_zero = np.flatnonzero(product != 0)
+            groups, cells = pd.factorize(cell.take(non_zero), size_hint=len(block))
+            yield [cells, np.bincount(groups, product.take(non_zero))]
+
+    rows = training.vectors.rows.selectExpr(f"double({quoted(training.label)}) AS label", "fold", *VECTOR_COLUMNS)
+    sums = _add_up(partial_sums(rows, products, CELLS))
+    if len(slots) > LOCAL_MATRIX_SLOTS.of(rows.sparkSession):
+        return DistributedSums(stage(sums, "products"), shape)
+    cells, totals = _collect(sums)
+    fold, a, b = np.unravel_index(cells, shape)
+    matrices = np.zeros(shape)
+    matrices[fold, a, b] = matrices[fold, b, a] = totals
+    return LocalSums(matrices)
+
+
+def _add_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("cell").agg(F.expr("sum(total) AS total"))
+
+
+def _collect(cells: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in cells.toArrow().columns]

@@ -25,12 +25,23 @@ class LinearSettings:
     The objective is MLlib's: with ``L = reg_param`` and ``A = elastic_net_param``,
     ``MSE / 2 + L * A * sum(|s * w|) + L * (1 - A) / (2 * t) * sum((s * w)^2)``, where ``w`` is a
     slot's weight, ``s`` its population standard deviation and ``t`` that of the label.
+    ``max_iter`` bounds the iterations where there is an L1 share; ridge is always solved in full.
     """
 
     reg_param: float
     elastic_net_param: float = 0.0
     max_iter: int = 10
 
+    @property
+    def l1(self) -> float:
+        """The part of the penalty that falls on absolute weights."""
+        return self.reg_param * self.elastic_net_param
+
+    @property
+    def l2(self) -> float:
+        """The part of the penalty that falls on squared weights."""
+        return self.reg_param - self.l1
+
 
 @dataclass(frozen=True)
 class TreeSettings:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import array, quoted
-from gatecast.models.blocks import PADDING, Block, partial_sums
+from gatecast.models.blocks import PADDING, Block, kept_numbers, partial_sums
 from gatecast.models.evaluation import regression_metrics
 from gatecast.models.thresholds import bin_values, common_cuts
 from gatecast.models.training import (
@@ -30,7 +30,6 @@ from gatecast.models.training import (
     require_rows_in_every_fold,
 )
 from gatecast.models.trees import ROOT, Node, TreeModel, rows_by_leaf
-from gatecast.operators.selection import kept_numbers
 from gatecast.operators.splitting import RECORD_ID
 from gatecast.operators.vectors import VECTOR_COLUMNS
 from gatecast.plans.concurrency import concurrently

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gatecast.functions.sql import array, quoted, struct, text
 from gatecast.functions.statistics import f_test_p_value, varies
 from gatecast.operators.vectors import VECTOR_COLUMNS, Vectors
+from gatecast.plans.limits import MODEL_SLOTS
 from gatecast.plans.lookup import LookupTable
 from gatecast.plans.ranking import running_total
 from gatecast.plans.staging import stage
@@ -121,6 +122,8 @@ class Selection:
     @cached_property
     def slots(self) -> dict[str, np.ndarray]:
         """Each selector's ascending slots in memory, for models, which have a weight for each."""
+        if max(self.sizes.values()) > MODEL_SLOTS.of(self.kept.sparkSession):
+            raise ValueError(f"{dict(self.sizes)} slots are more than {MODEL_SLOTS.setting} allows")
         kept = self.kept.select("selector", "slot").toArrow().sort_by("slot").to_pandas()
         return {name: kept.slot[kept.selector == name].to_numpy() for name in self.sizes}
 
@@ -170,13 +173,5 @@ class Selection:
         )
 
 
-def kept_numbers(kept_slots: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """Inside a task: the position of each slot among the ascending ``kept_slots``, or -1."""
-    if not len(kept_slots):
-        return np.full(slots.shape, -1)
-    positions = kept_slots.searchsorted(slots)
-    return np.where(kept_slots.take(positions, mode="clip") == slots, positions, -1)
-
-
 def _per_selector(conditions: Mapping[str, str]) -> str:
     return " OR ".join(f"selector = {text(name)} AND {sql}" for name, sql in conditions.items())

@@ -1,4 +1,4 @@
-"""Sizes at which an operator changes its plan. They affect speed and memory, not meaning.
+"""Sizes that bound what is broadcast, collected or given to one task. No result depends on them.
 
 Each is a session setting, so it can be given to ``spark-submit --conf``.
 """
@@ -26,8 +26,11 @@ BROADCAST_BYTES = Limit("spark.gatecast.broadcastBytes", 64 * 2**20)
 # A table up to this size is ranked by a plain window; a larger one is ranked in ranges.
 WINDOW_ROWS = Limit("spark.gatecast.windowRows", 1_000_000)
 
-# Linear models up to this width are solved from one pass; wider ones are fitted by MLlib.
-ONE_PASS_SLOTS = Limit("spark.gatecast.onePassSlots", 4096)
+# Up to this many slots, the matrices of a linear fit are collected; wider ones stay a table.
+LOCAL_MATRIX_SLOTS = Limit("spark.gatecast.localMatrixSlots", 4096)
+
+# The most slots that a model may have weights for. Tuning takes about 6 KB of memory per slot.
+MODEL_SLOTS = Limit("spark.gatecast.modelSlots", 4_000_000)
 
 # A file stream takes about this much input per micro-batch, and always at least one file.
 BATCH_BYTES = Limit("spark.gatecast.batchBytes", 64 * 2**30)
