@@ -9,9 +9,9 @@ from gatecast.flights.experiment import Experiment, stage_prepared
 from gatecast.flights.preparation import derive_categories
 from gatecast.flights.schema import LABEL
 from gatecast.flights.study import STRICTEST
+from gatecast.models.evaluation import predict
 from gatecast.models.linear import LinearModel
 from gatecast.models.training import Candidate, LinearSettings
-from gatecast.models.tuning import predict
 from gatecast.operators.features import Featurizer
 from gatecast.operators.vectors import VECTOR_COLUMNS
 

@@ -11,10 +11,10 @@ from gatecast.flights.experiment import SPLITTER, Experiment, split_by_flight, s
 from gatecast.flights.exploration import Exploration
 from gatecast.flights.preparation import read_records
 from gatecast.flights.schema import LABEL, MODELLED_NUMBERS, NUMERIC
-from gatecast.models.evaluation import regression_metrics
+from gatecast.models.evaluation import Model, predict, regression_metrics
 from gatecast.models.training import Candidate, LinearSettings, TrainingSet, TreeSettings
-from gatecast.models.tuning import Model, Trial, Tuner, predict
-from gatecast.operators.encoding import assemble_numeric
+from gatecast.models.tuning import Trial, Tuner
+from gatecast.operators.encoding import assemble
 from gatecast.operators.imputation import Imputer
 from gatecast.operators.profiling import preview
 from gatecast.operators.selection import SELECTORS, Selection
@@ -189,7 +189,7 @@ def numeric_baseline(prepared: DataFrame) -> DataFrame:
     split = split_by_flight(prepared.dropna(subset=LABEL))
     rows = stage(split.select(*MODELLED_NUMBERS, "side", "fold"), "numbers")
     train = rows.where(IS_TRAIN)
-    vectors = assemble_numeric(Imputer.fit(train, NUMERIC).transform(rows), NUMERIC)
+    vectors = assemble(Imputer.fit(train, NUMERIC).transform(rows), NUMERIC)
     tuner = Tuner(TrainingSet(vectors.where(IS_TRAIN), LABEL, Selection.of_all(vectors)))
     converged = LinearSettings(reg_param=0.1, elastic_net_param=0.5, max_iter=100_000)
     models = tuner.fit({"prediction": Candidate("none", converged)})

@@ -1,13 +1,16 @@
-"""Sparse vectors inside a task, where NumPy sums them up before anything is shuffled."""
+"""Sparse vectors inside a task, where NumPy scores them or sums them up ahead of a shuffle."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
+
+from gatecast.operators.vectors import VECTOR_COLUMNS
 
 PADDING = -1
 
@@ -56,6 +59,15 @@ def kept_numbers(kept_slots: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return pd.Index(kept_slots).get_indexer(slots.ravel()).reshape(slots.shape)
 
 
+def per_vector(function: Callable[[Block], np.ndarray]) -> Column:
+    """A column of doubles, computed for a block of vectors at a time. The rows may be a stream."""
+
+    def on_arrow(slots: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(function(Block(slots, values)))
+
+    return F.arrow_udf(on_arrow, DoubleType())(*VECTOR_COLUMNS)
+
+
 def partial_sums(
     rows: DataFrame, summarize: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
 ) -> DataFrame:

@@ -1,12 +1,24 @@
-"""Accuracy of predictions."""
+"""Predictions and their accuracy."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from gatecast.functions.sql import quoted, text
 from gatecast.functions.statistics import varies
+from gatecast.models.linear import LinearModel
+from gatecast.models.trees import TreeModel
 from gatecast.operators.profiling import summarize
+from gatecast.operators.vectors import Vectors
+
+Model = LinearModel | TreeModel
+
+
+def predict(vectors: Vectors, models: Mapping[str, Model]) -> DataFrame:
+    """Add a column with the prediction of each named model. The rows may be a stream."""
+    for name, model in models.items():
+        vectors = vectors.with_rows(model.predict(vectors, name))
+    return vectors.rows
 
 
 def regression_metrics(

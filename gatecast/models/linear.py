@@ -1,14 +1,15 @@
 """Linear models: their weights and their predictions."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatecast.functions.sql import quoted
+from gatecast.models.blocks import Block, kept_numbers, per_vector
 from gatecast.operators.vectors import Vectors
+from gatecast.plans.limits import BROADCAST_BYTES
 from gatecast.plans.lookup import LookupTable
 
 INTERCEPT_SLOT = -1
@@ -22,6 +23,18 @@ class LinearModel:
     weights: np.ndarray
     slots: np.ndarray
 
+    def predict(self, vectors: Vectors, name: str) -> DataFrame:
+        """Add the prediction column. Weights that are too many to broadcast are joined instead."""
+        intercept, weights, kept_slots = self.intercept, np.append(self.weights, 0), self.slots
+        if weights.nbytes + kept_slots.nbytes > BROADCAST_BYTES.of(vectors.rows.sparkSession):
+            return _predict_by_join(self, vectors, name)
+
+        def weighted_sum(block: Block) -> np.ndarray:
+            # Added column by column, so that a row's rounding does not depend on the block's padding.
+            return sum((block.values * weights[kept_numbers(kept_slots, block.slots)]).T, intercept)
+
+        return vectors.rows.withColumn(name, per_vector(weighted_sum))
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``slot, weight``, with the intercept in slot -1."""
         slots = np.append(INTERCEPT_SLOT, self.slots).astype(np.int32)
@@ -36,20 +49,8 @@ class LinearModel:
         return cls(float(weights[0]), weights[1:], slots[1:])
 
 
-def predict_linear(vectors: Vectors, models: Mapping[str, LinearModel]) -> DataFrame:
-    """Add a prediction column per named model. All of them share one lookup of the weights."""
-    slots = np.unique(np.concatenate([model.slots for model in models.values()]))
-    weights = np.zeros((len(slots), len(models)))
-    for i, model in enumerate(models.values()):
-        weights[np.searchsorted(slots, model.slots), i] = model.weights
-    by_slot = pa.ListArray.from_arrays(np.arange(len(slots) + 1) * len(models), weights.ravel())
-    entries = vectors.rows.sparkSession.createDataFrame(
-        pa.table({"slot": slots.astype(np.int32), "weights": by_slot})
-    )
-    joined, found = vectors.look_up(LookupTable(entries, len(slots), weights.nbytes))
-
-    def prediction(i: int, name: str) -> str:
-        terms = (f"coalesce({w}[{i}] * {v}, 0D)" for w, v in zip(found, vectors.values, strict=True))
-        return f"{models[name].intercept}D + {' + '.join(terms)} AS {quoted(name)}"
-
-    return joined.selectExpr("*", *(prediction(*named) for named in enumerate(models))).drop(*found)
+def _predict_by_join(model: LinearModel, vectors: Vectors, name: str) -> DataFrame:
+    weights = model.to_table(vectors.rows.sparkSession)
+    joined, found = vectors.look_up(LookupTable(weights, len(model.slots), model.weights.nbytes))
+    terms = (f"coalesce({weight} * get(slot_values, {i}), 0D)" for i, weight in enumerate(found))
+    return joined.withColumn(name, F.expr(" + ".join([f"{model.intercept}D", *terms]))).drop(*found)

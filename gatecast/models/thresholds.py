@@ -30,7 +30,7 @@ def common_cuts(vectors: Vectors, max_bins: int) -> dict[int, np.ndarray]:
     """
     # One bin can lie on both sides of zero, and then it has two cuts.
     n_rows, n_bins = vectors.rows.count(), max_bins - 2
-    listings = vectors.rows.selectExpr("explode(slots) AS slot").groupBy("slot").count()
+    listings = vectors.rows.selectExpr("explode_outer(slots) AS slot").groupBy("slot").count()
     common = listings.where(f"count * {n_bins} >= {n_rows}").toDF("slot", "n_listed")
 
     # Half a step keeps the grid off the powers of two, which values tend to hit exactly.

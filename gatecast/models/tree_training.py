@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.sql import array, quoted
 from gatecast.models.blocks import PADDING, Block, kept_numbers, partial_sums
-from gatecast.models.evaluation import regression_metrics
+from gatecast.models.evaluation import predict, regression_metrics
 from gatecast.models.thresholds import bin_values, common_cuts
 from gatecast.models.training import (
     Candidate,
@@ -109,9 +109,8 @@ class TreeTrainer:
         models = self._fit_without(candidates, folds)
 
         def score(fold: int) -> DataFrame:
-            predictions = (models[candidate, fold].prediction() for candidate in candidates)
-            rows = self._training.vectors.rows.where(f"fold = {fold}")
-            return rows.withColumns(dict(zip(names, predictions, strict=True)))
+            unaware = {name: models[candidate, fold] for name, candidate in zip(names, candidates, strict=True)}
+            return predict(self._training.vectors.where(f"fold = {fold}"), unaware)
 
         scored = reduce(DataFrame.unionByName, map(score, folds))
         metrics = regression_metrics(scored, self._training.label, names, by=["fold"]).collect()

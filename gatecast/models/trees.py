@@ -5,12 +5,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.models.blocks import Block
-from gatecast.operators.vectors import VECTOR_COLUMNS
+from gatecast.models.blocks import Block, per_vector
+from gatecast.operators.vectors import Vectors
 from gatecast.sources.tables import local_table
 
 ROOT = 1
@@ -63,19 +61,18 @@ class TreeModel:
 
     trees: Sequence[Tree]
 
-    def prediction(self) -> Column:
-        """The prediction for a row with a vector."""
+    def predict(self, vectors: Vectors, name: str) -> DataFrame:
+        """Add the prediction column. The size of the trees is fixed by their settings."""
         trees = self.trees
 
-        @F.arrow_udf("double")
-        def average_leaf(slots: pa.Array, values: pa.Array) -> pa.Array:
-            block, total = Block(slots, values), np.zeros(len(slots))
+        def average_leaf(block: Block) -> np.ndarray:
+            total = np.zeros(len(block))
             for tree in trees:
                 for leaf, rows in rows_by_leaf(tree, block, np.arange(len(block))):
                     total[rows] += tree[leaf].prediction
-            return pa.array(total / len(trees))
+            return total / len(trees)
 
-        return average_leaf(*VECTOR_COLUMNS)
+        return vectors.rows.withColumn(name, per_vector(average_leaf))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per node."""

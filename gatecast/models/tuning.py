@@ -5,17 +5,12 @@ from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame
-
-from gatecast.models.linear import LinearModel, predict_linear
+from gatecast.models.evaluation import Model
 from gatecast.models.linear_training import LinearTrainer
 from gatecast.models.training import Candidate, FoldError, LinearSettings, TrainingSet, TreeSettings
 from gatecast.models.tree_training import TreeTrainer
-from gatecast.models.trees import TreeModel
-from gatecast.operators.vectors import Vectors
 from gatecast.plans.concurrency import concurrently
 
-Model = LinearModel | TreeModel
 Grids = Mapping[Hashable, Sequence[Candidate]]
 
 
@@ -85,11 +80,3 @@ class Tuner:
             if (batch := [c for c in candidates if isinstance(c.settings, kind)])
         ]
         return dict(pair for pairs in concurrently(self._spark, *actions) for pair in pairs)
-
-
-def predict(vectors: Vectors, models: Mapping[str, Model]) -> DataFrame:
-    """Add a column with the prediction of each named model. The rows may be a stream."""
-    linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
-    trees = {name: model.prediction() for name, model in models.items() if name not in linear}
-    rows = predict_linear(vectors, linear) if linear else vectors.rows
-    return rows.withColumns(trees)

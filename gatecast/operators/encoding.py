@@ -3,6 +3,7 @@
 The dictionary of categories grows with the data, so it stays a table and is applied by joins.
 """
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -120,19 +121,36 @@ class Encoder:
         )
         return numeric.unionByName(one_hot.where("slot IS NOT NULL"))
 
-    def assemble(self, indexed: DataFrame) -> Vectors:
+    def assemble(self, indexed: DataFrame, norm: float | None = None) -> Vectors:
         """Add vectors to rows that have the numeric columns and the category numbers."""
-        terms = _numeric_terms(self.numeric)
-        for number, block in zip(self.index.outputs, self.blocks.values(), strict=True):
-            has_slot = f"{quoted(number)} < {len(block)}"
-            terms.append((f"{block.start} + {quoted(number)}", f"IF({has_slot}, 1D, 0D)"))
-        return Vectors(indexed.selectExpr("*", *_sparse_columns(terms)), self.width, len(terms))
+        blocks = dict(zip(self.index.outputs, self.blocks.values(), strict=True))
+        return assemble(indexed, self.numeric, blocks, norm)
 
 
-def assemble_numeric(df: DataFrame, columns: Sequence[str]) -> Vectors:
-    """Add vectors that hold only numeric columns."""
-    rows = df.selectExpr("*", *_sparse_columns(_numeric_terms(columns)))
-    return Vectors(rows, width=len(columns), max_active=len(columns))
+def assemble(
+    df: DataFrame, numeric: Sequence[str], one_hot: Mapping[str, range] | None = None, norm: float | None = None
+) -> Vectors:
+    """Add vectors of the ``numeric`` columns and of each category number's block of slots.
+
+    With a ``norm`` p, each row is divided by its p-norm. Rows are scaled, not columns: signs are
+    kept, and a vector of zeros stays as it is.
+    """
+    one_hot = {quoted(number): block for number, block in (one_hot or {}).items()}
+    slots = [*range(len(numeric)), *(f"{block.start} + {number}" for number, block in one_hot.items())]
+    values = [*map(_required, numeric), *(f"IF({n} < {len(block)}, 1D, 0D)" for n, block in one_hot.items())]
+    # The JVM never compiles a long generated method, so each value is spelled out only once.
+    names = [f"_value_{i}" for i in range(len(values))]
+    rows = df.selectExpr("*", *map("{} AS {}".format, values, names))
+    listed = array(map("IF({} = 0, -1, {})".format, names, slots))
+    if norm is not None:
+        rows = rows.selectExpr("*", f"greatest({_p_norm(names, norm)}, {sys.float_info.min}D) AS _norm")
+        names = [f"{name} / _norm" for name in names]
+    rows = rows.selectExpr(
+        *map(quoted, df.columns),
+        f"array_remove({listed}, -1) AS slots",
+        f"array_remove({array(names)}, 0D) AS slot_values",
+    )
+    return Vectors(rows, len(numeric) + sum(map(len, one_hot.values())), max_active=len(names))
 
 
 def unseen_categories(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,16 +159,12 @@ def unseen_categories(df: DataFrame, known: DataFrame, columns: Sequence[str]) -
     return counts.join(value_counts(known, columns), ["column_name", "category"], "left_anti")
 
 
-def _numeric_terms(columns: Sequence[str]) -> list[tuple[str, str]]:
-    def value(column: str) -> str:
-        complaint = text(f"fill the gaps in {column} before encoding it")
-        return f"coalesce(nanvl(double({quoted(column)}), NULL), raise_error({complaint}))"
-
-    return [(str(slot), value(column)) for slot, column in enumerate(columns)]
+def _required(column: str) -> str:
+    value, complaint = f"double({quoted(column)})", text(f"fill the gaps in {column} before encoding it")
+    return f"coalesce(IF({value} < double('inf'), {value}, raise_error({complaint})), 0D)"
 
 
-def _sparse_columns(terms: Sequence[tuple[str, str]]) -> list[str]:
-    """The two vector columns for ``(slot, value)`` expressions, without the zeros."""
-    slots = array(f"IF({value} = 0, -1, {slot})" for slot, value in terms)
-    values = array(value for _, value in terms)
-    return [f"array_remove({slots}, -1) AS slots", f"array_remove({values}, 0D) AS slot_values"]
+def _p_norm(values: Sequence[str], p: float) -> str:
+    if p == 1:
+        return " + ".join(f"abs({value})" for value in values)
+    return f"pow({' + '.join(f'pow(abs({value}), {p}D)' for value in values)}, {1 / p}D)"

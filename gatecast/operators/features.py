@@ -62,8 +62,7 @@ class Featurizer:
 
     def vectorize(self, indexed: DataFrame) -> Vectors:
         """The second half of ``transform``, a plain projection: assemble and scale."""
-        vectors = self.encoder.assemble(indexed)
-        return vectors if self.norm is None else vectors.normalized(self.norm)
+        return self.encoder.assemble(indexed, self.norm)
 
     def save(self, folder: str) -> None:
         """Write everything that was learned to a new folder."""

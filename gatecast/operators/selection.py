@@ -147,23 +147,19 @@ class Selection:
         The values are not scaled again, and a row without any kept slot stays.
         """
         joined, found = vectors.look_up(self.numbers_by_slot())
-
-        def cut(i: int, selector: str) -> str:
-            kept_nos = [f"coalesce({numbers}[{i}], -1)" for numbers in found]
-            pairs = zip(kept_nos, vectors.values, strict=True)
-            values = [f"IF({kept_no} < 0, 0D, {value})" for kept_no, value in pairs]
-            return struct(
-                {
-                    "selector": text(selector),
-                    "width": str(self.sizes[selector]),
-                    "kept_nos": f"array_remove({array(kept_nos)}, -1)",
-                    "slot_values": f"array_remove({array(values)}, 0D)",
-                }
-            )
-
-        others = [quoted(column) for column in vectors.rows.columns if column not in VECTOR_COLUMNS]
-        cuts = array(cut(*numbered) for numbered in enumerate(self.sizes))
-        return joined.selectExpr(*others, f"inline({cuts})")
+        selectors = array(
+            struct({"_no": str(no), "selector": text(selector), "width": str(size)})
+            for no, (selector, size) in enumerate(self.sizes.items())
+        )
+        kept_nos = [f"{numbers}[_no]" for numbers in found]
+        values = (f"IF({kept_no} IS NULL, 0D, slot_values[{i}])" for i, kept_no in enumerate(kept_nos))
+        return joined.selectExpr("*", f"inline({selectors})").selectExpr(
+            *(quoted(column) for column in vectors.rows.columns if column not in VECTOR_COLUMNS),
+            "selector",
+            "width",
+            f"array_compact({array(kept_nos)}) AS kept_nos",
+            f"array_remove({array(values)}, 0D) AS slot_values",
+        )
 
     def cut(self, vectors: Vectors, selector: str) -> Vectors:
         """The vectors of one selector, with ``kept_no`` as their slots."""

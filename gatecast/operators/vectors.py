@@ -34,31 +34,10 @@ class Vectors:
         """The rows that meet an SQL condition."""
         return self.with_rows(self.rows.where(condition))
 
-    @property
-    def values(self) -> list[str]:
-        """SQL for a row's first, second and further listed value, which is null past its last.
-
-        Unlike lambda functions over the array, expressions built from these stay in generated code.
-        """
-        return [f"get(slot_values, {i})" for i in range(self.max_active)]
-
     def entries(self, *keep: str) -> DataFrame:
         """One row per non-zero value: the ``keep`` expressions, ``slot`` and ``value``."""
         return self.rows.selectExpr(*keep, "inline(arrays_zip(slots, slot_values)) AS (slot, value)")
 
-    def normalized(self, p: float = 1) -> "Vectors":
-        """Divide each row by its p-norm. Signs are kept and a vector of zeros stays as it is."""
-        sizes = [f"abs(coalesce({value}, 0D))" for value in self.values]
-        if p == 1:
-            norm = " + ".join(sizes)
-        else:
-            norm = f"pow({' + '.join(f'pow({size}, {p}D)' for size in sizes)}, {1 / p}D)"
-        scaled = array(f"coalesce({value} / _norm, 0D)" for value in self.values)
-        rows = self.rows.selectExpr("*", f"{norm} AS _norm")
-        return self.with_rows(
-            rows.withColumn("slot_values", F.expr(f"slice({scaled}, 1, size(slots))")).drop("_norm")
-        )
-
     def look_up(self, table: LookupTable) -> tuple[DataFrame, list[str]]:
         """Add the table's value for a row's first, second and further slot, and name the columns."""
         lookups = {f"_found_{i}": (f"get(slots, {i})", table) for i in range(self.max_active)}

@@ -19,8 +19,8 @@ from gatecast.flights.study import (
     feasible_grids,
     numeric_baseline,
 )
-from gatecast.models.evaluation import regression_metrics
-from gatecast.models.tuning import best_trial, predict
+from gatecast.models.evaluation import predict, regression_metrics
+from gatecast.models.tuning import best_trial
 from gatecast.operators.cleaning import new_rows
 from gatecast.operators.features import Featurizer
 from gatecast.operators.profiling import by_category

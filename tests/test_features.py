@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline, feature
 
-from gatecast.operators.encoding import assemble_numeric, unseen_categories
+from gatecast.operators.encoding import assemble, unseen_categories
 from gatecast.operators.features import Featurizer, Roles
 from gatecast.operators.selection import SELECTORS, Selection, f_scores
 from gatecast.operators.splitting import Splitter, with_record_id
@@ -56,7 +56,7 @@ def test_unseen_categories_are_judged_per_column(spark, table):
 
 def test_a_gap_in_a_number_is_not_taken_for_zero(spark):
     with pytest.raises(SparkRuntimeException, match="fill the gaps in x"):
-        assemble_numeric(local_table(spark, [[None]], "x int"), ["x"]).rows.collect()
+        assemble(local_table(spark, [[None]], "x int"), ["x"]).rows.collect()
 
 
 def test_vectors_equal_those_of_an_mllib_pipeline(spark):

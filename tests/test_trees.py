@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
+from gatecast.models.evaluation import predict
 from gatecast.models.thresholds import BELOW_ZERO, ZERO, common_cuts
 from gatecast.models.training import Candidate, TrainingSet, TreeSettings
-from gatecast.models.tuning import Tuner, predict
+from gatecast.models.tuning import Tuner
 from gatecast.operators.selection import Selection
 from gatecast.plans import limits
 from gatecast.sources.tables import local_table
