@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("takeoffs", help="a Parquet table of take-off messages")
     run.add_argument("job", choices=named_jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="the folder of Parquet tables that the job reads")
+    run.add_argument("--folder", help="where a stream keeps its table and progress, so that it can resume")
     return parser
 
 
@@ -76,7 +77,10 @@ def _score(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a named job on a data folder."""
-    _deliver(named_jobs()[options.job](start_session(), options.data_dir), options.output)
+    job, lasting = named_jobs()[options.job], {"folder": options.folder} if options.folder else {}
+    if lasting and "folder" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} keeps nothing between runs, so it takes no --folder")
+    _deliver(job(start_session(), options.data_dir, **lasting), options.output)
 
 
 def _jobs(_: argparse.Namespace) -> None:

@@ -12,6 +12,7 @@ from gatecast.flights.study import STRICTEST
 from gatecast.models.evaluation import predict
 from gatecast.models.linear import LinearModel
 from gatecast.models.training import Candidate, LinearSettings
+from gatecast.operators.cleaning import drop_repeats
 from gatecast.operators.features import Featurizer
 from gatecast.operators.vectors import VECTOR_COLUMNS
 
@@ -59,4 +60,4 @@ class Forecaster:
         Copies of a message score alike, so they are removed last, when the rows are narrow.
         """
         scored = self.score(takeoffs, keep=["message_id"])
-        return scored.select("message_id", "prediction", "n_unseen").dropDuplicates(["message_id"])
+        return drop_repeats(scored.select("message_id", "prediction", "n_unseen"), key=["message_id"])

@@ -12,6 +12,7 @@ from gatecast.flights.forecaster import Forecaster
 from gatecast.flights.preparation import CLEANER, PERIOD, prepare
 from gatecast.flights.schema import CATEGORICAL, LABEL, NUMERIC, TAKEOFF_NUMBERS
 from gatecast.models.evaluation import regression_metrics
+from gatecast.operators.cleaning import drop_repeats
 from gatecast.operators.outliers import outlier_values
 from gatecast.operators.profiling import describe, mark_modes, value_counts
 from gatecast.streaming.jobs import StreamJob, keep_appending, keep_distinct, keep_latest
@@ -27,11 +28,8 @@ def ingest_records(records: DataFrame, folder: str) -> StreamJob:
 
 def track_numeric_profile(takeoffs: DataFrame, folder: str) -> StreamJob:
     """Keep summary statistics of the numeric columns per UTC date of sending."""
-    messages = (
-        takeoffs.dropna(subset="sent_at")
-        .selectExpr("message_id", f"{UTC_DATE_SENT} AS sent_date", *TAKEOFF_NUMBERS)
-        .dropDuplicates(["message_id"])
-    )
+    dated = takeoffs.selectExpr("message_id", f"{UTC_DATE_SENT} AS sent_date", *TAKEOFF_NUMBERS)
+    messages = drop_repeats(dated.dropna(subset="sent_date"), key=["message_id"])
     profile = describe(messages, TAKEOFF_NUMBERS, by=["sent_date"])
     return keep_latest(profile, ["sent_date", "column_name"], folder)
 
@@ -46,12 +44,11 @@ def track_category_counts(records: DataFrame, folder: str) -> StreamJob:
 def alert_on_outliers(takeoffs: DataFrame, fences: DataFrame, folder: str) -> StreamJob:
     """Store one alert per message and predictor outside its fences. Only alerts need state."""
     alerts = outlier_values(takeoffs, NUMERIC, fences, keep=["message_id"])
-    return keep_appending(alerts.dropDuplicates(["message_id", "column_name"]), folder)
+    return keep_appending(drop_repeats(alerts, key=["message_id", "column_name"]), folder)
 
 
-def forecast_takeoffs(takeoffs: DataFrame, model_folder: str, folder: str) -> StreamJob:
-    """Store one prediction per message, by the forecaster that is saved in ``model_folder``."""
-    forecaster = Forecaster.load(takeoffs.sparkSession, model_folder)
+def forecast_takeoffs(takeoffs: DataFrame, forecaster: Forecaster, folder: str) -> StreamJob:
+    """Store one prediction per message."""
     return keep_appending(forecaster.score_messages(takeoffs), folder)
 
 

@@ -2,26 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.flights.experiment import SPLITTER, Experiment, split_by_flight, stage_prepared
+from gatecast.flights.experiment import SPLITTER, Experiment, stage_prepared
 from gatecast.flights.exploration import Exploration
 from gatecast.flights.preparation import read_records
-from gatecast.flights.schema import LABEL, MODELLED_NUMBERS, NUMERIC
+from gatecast.flights.schema import LABEL, ROLES
 from gatecast.models.evaluation import Model, predict, regression_metrics
-from gatecast.models.training import Candidate, LinearSettings, TrainingSet, TreeSettings
-from gatecast.models.tuning import Trial, Tuner
-from gatecast.operators.encoding import assemble
-from gatecast.operators.imputation import Imputer
+from gatecast.models.training import Candidate, LinearSettings, TreeSettings
+from gatecast.models.tuning import Trial
+from gatecast.operators.features import Featurizer
 from gatecast.operators.profiling import preview
-from gatecast.operators.selection import SELECTORS, Selection
-from gatecast.operators.splitting import IS_TEST, IS_TRAIN, RECORD_ID
+from gatecast.operators.selection import SELECTORS
+from gatecast.operators.splitting import IS_TRAIN, RECORD_ID
 from gatecast.operators.vectors import Vectors
 from gatecast.plans.concurrency import concurrently
-from gatecast.plans.staging import stage
 from gatecast.reporting import Report, to_console
 from gatecast.sources.tables import local_table
 
@@ -174,24 +171,14 @@ def compare(experiment: Experiment, report: Report = to_console) -> DataFrame:
 def study_files(spark: SparkSession, paths: Sequence[str], report: Report = to_console) -> DataFrame:
     """The whole study: read plain or compressed CSV files, explore them, and compare ten models."""
     prepared = stage_prepared(read_records(spark, paths))
-    experiment = Experiment.on_all_rows(prepared, split=SPLITTER.at_random)
-    exploration = Exploration.of(prepared, experiment.featurizer.imputer)
-    exploration.report_profile(report)
-    exploration.report_extremes(report)
-    return compare(experiment, report)
+    featurizer = Featurizer.fit(prepared, ROLES)
 
+    def explore() -> None:
+        for title, table in Exploration.of(prepared, featurizer.imputer).tables().items():
+            report(title, table)
 
-def numeric_baseline(prepared: DataFrame) -> DataFrame:
-    """``n_train, n_test, rmse, r2`` of one linear model on the three numeric predictors alone.
+    def encode_and_select() -> Experiment:
+        return Experiment.on_all_rows(prepared, split=SPLITTER.at_random, featurizer=featurizer)
 
-    Nothing is encoded, scaled or selected, and no test row has a say in the model.
-    """
-    split = split_by_flight(prepared.dropna(subset=LABEL))
-    rows = stage(split.select(*MODELLED_NUMBERS, "side", "fold"), "numbers")
-    train = rows.where(IS_TRAIN)
-    vectors = assemble(Imputer.fit(train, NUMERIC).transform(rows), NUMERIC)
-    tuner = Tuner(TrainingSet(vectors.where(IS_TRAIN), LABEL, Selection.of_all(vectors)))
-    converged = LinearSettings(reg_param=0.1, elastic_net_param=0.5, max_iter=100_000)
-    models = tuner.fit({"prediction": Candidate("none", converged)})
-    metrics = regression_metrics(predict(vectors.where(IS_TEST), models), LABEL, list(models))
-    return metrics.selectExpr(f"{train.count()}L AS n_train", "n_rows AS n_test", "rmse", "r2")
+    _, experiment = concurrently(spark, explore, encode_and_select)
+    return compare(experiment, report)

@@ -1,7 +1,7 @@
 """The same models through MLlib's own estimators and cross-validator.
 
-This is many times slower than ``Tuner`` and its GLM stops at 4,096 slots, but it yields ordinary
-MLlib models and gives an independent check of ours.
+This is many times slower than ``Tuner``, but it yields ordinary MLlib models and gives an
+independent check of ours.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,8 @@ ESTIMATORS = {
     "forest": regression.RandomForestRegressor,
 }
 
+GLM_MAX_SLOTS = 4096
+
 # MLlib's name for each of our settings.
 PARAMS = {
     "reg_param": "regParam",
@@ -33,6 +35,11 @@ PARAMS = {
 }
 
 
+def can_fit(algorithm: str, n_slots: int) -> bool:
+    """Whether MLlib accepts vectors of this width."""
+    return n_slots > 0 and (algorithm != "glm" or n_slots <= GLM_MAX_SLOTS)
+
+
 def tune_with_mllib(
     train: DataFrame, label: str, algorithm: str, grid: Sequence[LinearSettings | TreeSettings], n_folds: int = 3
 ) -> Transformer:

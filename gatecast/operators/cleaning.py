@@ -1,9 +1,10 @@
 """Remove columns and rows that must not reach a model, and account for what was removed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,21 @@ def positive(column: str) -> str:
     return f"{quoted(column)} > 0"
 
 
+def drop_repeats(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Keep one of each set of equal rows. A ``key`` that identifies rows makes that cheaper.
+
+    However many copies a row has, they collapse before the shuffle. Spark sees to that itself in
+    a batch, but not in a stream.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = df.mapInArrow(thin_out, df.schema) if df.isStreaming else df
+    return thinned.dropDuplicates(key and list(key))
+
+
 def new_rows(df: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows of ``df`` that ``known`` lacks, with nulls equal.
 
@@ -51,8 +67,8 @@ class Cleaner:
         return df.where(self.condition).drop(*self.drop)
 
     def clean(self, df: DataFrame) -> DataFrame:
-        """The distinct admitted rows. Copies collapse within each task before the shuffle."""
-        return self.admit(df).distinct()
+        """The distinct admitted rows. ``df`` may be a stream."""
+        return drop_repeats(self.admit(df))
 
     def repeats(self, df: DataFrame) -> DataFrame:
         """The admitted rows that occur more than once, each with its ``n_copies``."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gatecast.functions.sql import array, struct
+from gatecast.functions.sql import struct
 from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.staging import scratch_path
 

@@ -8,6 +8,7 @@ Everything goes into one folder that this run makes and that is removed when the
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Return ``path``, after having ``write`` fill it if it is not there yet.
+
+    The folder gets its name only when it is complete, so a crash leaves nothing that looks done.
+    """
+    file_system, final = _resolve(spark.sparkContext, path)
+    if not file_system.exists(final):
+        unfinished = final.suffix(f"-unfinished-{uuid.uuid4().hex}")
+        write(unfinished.toString())
+        if not file_system.rename(unfinished, final):
+            raise OSError(f"could not rename {unfinished} to {final}")
+    return path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, resolved = _resolve(spark.sparkContext, path)

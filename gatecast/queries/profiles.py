@@ -26,7 +26,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report statistics, correlations, fill values and outliers of the flights in one table."""
     exploration = Exploration.of(stage(prepare_flights(spark, data_dir), "prepared"))
     to_console("Filled flights", exploration.filled.limit(10))
-    exploration.report_extremes(to_console)
+    to_console("Most extreme outliers", exploration.histogram.extreme_outliers())
     return exploration.measures()
 
 
@@ -74,6 +74,13 @@ def delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each carrier's exact median and tail delays, which a mean hides."""
+    delays = [LABEL, "dep_delay"]
+    histogram = outliers.Histogram.of(prepare_flights(spark, data_dir), delays, by=["unique_carrier"])
+    return histogram.quantiles({"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
 def approx_feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many one-hot slots each category column will need, from sketches."""
     # Repeats do not change a distinct count, so the shuffle that removes them is left out.

@@ -90,6 +90,12 @@ SELECT column_name, category, count(*) AS n_rows, count(arr_delay) AS n_labelled
 FROM ({stacked(PREPARE_FLIGHTS, CATEGORIES, "category", "arr_delay")}) GROUP BY ALL
 """
 
+DELAY_QUANTILES_BY_CARRIER = f"""
+SELECT unique_carrier, column_name, count(*) AS n_rows,
+    quantile_disc(x, 0.5) AS p50, quantile_disc(x, 0.9) AS p90, quantile_disc(x, 0.99) AS p99
+FROM ({stacked(PREPARE_FLIGHTS, NUMBERS[:2], "x", "unique_carrier")}) WHERE x NOTNULL GROUP BY ALL
+"""
+
 MISSING_COUNTS = f"""
 {gaps("raw", "FROM flights")}
 UNION ALL {gaps("prepared", PREPARE_FLIGHTS)}

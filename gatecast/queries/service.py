@@ -1,57 +1,65 @@
 """Jobs that put what was learned to work on new flights, in batch and as streams.
 
-Each stream here catches up with its input table and returns its stored result. To keep one
-running, or to resume it later, start it from ``gatecast.flights.monitoring`` on a lasting folder.
+Each stream catches up with its input table, stops, and returns its stored result. Called again
+with the same ``folder``, it resumes with the files that have arrived since, and with the model or
+fences that it saved there. Without a folder it starts afresh in the scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.flights import monitoring
 from gatecast.flights.forecaster import Forecaster
-from gatecast.plans.staging import scratch_path, stage
+from gatecast.plans.staging import scratch_path, write_once
 from gatecast.queries.profiles import iqr_fences
 from gatecast.sources.tables import read_table, stream_table
 
 
-def score_takeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a forecaster, then predict every take-off with the saved copy."""
-    forecaster = Forecaster.load(spark, _train_and_save(spark, data_dir))
+def score_takeoffs(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Train and save a forecaster once, then predict every take-off with the saved copy."""
+    forecaster = _saved_forecaster(spark, data_dir, folder or scratch_path(spark, "scoring"))
     return forecaster.score_messages(read_table(spark, data_dir, "takeoffs"))
 
 
-def stream_score_takeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_takeoffs(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Predict each flight's arrival delay as its take-off message arrives."""
-    takeoffs, model = stream_table(spark, data_dir, "takeoffs"), _train_and_save(spark, data_dir)
-    return monitoring.forecast_takeoffs(takeoffs, model, scratch_path(spark, "forecasts")).catch_up()
+    folder = folder or scratch_path(spark, "forecasts")
+    takeoffs = stream_table(spark, data_dir, "takeoffs")
+    forecaster = _saved_forecaster(spark, data_dir, folder)
+    return monitoring.forecast_takeoffs(takeoffs, forecaster, folder).catch_up()
 
 
-def stream_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_numeric_profile(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Keep daily statistics of the numeric columns current as take-off messages arrive."""
+    folder = folder or scratch_path(spark, "profile")
     takeoffs = stream_table(spark, data_dir, "takeoffs")
-    return monitoring.track_numeric_profile(takeoffs, scratch_path(spark, "profile")).catch_up()
+    return monitoring.track_numeric_profile(takeoffs, folder).catch_up()
 
 
-def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_counts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Keep category frequencies and modes current as later flight records arrive."""
+    folder = folder or scratch_path(spark, "frequencies")
     records = stream_table(spark, data_dir, "later_flights")
-    return monitoring.track_category_counts(records, scratch_path(spark, "frequencies")).catch_up()
+    return monitoring.track_category_counts(records, folder).catch_up()
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Flag take-offs with a predictor outside the fences of the earlier flights."""
-    fences = stage(iqr_fences(spark, data_dir), "fences")
+    folder = folder or scratch_path(spark, "alerts")
     takeoffs = stream_table(spark, data_dir, "takeoffs")
-    return monitoring.alert_on_outliers(takeoffs, fences, scratch_path(spark, "alerts")).catch_up()
+    fences = write_once(spark, f"{folder}/fences", lambda path: iqr_fences(spark, data_dir).write.parquet(path))
+    return monitoring.alert_on_outliers(takeoffs, spark.read.parquet(fences), folder).catch_up()
 
 
-def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_accuracy(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Track the forecaster's accuracy per flight date as later outcomes arrive."""
-    forecaster = Forecaster.train(read_table(spark, data_dir, "flights"))
+    folder = folder or scratch_path(spark, "accuracy")
     records = stream_table(spark, data_dir, "later_flights")
-    return monitoring.track_accuracy(records, forecaster, scratch_path(spark, "accuracy")).catch_up()
+    forecaster = _saved_forecaster(spark, data_dir, folder)
+    return monitoring.track_accuracy(records, forecaster, folder).catch_up()
+
 
+def _saved_forecaster(spark: SparkSession, data_dir: str, folder: str) -> Forecaster:
+    def train_and_save(path: str) -> None:
+        Forecaster.train(read_table(spark, data_dir, "flights")).save(path)
 
-def _train_and_save(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "forecaster")
-    Forecaster.train(read_table(spark, data_dir, "flights")).save(folder)
-    return folder
+    return Forecaster.load(spark, write_once(spark, f"{folder}/forecaster", train_and_save))

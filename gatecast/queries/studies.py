@@ -1,7 +1,6 @@
-"""Jobs that compare models and judge their accuracy."""
+"""Jobs that compare models and measure their accuracy."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,27 +9,22 @@ from gatecast.flights.experiment import Experiment, stage_prepared
 from gatecast.flights.forecaster import SERVICE_MODEL
 from gatecast.flights.preparation import CLEANER, derive_categories
 from gatecast.flights.schema import LABEL, ROLES
-from gatecast.flights.study import (
-    COMBINATIONS,
-    STRICTEST,
-    Study,
-    chosen_parameters,
-    compare,
-    feasible_grids,
-    numeric_baseline,
-)
+from gatecast.flights.study import COMBINATIONS, STRICTEST, Study, chosen_parameters, compare, feasible_grids
+from gatecast.flights.yardsticks import mllib_accuracy, numeric_baseline
 from gatecast.models.evaluation import predict, regression_metrics
 from gatecast.models.tuning import best_trial
 from gatecast.operators.cleaning import new_rows
 from gatecast.operators.features import Featurizer
 from gatecast.operators.profiling import by_category
 from gatecast.operators.splitting import IS_TEST
+from gatecast.plans.concurrency import concurrently
 from gatecast.queries.features import keyed_split
 from gatecast.queries.models import glm_predictions
 from gatecast.queries.preparation import prepare_flights
 from gatecast.sources.tables import read_table
 
 SEGMENTS = ("day_of_week", "dep_time", "unique_carrier", "origin")
+STRICTEST_COMBINATIONS = [combination for combination in COMBINATIONS if combination.selector == STRICTEST]
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +46,7 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge two forecasts that need no training: as late as the departure, and on time."""
+    """Measure two forecasts that need no training: as late as the departure, and on time."""
     test = keyed_split(spark, data_dir).where(IS_TEST).withColumn("on_time", F.lit(0))
     metrics = regression_metrics(test, LABEL, ["dep_delay", "on_time"])
     return metrics.selectExpr("model AS baseline", "n_rows", "rmse", "r2")
@@ -78,7 +72,8 @@ def normalization_effect(spark: SparkSession, data_dir: str) -> DataFrame:
             "model AS scaling", f"{n_features} AS n_features", "n_rows AS n_test", "rmse", "r2"
         )
 
-    return reduce(DataFrame.unionByName, [accuracy("l1", 1), accuracy("none", None)])
+    scaled, unscaled = concurrently(spark, lambda: accuracy("l1", 1), lambda: accuracy("none", None))
+    return scaled.unionByName(unscaled)
 
 
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +87,20 @@ def validate_on_later_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how the four kinds of model hold up on the new flights of the later delivery."""
     flights, later = (read_table(spark, data_dir, name) for name in ("flights", "later_flights"))
     experiment = Experiment.on_all_rows(stage_prepared(flights), [STRICTEST])
-    study = Study.run(experiment, [c for c in COMBINATIONS if c.selector == STRICTEST])
+    study = Study.run(experiment, STRICTEST_COMBINATIONS)
     unknown = new_rows(CLEANER.admit(later.dropna(subset=LABEL)), known=CLEANER.admit(flights))
     vectors = experiment.featurizer.transform(derive_categories(unknown))
     return study.accuracy(vectors).select("algorithm", "n_rows", "rmse", "r2")
 
 
+def mllib_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the four kinds of model against MLlib's own estimators, on the strictest selector."""
+    experiment = Experiment.on_all_rows(_prepared(spark, data_dir), [STRICTEST])
+    study = Study.run(experiment, STRICTEST_COMBINATIONS)
+    ours = study.accuracy(experiment.test).selectExpr("algorithm", "n_rows AS n_test", "rmse", "r2")
+    theirs = mllib_accuracy(experiment).selectExpr("model AS algorithm", "rmse AS mllib_rmse", "r2 AS mllib_r2")
+    return ours.join(theirs, "algorithm", "left")
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_prepared(read_table(spark, data_dir, "flights"))

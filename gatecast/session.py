@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A study has more stages than the default cache holds, and each one that drops out starts cold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

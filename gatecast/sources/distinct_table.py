@@ -32,7 +32,7 @@ class DistinctTable:
 
         A merge that is repeated, or restarted after a crash, sees what is already stored and adds
         only the rest. Each attempt writes to a folder of its own, so it can never commit files
-        that an earlier attempt left unfinished.
+        that an earlier attempt left unfinished. ``delivery`` is read twice.
         """
         offered = delivery.select(*self.schema.names, F.expr(self.period).alias("period"))
         periods = [row.period for row in offered.select("period").distinct().collect()]

@@ -61,8 +61,14 @@ def keep_appending(rows: DataFrame, folder: str) -> StreamJob:
 def keep_distinct(rows: DataFrame, period: str, folder: str) -> StreamJob:
     """Store each distinct row once. The table itself tells what was seen, so there is no state."""
     spark, table = rows.sparkSession, DistinctTable(f"{folder}/table", rows.schema, period)
-    writer = _writer(rows, folder).foreachBatch(lambda batch, _: table.merge(batch))
-    return StreamJob(spark, writer, lambda: table.read(spark))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        try:
+            table.merge(batch.persist())
+        finally:
+            batch.unpersist()
+
+    return StreamJob(spark, _writer(rows, folder).foreachBatch(merge), lambda: table.read(spark))
 
 
 def keep_latest(aggregates: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:

@@ -15,7 +15,6 @@ def spark():
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a job that leans on the session's time zone fails its test.
             "spark.sql.session.timeZone": "Pacific/Auckland",

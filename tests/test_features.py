@@ -94,7 +94,7 @@ def test_nothing_is_selected_when_nothing_can_be_tested(spark, y):
 
 def test_the_three_rules_at_their_bounds(spark, either_plan):
     p_values = [0.05, 0.019, 0.005, 0.3, 0.019, 0.049, 0.004]
-    scores = local_table(spark, [(i, 1.0, p) for i, p in enumerate(p_values)], "slot int, f_value double, p_value double")
+    scores = local_table(spark, enumerate(p_values), "slot int, p_value double").selectExpr("*", "1D AS f_value")
     selection = Selection.from_scores(scores, width=10)
     expected = {"fpr": [1, 2, 4, 5, 6], "fdr": [1, 2, 4, 6], "fwe": [6]}
     assert selection.sizes == {name: len(slots) for name, slots in expected.items()}

@@ -83,7 +83,8 @@ def test_unpacked_lines_read_the_same_in_any_volume_size(spark, schema, tmp_path
 
 def test_archives_are_unpacked_byte_for_byte_and_never_over_a_folder(spark, schema, tmp_path):
     content, out = bz2.compress("\n".join(TEXT).encode()), tmp_path / "with space"
-    table = local_table(spark, [(".a.csv.bz2", content), ("../b.csv.bz2", content)], "file_name string, file_bytes binary")
+    archives = [(".a.csv.bz2", content), ("../b.csv.bz2", content)]
+    table = local_table(spark, archives, "file_name string, file_bytes binary")
     unpack_archives(table, str(out))
     assert [path.read_bytes() for path in tmp_path.rglob("*.bz2")] == [content] * 2
     assert_same_rows(read_csv(spark, str(out), schema).collect(), ROWS * 2)

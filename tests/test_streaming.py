@@ -4,19 +4,13 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
-from gatecast.flights import monitoring
-from gatecast.flights.forecaster import Forecaster
-from gatecast.flights.preparation import CLEANER
-from gatecast.flights.schema import LABEL, RECORD
-from gatecast.models.evaluation import regression_metrics
+from gatecast.operators.cleaning import drop_repeats
 from gatecast.plans import limits
-from gatecast.plans.staging import stage
-from gatecast.queries import files_sql, service_sql
-from gatecast.queries.profiles import iqr_fences
+from gatecast.queries import files, files_sql, service, service_sql
 from gatecast.sources.csv_files import stream_csv
-from gatecast.sources.tables import read_table, stream_table
-from gatecast.streaming.jobs import STATE_DEFAULTS
+from gatecast.streaming.jobs import STATE_DEFAULTS, keep_appending
 from tests.support import assert_matches_sql, assert_same_rows, connect
 
 
@@ -30,72 +24,73 @@ def forget_last_commit(job_folder) -> None:
 
 @pytest.fixture
 def run_in_pieces(spark, small_data, tmp_path):
-    """Deliver a table late and overlapping, with a stop and a crash between the deliveries."""
+    """Deliver a table late and overlapping, with a crash and a stop between the deliveries.
 
-    def run(name: str, make_job):
+    The flights are there only for the first run, so the second must use what the first one saved.
+    """
+
+    def run(job, name: str):
         table = pq.read_table(f"{small_data}/{name}.parquet")
         arrivals, third = tmp_path / f"{name}.parquet", len(table) // 3
         arrivals.mkdir()
-        for i, piece in enumerate([table[third:], table[: 2 * third]]):
-            pq.write_table(piece, arrivals / f"{i}.parquet")
-            result = make_job(stream_table(spark, str(tmp_path), name), str(tmp_path / "job")).catch_up()
-            forget_last_commit(tmp_path / "job")
-        return result
+        shutil.copy(f"{small_data}/flights.parquet", tmp_path)
+        pq.write_table(table[third:], arrivals / "first.parquet")
+        job(spark, str(tmp_path), folder=str(tmp_path / "job"))
+        forget_last_commit(tmp_path / "job")
+        (tmp_path / "flights.parquet").unlink()
+        pq.write_table(table[: 2 * third], arrivals / "second.parquet")
+        return job(spark, str(tmp_path), folder=str(tmp_path / "job"))
 
     return run
 
 
-@pytest.fixture(scope="module")
-def forecaster(spark, small_data):
-    return Forecaster.train(read_table(spark, small_data, "flights"))
-
-
-def test_numeric_profile(spark, small_data, run_in_pieces):
-    found = run_in_pieces("takeoffs", monitoring.track_numeric_profile)
-    assert_matches_sql(found, connect(small_data), service_sql.STREAM_NUMERIC_PROFILE)
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (service.stream_numeric_profile, "takeoffs", service_sql.STREAM_NUMERIC_PROFILE),
+        (service.stream_category_counts, "later_flights", service_sql.STREAM_CATEGORY_COUNTS),
+        (service.stream_outlier_alerts, "takeoffs", service_sql.STREAM_OUTLIER_ALERTS),
+    ],
+    ids=["numeric profile", "category counts", "outlier alerts"],
+)
+def test_a_resumed_stream_matches_sql(spark, small_data, run_in_pieces, job, table, sql):
+    assert_matches_sql(run_in_pieces(job, table), connect(small_data), sql)
     assert all(spark.conf.get(setting, None) is None for setting in STATE_DEFAULTS)
 
 
-def test_category_counts(small_data, run_in_pieces):
-    found = run_in_pieces("later_flights", monitoring.track_category_counts)
-    assert_matches_sql(found, connect(small_data), service_sql.STREAM_CATEGORY_COUNTS)
-
-
-def test_outlier_alerts(spark, small_data, run_in_pieces):
-    fences = stage(iqr_fences(spark, small_data), "fences")
-    found = run_in_pieces("takeoffs", lambda stream, folder: monitoring.alert_on_outliers(stream, fences, folder))
-    assert_matches_sql(found, connect(small_data), service_sql.STREAM_OUTLIER_ALERTS)
-
-
-@pytest.mark.parametrize("broadcast_bytes", [2**26, 5000])
-def test_forecasts(spark, small_data, run_in_pieces, forecaster, tmp_path, set_limit, broadcast_bytes):
-    expected, model = forecaster.score_messages(read_table(spark, small_data, "takeoffs")), str(tmp_path / "model")
-    forecaster.save(model)
-    set_limit(limits.BROADCAST_BYTES, broadcast_bytes)
-    found = run_in_pieces("takeoffs", lambda stream, folder: monitoring.forecast_takeoffs(stream, model, folder))
-    assert_same_rows(found.collect(), expected.collect())
+def test_resumed_forecasts_equal_those_of_the_batch(spark, small_data, run_in_pieces, set_limit):
+    expected = service.score_takeoffs(spark, small_data).collect()
+    set_limit(limits.BROADCAST_BYTES, 5000)
+    assert_same_rows(run_in_pieces(service.stream_score_takeoffs, "takeoffs").collect(), expected)
 
 
-def test_daily_accuracy(spark, small_data, run_in_pieces, forecaster):
-    scored = forecaster.score(CLEANER.clean(read_table(spark, small_data, "later_flights")))
-    expected = regression_metrics(scored, LABEL, ["prediction"], by=["flight_date"])
-    found = run_in_pieces("later_flights", lambda stream, folder: monitoring.track_accuracy(stream, forecaster, folder))
-    assert_same_rows(found.collect(), expected.select(found.columns).collect())
+def test_resumed_accuracy_equals_that_of_one_run(spark, small_data, run_in_pieces):
+    expected = service.stream_daily_accuracy(spark, small_data).collect()
+    assert_same_rows(run_in_pieces(service.stream_daily_accuracy, "later_flights").collect(), expected)
 
 
-def test_file_ingest(spark, small_data, tmp_path, set_limit):
+def test_file_ingest_resumes_and_stores_resent_records_once(spark, small_data, tmp_path, set_limit):
     set_limit(limits.BATCH_BYTES, 1)
-    tables, arrivals = connect(small_data), tmp_path / "arrivals"
-    arrivals.mkdir()
-    files = tables.sql("SELECT file_name, list(line_text ORDER BY line_no) FROM flight_lines GROUP BY 1").fetchall()
-
-    def catch_up():
-        return monitoring.ingest_records(stream_csv(spark, str(arrivals), RECORD), str(tmp_path / "job")).catch_up()
-
-    assert catch_up().isEmpty()
-    for name, lines in files:
-        (arrivals / name).write_text("\n".join(lines))
-    catch_up()
-    forget_last_commit(tmp_path / "job")
-    shutil.copy(arrivals / files[0][0], arrivals / "resent.csv")
-    assert_matches_sql(catch_up(), tables, files_sql.STREAM_INGEST_FILES)
+    files.stream_ingest_files(spark, small_data, folder=str(tmp_path))
+    forget_last_commit(tmp_path)
+    for i, file in enumerate(list((tmp_path / "arrivals").rglob("part-*"))):
+        shutil.copy(file, tmp_path / "arrivals" / f"resent{i}.csv")
+    found = files.stream_ingest_files(spark, small_data, folder=str(tmp_path))
+    assert_matches_sql(found, connect(small_data), files_sql.STREAM_INGEST_FILES)
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 2 * (i + 1)
+
+
+def test_a_running_stream_starts_empty_and_takes_files_as_they_come(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    rows = stream_csv(spark, str(tmp_path / "in"), StructType.fromDDL("code string, n int"))
+    job = keep_appending(drop_repeats(rows), str(tmp_path / "job"))
+    query = job.start()
+    try:
+        query.processAllAvailable()
+        assert job.read().isEmpty()
+        (tmp_path / "new.csv").write_text("code,n\n" + "a,1\n" * 30_000 + ",\n,\n")
+        (tmp_path / "new.csv").rename(tmp_path / "in" / "new.csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.catch_up().collect(), [("a", 1), (None, None)])
