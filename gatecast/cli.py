@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("takeoffs", help="a Parquet table of take-off messages")
     run.add_argument("job", choices=named_jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="the folder of Parquet tables that the job reads")
-    run.add_argument("--folder", help="where a stream keeps its table and progress, so that it can resume")
+    run.add_argument("--folder", help="a lasting folder for the job's tables, model and stream progress")
     return parser
 
 

@@ -15,7 +15,6 @@ from gatecast.operators.selection import SELECTORS, Selection
 from gatecast.operators.splitting import IS_TEST, IS_TRAIN, RECORD_ID, Splitter
 from gatecast.operators.vectors import Vectors
 from gatecast.plans.staging import stage
-from gatecast.sources.tables import local_table
 
 SPLITTER = Splitter(train_share=0.7, n_folds=3, seed=10)
 
@@ -82,12 +81,6 @@ class Experiment:
         """The held-out side."""
         return self.vectors.where(IS_TEST)
 
-    def feature_counts(self) -> DataFrame:
-        """``selector, n_features``, starting with ``none`` for the width before selection."""
-        counts = {"none": self.vectors.width, **self.selection.sizes}
-        spark = self.vectors.rows.sparkSession
-        return local_table(spark, counts.items(), "selector string, n_features int")
-
 
 def _vectorize(featurizer: Featurizer, indexed: DataFrame, keep: Sequence[str]) -> Vectors:
     columns = dict.fromkeys([*keep, LABEL, *featurizer.vector_inputs, RECORD_ID, "side", "fold"])

@@ -153,7 +153,7 @@ def compare(experiment: Experiment, report: Report = to_console) -> DataFrame:
 
     Returns ``algorithm, selector, row_no, n_features, n_train, n_test, rmse, r2``.
     """
-    report("Features before and after selection", experiment.feature_counts())
+    report("Features before and after selection", experiment.selection.feature_counts(experiment.vectors.width))
     study = Study.run(experiment)
     report("Chosen parameters", study.parameters())
     rows = experiment.vectors.rows

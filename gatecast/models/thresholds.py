@@ -18,7 +18,7 @@ from gatecast.operators.vectors import Vectors
 # Edges lie on a logarithmic grid with this many steps per doubling, about 0.3% apart.
 GRID_STEPS = 256
 
-# The cuts of the bins next to zero: they part all negative and all positive values from it.
+# A rare slot has only these two cuts. They part all negative and all positive values from zero.
 BELOW_ZERO, ZERO = -sys.float_info.min, 0.0
 
 
@@ -28,9 +28,11 @@ def common_cuts(vectors: Vectors, max_bins: int) -> dict[int, np.ndarray]:
     However wide the vectors are, fewer than ``max_bins * max_active`` slots can be that common.
     Their values are counted on the grid, so the windows do not grow with the number of rows.
     """
+    if max_bins < 3:
+        raise ValueError("max_bins must be at least 3, for negative values, zeros and positive values")
     # One bin can lie on both sides of zero, and then it has two cuts.
     n_rows, n_bins = vectors.rows.count(), max_bins - 2
-    listings = vectors.rows.selectExpr("explode_outer(slots) AS slot").groupBy("slot").count()
+    listings = vectors.entries().groupBy("slot").count()
     common = listings.where(f"count * {n_bins} >= {n_rows}").toDF("slot", "n_listed")
 
     # Half a step keeps the grid off the powers of two, which values tend to hit exactly.
@@ -48,7 +50,7 @@ def common_cuts(vectors: Vectors, max_bins: int) -> dict[int, np.ndarray]:
         .agg(F.expr("sign * min(abs(edge)) AS cut"))
     )
     by_slot = bins.groupBy("slot").agg(F.expr("sort_array(collect_list(cut))"))
-    return {slot: _closed_up_to_zero(cuts) for slot, cuts in by_slot.collect()}
+    return {slot: _drawn_toward_zero(cuts) for slot, cuts in by_slot.collect()}
 
 
 def bin_values(
@@ -67,7 +69,11 @@ def bin_values(
     return bins.reshape(block.slots.shape), keys >> 32, bin_cuts
 
 
-def _closed_up_to_zero(cuts: list[float]) -> np.ndarray:
-    """Move the innermost cuts to zero, so that no non-zero value is ever taken for a zero."""
+def _drawn_toward_zero(cuts: list[float]) -> np.ndarray:
+    """Move the innermost cuts well clear of the values, so that rounding cannot misplace one."""
     negative, positive = [cut for cut in cuts if cut < 0], [cut for cut in cuts if cut > 0]
-    return np.array((negative and [*negative[:-1], BELOW_ZERO]) + (positive and [ZERO, *positive[1:]]))
+    if negative:
+        negative[-1] /= 2
+    if positive:
+        positive[0] = ZERO
+    return np.array(negative + positive)

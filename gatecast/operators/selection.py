@@ -19,6 +19,7 @@ from gatecast.plans.limits import MODEL_SLOTS
 from gatecast.plans.lookup import LookupTable
 from gatecast.plans.ranking import running_total
 from gatecast.plans.staging import stage
+from gatecast.sources.tables import local_table
 
 # The bound of each rule for the p-value at rank ``running`` among ``m`` slots: false positive
 # rate, false discovery rate (Benjamini-Hochberg) and family-wise error rate (Bonferroni).
@@ -127,6 +128,11 @@ class Selection:
         kept = self.kept.select("selector", "slot").toArrow().sort_by("slot").to_pandas()
         return {name: kept.slot[kept.selector == name].to_numpy() for name in self.sizes}
 
+    def feature_counts(self, width: int) -> DataFrame:
+        """``selector, n_features``, starting with ``none`` for the ``width`` before selection."""
+        counts = {"none": width, **self.sizes}
+        return local_table(self.kept.sparkSession, counts.items(), "selector string, n_features int")
+
     def only(self, selectors: Sequence[str]) -> "Selection":
         """The part of the selection that belongs to the given selectors."""
         kept = self.kept.where(F.col("selector").isin(list(selectors)))

@@ -7,7 +7,7 @@ from gatecast.flights.preparation import CLEANER, derive_categories, fill, prepa
 from gatecast.flights.schema import CATEGORICAL, LABEL, MODELLED, ROLES
 from gatecast.operators import encoding
 from gatecast.operators.features import Featurizer
-from gatecast.operators.selection import f_scores
+from gatecast.operators.selection import Selection, f_scores
 from gatecast.operators.splitting import RECORD_ID
 from gatecast.operators.vectors import VECTOR_COLUMNS, Vectors
 from gatecast.plans.staging import stage
@@ -34,14 +34,14 @@ def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each flight's sparse vector of three numbers and eight one-hot categories."""
-    flights = _modelled(spark, data_dir)
-    return _with_width(Featurizer.fit(flights, ROLES, norm=None).transform(flights))
+    _, vectors = _encoded(spark, data_dir, norm=None)
+    return _with_width(vectors)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each flight's vector and scale it to unit L1 norm."""
-    flights = _modelled(spark, data_dir)
-    return _with_width(Featurizer.fit(flights, ROLES).transform(flights))
+    _, vectors = _encoded(spark, data_dir)
+    return _with_width(vectors)
 
 
 def encode_later_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,8 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every slot against the arrival delay with the univariate F-test."""
-    flights = _modelled(spark, data_dir)
-    featurizer = Featurizer.fit(flights, ROLES)
-    scores = f_scores(featurizer.transform(flights), LABEL)
-    return featurizer.encoder.slots().join(scores, "slot", "left")
+    featurizer, vectors = _encoded(spark, data_dir)
+    return featurizer.encoder.slots().join(f_scores(vectors, LABEL), "slot", "left")
 
 
 def select_fpr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +82,8 @@ def select_fwe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the width of the feature vector before selection and after each selector."""
-    prepared = stage_prepared(read_table(spark, data_dir, "flights"))
-    return Experiment.on_all_rows(prepared).feature_counts()
+    _, vectors = _encoded(spark, data_dir)
+    return Selection.fit(vectors, LABEL).feature_counts(vectors.width)
 
 
 def selected_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +109,17 @@ def _modelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(prepare_flights(spark, data_dir).select(*MODELLED), "prepared")
 
 
+def _encoded(spark: SparkSession, data_dir: str, norm: float | None = 1) -> tuple[Featurizer, Vectors]:
+    flights = _modelled(spark, data_dir)
+    featurizer = Featurizer.fit(flights, ROLES, norm=norm)
+    return featurizer, featurizer.transform(flights)
+
+
 def _with_width(vectors: Vectors) -> DataFrame:
     return vectors.rows.selectExpr(*MODELLED, f"{vectors.width} AS width", *VECTOR_COLUMNS)
 
 
 def _selected_slots(spark: SparkSession, data_dir: str, selector: str) -> DataFrame:
-    prepared = stage_prepared(read_table(spark, data_dir, "flights"))
-    experiment = Experiment.on_all_rows(prepared, [selector])
-    kept = experiment.selection.kept.drop("selector")
-    return experiment.featurizer.encoder.slots().join(kept, "slot")
+    featurizer, vectors = _encoded(spark, data_dir)
+    kept = Selection.fit(vectors, LABEL, [selector]).kept.drop("selector")
+    return featurizer.encoder.slots().join(kept, "slot")

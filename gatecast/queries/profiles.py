@@ -16,16 +16,20 @@ from gatecast.flights.schema import (
     PREPARED_NUMBERS,
 )
 from gatecast.operators import outliers, profiling
-from gatecast.plans.staging import stage
+from gatecast.plans.staging import scratch_path, stage
 from gatecast.queries.preparation import prepare_flights
 from gatecast.reporting import to_console
 from gatecast.sources.tables import read_table
 
 
-def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report statistics, correlations, fill values and outliers of the flights in one table."""
+def exploration_report(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Report statistics, correlations, fill values and outliers of the flights in one table.
+
+    The filled flights, outliers included, are written to ``filled_flights`` in the ``folder``.
+    """
+    folder = folder or scratch_path(spark, "exploration")
     exploration = Exploration.of(stage(prepare_flights(spark, data_dir), "prepared"))
-    to_console("Filled flights", exploration.filled.limit(10))
+    exploration.filled.write.parquet(f"{folder}/filled_flights")
     to_console("Most extreme outliers", exploration.histogram.extreme_outliers())
     return exploration.measures()
 
