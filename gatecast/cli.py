@@ -41,7 +41,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    study, train, score, run = add("study", _study), add("train", _train), add("score", _score), add("run", _run)
+    study = add("study", _study)
+    train = add("train", _train)
+    score = add("score", _score)
+    run = add("run", _run)
     add("jobs", _jobs)
     for command in (study, train):
         command.add_argument("paths", nargs="+", help="plain or BZ2 CSV files, folders or patterns")
@@ -49,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--model", required=True, help="the folder of the saved forecaster")
     for command in (study, score, run):
         command.add_argument("--output", help="write Parquet to this new folder instead of printing")
+    study.add_argument("--mllib", action="store_true", help="fit with MLlib's own estimators, which is far slower")
     score.add_argument("takeoffs", help="a Parquet table of take-off messages")
     run.add_argument("job", choices=named_jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="the folder of Parquet tables that the job reads")
@@ -59,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 def _study(options: argparse.Namespace) -> None:
     """Explore on-time CSV files and compare ten arrival-delay models on them."""
     report = to_folder(options.output) if options.output else to_console
-    comparison = study_files(start_session(), options.paths, report)
+    comparison = study_files(start_session(), options.paths, report, options.mllib)
     _deliver(comparison, options.output and f"{options.output}/comparison")
 
 

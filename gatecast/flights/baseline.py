@@ -1,12 +1,10 @@
-"""Other models against which those of the study can be judged."""
+"""A quick model that those of the full study should be able to beat."""
 
 from pyspark.sql import DataFrame
 
-from gatecast.flights.experiment import SPLITTER, Experiment, split_by_flight
+from gatecast.flights.experiment import split_by_flight
 from gatecast.flights.schema import LABEL, MODELLED_NUMBERS, NUMERIC
-from gatecast.flights.study import GRIDS, STRICTEST
 from gatecast.models.evaluation import predict, regression_metrics
-from gatecast.models.mllib import can_fit, tune_with_mllib
 from gatecast.models.training import Candidate, LinearSettings, TrainingSet
 from gatecast.models.tuning import Tuner
 from gatecast.operators.encoding import assemble
@@ -15,6 +13,9 @@ from gatecast.operators.selection import Selection
 from gatecast.operators.splitting import IS_TEST, IS_TRAIN
 from gatecast.plans.staging import stage
 
+# With three weights an iteration costs nothing, so the fit runs until it has converged.
+SETTINGS = LinearSettings(reg_param=0.1, elastic_net_param=0.5, max_iter=100_000)
+
 
 def numeric_baseline(prepared: DataFrame) -> DataFrame:
     """``n_train, n_test, rmse, r2`` of one linear model on the three numeric predictors alone.
@@ -26,18 +27,6 @@ def numeric_baseline(prepared: DataFrame) -> DataFrame:
     train = rows.where(IS_TRAIN)
     vectors = assemble(Imputer.fit(train, NUMERIC).transform(rows), NUMERIC)
     tuner = Tuner(TrainingSet(vectors.where(IS_TRAIN), LABEL, Selection.of_all(vectors)))
-    converged = LinearSettings(reg_param=0.1, elastic_net_param=0.5, max_iter=100_000)
-    models = tuner.fit({"prediction": Candidate("none", converged)})
+    models = tuner.fit({"prediction": Candidate("none", SETTINGS)})
     metrics = regression_metrics(predict(vectors.where(IS_TEST), models), LABEL, list(models))
     return metrics.selectExpr(f"{train.count()}L AS n_train", "n_rows AS n_test", "rmse", "r2")
-
-
-def mllib_accuracy(experiment: Experiment, selector: str = STRICTEST) -> DataFrame:
-    """The test metrics of each algorithm that MLlib can tune on a selector's slots."""
-    vectors = experiment.selection.cut(experiment.vectors, selector)
-    rows = vectors.to_mllib(LABEL, "side", "fold")
-    algorithms, scored = [name for name in GRIDS if can_fit(name, vectors.width)], rows.where(IS_TEST)
-    for algorithm in algorithms:
-        model = tune_with_mllib(rows.where(IS_TRAIN), LABEL, algorithm, GRIDS[algorithm], SPLITTER.n_folds)
-        scored = model.transform(scored).withColumnRenamed("prediction", algorithm)
-    return regression_metrics(scored, LABEL, algorithms)

@@ -1,7 +1,7 @@
 """Flights made ready for modelling: filled, encoded, split, and with their slots selected."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,7 @@ class Experiment:
     featurizer: Featurizer
     vectors: Vectors
     selection: Selection
+    use_mllib: bool = False
 
     @classmethod
     def on_all_rows(
@@ -70,11 +71,15 @@ class Experiment:
         vectors = _vectorize(featurizer, featurizer.index(rows), keep)
         return cls(featurizer, vectors, Selection.fit(vectors.where(IS_TRAIN), LABEL, selectors))
 
+    def with_mllib(self) -> "Experiment":
+        """The same experiment, with its models fitted by MLlib's own estimators."""
+        return replace(self, use_mllib=True)
+
     @cached_property
     def tuner(self) -> Tuner:
         """Fits and validates models on the training side."""
         train = self.vectors.where(IS_TRAIN)
-        return Tuner(TrainingSet(train, LABEL, self.selection, SPLITTER.n_folds))
+        return Tuner(TrainingSet(train, LABEL, self.selection, SPLITTER.n_folds), self.use_mllib)
 
     @property
     def test(self) -> Vectors:

@@ -168,7 +168,9 @@ def compare(experiment: Experiment, report: Report = to_console) -> DataFrame:
     )
 
 
-def study_files(spark: SparkSession, paths: Sequence[str], report: Report = to_console) -> DataFrame:
+def study_files(
+    spark: SparkSession, paths: Sequence[str], report: Report = to_console, use_mllib: bool = False
+) -> DataFrame:
     """The whole study: read plain or compressed CSV files, explore them, and compare ten models."""
     prepared = stage_prepared(read_records(spark, paths))
     featurizer = Featurizer.fit(prepared, ROLES)
@@ -181,4 +183,4 @@ def study_files(spark: SparkSession, paths: Sequence[str], report: Report = to_c
         return Experiment.on_all_rows(prepared, split=SPLITTER.at_random, featurizer=featurizer)
 
     _, experiment = concurrently(spark, explore, encode_and_select)
-    return compare(experiment, report)
+    return compare(experiment.with_mllib() if use_mllib else experiment, report)

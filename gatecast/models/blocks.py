@@ -14,7 +14,7 @@ from gatecast.operators.vectors import VECTOR_COLUMNS
 
 PADDING = -1
 
-# Larger blocks give fewer partial sums to shuffle. This size takes about 100 MB in a task.
+# Larger blocks give fewer partial sums to shuffle. This size takes a few hundred MB at most.
 BLOCK_ROWS = 100_000
 
 
@@ -76,8 +76,9 @@ def partial_sums(
 
     def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _merged(batches):
-            for columns in summarize(block):
-                yield pa.record_batch(list(columns), schema=arrow_schema)
+            if pieces := list(summarize(block)):
+                columns = [np.concatenate(column) for column in zip(*pieces, strict=True)]
+                yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(summarize_all, schema)
 

@@ -30,8 +30,6 @@ def regression_metrics(
     ``1 - SSE / SST`` about the group's own mean; it can be negative, and is null if the labels are
     all equal. ``df`` may be a stream.
     """
-    if not predictions:
-        return regression_metrics(df, label, [label], by).where("false")
     y = f"double({quoted(label)})"
 
     def measures(prediction: str) -> dict[str, str]:

@@ -5,14 +5,14 @@ sums of products, and all selectors, folds and penalties are then solved togethe
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
 from gatecast.models.least_squares import solve_elastic_net, solve_ridge
 from gatecast.models.linear import LinearModel
 from gatecast.models.product_sums import FIRST_SLOT, LABEL, ONE, sum_products
-from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows_in_every_fold
+from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows, require_rows_in_every_fold
 from gatecast.plans.limits import LOCAL_MATRIX_SLOTS
 
 # A variance below this share of the mean square is rounding error: the values are constant.
@@ -26,7 +26,7 @@ class LinearTrainer:
     """
 
     def __init__(self, training: TrainingSet):
-        limit = LOCAL_MATRIX_SLOTS.of(training.vectors.rows.sparkSession)
+        limit = LOCAL_MATRIX_SLOTS.of(training.spark)
         self._training = training
         self._is_wide = {selector: size > limit for selector, size in training.selection.sizes.items()}
         self._summaries: dict[bool, _Summary] = {}
@@ -46,28 +46,30 @@ class LinearTrainer:
             selector, settings = candidate
             batches[self._is_wide[selector], settings.l1 > 0, settings.max_iter].append(candidate)
         for (is_wide, _, _), batch in batches.items():
-            if is_wide not in self._summaries:
-                kept = self._training.selection.slots
-                alike = {selector: slots for selector, slots in kept.items() if self._is_wide[selector] == is_wide}
-                self._summaries[is_wide] = _Summary(self._training, alike)
-            results.update(zip(batch, run(self._summaries[is_wide], batch), strict=True))
+            results.update(zip(batch, run(self._summary(is_wide), batch), strict=True))
         return [results[candidate] for candidate in candidates]
 
+    def _summary(self, is_wide: bool) -> "_Summary":
+        if is_wide not in self._summaries:
+            selectors = [selector for selector, wide in self._is_wide.items() if wide == is_wide]
+            self._summaries[is_wide] = _Summary(self._training, selectors)
+        return self._summaries[is_wide]
+
 
 class _Summary:
     """The sums of products for some selectors, and the fits that follow from them."""
 
-    def __init__(self, training: TrainingSet, slots_by_selector: Mapping[str, np.ndarray]):
-        all_slots = np.unique(np.concatenate(list(slots_by_selector.values())))
-        self._n_folds, self._slots = training.n_folds, slots_by_selector
+    def __init__(self, training: TrainingSet, selectors: Sequence[str]):
+        self._n_folds = training.n_folds
+        self._slots = {selector: training.selection.slots[selector] for selector in selectors}
+        all_slots = np.unique(np.concatenate(list(self._slots.values())))
         self._terms = {name: FIRST_SLOT + all_slots.searchsorted(slots) for name, slots in self._slots.items()}
         self._products = sum_products(training, all_slots)
         self._edges = self._products.edges()
-        self._fold_sizes = self._edges[0][:, ONE]
+        self._fold_sizes = self._edges.sums[:, ONE]
 
     def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
-        if not self._fold_sizes.any():
-            raise ValueError("cannot fit a model without training rows")
+        require_rows(self._fold_sizes.sum())
         fitted = self._solve(candidates, np.ones((len(candidates), self._n_folds)))
         return [
             LinearModel(float(weights[ONE]), weights[self._terms[selector]], self._slots[selector])
@@ -76,41 +78,51 @@ class _Summary:
 
     def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
         require_rows_in_every_fold(self._fold_sizes)
+        fits = [candidate for candidate in candidates for _ in range(self._n_folds)]
         held_out = np.tile(np.eye(self._n_folds), (len(candidates), 1))
-        error = self._solve([c for c in candidates for _ in range(self._n_folds)], 1 - held_out)
-        error[:, LABEL] = -1
-        squared = (error * self._products.multiply(error, held_out)).sum(axis=1).clip(min=0)
-        rmse = np.sqrt(squared.reshape(-1, self._n_folds) / self._fold_sizes)
-        return [list(map(FoldError, map(int, self._fold_sizes), by_fold)) for by_fold in rmse.tolist()]
+        # With a weight of -1 on the label, the weighted sum of a row's terms is its error.
+        error_weights = self._solve(fits, 1 - held_out)
+        error_weights[:, LABEL] = -1
+        squared_errors = (error_weights * self._products.multiply(error_weights, held_out)).sum(axis=1)
+        rmse = np.sqrt(squared_errors.clip(min=0).reshape(-1, self._n_folds) / self._fold_sizes)
+        sizes = self._fold_sizes.astype(int).tolist()
+        return [[FoldError(*fold) for fold in zip(sizes, errors, strict=True)] for errors in rmse.tolist()]
 
     def _solve(self, candidates: Sequence[Candidate], folds: np.ndarray) -> np.ndarray:
-        """Per candidate and its row of ``folds``, a weight for each term; that of 1 is the intercept.
+        """Fit each candidate on the folds that its row of ``folds`` marks.
 
-        The problems are solved with slots and label standardized. A slot has no part in one if its
-        selector drops it, if it is constant, or if the label is.
+        Every array here has a row per fit and a column per term. In the result, the weight of the
+        term 1 is the intercept.
         """
         n_rows = (folds @ self._fold_sizes)[:, None]
-        means, mean_squares, with_label = (folds @ edge / n_rows for edge in self._edges)
-        varies = mean_squares - means**2 > CONSTANT_BELOW * mean_squares
-        deviations = np.sqrt(np.where(varies, mean_squares - means**2, 1))
-        label_mean, label_deviation = means[:, [LABEL]], deviations[:, [LABEL]]
-        kept = np.zeros_like(varies)
-        for row, (selector, _) in zip(kept, candidates, strict=True):
-            row[self._terms[selector]] = True
-        scale = (kept & varies & varies[:, [LABEL]]) / deviations
+        means, mean_squares, mean_products = (folds @ edge / n_rows for edge in self._edges)
+        variances = mean_squares - means**2
+        varies = variances > CONSTANT_BELOW * mean_squares
+        deviations = np.sqrt(np.where(varies, variances, 1))
+
+        # The problems are solved with slots and label standardized. A scale of 0 takes a slot out:
+        # when its selector drops it, when it is constant, or when the label is.
+        scale = (self._kept_by(candidates) & varies & varies[:, [LABEL]]) / deviations
+        label_deviation = deviations[:, [LABEL]]
+        label_correlations = scale * (mean_products - means * means[:, [LABEL]]) / label_deviation
         l1 = [[settings.l1] for _, settings in candidates] / label_deviation
         l2 = [[settings.l2] for _, settings in candidates] / label_deviation
 
-        def multiply(standardized: np.ndarray) -> np.ndarray:
+        def times_penalized_correlations(standardized: np.ndarray) -> np.ndarray:
             weights = scale * standardized
-            centre = means * (means * weights).sum(axis=1, keepdims=True)
-            return scale * (self._products.multiply(weights, folds) / n_rows - centre) + l2 * standardized
+            uncentred = self._products.multiply(weights, folds) / n_rows
+            centred = uncentred - means * (means * weights).sum(axis=1, keepdims=True)
+            return scale * centred + l2 * standardized
 
-        correlations = scale * (with_label - means * label_mean) / label_deviation
         if l1.any():
-            standardized = solve_elastic_net(multiply, correlations, l1, candidates[0].settings.max_iter)
+            max_iter = candidates[0].settings.max_iter
+            standardized = solve_elastic_net(times_penalized_correlations, label_correlations, l1, max_iter)
         else:
-            standardized = solve_ridge(multiply, correlations)
+            standardized = solve_ridge(times_penalized_correlations, label_correlations)
         weights = standardized * scale * label_deviation
         weights[:, ONE] = means[:, LABEL] - (weights * means).sum(axis=1)
         return weights
+
+    def _kept_by(self, candidates: Sequence[Candidate]) -> np.ndarray:
+        terms = np.arange(self._edges.sums.shape[1])
+        return np.array([np.isin(terms, self._terms[selector]) for selector, _ in candidates])

@@ -1,0 +1,102 @@
+"""Fit and validate the same candidates with MLlib's own estimators.
+
+Every fit reads the rows anew, and the trees work on dense rows, so this is many times slower than
+the other trainers. It serves where MLlib's very models are wanted, and as a check on ours.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.ml import Estimator, regression
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.sql import DataFrame, Row
+
+from gatecast.models.evaluation import Model
+from gatecast.models.linear import LinearModel
+from gatecast.models.training import Candidate, FoldError, LinearSettings, TrainingSet, require_rows_in_every_fold
+from gatecast.models.trees import ROOT, Node, TreeModel
+from gatecast.plans.concurrency import concurrently
+from gatecast.plans.staging import scratch_path
+
+# MLlib's GLM refuses wider vectors. Its linear regression has the same objective and no limit.
+GLM_MAX_SLOTS = 4096
+
+
+class MllibTrainer:
+    """Fits and validates linear and tree candidates whose selector keeps at least one slot."""
+
+    def __init__(self, training: TrainingSet):
+        self._training = training
+        self._rows: dict[str, DataFrame] = {}
+
+    def fit(self, candidates: Sequence[Candidate]) -> list[Model]:
+        """Each candidate, fitted on all folds."""
+        self._stage_rows(candidates)
+        return concurrently(self._training.spark, *(partial(self._fit, candidate) for candidate in candidates))
+
+    def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
+        """Each candidate's error on every fold when it is fitted on the others."""
+        self._stage_rows(candidates)
+        counts = dict(self._training.vectors.rows.groupBy("fold").count().collect())
+        sizes = [counts.get(fold, 0) for fold in range(self._training.n_folds)]
+        require_rows_in_every_fold(sizes)
+
+        def validate(candidate: Candidate) -> list[FoldError]:
+            return [FoldError(size, self._error_on(fold, candidate)) for fold, size in enumerate(sizes)]
+
+        return concurrently(self._training.spark, *(partial(validate, candidate) for candidate in candidates))
+
+    def _stage_rows(self, candidates: Sequence[Candidate]) -> None:
+        for selector in {candidate.selector for candidate in candidates} - set(self._rows):
+            vectors = self._training.selection.cut(self._training.vectors, selector)
+            self._rows[selector] = vectors.to_mllib(self._training.label, "fold")
+
+    def _error_on(self, fold: int, candidate: Candidate) -> float:
+        rows = self._rows[candidate.selector]
+        fitted = self._estimator(candidate).fit(rows.where(f"fold != {fold}"))
+        evaluator = RegressionEvaluator(labelCol=self._training.label, metricName="rmse")
+        return evaluator.evaluate(fitted.transform(rows.where(f"fold = {fold}")))
+
+    def _fit(self, candidate: Candidate) -> Model:
+        fitted = self._estimator(candidate).fit(self._rows[candidate.selector])
+        slots = self._training.selection.slots[candidate.selector]
+        if isinstance(candidate.settings, LinearSettings):
+            return LinearModel(fitted.intercept, fitted.coefficients.toArray(), slots)
+
+        # PySpark shows the nodes of a tree only in its saved form.
+        path = scratch_path(self._training.spark, "trees")
+        fitted.save(path)
+        columns = ("treeID", "nodeData") if candidate.settings.is_forest else ("0", "struct(*)")
+        saved = defaultdict(dict)
+        for tree_no, node in self._training.spark.read.parquet(f"{path}/data").selectExpr(*columns).collect():
+            saved[tree_no][node.id] = node
+        return TreeModel([dict(_subtree(saved[tree_no], slots)) for tree_no in sorted(saved)])
+
+    def _estimator(self, candidate: Candidate) -> Estimator:
+        selector, settings = candidate
+        params = {"labelCol": self._training.label}
+        if isinstance(settings, LinearSettings):
+            params |= {"regParam": settings.reg_param, "maxIter": settings.max_iter}
+            if settings.l1 or self._training.selection.sizes[selector] > GLM_MAX_SLOTS:
+                return regression.LinearRegression(**params, elasticNetParam=settings.elastic_net_param)
+            return regression.GeneralizedLinearRegression(**params, family="gaussian", link="identity")
+        params |= {"maxDepth": settings.max_depth, "maxBins": settings.max_bins, "seed": settings.seed}
+        if settings.is_forest:
+            return regression.RandomForestRegressor(**params, numTrees=settings.num_trees)
+        return regression.DecisionTreeRegressor(**params)
+
+
+def _subtree(
+    saved: Mapping[int, Row], slots: np.ndarray, saved_id: int = 0, node_id: int = ROOT
+) -> Iterator[tuple[int, Node]]:
+    row = saved[saved_id]
+    n_rows, label_sum, _ = row.impurityStats
+    if row.leftChild < 0:
+        yield node_id, Node(int(n_rows), label_sum)
+        return
+    slot, [threshold] = int(slots[row.split.featureIndex]), row.split.leftCategoriesOrThreshold
+    yield node_id, Node(int(n_rows), label_sum, slot, threshold, gain=row.gain * n_rows)
+    yield from _subtree(saved, slots, row.leftChild, 2 * node_id)
+    yield from _subtree(saved, slots, row.rightChild, 2 * node_id + 1)

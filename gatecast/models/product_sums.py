@@ -7,6 +7,7 @@ further look at the rows. Narrow matrices are collected; wide ones stay a table.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,15 +29,23 @@ LABEL, ONE, FIRST_SLOT = 0, 1, 2
 CELLS = "cell bigint, total double"
 
 
+class Edges(NamedTuple):
+    """By fold and term: the sum of the term, of its square, and of its product with the label."""
+
+    sums: np.ndarray
+    squares: np.ndarray
+    with_label: np.ndarray
+
+
 @dataclass(frozen=True)
 class LocalSums:
     """The matrices as one array, indexed by fold, term and term."""
 
     matrices: np.ndarray
 
-    def edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By fold and term: the sum of the term, of its square, and of its product with the label."""
-        return self.matrices[:, ONE], self.matrices.diagonal(axis1=1, axis2=2), self.matrices[:, LABEL]
+    def edges(self) -> Edges:
+        """The two rows and the diagonal from which means and deviations follow."""
+        return Edges(self.matrices[:, ONE], self.matrices.diagonal(axis1=1, axis2=2), self.matrices[:, LABEL])
 
     def multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """Each row of ``vectors`` times the sum of the matrices that its row of ``folds`` marks."""
@@ -50,7 +59,7 @@ class DistributedSums:
     cells: DataFrame
     shape: tuple[int, int, int]
 
-    def edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def edges(self) -> Edges:
         """As ``LocalSums.edges``."""
         n_folds, n_terms, _ = self.shape
         on_an_edge = f"cell DIV {n_terms} % {n_terms} IN ({LABEL}, {ONE}, cell % {n_terms})"
@@ -60,7 +69,7 @@ class DistributedSums:
         for edge, on_it in ((sums, a == ONE), (squares, a == b), (with_label, a == LABEL)):
             edge[fold[on_it], b[on_it]] = totals[on_it]
         sums[:, LABEL] = with_label[:, ONE]
-        return sums, squares, with_label
+        return Edges(sums, squares, with_label)
 
     def multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """As ``LocalSums.multiply``, in one job for as many vectors as may be broadcast at once."""
@@ -69,7 +78,8 @@ class DistributedSums:
         return np.vstack([self._multiply(vectors[group], folds[group]) for group in groups])
 
     def _multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        shape, shared = self.shape, self.cells.sparkSession.sparkContext.broadcast(vectors)
+        shape = self.shape
+        shared = self.cells.sparkSession.sparkContext.broadcast(vectors)
 
         def multiply_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             results = np.zeros(shared.value.shape)
@@ -104,19 +114,23 @@ def sum_products(training: TrainingSet, slots: np.ndarray) -> ProductSums:
     shape = (training.n_folds, n_terms, n_terms)
 
     def products(rows: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-        block, folds = Block(rows["slots"], rows["slot_values"]), rows["fold"].to_numpy()
-        kept_nos, ones = kept_numbers(slots, block.slots).T, np.ones(len(block), dtype=np.int64)
+        block = Block(rows["slots"], rows["slot_values"])
+        folds = rows["fold"].to_numpy().astype(np.int64)
+        kept_nos = kept_numbers(slots, block.slots).T
+        ones = np.ones(len(block), dtype=np.int64)
+        # A row's terms ascend, so multiplying each by those after it fills the upper triangle.
         terms = np.array([LABEL * ones, ONE * ones, *(FIRST_SLOT + kept_nos)])
         values = np.array([rows["label"].to_numpy(), ones, *(block.values.T * (kept_nos >= 0))])
         for i in range(len(terms)):
-            product, cell = values[i] * values[i:], (folds * n_terms + terms[i]) * n_terms + terms[i:]
+            product = values[i] * values[i:]
+            cell = (folds * n_terms + terms[i]) * n_terms + terms[i:]
             non_zero = np.flatnonzero(product != 0)
             groups, cells = pd.factorize(cell.take(non_zero), size_hint=len(block))
             yield [cells, np.bincount(groups, product.take(non_zero))]
 
     rows = training.vectors.rows.selectExpr(f"double({quoted(training.label)}) AS label", "fold", *VECTOR_COLUMNS)
     sums = _add_up(partial_sums(rows, products, CELLS))
-    if len(slots) > LOCAL_MATRIX_SLOTS.of(rows.sparkSession):
+    if len(slots) > LOCAL_MATRIX_SLOTS.of(training.spark):
         return DistributedSums(stage(sums, "products"), shape)
     cells, totals = _collect(sums)
     fold, a, b = np.unravel_index(cells, shape)

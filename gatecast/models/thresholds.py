@@ -6,6 +6,7 @@ values offers one threshold, its *cut*: the edge that lies between it and zero.
 
 import sys
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,8 @@ def common_cuts(vectors: Vectors, max_bins: int) -> dict[int, np.ndarray]:
     if max_bins < 3:
         raise ValueError("max_bins must be at least 3, for negative values, zeros and positive values")
     # One bin can lie on both sides of zero, and then it has two cuts.
-    n_rows, n_bins = vectors.rows.count(), max_bins - 2
+    n_bins = max_bins - 2
+    n_rows = vectors.rows.count()
     listings = vectors.entries().groupBy("slot").count()
     common = listings.where(f"count * {n_bins} >= {n_rows}").toDF("slot", "n_listed")
 
@@ -53,12 +55,24 @@ def common_cuts(vectors: Vectors, max_bins: int) -> dict[int, np.ndarray]:
     return {slot: _drawn_toward_zero(cuts) for slot, cuts in by_slot.collect()}
 
 
-def bin_values(
-    block: Block, common: Mapping[int, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the bins that occur in a block: each value's bin, and each bin's slot and cut."""
+class Bins(NamedTuple):
+    """The bins that occur in a block: the number of each value's bin, and each bin's slot and cut."""
+
+    of_values: np.ndarray
+    slots: np.ndarray
+    cuts: np.ndarray
+
+    def add_up(self, rows: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
+        """For each amount that is given per row, its sum in every bin that those rows fall into."""
+        listed = self.of_values.take(rows, axis=0)
+        return [np.bincount(listed.ravel(), amount.repeat(listed.shape[1])) for amount in amounts]
+
+
+def bin_values(block: Block, common: Mapping[int, np.ndarray]) -> Bins:
+    """Put a block's values into bins, given the cuts of the common slots."""
     slots, values = block.slots.ravel(), block.values.ravel()
-    cuts, cut_nos = np.where(values > 0, ZERO, BELOW_ZERO), (values > 0).astype(np.int64)
+    cuts = np.where(values > 0, ZERO, BELOW_ZERO)
+    cut_nos = (values > 0).astype(np.int64)
     for slot, candidates in common.items():
         places = block.places(slot)
         cut_nos[places] = candidates.searchsorted(values[places]) - (values[places] > 0)
@@ -66,7 +80,7 @@ def bin_values(
     bins, keys = pd.factorize((slots.astype(np.int64) << 32) + cut_nos)
     bin_cuts = np.empty(len(keys))
     bin_cuts[bins] = cuts
-    return bins.reshape(block.slots.shape), keys >> 32, bin_cuts
+    return Bins(bins.reshape(block.slots.shape), keys >> 32, bin_cuts)
 
 
 def _drawn_toward_zero(cuts: list[float]) -> np.ndarray:

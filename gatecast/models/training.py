@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
 from gatecast.operators.selection import Selection
 from gatecast.operators.vectors import Vectors
 
@@ -17,6 +19,11 @@ class TrainingSet:
     selection: Selection
     n_folds: int = 3
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the rows."""
+        return self.vectors.rows.sparkSession
+
 
 @dataclass(frozen=True)
 class LinearSettings:
@@ -56,6 +63,11 @@ class TreeSettings:
     max_bins: int = 32
     seed: int = 10
 
+    @property
+    def is_forest(self) -> bool:
+        """Whether rows and slots are sampled."""
+        return self.num_trees > 1
+
 
 class Candidate(NamedTuple):
     """A model to be fitted: which slots it may use, and how."""
@@ -71,6 +83,12 @@ class FoldError(NamedTuple):
     rmse: float
 
 
+def require_rows(n_rows: float) -> None:
+    """Refuse to fit a model on nothing."""
+    if not n_rows:
+        raise ValueError("cannot fit a model without training rows")
+
+
 def require_rows_in_every_fold(fold_sizes: Sequence[float]) -> None:
     """Refuse to validate on an empty fold, whose error would be undefined."""
     empty = [fold for fold, size in enumerate(fold_sizes) if not size]

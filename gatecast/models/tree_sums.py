@@ -1,0 +1,124 @@
+"""The part of growing trees that runs inside tasks: sampling the rows and summing them per bin."""
+
+import math
+import random
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from gatecast.models.blocks import PADDING, Block, kept_numbers, partial_sums
+from gatecast.models.thresholds import Bins, bin_values
+from gatecast.models.training import TreeSettings
+from gatecast.models.trees import Node, rows_by_leaf
+from gatecast.operators.splitting import RECORD_ID
+from gatecast.operators.vectors import VECTOR_COLUMNS
+
+# A bootstrap sample holds each row a Poisson(1) number of times: the count for each 16-bit hash.
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)])
+POISSON_DRAWS = _POISSON_CDF.searchsorted(np.arange(0.5, 2**16) / 2**16).astype(np.uint8)
+
+
+@dataclass
+class GrowingTree:
+    """A tree under construction. Its random choices follow from its seed, so all tasks make the same.
+
+    It learns from the ``n_kept`` slots of ``selector`` and from all folds but ``held_out``.
+    ``member_no`` is its place in its forest, and ``open_leaves`` are those that may still be split.
+    """
+
+    selector: str
+    n_kept: int
+    settings: TreeSettings
+    member_no: int
+    held_out: int | None
+    nodes: dict[int, Node] = field(default_factory=dict)
+    open_leaves: set[int] = field(default_factory=set)
+
+    def add_leaf(self, node_id: int, leaf: Node) -> None:
+        """Add a node, which is open unless it lies at the greatest depth."""
+        self.nodes[node_id] = leaf
+        if node_id < 2**self.settings.max_depth:
+            self.open_leaves.add(node_id)
+
+    def draws(self, rows: pa.RecordBatch) -> np.ndarray:
+        """How many times each row is in the tree's sample."""
+        draws = np.ones(len(rows))
+        if self.held_out is not None:
+            draws *= rows["fold"].to_numpy() != self.held_out
+        if self.settings.is_forest:
+            multiplier = np.uint64(self._random("sample").getrandbits(64) | 1)
+            hashes = (rows[RECORD_ID].to_numpy().view(np.uint64) * multiplier) >> np.uint64(48)
+            draws *= POISSON_DRAWS[hashes.view(np.int64)]
+        return draws
+
+    def considers(self, node_id: int, kept_nos: np.ndarray) -> np.ndarray:
+        """Which slots a node may split on, given their ``kept_no`` or -1.
+
+        In a forest that is a third of the kept slots. A stride that shares no factor with their
+        number permutes them, so exactly a third pass and no list of slots is needed.
+        """
+        is_kept = kept_nos >= 0
+        if not self.settings.is_forest or not self.n_kept:
+            return is_kept
+        rng = self._random(node_id)
+        stride = rng.randint(1, self.n_kept)
+        while math.gcd(stride, self.n_kept) != 1:
+            stride = rng.randint(1, self.n_kept)
+        places = (kept_nos * stride + rng.randrange(self.n_kept)) % self.n_kept
+        return is_kept & (3 * places < self.n_kept)
+
+    def _random(self, purpose: int | str) -> random.Random:
+        return random.Random(f"{self.settings.seed}/{self.member_no}/{purpose}")
+
+
+def sum_samples(rows: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
+    """Partial sums ``tree_no, n_rows, label_sum`` of each tree's whole sample."""
+
+    def summarize(batch: pa.RecordBatch) -> Iterator[list]:
+        labels = batch["label"].to_numpy()
+        for tree_no, tree in enumerate(trees):
+            draws = tree.draws(batch)
+            yield [[tree_no], [int(draws.sum())], [(draws * labels).sum()]]
+
+    return partial_sums(rows.drop(*VECTOR_COLUMNS), summarize, "tree_no int, n_rows bigint, label_sum double")
+
+
+def sum_bins(
+    rows: DataFrame, trees: Sequence[GrowingTree], cuts: Mapping[int, np.ndarray], kept_slots: Broadcast | None
+) -> DataFrame:
+    """Partial sums of the non-zero values, per open leaf and bin of a slot that the leaf considers.
+
+    ``kept_slots`` holds each selector's slots. Without it, the rows must list the ``kept_no`` of
+    their slots in a column ``kept_<selector>``.
+    """
+    selectors = {tree.selector for tree in trees}
+
+    def kept_nos_of(selector: str, batch: pa.RecordBatch, block: Block, bins: Bins) -> np.ndarray:
+        if kept_slots:
+            return kept_numbers(kept_slots.value[selector], bins.slots)
+        kept_nos = np.full(len(bins.slots), -1)
+        kept_nos[bins.of_values[block.slots != PADDING]] = batch[f"kept_{selector}"].flatten().to_numpy()
+        return kept_nos
+
+    def summarize(batch: pa.RecordBatch) -> Iterator[list]:
+        block = Block(batch["slots"], batch["slot_values"])
+        bins = bin_values(block, cuts)
+        labels = batch["label"].to_numpy()
+        kept_nos = {selector: kept_nos_of(selector, batch, block, bins) for selector in selectors}
+        for tree_no, tree in enumerate(trees):
+            draws = tree.draws(batch)
+            for leaf, members in rows_by_leaf(tree.nodes, block, np.flatnonzero(draws > 0)):
+                if leaf not in tree.open_leaves:
+                    continue
+                n_rows, label_sums = bins.add_up(members, draws[members], draws[members] * labels[members])
+                hit = np.flatnonzero(n_rows > 0)
+                hit = hit[tree.considers(leaf, kept_nos[tree.selector][hit])]
+                node = [np.full(len(hit), tree_no), np.full(len(hit), leaf)]
+                yield [*node, bins.slots[hit], bins.cuts[hit], n_rows[hit], label_sums[hit]]
+
+    schema = "tree_no int, node_id int, slot int, cut double, n_rows bigint, label_sum double"
+    return partial_sums(rows, summarize, schema)

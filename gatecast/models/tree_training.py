@@ -6,89 +6,28 @@ of a call, across selectors, folds and forests, share the same passes, and only
 each node is collected.
 """
 
-import math
-import random
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property, partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import array, quoted
-from gatecast.models.blocks import PADDING, Block, kept_numbers, partial_sums
 from gatecast.models.evaluation import predict, regression_metrics
-from gatecast.models.thresholds import bin_values, common_cuts
-from gatecast.models.training import (
-    Candidate,
-    FoldError,
-    TrainingSet,
-    TreeSettings,
-    require_rows_in_every_fold,
-)
-from gatecast.models.trees import ROOT, Node, TreeModel, rows_by_leaf
+from gatecast.models.thresholds import common_cuts
+from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows, require_rows_in_every_fold
+from gatecast.models.tree_sums import GrowingTree, sum_bins, sum_samples
+from gatecast.models.trees import ROOT, Node, TreeModel
 from gatecast.operators.splitting import RECORD_ID
 from gatecast.operators.vectors import VECTOR_COLUMNS
 from gatecast.plans.concurrency import concurrently
 from gatecast.plans.staging import stage
 from gatecast.sources.tables import local_table
 
-NO_FOLD = -1
-
-# A bootstrap sample holds each row a Poisson(1) number of times: the count for each 16-bit hash.
-POISSON_DRAWS = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]), np.arange(0.5, 2**16) / 2**16
-).astype(np.uint8)
-
-
-@dataclass
-class _Sapling:
-    """A growing tree. Its random choices follow from its seed, so every task makes the same."""
-
-    selector: str
-    settings: TreeSettings
-    member_no: int
-    held_out: int
-    nodes: dict[int, Node] = field(default_factory=dict)
-
-    def draws(self, rows: pa.RecordBatch) -> np.ndarray:
-        """How many times each row is in the tree's sample."""
-        trains = rows["fold"].to_numpy() != self.held_out
-        if self.settings.num_trees == 1:
-            return trains.astype(float)
-        multiplier = np.uint64(self._random("sample").getrandbits(64) | 1)
-        hashes = (rows[RECORD_ID].to_numpy().view(np.uint64) * multiplier) >> np.uint64(48)
-        return (POISSON_DRAWS[hashes.view(np.int64)] * trains).astype(float)
-
-    def considers(self, node_id: int, kept_nos: np.ndarray, n_kept: int) -> np.ndarray:
-        """Which slots a node may split on, given their ``kept_no`` or -1.
-
-        In a forest that is a third of the kept slots. A stride that shares no factor with their
-        number permutes them, so exactly a third pass and no list of slots is needed.
-        """
-        if self.settings.num_trees == 1 or not n_kept:
-            return kept_nos >= 0
-        lottery = self._random(node_id)
-        stride = lottery.randint(1, n_kept)
-        while math.gcd(stride, n_kept) != 1:
-            stride = lottery.randint(1, n_kept)
-        places = (kept_nos * stride + lottery.randrange(n_kept)) % n_kept
-        return (kept_nos >= 0) & (3 * places < n_kept)
-
-    def split(self, node_id: int, best: Row) -> None:
-        """Split a leaf. The outer side is the one that the zeros are not on."""
-        parent = self.nodes[node_id]
-        self.nodes[node_id] = parent._replace(slot=best.slot, threshold=best.cut, gain=best.gain)
-        outer = Node(best.n_outer, best.outer_sum)
-        inner = Node(parent.n_rows - outer.n_rows, parent.label_sum - outer.label_sum)
-        children = (outer, inner) if best.cut < 0 else (inner, outer)
-        self.nodes[2 * node_id], self.nodes[2 * node_id + 1] = children
-
-    def _random(self, purpose: int | str) -> random.Random:
-        return random.Random(f"{self.settings.seed}/{self.member_no}/{purpose}")
+# Two mean labels that differ by less than this share differ only by rounding.
+SAME_MEAN = 1e-12
 
 
 class TreeTrainer:
@@ -96,165 +35,120 @@ class TreeTrainer:
 
     def __init__(self, training: TrainingSet):
         self._training = training
-        self._spark = training.vectors.rows.sparkSession
 
     def fit(self, candidates: Sequence[Candidate]) -> list[TreeModel]:
         """Each candidate, fitted on all folds."""
-        models = self._fit_without(candidates, [NO_FOLD])
-        return [models[candidate, NO_FOLD] for candidate in candidates]
+        return self._fit_without(candidates, [None])[None]
 
     def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
         """Each candidate's error on every fold when it is fitted on the others."""
-        folds, names = range(self._training.n_folds), [f"_{i}" for i in range(len(candidates))]
-        models = self._fit_without(candidates, folds)
-
-        def score(fold: int) -> DataFrame:
-            unaware = {name: models[candidate, fold] for name, candidate in zip(names, candidates, strict=True)}
-            return predict(self._training.vectors.where(f"fold = {fold}"), unaware)
-
-        scored = reduce(DataFrame.unionByName, map(score, folds))
+        folds = range(self._training.n_folds)
+        names = [f"candidate_{i}" for i in range(len(candidates))]
+        scored_folds = [
+            predict(self._training.vectors.where(f"fold = {fold}"), dict(zip(names, models, strict=True)))
+            for fold, models in self._fit_without(candidates, folds).items()
+        ]
+        scored = reduce(DataFrame.unionByName, scored_folds)
         metrics = regression_metrics(scored, self._training.label, names, by=["fold"]).collect()
         errors = {(row.model, row.fold): FoldError(row.n_rows, row.rmse) for row in metrics}
         require_rows_in_every_fold([(names[0], fold) in errors for fold in folds])
         return [[errors[name, fold] for fold in folds] for name in names]
 
     def _fit_without(
-        self, candidates: Sequence[Candidate], folds: Sequence[int]
-    ) -> dict[tuple[Candidate, int], TreeModel]:
-        groves = {
-            (candidate, fold): [
-                _Sapling(*candidate, member_no, fold)
-                for member_no in range(candidate.settings.num_trees)
-            ]
-            for candidate in candidates
-            for fold in folds
-        }
-        saplings = [sapling for grove in groves.values() for sapling in grove]
-        for max_bins in {sapling.settings.max_bins for sapling in saplings}:
-            self._grow([s for s in saplings if s.settings.max_bins == max_bins], max_bins)
-        # Of very few rows a bootstrap sample can be empty. That tree is left out.
-        models = {key: TreeModel([s.nodes for s in grove if s.nodes]) for key, grove in groves.items()}
-        if not all(model.trees for model in models.values()):
-            raise ValueError("cannot fit a model without training rows")
-        return models
-
-    def _grow(self, saplings: Sequence[_Sapling], max_bins: int) -> None:
-        rows, kept_slots = self._rows_and_kept_slots
-        cuts, roots = concurrently(
-            self._spark,
-            partial(common_cuts, self._training.vectors, max_bins),
-            _sample_totals(rows, saplings).collect,
+        self, candidates: Sequence[Candidate], folds: Sequence[int | None]
+    ) -> dict[int | None, list[TreeModel]]:
+        """For each fold to be held out, the model of each candidate."""
+
+        def new_forest(candidate: Candidate, fold: int | None) -> list[GrowingTree]:
+            selector, settings = candidate
+            n_kept = self._training.selection.sizes[selector]
+            return [GrowingTree(selector, n_kept, settings, no, fold) for no in range(settings.num_trees)]
+
+        forests = {fold: [new_forest(candidate, fold) for candidate in candidates] for fold in folds}
+        trees = [tree for fold in folds for forest in forests[fold] for tree in forest]
+        for max_bins in {tree.settings.max_bins for tree in trees}:
+            self._grow([tree for tree in trees if tree.settings.max_bins == max_bins], max_bins)
+        return {fold: [_finished(forest) for forest in forests[fold]] for fold in folds}
+
+    def _grow(self, trees: Sequence[GrowingTree], max_bins: int) -> None:
+        rows, _ = self._rows_and_kept_slots
+        roots = sum_samples(rows, trees).where("n_rows > 0").groupBy("tree_no").sum("n_rows", "label_sum")
+        cuts, root_totals = concurrently(
+            self._training.spark, lambda: common_cuts(self._training.vectors, max_bins), roots.collect
         )
-        for tree, n_rows, label_sum in roots:
-            saplings[tree].nodes[ROOT] = Node(n_rows, label_sum)
+        for tree_no, n_rows, label_sum in root_totals:
+            trees[tree_no].add_leaf(ROOT, Node(n_rows, label_sum))
+        while any(tree.open_leaves for tree in trees):
+            self._grow_one_level(trees, cuts)
 
-        leaves = [(tree, ROOT) for tree, _, _ in roots]
-        while leaves := [(t, leaf) for t, leaf in leaves if leaf < 2 ** saplings[t].settings.max_depth]:
-            level = _Level(saplings, set(leaves), cuts, self._training.selection.sizes, kept_slots)
-            totals = local_table(
-                self._spark,
-                ((tree, leaf, *saplings[tree].nodes[leaf][:2]) for tree, leaf in leaves),
-                "tree int, node_id int, n_node bigint, node_sum double",
-            )
-            splits = _best_splits(partial_sums(rows, level.sum_bins, _Level.SCHEMA), totals).collect()
-            for tree, node_id, best in sorted(splits):
-                saplings[tree].split(node_id, best)
-            leaves = [(tree, 2 * node_id + side) for tree, node_id, _ in splits for side in (0, 1)]
+    def _grow_one_level(self, trees: Sequence[GrowingTree], cuts: Mapping[int, np.ndarray]) -> None:
+        rows, kept_slots = self._rows_and_kept_slots
+        leaves = [
+            (tree_no, node_id, tree.nodes[node_id].n_rows, tree.nodes[node_id].label_sum)
+            for tree_no, tree in enumerate(trees)
+            for node_id in tree.open_leaves
+        ]
+        totals = local_table(self._training.spark, leaves, "tree_no int, node_id int, n_node bigint, node_sum double")
+        splits = _best_splits(sum_bins(rows, trees, cuts, kept_slots), totals).collect()
+        for tree in trees:
+            tree.open_leaves.clear()
+        for tree_no, node_id, best in sorted(splits):
+            _split(trees[tree_no], node_id, best)
 
     @cached_property
     def _rows_and_kept_slots(self) -> tuple[DataFrame, Broadcast | None]:
         """A small selection is broadcast. A large one is joined to the rows, once."""
         vectors, selection = self._training.vectors, self._training.selection
         columns = [f"double({quoted(self._training.label)}) AS label", "fold", *VECTOR_COLUMNS]
-        columns += [RECORD_ID] if RECORD_ID in vectors.rows.columns else []
-        numbers = selection.numbers_by_slot()
-        if numbers.can_broadcast:
-            return vectors.rows.selectExpr(*columns), self._spark.sparkContext.broadcast(selection.slots)
-        joined, found = vectors.look_up(numbers)
+        if RECORD_ID in vectors.rows.columns:
+            columns.append(RECORD_ID)
+        table = selection.numbers_by_slot()
+        if table.can_broadcast:
+            return vectors.rows.selectExpr(*columns), self._training.spark.sparkContext.broadcast(selection.slots)
+        joined, found = vectors.look_up(table)
         for i, selector in enumerate(selection.sizes):
             kept_nos = array(f"coalesce({numbers}[{i}], -1)" for numbers in found)
             columns.append(f"slice({kept_nos}, 1, size(slots)) AS {quoted(f'kept_{selector}')}")
         return stage(joined.selectExpr(*columns), "numbered"), None
 
 
-@dataclass(frozen=True)
-class _Level:
-    """What a task needs to sum up its rows for the leaves that may still be split."""
-
-    SCHEMA = "tree int, node_id int, slot int, cut double, n_rows bigint, label_sum double"
-
-    saplings: Sequence[_Sapling]
-    leaves: set[tuple[int, int]]
-    cuts: Mapping[int, np.ndarray]
-    n_kept: Mapping[str, int]
-    kept_slots: Broadcast | None
-
-    def sum_bins(self, rows: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-        """Count the rows and sum the labels per leaf and bin of a slot that the leaf considers."""
-        block, labels = Block(rows["slots"], rows["slot_values"]), rows["label"].to_numpy()
-        bins, slots, cuts = bin_values(block, self.cuts)
-        kept_nos = {name: self._kept_nos(name, rows, block, bins, slots) for name in self.n_kept}
-        for tree, sapling in enumerate(self.saplings):
-            draws, sums = sapling.draws(rows), []
-            numbers, n_kept = kept_nos[sapling.selector], self.n_kept[sapling.selector]
-            for leaf, members in rows_by_leaf(sapling.nodes, block, np.flatnonzero(draws > 0)):
-                if (tree, leaf) not in self.leaves:
-                    continue
-                listed, weights = bins.take(members, axis=0).ravel(), draws[members]
-                n_rows = np.bincount(listed, weights.repeat(bins.shape[1]))
-                label_sums = np.bincount(listed, (weights * labels[members]).repeat(bins.shape[1]))
-                hit = np.flatnonzero(n_rows > 0)
-                hit = hit[sapling.considers(leaf, numbers[hit], n_kept)]
-                node = np.full(len(hit), tree), np.full(len(hit), leaf)
-                sums.append((*node, slots[hit], cuts[hit], n_rows[hit], label_sums[hit]))
-            if sums:
-                yield [np.concatenate(column) for column in zip(*sums, strict=True)]
-
-    def _kept_nos(
-        self, selector: str, rows: pa.RecordBatch, block: Block, bins: np.ndarray, slots: np.ndarray
-    ) -> np.ndarray:
-        if self.kept_slots:
-            return kept_numbers(self.kept_slots.value[selector], slots)
-        kept_nos = np.full(len(slots), -1)
-        kept_nos[bins[block.slots != PADDING]] = rows[f"kept_{selector}"].flatten().to_numpy()
-        return kept_nos
-
-
-def _sample_totals(rows: DataFrame, saplings: Sequence[_Sapling]) -> DataFrame:
-    """``tree, n_rows, label_sum`` for each tree whose sample is not empty."""
-
-    def totals(block: pa.RecordBatch) -> Iterator:
-        labels = block["label"].to_numpy()
-        samples = enumerate(sapling.draws(block) for sapling in saplings)
-        sums = [(tree, int(draws.sum()), (draws * labels).sum()) for tree, draws in samples]
-        yield zip(*sums, strict=True)
-
-    sums = partial_sums(rows.drop(*VECTOR_COLUMNS), totals, "tree int, n bigint, label_sum double")
-    return sums.where("n > 0").groupBy("tree").sum("n", "label_sum")
-
-
 def _best_splits(bin_sums: DataFrame, totals: DataFrame) -> DataFrame:
-    """``tree, node_id, best`` for each node that some cut improves.
+    """``tree_no, node_id, best`` for each node that some cut improves.
 
-    A cut parts from the zeros its own bin and all bins farther out, so the bins are summed from
-    the outside in. ``totals`` has one row per node, so its size is fixed by the settings.
+    A cut parts its own bin and all bins farther out, the *outer* side, from the zeros, so the bins
+    are summed from the outside in. ``totals`` has one row per node; the settings fix its size.
     """
-    inward = Window.partitionBy("tree", "node_id", "slot", F.expr("cut < 0")).orderBy(F.expr("-abs(cut)"))
+    node = ["tree_no", "node_id"]
+    inward = Window.partitionBy(*node, "slot", F.expr("cut < 0")).orderBy(F.expr("-abs(cut)"))
     return (
-        bin_sums.groupBy("tree", "node_id", "slot", "cut")
+        bin_sums.groupBy(*node, "slot", "cut")
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(label_sum) AS label_sum"))
-        .withColumns(
-            {"n_outer": F.sum("n_rows").over(inward), "outer_sum": F.sum("label_sum").over(inward)}
-        )
-        .join(F.broadcast(totals), ["tree", "node_id"])
+        .withColumns({"n_outer": F.sum("n_rows").over(inward), "outer_sum": F.sum("label_sum").over(inward)})
+        .join(F.broadcast(totals), node)
         .selectExpr(
             "*",
             "outer_sum / n_outer AS outer_mean",
             "try_divide(node_sum - outer_sum, n_node - n_outer) AS inner_mean",
         )
-        # Means that agree to twelve digits differ only by rounding.
-        .where("abs(outer_mean - inner_mean) > 1e-12 * abs(outer_mean)")
-        .selectExpr("*", "pow(outer_mean - inner_mean, 2) * n_outer * (1 - n_outer / n_node) AS gain")
-        .groupBy("tree", "node_id")
+        .where(f"abs(outer_mean - inner_mean) > {SAME_MEAN} * abs(outer_mean)")
+        .selectExpr("*", "pow(outer_mean - inner_mean, 2) * n_outer * (n_node - n_outer) / n_node AS gain")
+        .groupBy(*node)
         .agg(F.expr("max(struct(gain, slot, cut, n_outer, outer_sum)) AS best"))
     )
+
+
+def _split(tree: GrowingTree, node_id: int, best: Row) -> None:
+    parent = tree.nodes[node_id]
+    outer = Node(best.n_outer, best.outer_sum)
+    inner = Node(parent.n_rows - outer.n_rows, parent.label_sum - outer.label_sum)
+    left, right = (outer, inner) if best.cut < 0 else (inner, outer)
+    tree.nodes[node_id] = parent._replace(slot=best.slot, threshold=best.cut, gain=best.gain)
+    tree.add_leaf(2 * node_id, left)
+    tree.add_leaf(2 * node_id + 1, right)
+
+
+def _finished(forest: Sequence[GrowingTree]) -> TreeModel:
+    """Of very few rows a bootstrap sample can be empty. Such a tree has no root and is left out."""
+    grown = [tree.nodes for tree in forest if tree.nodes]
+    require_rows(len(grown))
+    return TreeModel(grown)

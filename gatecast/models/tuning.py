@@ -1,4 +1,4 @@
-"""Grid search by cross-validation, and prediction, for any mix of linear and tree models."""
+"""Grid search by cross-validation, for any mix of linear and tree models."""
 
 from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ from statistics import fmean
 
 from gatecast.models.evaluation import Model
 from gatecast.models.linear_training import LinearTrainer
+from gatecast.models.mllib_training import MllibTrainer
 from gatecast.models.training import Candidate, FoldError, LinearSettings, TrainingSet, TreeSettings
 from gatecast.models.tree_training import TreeTrainer
 from gatecast.plans.concurrency import concurrently
@@ -33,11 +34,17 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 class Tuner:
-    """Hands each candidate to its trainer, in batches, so that candidates share their passes."""
+    """Hands each candidate to its trainer, in batches, so that candidates share their passes.
 
-    def __init__(self, training: TrainingSet):
-        self._spark = training.vectors.rows.sparkSession
-        self._trainers = {LinearSettings: LinearTrainer(training), TreeSettings: TreeTrainer(training)}
+    With ``use_mllib``, all models are fitted one by one by MLlib's own estimators.
+    """
+
+    def __init__(self, training: TrainingSet, use_mllib: bool = False):
+        self._spark = training.spark
+        if use_mllib:
+            self._trainers = {LinearSettings | TreeSettings: MllibTrainer(training)}
+        else:
+            self._trainers = {LinearSettings: LinearTrainer(training), TreeSettings: TreeTrainer(training)}
 
     def fit(self, candidates: Mapping[Hashable, Candidate]) -> dict[Hashable, Model]:
         """Fit each named candidate on all training rows."""

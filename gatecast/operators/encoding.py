@@ -135,22 +135,28 @@ def assemble(
     With a ``norm`` p, each row is divided by its p-norm. Rows are scaled, not columns: signs are
     kept, and a vector of zeros stays as it is.
     """
-    one_hot = {quoted(number): block for number, block in (one_hot or {}).items()}
-    slots = [*range(len(numeric)), *(f"{block.start} + {number}" for number, block in one_hot.items())]
-    values = [*map(_required, numeric), *(f"IF({n} < {len(block)}, 1D, 0D)" for n, block in one_hot.items())]
+    slots = [str(slot) for slot in range(len(numeric))]
+    values = [_required(column) for column in numeric]
+    width = len(numeric)
+    for number, block in (one_hot or {}).items():
+        slots.append(f"{block.start} + {quoted(number)}")
+        values.append(f"IF({quoted(number)} < {len(block)}, 1D, 0D)")
+        width += len(block)
+
     # The JVM never compiles a long generated method, so each value is spelled out only once.
     names = [f"_value_{i}" for i in range(len(values))]
-    rows = df.selectExpr("*", *map("{} AS {}".format, values, names))
-    listed = array(map("IF({} = 0, -1, {})".format, names, slots))
+    rows = df.selectExpr("*", *(f"{value} AS {name}" for name, value in zip(names, values, strict=True)))
+    listed = [f"IF({name} = 0, -1, {slot})" for name, slot in zip(names, slots, strict=True)]
+    scaled = names
     if norm is not None:
         rows = rows.selectExpr("*", f"greatest({_p_norm(names, norm)}, {sys.float_info.min}D) AS _norm")
-        names = [f"{name} / _norm" for name in names]
+        scaled = [f"{name} / _norm" for name in names]
     rows = rows.selectExpr(
         *map(quoted, df.columns),
-        f"array_remove({listed}, -1) AS slots",
-        f"array_remove({array(names)}, 0D) AS slot_values",
+        f"array_remove({array(listed)}, -1) AS slots",
+        f"array_remove({array(scaled)}, 0D) AS slot_values",
     )
-    return Vectors(rows, len(numeric) + sum(map(len, one_hot.values())), max_active=len(names))
+    return Vectors(rows, width, max_active=len(values))
 
 
 def unseen_categories(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -160,7 +166,9 @@ def unseen_categories(df: DataFrame, known: DataFrame, columns: Sequence[str]) -
 
 
 def _required(column: str) -> str:
-    value, complaint = f"double({quoted(column)})", text(f"fill the gaps in {column} before encoding it")
+    """The column as a double that Spark knows is never null. Null and NaN fail the job."""
+    value = f"double({quoted(column)})"
+    complaint = text(f"fill the gaps in {column} before encoding it")
     return f"coalesce(IF({value} < double('inf'), {value}, raise_error({complaint})), 0D)"
 
 

@@ -5,12 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatecast.flights.baseline import numeric_baseline
 from gatecast.flights.experiment import Experiment, stage_prepared
 from gatecast.flights.forecaster import SERVICE_MODEL
 from gatecast.flights.preparation import CLEANER, derive_categories
 from gatecast.flights.schema import LABEL, ROLES
 from gatecast.flights.study import COMBINATIONS, STRICTEST, Study, chosen_parameters, compare, feasible_grids
-from gatecast.flights.yardsticks import mllib_accuracy, numeric_baseline
 from gatecast.models.evaluation import predict, regression_metrics
 from gatecast.models.tuning import best_trial
 from gatecast.operators.cleaning import new_rows
@@ -96,10 +96,11 @@ def validate_on_later_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def mllib_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the four kinds of model against MLlib's own estimators, on the strictest selector."""
     experiment = Experiment.on_all_rows(_prepared(spark, data_dir), [STRICTEST])
-    study = Study.run(experiment, STRICTEST_COMBINATIONS)
-    ours = study.accuracy(experiment.test).selectExpr("algorithm", "n_rows AS n_test", "rmse", "r2")
-    theirs = mllib_accuracy(experiment).selectExpr("model AS algorithm", "rmse AS mllib_rmse", "r2 AS mllib_r2")
-    return ours.join(theirs, "algorithm", "left")
+    ours = Study.run(experiment, STRICTEST_COMBINATIONS).accuracy(experiment.test)
+    theirs = Study.run(experiment.with_mllib(), STRICTEST_COMBINATIONS).accuracy(experiment.test)
+    return ours.selectExpr("algorithm", "n_rows AS n_test", "rmse", "r2").join(
+        theirs.selectExpr("algorithm", "rmse AS mllib_rmse", "r2 AS mllib_r2"), "algorithm"
+    )
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,9 +103,9 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
 
 
 def test_grouped_quantiles_match_sorting(spark, either_plan):
-    lottery = random.Random(2)
+    rng = random.Random(2)
     groups = {
-        "hub": [int(lottery.expovariate(0.1)) for _ in range(30)],
+        "hub": [int(rng.expovariate(0.1)) for _ in range(30)],
         None: [1, 2, 3, 4],
         "single": [5],
         "extreme": [-(2**31), 2**31 - 1],

@@ -104,9 +104,9 @@ def test_the_three_rules_at_their_bounds(spark, either_plan):
 
 @pytest.mark.parametrize("selector", SELECTORS)
 def test_selection_equals_that_of_mllib(spark, selector):
-    lottery = np.random.default_rng(3)
-    matrix = lottery.normal(size=(400, 40)) * (lottery.random((400, 40)) < 0.1)
-    y = matrix @ np.linspace(0, 1.5, 40) + lottery.normal(size=400)
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(400, 40)) * (rng.random((400, 40)) < 0.1)
+    y = matrix @ np.linspace(0, 1.5, 40) + rng.normal(size=400)
     vectors = vectors_of(spark, matrix, label=y, i=np.arange(400))
     theirs = feature.UnivariateFeatureSelector(selectionMode=selector).setSelectionThreshold(0.05)
     theirs = theirs.setFeatureType("continuous").setLabelType("continuous")

@@ -61,8 +61,8 @@ def test_a_large_lookup_is_not_broadcast_and_spreads_a_hot_key(spark):
 
 
 def test_running_totals_match_a_loop(spark, either_plan):
-    lottery = random.Random(1)
-    rows = [(lottery.choice(["hot", "hot", "cold", None]), i, lottery.randrange(5)) for i in range(60)]
+    rng = random.Random(1)
+    rows = [(rng.choice(["hot", "hot", "cold", None]), i, rng.randrange(5)) for i in range(60)]
     totals, so_far, expected = Counter(), Counter(), []
     for group, _, weight in rows:
         totals[group] += weight

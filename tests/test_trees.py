@@ -14,21 +14,21 @@ from gatecast.sources.tables import local_table
 from tests import brute_force
 from tests.support import vectors_of
 
-LOTTERY = np.random.default_rng(5)
+RNG = np.random.default_rng(5)
 N = 900
 X = np.column_stack(
     [
-        LOTTERY.normal(size=N),
-        LOTTERY.exponential(size=N) * (LOTTERY.random(N) < 0.5),
-        -1.0 * LOTTERY.integers(4, size=N),
-        LOTTERY.normal(size=N) * (LOTTERY.random(N) < 0.02),
+        RNG.normal(size=N),
+        RNG.exponential(size=N) * (RNG.random(N) < 0.5),
+        -1.0 * RNG.integers(4, size=N),
+        RNG.normal(size=N) * (RNG.random(N) < 0.02),
         np.full(N, 2.0),
         np.zeros(N),
     ]
 )
-Y = np.rint(9 * X[:, 0] + 7 * (X[:, 1] > 1) + 4 * X[:, 2] + 40 * np.sign(X[:, 3]) + LOTTERY.normal(size=N))
+Y = np.rint(9 * X[:, 0] + 7 * (X[:, 1] > 1) + 4 * X[:, 2] + 40 * np.sign(X[:, 3]) + RNG.normal(size=N))
 FOLDS = np.arange(N) % 3
-IDS = LOTTERY.integers(-(2**63), 2**63, size=N)
+IDS = RNG.integers(-(2**63), 2**63, size=N)
 TREE, FOREST = Candidate("none", TreeSettings()), Candidate("none", TreeSettings(num_trees=20))
 
 
@@ -106,6 +106,15 @@ def test_a_forest_is_about_as_accurate_as_that_of_mllib(spark):
     assert ours < 1.15 * brute_force.rmse(scored.label, scored.prediction)
 
 
+def test_models_taken_over_from_mllib_predict_as_mllib_does(vectors):
+    tuner = Tuner(TrainingSet(vectors, "label", Selection.of_all(vectors)), use_mllib=True)
+    ours = predict(vectors, tuner.fit({"tree": TREE, "forest": FOREST})).orderBy("i").toPandas()
+    rows = vectors.to_mllib("label", "i")
+    theirs = DecisionTreeRegressor().fit(rows).transform(rows).orderBy("i").toPandas()
+    np.testing.assert_allclose(ours.tree, theirs.prediction)
+    assert brute_force.r2(Y, ours.forest) > 0.6
+
+
 def test_partitioning_changes_nothing(vectors, models):
     shuffled = vectors.with_rows(vectors.rows.repartition(7))
     assert tuner_for(shuffled).fit({"forest": FOREST})["forest"] == models["forest"]
