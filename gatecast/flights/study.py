@@ -14,9 +14,8 @@ from gatecast.models.evaluation import Model, predict, regression_metrics
 from gatecast.models.training import Candidate, LinearSettings, TreeSettings
 from gatecast.models.tuning import Trial
 from gatecast.operators.features import Featurizer
-from gatecast.operators.profiling import preview
 from gatecast.operators.selection import SELECTORS
-from gatecast.operators.splitting import IS_TRAIN, RECORD_ID
+from gatecast.operators.splitting import IS_TRAIN
 from gatecast.operators.vectors import Vectors
 from gatecast.plans.concurrency import concurrently
 from gatecast.reporting import Report, to_console
@@ -140,8 +139,7 @@ class Study:
     def sample_predictions(self, n_rows: int = 10) -> DataFrame:
         """The label and every model's prediction for a few test flights."""
         test = self.experiment.test
-        sample = test.with_rows(preview(test.rows, [RECORD_ID], n_rows))
-        return predict(sample, self.models).select(LABEL, *self.models)
+        return predict(test.with_rows(test.rows.limit(n_rows)), self.models).select(LABEL, *self.models)
 
     @property
     def _spark(self) -> SparkSession:

@@ -5,13 +5,14 @@ sums of products, and all selectors, folds and penalties are then solved togethe
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 
 from gatecast.models.least_squares import solve_elastic_net, solve_ridge
 from gatecast.models.linear import LinearModel
-from gatecast.models.product_sums import FIRST_SLOT, LABEL, ONE, sum_products
+from gatecast.models.product_sums import FIRST_SLOT, LABEL, ONE, ProductSums, sum_products
 from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows, require_rows_in_every_fold
 from gatecast.plans.limits import LOCAL_MATRIX_SLOTS
 
@@ -20,53 +21,54 @@ CONSTANT_BELOW = 1e-12
 
 
 class LinearTrainer:
-    """Fits and validates linear candidates.
-
-    Narrow selectors are summed apart from wide ones, so that they need no jobs for iterating.
-    """
+    """Fits and validates linear candidates, from a single pass over the training rows."""
 
     def __init__(self, training: TrainingSet):
-        limit = LOCAL_MATRIX_SLOTS.of(training.spark)
         self._training = training
-        self._is_wide = {selector: size > limit for selector, size in training.selection.sizes.items()}
-        self._summaries: dict[bool, _Summary] = {}
 
     def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
         """Each candidate, fitted on all folds."""
-        return self._in_batches(candidates, _Summary.fit)
+        return self._in_batches(candidates, _Solver.fit)
 
     def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
         """Each candidate's error on every fold when it is fitted on the others."""
-        return self._in_batches(candidates, _Summary.cross_validate)
+        return self._in_batches(candidates, _Solver.cross_validate)
 
     def _in_batches(self, candidates: Sequence[Candidate], run: Callable) -> list:
-        """Run together the candidates that share their sums, their solver and its iterations."""
+        """Run together the candidates that iterate alike. Only wide ones need Spark jobs for that."""
+        limit = LOCAL_MATRIX_SLOTS.of(self._training.spark)
         batches, results = defaultdict(list), {}
         for candidate in candidates:
-            selector, settings = candidate
-            batches[self._is_wide[selector], settings.l1 > 0, settings.max_iter].append(candidate)
-        for (is_wide, _, _), batch in batches.items():
-            results.update(zip(batch, run(self._summary(is_wide), batch), strict=True))
+            is_wide = self._training.selection.sizes[candidate.selector] > limit
+            batches[is_wide, candidate.settings.l1 > 0, candidate.settings.max_iter].append(candidate)
+        for batch in batches.values():
+            results.update(zip(batch, run(self._solver_for(batch), batch), strict=True))
         return [results[candidate] for candidate in candidates]
 
-    def _summary(self, is_wide: bool) -> "_Summary":
-        if is_wide not in self._summaries:
-            selectors = [selector for selector, wide in self._is_wide.items() if wide == is_wide]
-            self._summaries[is_wide] = _Summary(self._training, selectors)
-        return self._summaries[is_wide]
+    def _solver_for(self, candidates: Sequence[Candidate]) -> "_Solver":
+        kept = self._training.selection.slots
+        needed = {selector: kept[selector] for selector, _ in candidates}
+        all_slots, needed_slots = _union(kept), _union(needed)
+        if len(needed_slots) == len(all_slots):
+            return _Solver(self._products, needed)
+        terms = np.concatenate([[LABEL, ONE], _terms_of(needed_slots, among=all_slots)])
+        return _Solver(self._products.only(terms), needed)
+
+    @cached_property
+    def _products(self) -> ProductSums:
+        return sum_products(self._training, _union(self._training.selection.slots))
 
 
-class _Summary:
-    """The sums of products for some selectors, and the fits that follow from them."""
+class _Solver:
+    """The fits that follow from the sums of products over the slots of some selectors."""
 
-    def __init__(self, training: TrainingSet, selectors: Sequence[str]):
-        self._n_folds = training.n_folds
-        self._slots = {selector: training.selection.slots[selector] for selector in selectors}
-        all_slots = np.unique(np.concatenate(list(self._slots.values())))
-        self._terms = {name: FIRST_SLOT + all_slots.searchsorted(slots) for name, slots in self._slots.items()}
-        self._products = sum_products(training, all_slots)
-        self._edges = self._products.edges()
+    def __init__(self, products: ProductSums, slots: Mapping[str, np.ndarray]):
+        self._products = products
+        self._slots = slots
+        self._terms = {selector: _terms_of(own, among=_union(slots)) for selector, own in slots.items()}
+        self._edges = products.edges()
         self._fold_sizes = self._edges.sums[:, ONE]
+        self._n_folds = len(self._fold_sizes)
 
     def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
         require_rows(self._fold_sizes.sum())
@@ -126,3 +128,11 @@ class _Summary:
     def _kept_by(self, candidates: Sequence[Candidate]) -> np.ndarray:
         terms = np.arange(self._edges.sums.shape[1])
         return np.array([np.isin(terms, self._terms[selector]) for selector, _ in candidates])
+
+
+def _union(slots_by_selector: Mapping[str, np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate(list(slots_by_selector.values())))
+
+
+def _terms_of(slots: np.ndarray, among: np.ndarray) -> np.ndarray:
+    return FIRST_SLOT + among.searchsorted(slots)

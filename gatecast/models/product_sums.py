@@ -51,6 +51,10 @@ class LocalSums:
         """Each row of ``vectors`` times the sum of the matrices that its row of ``folds`` marks."""
         return sum(used[:, None] * (vectors @ matrix) for used, matrix in zip(folds.T, self.matrices, strict=True))
 
+    def only(self, terms: np.ndarray) -> "ProductSums":
+        """The sums among some ascending terms."""
+        return LocalSums(self.matrices.take(terms, axis=1).take(terms, axis=2))
+
 
 @dataclass(frozen=True)
 class DistributedSums:
@@ -77,6 +81,18 @@ class DistributedSums:
         groups = [slice(start, start + at_once) for start in range(0, len(vectors), at_once)]
         return np.vstack([self._multiply(vectors[group], folds[group]) for group in groups])
 
+    def only(self, terms: np.ndarray) -> "ProductSums":
+        """As ``LocalSums.only``. If few terms are left, their sums are collected."""
+        old_shape, new_shape = self.shape, (self.shape[0], len(terms), len(terms))
+
+        def renumber(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+            place = np.array(np.unravel_index(batch["cell"].to_numpy(), old_shape))
+            place[1:] = kept_numbers(terms, place[1:])
+            stays = (place >= 0).all(axis=0)
+            yield [np.ravel_multi_index(place[:, stays], new_shape), batch["total"].to_numpy()[stays]]
+
+        return _collect_or_stage(partial_sums(self.cells, renumber, CELLS), new_shape)
+
     def _multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
         shape = self.shape
         shared = self.cells.sparkSession.sparkContext.broadcast(vectors)
@@ -129,8 +145,11 @@ def sum_products(training: TrainingSet, slots: np.ndarray) -> ProductSums:
             yield [cells, np.bincount(groups, product.take(non_zero))]
 
     rows = training.vectors.rows.selectExpr(f"double({quoted(training.label)}) AS label", "fold", *VECTOR_COLUMNS)
-    sums = _add_up(partial_sums(rows, products, CELLS))
-    if len(slots) > LOCAL_MATRIX_SLOTS.of(training.spark):
+    return _collect_or_stage(_add_up(partial_sums(rows, products, CELLS)), shape)
+
+
+def _collect_or_stage(sums: DataFrame, shape: tuple[int, int, int]) -> ProductSums:
+    if shape[1] - FIRST_SLOT > LOCAL_MATRIX_SLOTS.of(sums.sparkSession):
         return DistributedSums(stage(sums, "products"), shape)
     cells, totals = _collect(sums)
     fold, a, b = np.unravel_index(cells, shape)

@@ -9,7 +9,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from gatecast.operators.selection import Selection
 from gatecast.operators.vectors import Vectors
+from gatecast.sources.tables import local_table
 
 TABLES = ("flights", "later_flights", "flight_lines", "flight_archives", "takeoffs")
 
@@ -66,6 +68,13 @@ def vectors_of(spark, matrix, **columns) -> Vectors:
     return Vectors(spark.createDataFrame(table), matrix.shape[1], max_active)
 
 
+def selection_of(spark, slots: dict[str, list[int]]) -> Selection:
+    """A selection in which each named selector keeps the given slots."""
+    kept = [(selector, slot, no) for selector, own in slots.items() for no, slot in enumerate(own)]
+    sizes = {selector: len(own) for selector, own in slots.items()}
+    return Selection(local_table(spark, kept, "selector string, slot int, kept_no int"), sizes)
+
+
 def dense(slots, values, width: int) -> np.ndarray:
     """Sparse vectors as a dense matrix."""
     matrix = np.zeros((len(slots), width))

@@ -10,9 +10,8 @@ from gatecast.models.training import Candidate, TrainingSet, TreeSettings
 from gatecast.models.tuning import Tuner
 from gatecast.operators.selection import Selection
 from gatecast.plans import limits
-from gatecast.sources.tables import local_table
 from tests import brute_force
-from tests.support import vectors_of
+from tests.support import selection_of, vectors_of
 
 RNG = np.random.default_rng(5)
 N = 900
@@ -68,11 +67,7 @@ def test_every_node_takes_the_best_candidate(vectors, models):
 def test_each_selector_keeps_to_its_own_slots(spark, vectors, set_limit, broadcast_bytes):
     set_limit(limits.BROADCAST_BYTES, broadcast_bytes)
     slots = {"odd": [1, 3, 5], "one": [2], "empty": []}
-    kept = [(name, slot, no) for name, own in slots.items() for no, slot in enumerate(own)]
-    selection = Selection(
-        local_table(spark, kept, "selector string, slot int, kept_no int"),
-        {name: len(own) for name, own in slots.items()},
-    )
+    selection = selection_of(spark, slots)
     fitted = tuner_for(vectors, selection).fit({name: Candidate(name, TreeSettings(max_depth=3)) for name in slots})
     for name, own in slots.items():
         brute_force.assert_greedy_tree(fitted[name].trees[0], X, Y, candidates_of(vectors, own), max_depth=3)
