@@ -35,8 +35,8 @@ CLEANER = Cleaner(
 
 # The month of a record as yyyymm. All junk dates share period 0, so there are few periods.
 PERIOD = """IF(
-    flight_year RLIKE '^(19|20)[0-9]{2}$' AND flight_month RLIKE '^(0?[1-9]|1[0-2])$',
-    coalesce(try_cast(flight_year AS INT) * 100 + try_cast(flight_month AS INT), 0),
+    try_cast(flight_year AS INT) BETWEEN 1900 AND 2099 AND try_cast(flight_month AS INT) BETWEEN 1 AND 12,
+    try_cast(flight_year AS INT) * 100 + try_cast(flight_month AS INT),
     0)"""
 
 

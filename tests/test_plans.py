@@ -11,7 +11,7 @@ from gatecast.plans import limits, lookup
 from gatecast.plans.concurrency import concurrently
 from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.ranking import running_total
-from gatecast.plans.staging import SHARED_FOLDER_SETTING, scratch_path, stage
+from gatecast.plans.staging import SHARED_FOLDER_SETTING, scratch_path, stage, write_once
 from gatecast.sources.tables import local_table
 from tests.support import assert_same_rows, plan_of
 
@@ -38,6 +38,18 @@ def test_a_staged_table_is_not_computed_again(spark):
     assert stage(staged.where("false"), "t").collect() == []
 
 
+def test_write_once_retries_after_a_crash_and_then_never_again(spark, tmp_path):
+    def crash(path: str) -> None:
+        spark.range(1).write.parquet(path)
+        raise RuntimeError("lost")
+
+    target = str(tmp_path / "model")
+    with pytest.raises(RuntimeError):
+        write_once(spark, target, crash)
+    write_once(spark, target, spark.range(5).write.parquet)
+    assert spark.read.parquet(write_once(spark, target, crash)).count() == 5
+
+
 def test_lookups_keep_every_row_once(spark, either_plan, monkeypatch):
     monkeypatch.setattr(lookup, "BUSY_KEYS", 3)
     keys = ["hot"] * 100 + [None] * 50 + ["unknown"] * 40 + ["", "a", "b", "b", "other"]

@@ -50,6 +50,18 @@ def test_plain_and_compressed_files_give_the_same_rows(spark, schema, folder):
     assert_same_rows(read_csv(spark, str(folder / "*.bz2"), schema).collect(), ROWS)
 
 
+def test_empty_joined_and_split_archives(spark, schema, tmp_path):
+    lines = [f"c{i},{i * 7919 % 10007},n{i}\n" for i in range(40_000)]
+    (tmp_path / "empty.csv.bz2").write_bytes(bz2.compress(b""))
+    (tmp_path / "blank.csv.bz2").write_bytes(bz2.compress(b"\r\n  \n"))
+    (tmp_path / "joined.csv.bz2").write_bytes(bz2.compress(b"header\na,1") + bz2.compress(b",b\n"))
+    (tmp_path / "long.csv.bz2").write_bytes(bz2.compress("".join(["header\n", *lines]).encode(), compresslevel=1))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "30k")
+    found = read_csv(session, str(tmp_path), schema).collect()
+    assert sorted("{},{},{}\n".format(*row) for row in found) == sorted(["a,1,b\n", *lines])
+
+
 def test_reading_fewer_columns_changes_no_value(spark, schema, folder):
     notes = read_csv(spark, str(folder), schema).select("note")
     assert_same_rows(notes.collect(), [row[2:] for row in ROWS] * 2)
