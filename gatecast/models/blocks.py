@@ -68,9 +68,7 @@ def per_vector(function: Callable[[Block], np.ndarray]) -> Column:
     return F.arrow_udf(on_arrow, DoubleType())(*VECTOR_COLUMNS)
 
 
-def partial_sums(
-    rows: DataFrame, summarize: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str
-) -> DataFrame:
+def partial_sums(rows: DataFrame, summarize: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str) -> DataFrame:
     """Apply ``summarize`` to bounded blocks of rows. It yields lists of columns of ``schema``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

@@ -21,9 +21,7 @@ def predict(vectors: Vectors, models: Mapping[str, Model]) -> DataFrame:
     return vectors.rows
 
 
-def regression_metrics(
-    df: DataFrame, label: str, predictions: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def regression_metrics(df: DataFrame, label: str, predictions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``by..., model, n_rows, mean_error, rmse, r2`` for each prediction column, in one pass.
 
     Rows without a label are left out. The error is the prediction minus the label. ``r2`` is

@@ -50,9 +50,7 @@ class CategoryIndex:
             order=[F.desc("n_rows"), "category"],
             max_rows=sum(n_categories.values()),
         )
-        table = ranked.selectExpr(
-            "column_name", "category", "int(running - 1) AS category_no", "n_rows"
-        )
+        table = ranked.selectExpr("column_name", "category", "int(running - 1) AS category_no", "n_rows")
         return cls(stage(table, "categories"), n_categories, n_bytes)
 
     @property

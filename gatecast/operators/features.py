@@ -33,9 +33,7 @@ class Featurizer:
     norm: float | None = 1
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, roles: Roles, *, drop_last: bool = True, norm: float | None = 1
-    ) -> "Featurizer":
+    def fit(cls, df: DataFrame, roles: Roles, *, drop_last: bool = True, norm: float | None = 1) -> "Featurizer":
         """Learn fill values and categories, reading each column of ``df`` once."""
         counts = stage(value_counts(df, roles.categorical), "counts")
         # Filling only adds to the category that already leads, so it does not change the numbers.

@@ -58,9 +58,7 @@ def mean_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return fills
 
 
-def category_fills(
-    counts: DataFrame, columns: Sequence[str], strategy: str = "mode"
-) -> dict[str, str | None]:
+def category_fills(counts: DataFrame, columns: Sequence[str], strategy: str = "mode") -> dict[str, str | None]:
     """Each column's most frequent (``mode``) or greatest (``max``) value, from its counts."""
     if strategy not in CATEGORY_STRATEGIES:
         raise ValueError(f"strategy must be one of {list(CATEGORY_STRATEGIES)}, not {strategy!r}")

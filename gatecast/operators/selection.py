@@ -59,9 +59,7 @@ def f_scores(vectors: Vectors, label: str) -> DataFrame:
             F.expr(f"try_divide(pow(sum(value * centred), 2), {sxx} * {n * y_variance}D) AS r2"),
         )
         .where("slot_varies")
-        .selectExpr(
-            "slot", f"IF(r2 < {PERFECT_FIT}D, r2 / (1 - r2) * {n - 2}, double('inf')) AS f_value"
-        )
+        .selectExpr("slot", f"IF(r2 < {PERFECT_FIT}D, r2 / (1 - r2) * {n - 2}, double('inf')) AS f_value")
         .selectExpr("*", f"{f_test_p_value('f_value', n - 2)} AS p_value")
     )
 
@@ -140,9 +138,7 @@ class Selection:
 
     def numbers_by_slot(self) -> LookupTable:
         """``slot, numbers``: a kept slot's ``kept_no`` under each selector, or null there."""
-        numbers = array(
-            f"max(kept_no) FILTER (WHERE selector = {text(selector)})" for selector in self.sizes
-        )
+        numbers = array(f"max(kept_no) FILTER (WHERE selector = {text(selector)})" for selector in self.sizes)
         entries = self.kept.groupBy("slot").agg(F.expr(f"{numbers} AS numbers"))
         n_entries = sum(self.sizes.values())
         return LookupTable(entries, n_entries, payload_bytes=n_entries * 8 * len(self.sizes))
@@ -170,9 +166,7 @@ class Selection:
     def cut(self, vectors: Vectors, selector: str) -> Vectors:
         """The vectors of one selector, with ``kept_no`` as their slots."""
         rows = self.only([selector]).transform(vectors).drop("selector", "width")
-        return Vectors(
-            rows.withColumnRenamed("kept_nos", "slots"), self.sizes[selector], vectors.max_active
-        )
+        return Vectors(rows.withColumnRenamed("kept_nos", "slots"), self.sizes[selector], vectors.max_active)
 
 
 def _per_selector(conditions: Mapping[str, str]) -> str:

@@ -33,9 +33,7 @@ def running_total(
     ranged = stage(in_ranges.withColumn("_range", F.spark_partition_id()), "ranges")
     piece = F.struct(*by, "_range").alias("_piece")
     sums = ranged.groupBy(*by, "_range").agg(F.expr(f"sum({weight}) AS _sum"))
-    shifts = _sum_within(sums, by, ["_range"], "_sum").select(
-        piece, F.expr("running - _sum AS _shift"), "total"
-    )
+    shifts = _sum_within(sums, by, ["_range"], "_sum").select(piece, F.expr("running - _sum AS _shift"), "total")
     return (
         _sum_within(ranged.select("*", piece), ["_piece"], order, weight)
         .drop("total")
@@ -44,9 +42,7 @@ def running_total(
     )
 
 
-def _sum_within(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: str
-) -> DataFrame:
+def _sum_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: str) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gatecast.plans.limits import BATCH_BYTES
@@ -18,10 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files, those that arrive later included."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(pattern)
+    return file_stream(spark, read_table(spark, data_dir, name).schema).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of arriving files, in batches of bounded size.
+
+    By default Spark skips a file that is a week older than the newest. This reader skips none.
+    """
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=BATCH_BYTES.of(spark), maxFileAge="36500d")
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -14,6 +14,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # On tiny tables the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a job that leans on the session's time zone fails its test.

@@ -1,5 +1,6 @@
 """Streams give the batch answer, however their input is cut up, repeated or interrupted."""
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -13,6 +14,8 @@ from gatecast.sources.csv_files import stream_csv
 from gatecast.streaming.jobs import STATE_DEFAULTS, keep_appending
 from tests.support import assert_matches_sql, assert_same_rows, connect
 
+YEARS_AGO = 10**9
+
 
 def forget_last_commit(job_folder) -> None:
     """Leave the job as if it had died after writing its last batch, but before noting that."""
@@ -39,6 +42,7 @@ def run_in_pieces(spark, small_data, tmp_path):
         forget_last_commit(tmp_path / "job")
         (tmp_path / "flights.parquet").unlink()
         pq.write_table(table[: 2 * third], arrivals / "second.parquet")
+        os.utime(arrivals / "second.parquet", (YEARS_AGO, YEARS_AGO))
         return job(spark, str(tmp_path), folder=str(tmp_path / "job"))
 
     return run
