@@ -89,8 +89,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _jobs(_: argparse.Namespace) -> None:
     """List the named jobs."""
-    for name, job in named_jobs().items():
-        print(f"{name:27}{job.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:28}{job.__doc__.splitlines()[0]}" for name, job in named_jobs().items()))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

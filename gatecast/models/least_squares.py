@@ -4,52 +4,74 @@ Each problem is ``w A w / 2 - target . w + l1 * |w|``. The matrices ``A`` are kn
 ``multiply``, which serves all problems in one call, so an iteration costs at most one Spark job.
 """
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
-Multiply = Callable[[np.ndarray], np.ndarray]
-
 # A problem in standardized units is solved when its slope is this flat.
 TOLERANCE = 1e-12
 
+# Weights that change sign upset conjugacy, so a step is made conjugate to more than the last move.
+REMEMBERED_MOVES = 9
+
+
+def minimize(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, l1: np.ndarray, max_iter: int | None = None
+) -> np.ndarray:
+    """The weights after ``max_iter`` iterations, or else the minimizers.
 
-def solve_ridge(multiply: Multiply, target: np.ndarray) -> np.ndarray:
-    """The minimizers without an L1 penalty, by conjugate gradients."""
-    weights, slope, direction = np.zeros_like(target), target.copy(), target.copy()
-    # Without rounding, one step per weight would do.
-    for _ in range(100 + 10 * target.shape[1]):
-        steepness = _dot(slope, slope)
-        steepness[steepness <= TOLERANCE**2] = 0
-        if not steepness.any():
+    An iteration weighs two moves: a proximal gradient step of Barzilai-Borwein length, and that
+    step made conjugate to the moves before. Without an L1 penalty the second always wins, and the
+    method is that of conjugate gradients. A move is kept as a pair: itself, and ``A`` times it.
+    """
+    weights, slope = np.zeros_like(target), target.copy()
+    rate = np.ones_like(l1)
+    recent_moves = deque(maxlen=REMEMBERED_MOVES)
+
+    def gain(change: np.ndarray, bent: np.ndarray) -> np.ndarray:
+        return _dot(change, slope - bent / 2) - _dot(l1, np.abs(weights + change) - np.abs(weights))
+
+    # Without rounding, conjugate gradients would need no more than one iteration per weight.
+    for iteration in range(1, 1 + (max_iter or 100 + 10 * target.shape[1])):
+        ahead = weights + rate * slope
+        change = np.where(np.abs(ahead) <= rate * l1, -weights, rate * (slope - l1 * np.sign(ahead)))
+        change *= _dot(change, change) > (rate * TOLERANCE) ** 2
+        if not change.any():
             return weights
-        bent = multiply(direction)
-        length = _ratio(steepness, _dot(direction, bent))
-        weights += length * direction
-        slope -= length * bent
-        direction = slope + _ratio(_dot(slope, slope), steepness) * direction
-    raise ArithmeticError("least squares did not converge; a larger reg_param will help")
-
-
-def solve_elastic_net(multiply: Multiply, target: np.ndarray, l1: np.ndarray, max_iter: int) -> np.ndarray:
-    """Approach the minimizers by proximal gradient steps of Barzilai-Borwein length."""
-    weights, slope, rate = np.zeros_like(target), target.copy(), np.ones_like(l1)
-    for _ in range(max_iter):
-        moved = weights + rate * slope
-        step = moved - np.clip(moved, -rate * l1, rate * l1) - weights
-        step *= _dot(step, step) > (rate * TOLERANCE) ** 2
-        if not step.any():
-            break
-        bent = multiply(step)
-        best_share = _ratio(_dot(step, step), rate * _dot(step, bent))
-        # The whole step sets weights to exactly 0, so it is taken whenever it clearly goes downhill.
-        share = np.where(best_share > 0.55, 1, best_share)
-        weights += share * step
-        slope -= share * bent
-        rate = _ratio(_dot(step, bent), _dot(bent, bent))
+        bent = multiply(change)
+        step = np.array([change, bent])
+
+        # Only a whole step sets weights to exactly 0. It is taken if it clearly goes downhill, and
+        # the last iteration takes no other kind.
+        share = _best_share(step, change, rate)
+        plain = step * np.where(share > 0.55, 1, share)
+        conjugate = _conjugated(step, recent_moves)
+        conjugate *= _best_share(conjugate, change, rate)
+        move = np.where((gain(*conjugate) >= gain(*plain)) & (iteration != max_iter), conjugate, plain)
+
+        recent_moves.append(move)
+        weights += move[0]
+        slope -= move[1]
+        rate = _ratio(_dot(change, bent), _dot(bent, bent))
+    if max_iter is None:
+        raise ArithmeticError("least squares did not converge; a larger reg_param will help")
     return weights
 
 
+def _conjugated(step: np.ndarray, moves: Iterable[np.ndarray]) -> np.ndarray:
+    """The part of a step that undoes none of the moves, or 0 if that is little but rounding error."""
+    rest = step.copy()
+    for move in moves:
+        rest -= move * _ratio(_dot(rest[0], move[1]), _dot(*move))
+    return rest * (_dot(*rest) > 1e-8 * _dot(*step))
+
+
+def _best_share(move: np.ndarray, change: np.ndarray, rate: np.ndarray) -> np.ndarray:
+    """The multiple of a move that is best where the way downhill is ``change / rate``."""
+    return _ratio(_dot(change, move[0]), rate * _dot(*move))
+
+
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1, keepdims=True)
 

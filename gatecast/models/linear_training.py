@@ -10,7 +10,7 @@ from functools import cached_property
 
 import numpy as np
 
-from gatecast.models.least_squares import solve_elastic_net, solve_ridge
+from gatecast.models.least_squares import minimize
 from gatecast.models.linear import LinearModel
 from gatecast.models.product_sums import FIRST_SLOT, LABEL, ONE, ProductSums, sum_products
 from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows, require_rows_in_every_fold
@@ -116,11 +116,8 @@ class _Solver:
             centred = uncentred - means * (means * weights).sum(axis=1, keepdims=True)
             return scale * centred + l2 * standardized
 
-        if l1.any():
-            max_iter = candidates[0].settings.max_iter
-            standardized = solve_elastic_net(times_penalized_correlations, label_correlations, l1, max_iter)
-        else:
-            standardized = solve_ridge(times_penalized_correlations, label_correlations)
+        max_iter = candidates[0].settings.max_iter if l1.any() else None
+        standardized = minimize(times_penalized_correlations, label_correlations, l1, max_iter)
         weights = standardized * scale * label_deviation
         weights[:, ONE] = means[:, LABEL] - (weights * means).sum(axis=1)
         return weights

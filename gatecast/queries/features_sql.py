@@ -89,7 +89,8 @@ tested AS (
 scores AS (
     SELECT slot, f_value,
         2 * exp(lgamma((dof + 1) / 2) - lgamma(dof / 2)) / sqrt(dof * pi()) / 300 * list_sum([
-            IF(i = 0, 1, 2 + 2 * (i % 2)) * pow(1 + pow(sqrt(f_value) + i / 100, 2) / dof, -(dof + 1) / 2)
+            IF(i = 0, 1, 2 + 2 * (i % 2)) * cosh(i / 100)
+                * pow(1 + pow(sqrt(f_value) + sinh(i / 100), 2) / dof, -(dof + 1) / 2)
             FOR i IN range(1200)
         ]) AS p_value
     FROM tested)
