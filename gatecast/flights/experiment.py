@@ -89,4 +89,5 @@ class Experiment:
 
 def _vectorize(featurizer: Featurizer, indexed: DataFrame, keep: Sequence[str]) -> Vectors:
     columns = dict.fromkeys([*keep, LABEL, *featurizer.vector_inputs, RECORD_ID, "side", "fold"])
-    return featurizer.vectorize(stage(indexed.select(*columns), "indexed"))
+    clustered = featurizer.encoder.index.cluster(indexed.select(*columns), tie_breaker=RECORD_ID)
+    return featurizer.vectorize(stage(clustered, "indexed"))

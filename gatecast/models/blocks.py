@@ -73,20 +73,22 @@ def partial_sums(rows: DataFrame, summarize: Callable[[pa.RecordBatch], Iterable
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _merged(batches):
-            if pieces := list(summarize(block)):
+        for block in _in_chunks(batches, len):
+            for pieces in _in_chunks(summarize(pa.concat_batches(block)), lambda columns: len(columns[0])):
                 columns = [np.concatenate(column) for column in zip(*pieces, strict=True)]
                 yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(summarize_all, schema)
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= BLOCK_ROWS:
-            yield pa.concat_batches(pending)
-            pending = []
-    if sum(map(len, pending)):
-        yield pa.concat_batches(pending)
+def _in_chunks(pieces: Iterable, count_rows: Callable) -> Iterator[list]:
+    """Group consecutive pieces until each group has a block's worth of rows. No group is empty."""
+    chunk, n_rows = [], 0
+    for piece in pieces:
+        chunk.append(piece)
+        n_rows += count_rows(piece)
+        if n_rows >= BLOCK_ROWS:
+            yield chunk
+            chunk, n_rows = [], 0
+    if n_rows:
+        yield chunk

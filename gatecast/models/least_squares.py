@@ -64,7 +64,7 @@ def _conjugated(step: np.ndarray, moves: Iterable[np.ndarray]) -> np.ndarray:
     rest = step.copy()
     for move in moves:
         rest -= move * _ratio(_dot(rest[0], move[1]), _dot(*move))
-    return rest * (_dot(*rest) > 1e-8 * _dot(*step))
+    return rest * (_dot(*rest) > 1e-6 * _dot(*step))
 
 
 def _best_share(move: np.ndarray, change: np.ndarray, rate: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gatecast.functions.sql import array, quoted, text
 from gatecast.operators.profiling import value_counts
 from gatecast.operators.vectors import Vectors
+from gatecast.plans.limits import UNSORTED_CATEGORIES
 from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.ranking import running_total
 from gatecast.plans.staging import stage
@@ -62,6 +63,17 @@ class CategoryIndex:
         """Add the number columns. A null or unseen category has a null number."""
         return look_up(df, {name: (quoted(c), self._of(c)) for name, c in self.outputs.items()})
 
+    def cluster(self, indexed: DataFrame, tie_breaker: str) -> DataFrame:
+        """Sort transformed rows by the column with the most categories, if those are very many.
+
+        A task that meets only a few of them can boil its rows down to few sums, so this one shuffle
+        saves a larger one in every later pass. The ``tie_breaker`` column splits a hot category.
+        """
+        name, column = max(self.outputs.items(), key=lambda output: self.n_categories[output[1]])
+        if self.n_categories[column] <= UNSORTED_CATEGORIES.of(indexed.sparkSession):
+            return indexed
+        return indexed.orderBy(name, tie_breaker)
+
     def count_unseen(self) -> Column:
         """For transformed rows: how many of their non-null categories the index lacks."""
         unseen = (f"{quoted(c)} IS NOT NULL AND {quoted(n)} IS NULL" for n, c in self.outputs.items())

@@ -26,6 +26,9 @@ BROADCAST_BYTES = Limit("spark.gatecast.broadcastBytes", 64 * 2**20)
 # A table up to this size is ranked by a plain window; a larger one is ranked in ranges.
 WINDOW_ROWS = Limit("spark.gatecast.windowRows", 1_000_000)
 
+# Beyond this many categories in one column, rows are stored sorted by it before models are fitted.
+UNSORTED_CATEGORIES = Limit("spark.gatecast.unsortedCategories", 20_000)
+
 # Up to this many slots, the matrices of a linear fit are collected; wider ones stay a table.
 LOCAL_MATRIX_SLOTS = Limit("spark.gatecast.localMatrixSlots", 4096)
 

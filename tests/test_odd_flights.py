@@ -64,6 +64,7 @@ def test_awkward_flights_match_sql(spark, awkward, job, sql):
 def test_the_plans_for_large_data_select_the_same_vectors(spark, awkward, set_limit):
     set_limit(limits.BROADCAST_BYTES, -1)
     set_limit(limits.WINDOW_ROWS, 16)
+    set_limit(limits.UNSORTED_CATEGORIES, 3)
     assert_matches_sql(features.selected_vectors(spark, awkward), connect(awkward), features_sql.SELECTED_VECTORS)
 
 

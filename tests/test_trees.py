@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
+from gatecast.models import blocks
 from gatecast.models.evaluation import predict
 from gatecast.models.thresholds import BELOW_ZERO, ZERO, common_cuts
 from gatecast.models.training import Candidate, TrainingSet, TreeSettings
@@ -110,7 +111,9 @@ def test_models_taken_over_from_mllib_predict_as_mllib_does(vectors):
     assert brute_force.r2(Y, ours.forest) > 0.6
 
 
-def test_partitioning_changes_nothing(vectors, models):
+def test_neither_partitions_nor_blocks_change_anything(vectors, models, monkeypatch, set_limit):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
+    set_limit(limits.Limit("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000), 20)
     shuffled = vectors.with_rows(vectors.rows.repartition(7))
     assert tuner_for(shuffled).fit({"forest": FOREST})["forest"] == models["forest"]
 
