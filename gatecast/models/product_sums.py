@@ -5,8 +5,9 @@ fit and every validation error then follows from multiplying vectors by these ma
 further look at the rows. Narrow matrices are collected; wide ones stay a table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import quoted
-from gatecast.models.blocks import Block, kept_numbers, partial_sums
+from gatecast.models.blocks import BLOCK_ROWS, Block, kept_numbers, partial_sums
 from gatecast.models.training import TrainingSet
 from gatecast.operators.vectors import VECTOR_COLUMNS
-from gatecast.plans.limits import BROADCAST_BYTES, LOCAL_MATRIX_SLOTS
+from gatecast.plans.limits import BROADCAST_BYTES, LOCAL_MATRIX_SLOTS, LOCAL_PRODUCTS
 from gatecast.plans.staging import stage
 
 # A row's terms are its label, the constant 1, and then its slots.
@@ -61,6 +62,7 @@ class DistributedSums:
     """The upper triangles as a table. It grows only with the pairs of slots that occur together."""
 
     cells: DataFrame
+    n_cells: int
     shape: tuple[int, int, int]
 
     def edges(self) -> Edges:
@@ -76,10 +78,13 @@ class DistributedSums:
         return Edges(sums, squares, with_label)
 
     def multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        """As ``LocalSums.multiply``, in one job for as many vectors as may be broadcast at once."""
-        at_once = max(BROADCAST_BYTES.of(self.cells.sparkSession) // vectors[0].nbytes, 1)
+        """As ``LocalSums.multiply``. Unless that is little work, a job does it for each broadcast of vectors."""
+        spark = self.cells.sparkSession
+        if self.n_cells * len(vectors) <= LOCAL_PRODUCTS.of(spark):
+            return _multiply_cells(self._collected.to_batches(BLOCK_ROWS), self.shape, vectors, folds)
+        at_once = max(BROADCAST_BYTES.of(spark) // vectors[0].nbytes, 1)
         groups = [slice(start, start + at_once) for start in range(0, len(vectors), at_once)]
-        return np.vstack([self._multiply(vectors[group], folds[group]) for group in groups])
+        return np.vstack([self._multiply_in_job(vectors[group], folds[group]) for group in groups])
 
     def only(self, terms: np.ndarray) -> "ProductSums":
         """As ``LocalSums.only``. If few terms are left, their sums are collected."""
@@ -93,20 +98,16 @@ class DistributedSums:
 
         return _collect_or_stage(partial_sums(self.cells, renumber, CELLS), new_shape)
 
-    def _multiply(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    @cached_property
+    def _collected(self) -> pa.Table:
+        return self.cells.toArrow()
+
+    def _multiply_in_job(self, vectors: np.ndarray, folds: np.ndarray) -> np.ndarray:
         shape = self.shape
         shared = self.cells.sparkSession.sparkContext.broadcast(vectors)
 
         def multiply_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = np.zeros(shared.value.shape)
-            for batch in batches:
-                fold, a, b = np.unravel_index(batch["cell"].to_numpy(), shape)
-                # Each cell also stands for its mirror image, which on the diagonal is itself.
-                totals = batch["total"].to_numpy() / (1 + (a == b))
-                for result, vector, used in zip(results, shared.value, folds, strict=True):
-                    values = totals * used[fold]
-                    np.add.at(result, a, values * vector[b])
-                    np.add.at(result, b, values * vector[a])
+            results = _multiply_cells(batches, shape, shared.value, folds)
             yield pa.record_batch({"cell": np.flatnonzero(results), "total": results[results != 0]})
 
         try:
@@ -150,7 +151,8 @@ def sum_products(training: TrainingSet, slots: np.ndarray) -> ProductSums:
 
 def _collect_or_stage(sums: DataFrame, shape: tuple[int, int, int]) -> ProductSums:
     if shape[1] - FIRST_SLOT > LOCAL_MATRIX_SLOTS.of(sums.sparkSession):
-        return DistributedSums(stage(sums, "products"), shape)
+        staged = stage(sums, "products")
+        return DistributedSums(staged, staged.count(), shape)
     cells, totals = _collect(sums)
     fold, a, b = np.unravel_index(cells, shape)
     matrices = np.zeros(shape)
@@ -158,6 +160,21 @@ def _collect_or_stage(sums: DataFrame, shape: tuple[int, int, int]) -> ProductSu
     return LocalSums(matrices)
 
 
+def _multiply_cells(
+    batches: Iterable[pa.RecordBatch], shape: tuple[int, int, int], vectors: np.ndarray, folds: np.ndarray
+) -> np.ndarray:
+    results = np.zeros(vectors.shape)
+    for batch in batches:
+        fold, a, b = np.unravel_index(batch["cell"].to_numpy(), shape)
+        # Each cell also stands for its mirror image, which on the diagonal is itself.
+        totals = batch["total"].to_numpy() / (1 + (a == b))
+        for result, vector, used in zip(results, vectors, folds, strict=True):
+            values = totals * used[fold]
+            np.add.at(result, a, values * vector[b])
+            np.add.at(result, b, values * vector[a])
+    return results
+
+
 def _add_up(cells: DataFrame) -> DataFrame:
     return cells.groupBy("cell").agg(F.expr("sum(total) AS total"))
 
