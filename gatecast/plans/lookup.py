@@ -25,6 +25,12 @@ class LookupTable:
     n_entries: int
     payload_bytes: int
 
+    @classmethod
+    def measure(cls, entries: DataFrame) -> "LookupTable":
+        """Count and weigh ``entries``, which should be cheap to read twice."""
+        sizes = entries.selectExpr("count(*)", "coalesce(sum(octet_length(string(struct(*)))), 0)")
+        return cls(entries, *sizes.first())
+
     @property
     def can_broadcast(self) -> bool:
         """Whether the table is small enough to be copied to every executor."""
