@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.llm.batches import Memo, map_texts, per_worker, utf8
-from gatecast.llm.clause_grammar import ClauseReader, Reading, forms_of, sentence_blocks
+from gatecast.llm.clause_grammar import STEM_MARK, ClauseReader, Reading, forms_of, sentence_blocks
 from gatecast.llm.ordinal import sigmoid
 from gatecast.plans.staging import stage
 
-# A word or stem is learned as an insult if at least this share of the texts that hold it are toxic,
+# A word or stem is learned as an insult if at least this share of its uses are in toxic texts,
 # and its log-likelihood ratio against chance reaches this evidence.
 MIN_PRECISION = 0.8
 MIN_EVIDENCE = 10.0
@@ -103,11 +103,15 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
     )
     learned = counts.where(f"n_toxic >= {MIN_PRECISION} * n AND {evidence} >= {MIN_EVIDENCE}")
     strongest = learned.orderBy(F.expr(evidence).desc(), "form").limit(max_insults)
-    return dict(strongest.selectExpr("form", "n_toxic / (n + 1)").collect())
+    found = strongest.selectExpr("form", "n_toxic", "n_toxic / (n + 1) AS weight").collect()
+
+    # A stem that matches no more than one of its longer forms would only catch harmless words.
+    idle = {(stem, n) for form, n, _ in found for stem in forms_of(form.rstrip(STEM_MARK))[1:] if stem != form}
+    return {form: weight for form, n, weight in found if (form, n) not in idle}
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and how many clean texts of a task each word and stem occurs."""
+    """The uses of each word and stem in a task's toxic and clean texts. A word counts once per text."""
     counts, forms = {False: Counter(), True: Counter()}, Memo(forms_of, max_entries=2**16)
 
     def drain(toxic: bool) -> pa.RecordBatch:
@@ -117,7 +121,7 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
             words = set(chain.from_iterable(sentence_blocks(text.as_py())))
-            counts[toxic].update(set(chain.from_iterable(map(forms.__getitem__, words))))
+            counts[toxic].update(chain.from_iterable(map(forms.__getitem__, words)))
             if len(counts[toxic]) >= FORMS_IN_MEMORY:
                 yield drain(toxic)
     yield from [drain(toxic) for toxic in (False, True) if counts[toxic]]
