@@ -27,6 +27,6 @@ def struct(fields: Mapping[str, str]) -> str:
     return f"named_struct({', '.join(f'{text(name)}, {sql}' for name, sql in fields.items())})"
 
 
-def number_array(numbers: Iterable[float]) -> str:
-    """A constant array of doubles. It is one node of the plan, however long it is."""
-    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<DOUBLE>)"
+def number_array(numbers: Iterable[float], element_type: str = "DOUBLE") -> str:
+    """A constant array of numbers. It is one node of the plan, however long it is."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<{element_type}>)"

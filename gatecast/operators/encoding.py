@@ -14,7 +14,7 @@ from gatecast.functions.sql import array, quoted, text
 from gatecast.operators.profiling import value_counts
 from gatecast.operators.vectors import Vectors
 from gatecast.plans.limits import UNSORTED_CATEGORIES
-from gatecast.plans.lookup import LookupTable, look_up
+from gatecast.plans.lookup import BUSY_KEYS, LookupTable, look_up
 from gatecast.plans.ranking import running_total
 from gatecast.plans.staging import stage
 from gatecast.sources.tables import local_table
@@ -80,12 +80,9 @@ class CategoryIndex:
         return F.expr(" + ".join(f"int({condition})" for condition in unseen))
 
     def _of(self, column: str) -> LookupTable:
-        entries = self.table.where(f"column_name = {text(column)}")
-        return LookupTable(
-            entries.selectExpr("category", "category_no"),
-            self.n_categories[column],
-            self.n_bytes[column],
-        )
+        entries = self.table.where(f"column_name = {text(column)}").select("category", "category_no")
+        most_frequent = entries.where(f"category_no < {BUSY_KEYS}").select("category")
+        return LookupTable(entries, self.n_categories[column], self.n_bytes[column], most_frequent)
 
 
 @dataclass(frozen=True)
@@ -166,7 +163,7 @@ def assemble(
         f"array_remove({array(listed)}, -1) AS slots",
         f"array_remove({array(scaled)}, 0D) AS slot_values",
     )
-    return Vectors(rows, width, max_active=len(values))
+    return Vectors(rows, width, max_active=len(values), one_hot_blocks=tuple((one_hot or {}).values()))
 
 
 def unseen_categories(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:

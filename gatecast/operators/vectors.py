@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gatecast.functions.sql import struct
-from gatecast.plans.lookup import LookupTable, look_up
+from gatecast.plans.lookup import BUSY_KEYS, LookupTable, look_up
 from gatecast.plans.staging import scratch_path
 
 VECTOR_COLUMNS = ("slots", "slot_values")
 
 
+def value_in(slot: str) -> str:
+    """SQL for a row's value in the slot that the SQL ``slot`` names."""
+    return f"coalesce(get(slot_values, int(array_position(slots, {slot})) - 1), 0D)"
+
+
 @dataclass(frozen=True)
 class Vectors:
     """Rows that list their non-zero ``slots`` in ascending order, and their ``slot_values``.
 
     ``width`` is the number of slots and may grow with the data. ``max_active`` is the most that
     one row lists; it is fixed by the number of input columns, and it alone sets the cost of a row.
+    In each of the ``one_hot_blocks`` a row lists at most one slot, the first ones most often.
     """
 
     rows: DataFrame
     width: int
     max_active: int
+    one_hot_blocks: tuple[range, ...] = ()
 
     def with_rows(self, rows: DataFrame) -> "Vectors":
         """Other rows in the same layout."""
@@ -39,19 +46,45 @@ class Vectors:
         return self.rows.selectExpr(*keep, "inline(arrays_zip(slots, slot_values)) AS (slot, value)")
 
     def look_up(self, table: LookupTable) -> tuple[DataFrame, list[str]]:
-        """Add the table's value for a row's first, second and further slot, and name the columns."""
-        lookups = {f"_found_{i}": (f"get(slots, {i})", table) for i in range(self.max_active)}
-        return look_up(self.rows, lookups), list(lookups)
+        """Add the table's value for a row's first, second and further slot, and name the columns.
+
+        While the table is too large to broadcast, its widest one-hot block is split off and looked
+        up by the row's only slot in that block. So only a large column costs a shuffle.
+        """
+        rest, rest_width, by_block = table, self.width, {}
+        for block in sorted(self.one_hot_blocks, key=len, reverse=True):
+            if rest.can_broadcast:
+                break
+            inside, rest_width = f"slot >= {block.start} AND slot < {block.stop}", rest_width - len(block)
+            first_slots = self.rows.sparkSession.range(block.start, block[:BUSY_KEYS].stop).selectExpr("int(id)")
+            own = replace(_part_of(rest, inside, len(block)), usual_keys=first_slots)
+            by_block[f"_block_{len(by_block)}"] = f"get(filter(slots, slot -> {inside}), 0)", own
+            rest = _part_of(rest, f"NOT ({inside})", rest_width)
 
-    def to_mllib(self, *keep: str) -> DataFrame:
+        by_place = {f"_found_{i}": (f"get(slots, {i})", rest) for i in range(self.max_active)}
+        joined = look_up(self.rows, by_block | by_place)
+        for name, (own_slot, _) in by_block.items():
+            merged = {found: F.expr(f"IF({slot} = _slot, {name}, {found})") for found, (slot, _) in by_place.items()}
+            joined = joined.withColumn("_slot", F.expr(own_slot)).withColumns(merged).drop("_slot", name)
+        return joined, list(by_place)
+
+    def to_mllib(self, *keep: str, partition_by: str | None = None) -> DataFrame:
         """A staged table of the ``keep`` columns and ``features``, an MLlib sparse vector.
 
         The vectors are written in MLlib's Parquet layout and read back under its type, so no row
-        passes through Python.
+        passes through Python. MLlib refuses a width of zero, which therefore becomes one.
         """
         spark = self.rows.sparkSession
-        path = scratch_path(spark, "mllib")
-        layout = {"type": "0Y", "size": str(self.width), "indices": "slots", "values": "slot_values"}
-        self.rows.select(*keep, F.expr(f"{struct(layout)} AS features")).write.parquet(path)
-        fields = [self.rows.schema[name] for name in keep] + [StructField("features", VectorUDT())]
+        path, folders = scratch_path(spark, "mllib"), [partition_by] if partition_by else []
+        layout = {"type": "0Y", "size": str(max(self.width, 1)), "indices": "slots", "values": "slot_values"}
+        rows = self.rows.select(*keep, F.expr(f"{struct(layout)} AS features"), *folders)
+        (rows.hint("rebalance", *folders) if folders else rows).write.parquet(path, partitionBy=folders)
+        fields = [StructField(field.name, VectorUDT()) if field.name == "features" else field for field in rows.schema]
         return spark.read.schema(StructType(fields)).parquet(path)
+
+
+def _part_of(table: LookupTable, condition: str, n_slots: int) -> LookupTable:
+    """The entries for some ``n_slots`` slots, which are taken to be as large as the table's average."""
+    n_entries = min(table.n_entries, n_slots)
+    payload_bytes = table.payload_bytes * n_entries // max(table.n_entries, 1)
+    return LookupTable(table.entries.toDF("slot", "value").where(condition), n_entries, payload_bytes)

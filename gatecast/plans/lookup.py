@@ -1,6 +1,6 @@
 """Look values up by key in tables that grow with the data, such as category dictionaries."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,14 +16,22 @@ ENTRY_OVERHEAD_BYTES = 64
 BUSY_KEYS = 2048
 SALTS = 512
 
+# Spark's xxhash64 returns its seed for a null.
+HASH_OF_NULL = 42
+
 
 @dataclass(frozen=True)
 class LookupTable:
-    """Two columns, a unique key and its value, with their measured size."""
+    """Two columns, a unique key and its value, with their measured size.
+
+    ``usual_keys`` lists up to ``BUSY_KEYS`` keys that are expected to be asked for most. A stream
+    relies on them, because its rows cannot be counted beforehand.
+    """
 
     entries: DataFrame
     n_entries: int
     payload_bytes: int
+    usual_keys: DataFrame | None = None
 
     @classmethod
     def measure(cls, entries: DataFrame) -> "LookupTable":
@@ -44,7 +52,7 @@ def look_up(rows: DataFrame, lookups: Mapping[str, tuple[str, LookupTable]]) ->
     Small tables are broadcast. For a large one the rows are shuffled by key, and the busiest keys
     are salted so that no task gets a large share of the rows.
     """
-    large = {name: key for name, (key, table) in lookups.items() if not table.can_broadcast}
+    large = {name: (key, table) for name, (key, table) in lookups.items() if not table.can_broadcast}
     busy = _busy_key_hashes(rows, large.values()) if large else []
     if busy:
         rows = rows.withColumn("_row_salt", F.expr(f"pmod(xxhash64(*), {SALTS})"))
@@ -66,10 +74,11 @@ def look_up(rows: DataFrame, lookups: Mapping[str, tuple[str, LookupTable]]) ->
     return rows.drop("_row_salt")
 
 
-def _busy_key_hashes(rows: DataFrame, keys: Iterable[str]) -> list[int]:
-    """Hashes of the most frequent keys. A stream needs none: its batches are bounded in size."""
+def _busy_key_hashes(rows: DataFrame, lookups: Collection[tuple[str, LookupTable]]) -> list[int]:
+    """Hashes of the most frequent keys. For a stream they are those of null and of the tables' usual keys."""
     if rows.isStreaming:
-        return []
-    hashes = rows.selectExpr(f"explode({array(f'xxhash64({key})' for key in keys)}) AS key_hash")
+        usual = [table.usual_keys for _, table in lookups if table.usual_keys is not None]
+        return [HASH_OF_NULL, *(row[0] for keys in usual for row in keys.selectExpr("xxhash64(*)").take(BUSY_KEYS))]
+    hashes = rows.selectExpr(f"explode({array(f'xxhash64({key})' for key, _ in lookups)}) AS key_hash")
     busiest = hashes.groupBy("key_hash").count().orderBy(F.desc("count"))
     return [row.key_hash for row in busiest.take(BUSY_KEYS)]

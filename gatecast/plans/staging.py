@@ -8,12 +8,16 @@ Everything goes into one folder that this run makes and that is removed when the
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_paths: ContextVar[list | None] = ContextVar("temporary_paths", default=None)
+
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` now and return it as read back from a new table."""
@@ -23,9 +27,25 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that all executors can reach, and that lasts as long as the application."""
+    """An unused path that all executors can reach. It lasts until the application or ``temporary_tables`` ends."""
     run_folder = _make_run_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
+    path = f"{run_folder}/{label}-{uuid.uuid4().hex}"
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(_resolve(spark.sparkContext, path))
+    return path
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free what is staged within a block or decorated function as soon as it ends. Its result must not read it."""
+    made = []
+    outer = _temporary_paths.set(made)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for file_system, path in made:
+            file_system.delete(path, True)
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
@@ -48,6 +68,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds, if it exists."""
+    file_system, resolved = _resolve(spark.sparkContext, folder)
+    listed = file_system.listStatus(resolved) if file_system.exists(resolved) else []
+    return [status.getPath().getName() for status in listed]
+
+
 def path_uri(spark: SparkSession, path: str) -> str:
     """The full URI that Spark understands ``path`` to mean."""
     return _resolve(spark.sparkContext, path)[1].toUri().toASCIIString()

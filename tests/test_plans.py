@@ -11,7 +11,7 @@ from gatecast.plans import limits, lookup
 from gatecast.plans.concurrency import concurrently
 from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.ranking import running_total
-from gatecast.plans.staging import SHARED_FOLDER_SETTING, scratch_path, stage, write_once
+from gatecast.plans.staging import SHARED_FOLDER_SETTING, path_exists, scratch_path, stage, temporary_tables, write_once
 from gatecast.sources.tables import local_table
 from tests.support import assert_same_rows, plan_of
 
@@ -38,6 +38,16 @@ def test_a_staged_table_is_not_computed_again(spark):
     assert stage(staged.where("false"), "t").collect() == []
 
 
+def test_temporary_tables_are_freed_and_no_others(spark):
+    lasting = stage(spark.range(3), "t")
+    with temporary_tables():
+        tables = concurrently(spark, *[lambda: stage(lasting, "t")] * 2)
+        files = [path for table in tables for path in table.inputFiles()]
+        assert all(path_exists(spark, path) for path in files)
+    assert files and not any(path_exists(spark, path) for path in files)
+    assert lasting.count() == 3
+
+
 def test_write_once_retries_after_a_crash_and_then_never_again(spark, tmp_path):
     def crash(path: str) -> None:
         spark.range(1).write.parquet(path)
