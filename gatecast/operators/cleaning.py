@@ -37,14 +37,17 @@ def drop_repeats(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
 
 
 def new_rows(df: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows of ``df`` that ``known`` lacks, with nulls equal.
+    """The distinct rows of ``df`` that ``known`` lacks, with nulls equal."""
+    return mark_new_rows(df, known).where("is_new").drop("is_new")
 
-    This is ``subtract`` as one aggregation: there is a single shuffle, and the copies on both
-    sides collapse before it.
+
+def mark_new_rows(df: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of both tables, with ``is_new`` for those that ``known`` lacks.
+
+    There is a single shuffle, and the copies on both sides collapse before it.
     """
-    marked = df.selectExpr("*", "false AS _known").unionByName(known.selectExpr("*", "true AS _known"))
-    seen = marked.groupBy(*df.columns).agg(F.expr("bool_or(_known) AS _known"))
-    return seen.where("NOT _known").drop("_known")
+    marked = df.selectExpr("*", "true AS is_new").unionByName(known.selectExpr("*", "false AS is_new"))
+    return marked.groupBy(*df.columns).agg(F.expr("bool_and(is_new) AS is_new"))
 
 
 @dataclass(frozen=True)

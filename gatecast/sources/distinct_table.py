@@ -38,7 +38,8 @@ class DistinctTable:
         periods = [row.period for row in offered.select("period").distinct().collect()]
         stored = self._read_with_period(delivery.sparkSession).where(F.col("period").isin(periods))
         attempt = f"{self.path}/merge=m{uuid.uuid4().hex}"
-        new_rows(offered, known=stored).write.partitionBy("period").parquet(attempt)
+        # Without the rebalance, which also splits a large period, every task would write a file per period.
+        new_rows(offered, known=stored).hint("rebalance", "period").write.partitionBy("period").parquet(attempt)
 
     def _read_with_period(self, spark: SparkSession) -> DataFrame:
         schema = StructType([*self.schema, StructField("period", IntegerType())])

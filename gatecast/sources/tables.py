@@ -45,3 +45,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def in_memory(small: DataFrame) -> DataFrame:
+    """Compute a result of fixed, small size now, so that it can be used many times for nothing."""
+    return small.sparkSession.createDataFrame(small.toArrow().combine_chunks(), small.schema)

@@ -7,12 +7,14 @@ resumes where it stopped, without losing or repeating rows. No job overwrites or
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gatecast.plans.staging import names_in, write_once
 from gatecast.sources.distinct_table import DistinctTable
 from gatecast.sources.tables import read_if_written
 
@@ -71,22 +73,32 @@ def keep_distinct(rows: DataFrame, period: str, folder: str) -> StreamJob:
     return StreamJob(spark, _writer(rows, folder).foreachBatch(merge), lambda: table.read(spark))
 
 
-def keep_latest(aggregates: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
+def keep_latest(aggregates: DataFrame, keys: Sequence[str], folder: str, batches_per_log: int = 32) -> StreamJob:
     """Keep the current row for each key of a streaming aggregation.
 
-    A batch appends only the rows that it changed, marked with its number, and a reader takes the
-    newest row of each key. A batch that is run twice appends equal rows, which changes nothing.
+    A batch appends only the rows that it changed to a log, marked with its number, and a reader
+    takes the newest row of each key. A batch that is run twice appends equal rows, which changes
+    nothing. After ``batches_per_log`` batches a new log starts with the current rows. Only the
+    newest log is ever read, so reading costs the same at any age, and older logs may be deleted.
     """
-    spark, table = aggregates.sparkSession, f"{folder}/table"
+    spark, logs = aggregates.sparkSession, f"{folder}/logs"
     values = [column for column in aggregates.columns if column not in keys]
 
+    def newest_log() -> int:
+        return max(map(int, filter(str.isdigit, names_in(spark, logs))), default=0)
+
+    def append(rows: DataFrame, batch_no: int, log: str) -> None:
+        rows.withColumn("batch_no", F.expr(f"{batch_no}L")).write.mode("append").parquet(log)
+
     def append_changes(changes: DataFrame, batch_no: int) -> None:
-        changes.withColumn("batch_no", F.expr(f"{batch_no}L")).write.mode("append").parquet(table)
+        if batch_no >= newest_log() + batches_per_log:
+            write_once(spark, f"{logs}/{batch_no}", partial(append, read(), batch_no - 1))
+        append(changes, batch_no, f"{logs}/{newest_log()}")
 
     def read() -> DataFrame:
         schema = StructType([*aggregates.schema, StructField("batch_no", LongType())])
         newest = F.max_by(F.struct(*values), "batch_no").alias("newest")
-        latest = read_if_written(spark, table, schema).groupBy(*keys).agg(newest)
+        latest = read_if_written(spark, f"{logs}/{newest_log()}", schema).groupBy(*keys).agg(newest)
         return latest.select(*keys, "newest.*")
 
     writer = _writer(aggregates, folder).outputMode("update").foreachBatch(append_changes)

@@ -25,9 +25,13 @@ LINES = [
     ("short", ("short", None, None), True),
     ("long,2,c,surplus", ("long", 2, "c"), True),
     ("wide,3,d" + "," * 30_000, ("wide", 3, "d"), True),
+    ('"wi,der",4,"e,f"' + "," * (2**20 + 5), ("wi,der", 4, "e,f"), True),
+    ("x" * 30_000 + ",0,z", ("x" * 30_000, 0, "z"), False),
+    ("\t", ("\t", None, None), True),
+    (" \x01\x1f", (" \x01\x1f", None, None), True),
     *((f"n,{bad},e", ("n", None, "e"), True) for bad in ["12.0", "n/a", '"1,204"', "2147483648", " 5", "٥"]),
 ]
-TEXT = ["", "   ", "any,header", *(line for line, _, _ in LINES[:5]), " ", *(line for line, _, _ in LINES[5:])]
+TEXT = ["", "   ", "\t", *(line for line, _, _ in LINES[:5]), " ", *(line for line, _, _ in LINES[5:])]
 ROWS = [row for _, row, _ in LINES]
 
 
@@ -74,7 +78,7 @@ def test_without_a_marker_na_is_text(spark, schema, folder):
 
 def test_the_audit_counts_faults_per_file(spark, schema, folder):
     audit = audit_csv(spark, str(folder), schema, usable="n > 0")
-    counts = (len(LINES), sum(malformed for _, _, malformed in LINES), 5)
+    counts = (len(LINES), sum(malformed for _, _, malformed in LINES), 6)
     assert {Path(path).name: tuple(rest) for path, *rest in audit.collect()} == {
         "plain%20file.csv": counts,
         "packed.csv.bz2": counts,
@@ -82,15 +86,14 @@ def test_the_audit_counts_faults_per_file(spark, schema, folder):
     }
 
 
-@pytest.mark.parametrize("lines_per_volume", [1, 2, 7, 1000])
-def test_unpacked_lines_read_the_same_in_any_volume_size(spark, schema, tmp_path, lines_per_volume):
+@pytest.mark.parametrize("lines_per_piece", [1, 2, 7, 1000])
+def test_unpacked_lines_are_one_file_per_name_whatever_the_piece_size(spark, schema, tmp_path, lines_per_piece):
     names = ["_hidden.csv", "a [1]*:%.csv"]
     lines = [(name, no, line) for name in names for no, line in enumerate(TEXT, start=1)]
     table = local_table(spark, lines[::-1], "file_name string, line_no bigint, line_text string")
-    unpack_lines(table, str(tmp_path / "out"), lines_per_volume)
+    unpack_lines(table, str(tmp_path / "out"), lines_per_piece)
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), schema).collect(), ROWS * 2)
-    if lines_per_volume > len(TEXT):
-        assert [path.read_text() for path in tmp_path.rglob("part-*")] == ["\n".join(TEXT) + "\n"] * 2
+    assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["\n".join(TEXT) + "\n"] * 2
 
 
 def test_archives_are_unpacked_byte_for_byte_and_never_over_a_folder(spark, schema, tmp_path):
@@ -121,3 +124,12 @@ def test_a_merge_ignores_what_a_crashed_one_left_unfinished(spark, schema, tmp_p
     delivery.where("n = 2").write.parquet(f"{tmp_path}/merge=mcrashed/_temporary/0/task_1/period=0")
     table.merge(delivery)
     assert_same_rows(table.read(spark).collect(), delivery.collect())
+
+
+def test_a_merge_writes_few_files_however_many_tasks_shuffle(spark, schema, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    delivery = session.range(5000).selectExpr("string(id) AS code", "int(id) AS n", "'' AS note")
+    DistinctTable(str(tmp_path), schema, period="n % 3").merge(delivery)
+    assert len(list(tmp_path.rglob("part-*"))) == 3

@@ -2,16 +2,19 @@
 
 import os
 import shutil
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from gatecast.operators.cleaning import drop_repeats
+from gatecast.operators.encoding import CategoryIndex
 from gatecast.plans import limits
 from gatecast.queries import files, files_sql, service, service_sql
 from gatecast.sources.csv_files import stream_csv
-from gatecast.streaming.jobs import STATE_DEFAULTS, keep_appending
+from gatecast.sources.tables import stream_table
+from gatecast.streaming.jobs import STATE_DEFAULTS, keep_appending, keep_latest
 from tests.support import assert_matches_sql, assert_same_rows, connect
 
 YEARS_AGO = 10**9
@@ -77,7 +80,7 @@ def test_file_ingest_resumes_and_stores_resent_records_once(spark, small_data, t
     set_limit(limits.BATCH_BYTES, 1)
     files.stream_ingest_files(spark, small_data, folder=str(tmp_path))
     forget_last_commit(tmp_path)
-    for i, file in enumerate(list((tmp_path / "arrivals").rglob("part-*"))):
+    for i, file in enumerate(list((tmp_path / "arrivals").glob("*.csv"))):
         shutil.copy(file, tmp_path / "arrivals" / f"resent{i}.csv")
     found = files.stream_ingest_files(spark, small_data, folder=str(tmp_path))
     assert_matches_sql(found, connect(small_data), files_sql.STREAM_INGEST_FILES)
@@ -92,9 +95,36 @@ def test_a_running_stream_starts_empty_and_takes_files_as_they_come(spark, tmp_p
     try:
         query.processAllAvailable()
         assert job.read().isEmpty()
-        (tmp_path / "new.csv").write_text("code,n\n" + "a,1\n" * 30_000 + ",\n,\n")
+        (tmp_path / "new.csv").write_text(" \n\t\nb,2" + "," * 2**21 + "\n" + "a,1\n" * 30_000 + ",\n,\n\t\n")
         (tmp_path / "new.csv").rename(tmp_path / "in" / "new.csv")
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.catch_up().collect(), [("a", 1), (None, None)])
+    assert_same_rows(job.catch_up().collect(), [("a", 1), ("b", 2), ("\t", None), (None, None)])
+
+
+def test_only_the_newest_log_of_an_aggregate_is_needed(spark, tmp_path, set_limit):
+    (tmp_path / "in").mkdir()
+    for i in range(5):
+        (tmp_path / "in" / f"{i}.csv").write_text(f"code\nevery file\nfile {i}\n")
+    set_limit(limits.BATCH_BYTES, 1)
+    counts = stream_csv(spark, str(tmp_path / "in"), StructType.fromDDL("code string")).groupBy("code").count()
+    job = keep_latest(counts, ["code"], str(tmp_path / "job"), batches_per_log=2)
+    job.catch_up()
+    forget_last_commit(tmp_path / "job")
+    found = job.catch_up()
+    assert_same_rows(found.collect(), [("every file", 5), *((f"file {i}", 1) for i in range(5))])
+    assert all("/logs/4/" in path for path in found.inputFiles())
+
+
+def test_a_stream_spreads_the_lookups_of_a_hot_category(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(limits.BROADCAST_BYTES.setting, -1)
+    messages = session.range(4000).selectExpr("id", "IF(id % 2 = 0, 'hot', string(id % 500)) AS tail_num")
+    messages.write.parquet(f"{tmp_path}/messages.parquet")
+    index = CategoryIndex.fit(messages, ["tail_num"])
+    numbered = index.transform(stream_table(session, str(tmp_path), "messages"))
+    found = keep_appending(numbered.selectExpr("*", "spark_partition_id() AS task"), str(tmp_path / "job")).catch_up()
+    assert_same_rows(found.drop("task").collect(), index.transform(messages).collect())
+    assert max(Counter(row.task for row in found.collect()).values()) < 1500
