@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--model", required=True, help="the folder of the saved forecaster")
     for command in (study, score, run):
         command.add_argument("--output", help="write Parquet to this new folder instead of printing")
-    study.add_argument("--mllib", action="store_true", help="fit with MLlib's own estimators, which is far slower")
+    study.add_argument("--mllib", action="store_true", help="grow the trees with MLlib, which is slow on wide vectors")
     score.add_argument("takeoffs", help="a Parquet table of take-off messages")
     run.add_argument("job", choices=named_jobs(), metavar="job", help="a name that 'jobs' lists")
     run.add_argument("data_dir", help="the folder of Parquet tables that the job reads")

@@ -14,7 +14,7 @@ from gatecast.operators.splitting import IS_TEST, IS_TRAIN
 from gatecast.plans.staging import stage
 
 # With three weights an iteration costs nothing, so the fit runs until it has converged.
-SETTINGS = LinearSettings(reg_param=0.1, elastic_net_param=0.5, max_iter=100_000)
+SETTINGS = LinearSettings(reg_param=0.1, elastic_net_param=0.5, max_iter=100_000, tol=1e-15)
 
 
 def numeric_baseline(prepared: DataFrame) -> DataFrame:

@@ -72,14 +72,18 @@ class Experiment:
         return cls(featurizer, vectors, Selection.fit(vectors.where(IS_TRAIN), LABEL, selectors))
 
     def with_mllib(self) -> "Experiment":
-        """The same experiment, with its models fitted by MLlib's own estimators."""
+        """The same experiment, with its trees and forests fitted by MLlib's own estimators."""
         return replace(self, use_mllib=True)
 
     @cached_property
     def tuner(self) -> Tuner:
         """Fits and validates models on the training side."""
-        train = self.vectors.where(IS_TRAIN)
-        return Tuner(TrainingSet(train, LABEL, self.selection, SPLITTER.n_folds), self.use_mllib)
+        return Tuner(self.training, self.use_mllib)
+
+    @property
+    def training(self) -> TrainingSet:
+        """The training side."""
+        return TrainingSet(self.vectors.where(IS_TRAIN), LABEL, self.selection, SPLITTER.n_folds)
 
     @property
     def test(self) -> Vectors:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gatecast.functions.sql import quoted, text
 from gatecast.functions.statistics import varies
-from gatecast.models.linear import LinearModel
+from gatecast.models.linear import LinearModel, predict_linear
 from gatecast.models.trees import TreeModel
 from gatecast.operators.profiling import summarize
 from gatecast.operators.vectors import Vectors
@@ -16,9 +16,9 @@ Model = LinearModel | TreeModel
 
 def predict(vectors: Vectors, models: Mapping[str, Model]) -> DataFrame:
     """Add a column with the prediction of each named model. The rows may be a stream."""
-    for name, model in models.items():
-        vectors = vectors.with_rows(model.predict(vectors, name))
-    return vectors.rows
+    linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
+    rows = predict_linear(vectors, linear) if linear else vectors.rows
+    return rows.select("*", *(model.prediction().alias(name) for name, model in models.items() if name not in linear))
 
 
 def regression_metrics(df: DataFrame, label: str, predictions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -28,17 +28,17 @@ def regression_metrics(df: DataFrame, label: str, predictions: Sequence[str], by
     ``1 - SSE / SST`` about the group's own mean; it can be negative, and is null if the labels are
     all equal. ``df`` may be a stream.
     """
-    y = f"double({quoted(label)})"
+    measures = ({"model": text(name), "n_rows": "count(*)", **error_measures(label, name)} for name in predictions)
+    return summarize(df.where(f"{quoted(label)} IS NOT NULL"), measures, by)
+
 
-    def measures(prediction: str) -> dict[str, str]:
-        error = f"({quoted(prediction)} - {y})"
-        mse = f"avg({error} * {error})"
-        return {
-            "model": text(prediction),
-            "n_rows": "count(*)",
-            "mean_error": f"avg({error})",
-            "rmse": f"sqrt({mse})",
-            "r2": f"CASE WHEN {varies(y)} THEN 1 - {mse} / var_pop({y}) END",
-        }
-
-    return summarize(df.where(f"{quoted(label)} IS NOT NULL"), map(measures, predictions), by)
+def error_measures(label: str, prediction: str) -> dict[str, str]:
+    """The SQL aggregates ``mean_error``, ``rmse`` and ``r2``, which skip rows without a label."""
+    y = f"double({quoted(label)})"
+    error = f"({quoted(prediction)} - {y})"
+    mse = f"avg({error} * {error})"
+    return {
+        "mean_error": f"avg({error})",
+        "rmse": f"sqrt({mse})",
+        "r2": f"CASE WHEN {varies(y)} THEN 1 - {mse} / var_pop({y}) END",
+    }

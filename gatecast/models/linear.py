@@ -1,56 +1,81 @@
-"""Linear models: their weights and their predictions."""
+"""Linear models. Their weights stay tables, and they predict by looking them up."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.models.blocks import Block, kept_numbers, per_vector
+from gatecast.functions.sql import array, quoted
 from gatecast.operators.vectors import Vectors
-from gatecast.plans.limits import BROADCAST_BYTES
-from gatecast.plans.lookup import LookupTable
+from gatecast.plans.lookup import LookupTable, look_up
 
 INTERCEPT_SLOT = -1
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class LinearModel:
-    """An intercept, and a weight for each of some ascending slots."""
+    """A ``table`` of ``slot, weight`` with ``n_slots`` weights, and with the intercept in slot -1."""
 
+    table: DataFrame
     intercept: float
-    weights: np.ndarray
-    slots: np.ndarray
+    n_slots: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, intercept: float, weights: np.ndarray, slots: np.ndarray) -> "LinearModel":
+        """The model with a weight for each of the slots."""
+        return cls(spark.createDataFrame(weight_table(intercept, weights, slots)), intercept, len(slots))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LinearModel":
+        """The model in a saved table, of which only the intercept and the size are collected."""
+        intercept = f"max(weight) FILTER (WHERE slot = {INTERCEPT_SLOT})"
+        return cls(table, *table.selectExpr(intercept, "count(*) - 1").first())
+
+
+@dataclass(frozen=True)
+class GroupModels:
+    """A linear model per group: a ``table`` of the grouping column, ``slot`` and ``weight``."""
+
+    table: DataFrame
 
     def predict(self, vectors: Vectors, name: str) -> DataFrame:
-        """Add the prediction column. Weights that are too many to broadcast are joined instead."""
-        intercept, weights, kept_slots = self.intercept, np.append(self.weights, 0), self.slots
-        if weights.nbytes + kept_slots.nbytes > BROADCAST_BYTES.of(vectors.rows.sparkSession):
-            return _predict_by_join(self, vectors, name)
+        """Add the prediction of each row's own model, which is null if its group has none."""
+        group = quoted(self.table.columns[0])
 
-        def weighted_sum(block: Block) -> np.ndarray:
-            # Added column by column, so that a row's rounding does not depend on the block's padding.
-            return sum((block.values * weights[kept_numbers(kept_slots, block.slots)]).T, intercept)
+        def key(slot: str) -> str:
+            return f"named_struct('group', {group}, 'slot', {slot})"
 
-        return vectors.rows.withColumn(name, per_vector(weighted_sum))
+        weights = self.table.where(f"weight != 0 OR slot = {INTERCEPT_SLOT}").selectExpr(key("slot"), "weight")
+        table, places = LookupTable.measure(weights), range(vectors.max_active)
+        slots = {"_intercept": str(INTERCEPT_SLOT)} | {f"_weight_{i}": f"get(slots, {i})" for i in places}
+        joined = look_up(vectors.rows, {found: (key(slot), table) for found, slot in slots.items()})
+        return joined.withColumn(name, F.expr(_weighted_sum(*slots))).drop(*slots)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """``slot, weight``, with the intercept in slot -1."""
-        slots = np.append(INTERCEPT_SLOT, self.slots).astype(np.int32)
-        weights = np.append(self.intercept, self.weights)
-        return spark.createDataFrame(pa.table({"slot": slots, "weight": weights}))
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "LinearModel":
-        """The model that ``to_table`` describes."""
-        columns = table.select("slot", "weight").toArrow().sort_by("slot").columns
-        slots, weights = (column.to_numpy() for column in columns)
-        return cls(float(weights[0]), weights[1:], slots[1:])
+def weight_table(intercept: float, weights: np.ndarray, slots: np.ndarray) -> pa.Table:
+    """The rows ``slot, weight`` of one model."""
+    all_slots = np.append(INTERCEPT_SLOT, slots).astype(np.int32)
+    return pa.table({"slot": all_slots, "weight": np.append(intercept, weights)})
+
+
+def predict_linear(vectors: Vectors, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Add a prediction column for each named model. One lookup fetches the weights of all of them."""
+    numbered = (model.table.withColumn("model_no", F.lit(no)) for no, model in enumerate(models.values()))
+    side_by_side = array(f"max(weight) FILTER (WHERE model_no = {no})" for no in range(len(models)))
+    weights = reduce(DataFrame.union, numbered).where("weight != 0").groupBy("slot").agg(F.expr(side_by_side))
+    n_entries = min(vectors.width, sum(model.n_slots for model in models.values()))
+    joined, found = vectors.look_up(LookupTable(weights, n_entries, payload_bytes=8 * len(models) * n_entries))
+    predictions = {
+        name: F.expr(_weighted_sum(f"{model.intercept}D", *(f"{own}[{no}]" for own in found)))
+        for no, (name, model) in enumerate(models.items())
+    }
+    return joined.withColumns(predictions).drop(*found)
 
 
-def _predict_by_join(model: LinearModel, vectors: Vectors, name: str) -> DataFrame:
-    weights = model.to_table(vectors.rows.sparkSession)
-    joined, found = vectors.look_up(LookupTable(weights, len(model.slots), model.weights.nbytes))
-    terms = (f"coalesce({weight} * get(slot_values, {i}), 0D)" for i, weight in enumerate(found))
-    return joined.withColumn(name, F.expr(" + ".join([f"{model.intercept}D", *terms]))).drop(*found)
+def _weighted_sum(intercept: str, *weights: str) -> str:
+    terms = (f"coalesce({weight} * get(slot_values, {i}), 0D)" for i, weight in enumerate(weights))
+    return " + ".join([intercept, *terms])

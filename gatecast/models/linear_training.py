@@ -1,135 +1,190 @@
-"""Fit and validate linear models with elastic-net or ridge penalties.
+"""Fit and validate linear models with MLlib's ``LinearRegression``, at any width.
 
-MLlib would read the rows several times for each of dozens of fits. Here they are read once, into
-sums of products, and all selectors, folds and penalties are then solved together.
+The vectors of a selector are written once in MLlib's layout, and its fits run side by side.
+
+The label, and every slot that no row leaves at zero, is first shifted by one of its own values. That
+changes only the intercept. It makes a constant exactly zero, so that it gets no weight, and it
+keeps a small spread around a large value from drowning in rounding.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+import math
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
+from statistics import median_low
+from typing import NamedTuple
 
 import numpy as np
-
-from gatecast.models.least_squares import minimize
-from gatecast.models.linear import LinearModel
-from gatecast.models.product_sums import FIRST_SLOT, LABEL, ONE, ProductSums, sum_products
-from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows, require_rows_in_every_fold
-from gatecast.plans.limits import LOCAL_MATRIX_SLOTS
-
-# A variance below this share of the mean square is rounding error: the values are constant.
-CONSTANT_BELOW = 1e-12
+import pyarrow as pa
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatecast.functions.sql import quoted
+from gatecast.models.evaluation import regression_metrics
+from gatecast.models.linear import GroupModels, LinearModel, weight_table
+from gatecast.models.training import (
+    Candidate,
+    FoldError,
+    LinearSettings,
+    TrainingSet,
+    require_rows,
+    require_rows_in_every_fold,
+)
+from gatecast.operators.vectors import Vectors, value_in
+from gatecast.plans.concurrency import concurrently
+from gatecast.plans.lookup import LookupTable, look_up
+from gatecast.plans.staging import stage
+from gatecast.sources.tables import local_table
+
+LABEL_SLOT = -1
+
+# Up to this width MLlib needs one pass, and solves ridge directly. Beyond it, each iteration is a pass.
+NORMAL_SOLVER_SLOTS = 4096
+UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 1e-15}
+
+
+class Part(NamedTuple):
+    """A fold or group: its size, and what to subtract from its label and from each of its dense slots."""
+
+    n_rows: int
+    shifts: Mapping[int, float]
 
 
 class LinearTrainer:
-    """Fits and validates linear candidates, from a single pass over the training rows."""
+    """Fits and validates linear candidates."""
 
     def __init__(self, training: TrainingSet):
         self._training = training
+        self._rows: dict[str, DataFrame] = {}
 
     def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
         """Each candidate, fitted on all folds."""
-        return self._in_batches(candidates, _Solver.fit)
+        require_rows(len(self._folds))
+        self._stage_rows(candidates)
+        spark, slots = self._training.spark, self._training.selection.slots
+
+        def fit_one(selector: str, settings: LinearSettings) -> LinearModel:
+            fitted = self._fit_without(None, selector, settings)
+            return LinearModel.of(spark, *_unshifted(fitted, slots[selector], self._shifts), slots[selector])
+
+        return concurrently(spark, *(partial(fit_one, *candidate) for candidate in candidates))
 
     def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
         """Each candidate's error on every fold when it is fitted on the others."""
-        return self._in_batches(candidates, _Solver.cross_validate)
-
-    def _in_batches(self, candidates: Sequence[Candidate], run: Callable) -> list:
-        """Run together the candidates that iterate alike. Only wide ones need Spark jobs for that."""
-        limit = LOCAL_MATRIX_SLOTS.of(self._training.spark)
-        batches, results = defaultdict(list), {}
-        for candidate in candidates:
-            is_wide = self._training.selection.sizes[candidate.selector] > limit
-            batches[is_wide, candidate.settings.l1 > 0, candidate.settings.max_iter].append(candidate)
-        for batch in batches.values():
-            results.update(zip(batch, run(self._solver_for(batch), batch), strict=True))
-        return [results[candidate] for candidate in candidates]
-
-    def _solver_for(self, candidates: Sequence[Candidate]) -> "_Solver":
-        kept = self._training.selection.slots
-        needed = {selector: kept[selector] for selector, _ in candidates}
-        all_slots, needed_slots = _union(kept), _union(needed)
-        if len(needed_slots) == len(all_slots):
-            return _Solver(self._products, needed)
-        terms = np.concatenate([[LABEL, ONE], _terms_of(needed_slots, among=all_slots)])
-        return _Solver(self._products.only(terms), needed)
+        folds = range(self._training.n_folds)
+        require_rows_in_every_fold([fold in self._folds for fold in folds])
+        self._stage_rows(candidates)
+
+        def validate(selector: str, fold: int) -> dict[tuple[Candidate, int], FoldError]:
+            rivals = {f"candidate_{no}": c for no, c in enumerate(candidates) if c.selector == selector}
+            scored = self._rows[selector].where(F.col("fold") == fold)
+            for name, candidate in rivals.items():
+                scored = self._fit_without(fold, *candidate).setPredictionCol(name).transform(scored)
+            metrics = regression_metrics(scored, "label", list(rivals)).collect()
+            return {(rivals[row.model], fold): FoldError(row.n_rows, row.rmse) for row in metrics}
+
+        selectors = dict.fromkeys(candidate.selector for candidate in candidates)
+        found = concurrently(self._training.spark, *(partial(validate, s, fold) for s in selectors for fold in folds))
+        errors = {key: error for some in found for key, error in some.items()}
+        return [[errors[candidate, fold] for fold in folds] for candidate in candidates]
+
+    def _fit_without(self, fold: int | None, selector: str, settings: LinearSettings) -> LinearRegressionModel:
+        rows = self._rows[selector].where("true" if fold is None else f"fold != {fold}")
+        n_rows = sum(part.n_rows for number, part in self._folds.items() if number != fold)
+        return _fit(rows, n_rows, self._training.selection.sizes[selector], settings)
+
+    def _stage_rows(self, candidates: Sequence[Candidate]) -> None:
+        selectors = list({candidate.selector for candidate in candidates} - set(self._rows))
+        shifts = dict.fromkeys(self._folds, self._shifts)
+
+        def stage_one(selector: str) -> DataFrame:
+            return _shifted(self._training, selector, "fold", shifts).to_mllib("label", "fold")
+
+        staged = concurrently(self._training.spark, *(partial(stage_one, selector) for selector in selectors))
+        self._rows.update(zip(selectors, staged, strict=True))
 
     @cached_property
-    def _products(self) -> ProductSums:
-        return sum_products(self._training, _union(self._training.selection.slots))
-
+    def _folds(self) -> dict[int, Part]:
+        return _parts(self._training, "fold")
 
-class _Solver:
-    """The fits that follow from the sums of products over the slots of some selectors."""
-
-    def __init__(self, products: ProductSums, slots: Mapping[str, np.ndarray]):
-        self._products = products
-        self._slots = slots
-        self._terms = {selector: _terms_of(own, among=_union(slots)) for selector, own in slots.items()}
-        self._edges = products.edges()
-        self._fold_sizes = self._edges.sums[:, ONE]
-        self._n_folds = len(self._fold_sizes)
-
-    def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
-        require_rows(self._fold_sizes.sum())
-        fitted = self._solve(candidates, np.ones((len(candidates), self._n_folds)))
-        return [
-            LinearModel(float(weights[ONE]), weights[self._terms[selector]], self._slots[selector])
-            for (selector, _), weights in zip(candidates, fitted, strict=True)
-        ]
-
-    def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
-        require_rows_in_every_fold(self._fold_sizes)
-        fits = [candidate for candidate in candidates for _ in range(self._n_folds)]
-        held_out = np.tile(np.eye(self._n_folds), (len(candidates), 1))
-        # With a weight of -1 on the label, the weighted sum of a row's terms is its error.
-        error_weights = self._solve(fits, 1 - held_out)
-        error_weights[:, LABEL] = -1
-        squared_errors = (error_weights * self._products.multiply(error_weights, held_out)).sum(axis=1)
-        rmse = np.sqrt(squared_errors.clip(min=0).reshape(-1, self._n_folds) / self._fold_sizes)
-        sizes = self._fold_sizes.astype(int).tolist()
-        return [[FoldError(*fold) for fold in zip(sizes, errors, strict=True)] for errors in rmse.tolist()]
-
-    def _solve(self, candidates: Sequence[Candidate], folds: np.ndarray) -> np.ndarray:
-        """Fit each candidate on the folds that its row of ``folds`` marks.
-
-        Every array here has a row per fit and a column per term. In the result, the weight of the
-        term 1 is the intercept.
-        """
-        n_rows = (folds @ self._fold_sizes)[:, None]
-        means, mean_squares, mean_products = (folds @ edge / n_rows for edge in self._edges)
-        variances = mean_squares - means**2
-        varies = variances > CONSTANT_BELOW * mean_squares
-        deviations = np.sqrt(np.where(varies, variances, 1))
-
-        # The problems are solved with slots and label standardized. A scale of 0 takes a slot out:
-        # when its selector drops it, when it is constant, or when the label is.
-        scale = (self._kept_by(candidates) & varies & varies[:, [LABEL]]) / deviations
-        label_deviation = deviations[:, [LABEL]]
-        label_correlations = scale * (mean_products - means * means[:, [LABEL]]) / label_deviation
-        l1 = [[settings.l1] for _, settings in candidates] / label_deviation
-        l2 = [[settings.l2] for _, settings in candidates] / label_deviation
-
-        def times_penalized_correlations(standardized: np.ndarray) -> np.ndarray:
-            weights = scale * standardized
-            uncentred = self._products.multiply(weights, folds) / n_rows
-            centred = uncentred - means * (means * weights).sum(axis=1, keepdims=True)
-            return scale * centred + l2 * standardized
-
-        max_iter = candidates[0].settings.max_iter if l1.any() else None
-        standardized = minimize(times_penalized_correlations, label_correlations, l1, max_iter)
-        weights = standardized * scale * label_deviation
-        weights[:, ONE] = means[:, LABEL] - (weights * means).sum(axis=1)
-        return weights
-
-    def _kept_by(self, candidates: Sequence[Candidate]) -> np.ndarray:
-        terms = np.arange(self._edges.sums.shape[1])
-        return np.array([np.isin(terms, self._terms[selector]) for selector, _ in candidates])
-
-
-def _union(slots_by_selector: Mapping[str, np.ndarray]) -> np.ndarray:
-    return np.unique(np.concatenate(list(slots_by_selector.values())))
-
-
-def _terms_of(slots: np.ndarray, among: np.ndarray) -> np.ndarray:
-    return FIRST_SLOT + among.searchsorted(slots)
+    @cached_property
+    def _shifts(self) -> dict[int, float]:
+        """One shift for all folds. If a slot is constant on all folds but one, the median is that constant."""
+        folds = self._folds.values()
+        slots = {slot for fold in folds for slot in fold.shifts}
+        return {slot: median_low(fold.shifts.get(slot, 0.0) for fold in folds) for slot in slots}
+
+
+def fit_per_group(training: TrainingSet, candidate: Candidate, by: str) -> GroupModels:
+    """One model for each value of the column ``by``, null included, from that group's rows alone.
+
+    The rows are written once, in a folder per group. Every fit is a distributed job of its own, so
+    a group may hold most of the rows; this suits hundreds of groups rather than millions.
+    """
+    spark, slots = training.spark, training.selection.slots[candidate.selector]
+    distinct = training.vectors.rows.select(by).distinct()
+    groups = stage(distinct.withColumn("_group_no", F.monotonically_increasing_id()), "groups")
+    numbers = LookupTable.measure(groups.select(F.struct(by), "_group_no"))
+    numbered = training.with_rows(look_up(training.vectors.rows, {"_group_no": (f"struct({quoted(by)})", numbers)}))
+
+    parts = _parts(numbered, "_group_no")
+    require_rows(len(parts))
+    shifts = {group_no: part.shifts for group_no, part in parts.items()}
+    rows = _shifted(numbered, candidate.selector, "_group_no", shifts).to_mllib("label", partition_by="_group_no")
+
+    def fit_one(group_no: int) -> pa.Table:
+        fitted = _fit(rows.where(f"_group_no = {group_no}"), parts[group_no].n_rows, len(slots), candidate.settings)
+        weights = weight_table(*_unshifted(fitted, slots, shifts[group_no]), slots)
+        return weights.append_column("_group_no", pa.repeat(group_no, len(weights)))
+
+    fitted = pa.concat_tables(concurrently(spark, *(partial(fit_one, group_no) for group_no in shifts)))
+    return GroupModels(groups.join(spark.createDataFrame(fitted.combine_chunks()), "_group_no").drop("_group_no"))
+
+
+def _parts(training: TrainingSet, by: str) -> dict[int, Part]:
+    """The part for each number in the column ``by``. A part has at most ``max_active`` dense slots."""
+    vectors, label = training.vectors, f"double({quoted(training.label)})"
+    labels = vectors.rows.groupBy(by).agg(F.count("*"), F.expr(f"min({label})")).collect()
+    parts = {number: Part(n_rows, {LABEL_SLOT: smallest}) for number, n_rows, smallest in labels}
+    sizes = local_table(training.spark, (row[:2] for row in labels), f"{by} long, n_rows long")
+    listed = vectors.entries(by).groupBy(by, "slot").agg(F.count("*").alias("n_rows"), F.min("value"))
+    for number, _, slot, smallest in listed.join(sizes, [by, "n_rows"], "semi").collect():
+        parts[number].shifts[slot] = smallest
+    return parts
+
+
+def _shifted(training: TrainingSet, selector: str, by: str, shifts: Mapping[int, Mapping[int, float]]) -> Vectors:
+    """A selector's vectors with ``by`` and ``label``, less the shifts of each row's part."""
+    kept, vectors = training.selection.slots[selector], training.selection.cut(training.vectors, selector)
+    listed = [
+        (number, (own[LABEL_SLOT], {int(kept.searchsorted(slot)): own[slot] for slot in own if slot in kept}))
+        for number, own in shifts.items()
+    ]
+    table = local_table(training.spark, listed, "part long, shifts struct<label: double, slots: map<int, double>>")
+    lookup = LookupTable(table, len(listed), payload_bytes=16 * sum(map(len, shifts.values())))
+    slots = "sort_array(array_union(slots, map_keys(_shifts.slots)))"
+    rows = look_up(vectors.rows, {"_shifts": (f"bigint({by})", lookup)}).selectExpr(
+        by,
+        f"{quoted(training.label)} - _shifts.label AS label",
+        f"{slots} AS slots",
+        f"transform({slots}, slot -> {value_in('slot')} - coalesce(_shifts.slots[slot], 0D)) AS slot_values",
+    )
+    return vectors.with_rows(rows)
+
+
+def _fit(rows: DataFrame, n_rows: int, width: int, settings: LinearSettings) -> LinearRegressionModel:
+    stopping = {"maxIter": settings.max_iter, "tol": settings.tol} if settings.elastic_net_param else UNTIL_CONVERGED
+    estimator = LinearRegression(regParam=settings.reg_param, elasticNetParam=settings.elastic_net_param, **stopping)
+    if width > NORMAL_SOLVER_SLOTS:
+        # This solver scales by sample deviations, not those of the population. The smaller penalty makes up for that.
+        estimator.setSolver("l-bfgs").setRegParam(settings.reg_param * math.sqrt(1 - 1 / n_rows))
+    return estimator.fit(rows)
+
+
+def _unshifted(
+    fitted: LinearRegressionModel, slots: np.ndarray, shifts: Mapping[int, float]
+) -> tuple[float, np.ndarray]:
+    """The intercept and the weights that apply to the values as they were before the shift."""
+    weights = fitted.coefficients.toArray()[: len(slots)]
+    moved = sum(weights[slots == slot].sum() * shift for slot, shift in sorted(shifts.items()))
+    return float(fitted.intercept + shifts[LABEL_SLOT] - moved), weights

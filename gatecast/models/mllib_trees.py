@@ -1,7 +1,7 @@
-"""Fit and validate the same candidates with MLlib's own estimators.
+"""Fit and validate trees and forests with MLlib's own estimators.
 
-Every fit reads the rows anew, and the trees work on dense rows, so this is many times slower than
-the other trainers. It serves where MLlib's very models are wanted, and as a check on ours.
+They make every row as wide as the vector, so they suit narrow selections. They serve where MLlib's
+very models are wanted, and as a check on the sparse trees of ``tree_training``.
 """
 
 from collections import defaultdict
@@ -13,25 +13,20 @@ from pyspark.ml import Estimator, regression
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, Row
 
-from gatecast.models.evaluation import Model
-from gatecast.models.linear import LinearModel
-from gatecast.models.training import Candidate, FoldError, LinearSettings, TrainingSet, require_rows_in_every_fold
+from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows_in_every_fold
 from gatecast.models.trees import ROOT, Node, TreeModel
 from gatecast.plans.concurrency import concurrently
 from gatecast.plans.staging import scratch_path
 
-# MLlib's GLM refuses wider vectors. Its linear regression has the same objective and no limit.
-GLM_MAX_SLOTS = 4096
 
-
-class MllibTrainer:
-    """Fits and validates linear and tree candidates whose selector keeps at least one slot."""
+class MllibTreeTrainer:
+    """Fits and validates tree candidates whose selector keeps at least one slot."""
 
     def __init__(self, training: TrainingSet):
         self._training = training
         self._rows: dict[str, DataFrame] = {}
 
-    def fit(self, candidates: Sequence[Candidate]) -> list[Model]:
+    def fit(self, candidates: Sequence[Candidate]) -> list[TreeModel]:
         """Each candidate, fitted on all folds."""
         self._stage_rows(candidates)
         return concurrently(self._training.spark, *(partial(self._fit, candidate) for candidate in candidates))
@@ -59,11 +54,9 @@ class MllibTrainer:
         evaluator = RegressionEvaluator(labelCol=self._training.label, metricName="rmse")
         return evaluator.evaluate(fitted.transform(rows.where(f"fold = {fold}")))
 
-    def _fit(self, candidate: Candidate) -> Model:
+    def _fit(self, candidate: Candidate) -> TreeModel:
         fitted = self._estimator(candidate).fit(self._rows[candidate.selector])
         slots = self._training.selection.slots[candidate.selector]
-        if isinstance(candidate.settings, LinearSettings):
-            return LinearModel(fitted.intercept, fitted.coefficients.toArray(), slots)
 
         # PySpark shows the nodes of a tree only in its saved form.
         path = scratch_path(self._training.spark, "trees")
@@ -75,14 +68,9 @@ class MllibTrainer:
         return TreeModel([dict(_subtree(saved[tree_no], slots)) for tree_no in sorted(saved)])
 
     def _estimator(self, candidate: Candidate) -> Estimator:
-        selector, settings = candidate
-        params = {"labelCol": self._training.label}
-        if isinstance(settings, LinearSettings):
-            params |= {"regParam": settings.reg_param, "maxIter": settings.max_iter}
-            if settings.l1 or self._training.selection.sizes[selector] > GLM_MAX_SLOTS:
-                return regression.LinearRegression(**params, elasticNetParam=settings.elastic_net_param)
-            return regression.GeneralizedLinearRegression(**params, family="gaussian", link="identity")
-        params |= {"maxDepth": settings.max_depth, "maxBins": settings.max_bins, "seed": settings.seed}
+        settings = candidate.settings
+        shape = {"maxDepth": settings.max_depth, "maxBins": settings.max_bins}
+        params = {"labelCol": self._training.label, "seed": settings.seed, **shape}
         if settings.is_forest:
             return regression.RandomForestRegressor(**params, numTrees=settings.num_trees)
         return regression.DecisionTreeRegressor(**params)

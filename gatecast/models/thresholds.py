@@ -1,93 +1,43 @@
-"""The candidate thresholds at which a tree may split each slot.
-
-A slot's values, zeros included, are divided into bins of about equal size. Each bin of non-zero
-values offers one threshold, its *cut*: the edge that lies between it and zero.
-"""
+"""The candidate thresholds at which a tree may split each slot, from all of that slot's values."""
 
 import sys
-from collections.abc import Mapping
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.models.blocks import Block
-from gatecast.operators.vectors import Vectors
-
-# Edges lie on a logarithmic grid with this many steps per doubling, about 0.3% apart.
-GRID_STEPS = 256
-
-# A rare slot has only these two cuts. They part all negative and all positive values from zero.
-BELOW_ZERO, ZERO = -sys.float_info.min, 0.0
+from gatecast.plans.lookup import LookupTable, look_up
+from gatecast.plans.ranking import running_total
+from gatecast.plans.staging import stage
 
 
-def common_cuts(vectors: Vectors, max_bins: int) -> dict[int, np.ndarray]:
-    """The ascending cuts, at most ``max_bins - 1``, of each slot that fills at least one bin.
+def candidate_thresholds(entries: DataFrame, n_rows: int, max_bins: int) -> DataFrame:
+    """``slot, thresholds``, at most ``max_bins - 1`` and ascending, from the non-zero ``slot, value`` of ``n_rows``.
 
-    However wide the vectors are, fewer than ``max_bins * max_active`` slots can be that common.
-    Their values are counted on the grid, so the windows do not grow with the number of rows.
+    A slot with at most ``max_bins`` distinct values, zero included, can be split after each of them.
+    Any other can be split after each of its exact quantiles. A value that is several quantiles at
+    once, as zero is in a sparse slot, also gets a threshold just below it.
     """
-    if max_bins < 3:
-        raise ValueError("max_bins must be at least 3, for negative values, zeros and positive values")
-    # One bin can lie on both sides of zero, and then it has two cuts.
-    n_bins = max_bins - 2
-    n_rows = vectors.rows.count()
-    listings = vectors.rows.selectExpr("explode_outer(slots) AS slot").groupBy("slot").count()
-    common = listings.where(f"count * {n_bins} >= {n_rows}").toDF("slot", "n_listed")
-
-    # Half a step keeps the grid off the powers of two, which values tend to hit exactly.
-    step = f"floor(log2(abs(value)) * {GRID_STEPS} - 0.5D)"
-    ascending = Window.partitionBy("slot").orderBy("edge")
-    middle_rank = f"so_far - count / 2 + IF(sign > 0, {n_rows} - n_listed, 0)"
-    bins = (
-        vectors.entries()
-        .join(F.broadcast(common), "slot")
-        .groupBy("slot", "n_listed", F.expr("signum(value) AS sign"), F.expr(f"{step} AS step"))
-        .count()
-        .withColumn("edge", F.expr(f"sign * pow(2, (step + 0.5D) / {GRID_STEPS})"))
-        .withColumn("so_far", F.sum("count").over(ascending))
-        .groupBy("slot", "sign", F.expr(f"floor(({middle_rank}) * {n_bins} / {max(n_rows, 1)})"))
-        .agg(F.expr("sign * min(abs(edge)) AS cut"))
-    )
-    by_slot = bins.groupBy("slot").agg(F.expr("sort_array(collect_list(cut))"))
-    return {slot: _drawn_toward_zero(cuts) for slot, cuts in by_slot.collect()}
-
-
-class Bins(NamedTuple):
-    """The bins that occur in a block: the number of each value's bin, and each bin's slot and cut."""
-
-    of_values: np.ndarray
-    slots: np.ndarray
-    cuts: np.ndarray
-
-    def add_up(self, rows: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
-        """For each amount that is given per row, its sum in every bin that those rows fall into."""
-        listed = self.of_values.take(rows, axis=0)
-        return [np.bincount(listed.ravel(), amount.repeat(listed.shape[1])) for amount in amounts]
-
-
-def bin_values(block: Block, common: Mapping[int, np.ndarray]) -> Bins:
-    """Put a block's values into bins, given the cuts of the common slots."""
-    slots, values = block.slots.ravel(), block.values.ravel()
-    cuts = np.where(values > 0, ZERO, BELOW_ZERO)
-    cut_nos = (values > 0).astype(np.int64)
-    for slot, candidates in common.items():
-        places = block.places(slot)
-        cut_nos[places] = candidates.searchsorted(values[places]) - (values[places] > 0)
-        cuts[places] = candidates[cut_nos[places]]
-    bins, keys = pd.factorize((slots.astype(np.int64) << 32) + cut_nos)
-    bin_cuts = np.empty(len(keys))
-    bin_cuts[bins] = cuts
-    return Bins(bins.reshape(block.slots.shape), keys >> 32, bin_cuts)
-
-
-def _drawn_toward_zero(cuts: list[float]) -> np.ndarray:
-    """Move the innermost cuts well clear of the values, so that rounding cannot misplace one."""
-    negative, positive = [cut for cut in cuts if cut < 0], [cut for cut in cuts if cut > 0]
-    if negative:
-        negative[-1] /= 2
-    if positive:
-        positive[0] = ZERO
-    return np.array(negative + positive)
+    listed = stage(entries.groupBy("slot", "value").count(), "values")
+    sizes = listed.groupBy("slot").agg(F.expr(f"{n_rows} - sum(count) AS n_zeros"), F.count("*").alias("n_listed"))
+    sizes = stage(sizes.selectExpr("slot", "n_zeros", "n_listed + int(n_zeros > 0) AS n_values"), "slots")
+    n_slots, n_ranked = sizes.selectExpr("count(*)", f"sum(n_values) FILTER (WHERE n_values > {max_bins})").first()
+
+    counts = listed.union(sizes.where("n_zeros > 0").selectExpr("slot", "0D", "n_zeros"))
+    counts = look_up(counts, {"n_values": ("slot", LookupTable(sizes.drop("n_zeros"), n_slots, 12 * n_slots))})
+    in_order = "sort_array(collect_list(value))"
+    all_but_last = F.expr(f"slice({in_order}, 1, int(count(*)) - 1) AS thresholds")
+    few = counts.where(f"n_values <= {max_bins}").groupBy("slot").agg(all_but_last)
+
+    many = counts.where(f"n_values > {max_bins}")
+    ranked = running_total(many, by=["slot"], order=["value"], weight="count", max_rows=n_ranked or 0)
+    n_quantiles = f"running * {max_bins} DIV total - (running - count) * {max_bins} DIV total"
+    just_below = f"value - greatest(abs(value) * {sys.float_info.epsilon}D, {sys.float_info.min}D)"
+    around = f"IF({n_quantiles} > 1 AND running > count, {just_below}, NULL), IF(running < total, value, NULL)"
+    quantiles = ranked.where(f"{n_quantiles} > 0").selectExpr("slot", f"explode(array({around})) AS value")
+    return few.union(quantiles.groupBy("slot").agg(F.expr(in_order)))
+
+
+def cut_of(value: str, thresholds: str) -> str:
+    """SQL for the bin of a non-zero value: the nearest threshold that parts it from zero, or null if none does."""
+    below, above = (f"filter({thresholds}, t -> {low} <= t AND t < {high})" for low, high in ((0, value), (value, 0)))
+    return f"IF({value} > 0, array_max({below}), array_min({above}))"

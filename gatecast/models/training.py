@@ -1,10 +1,10 @@
 """What all trainers share: their input, their settings and their validation results."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.operators.selection import Selection
 from gatecast.operators.vectors import Vectors
@@ -24,6 +24,10 @@ class TrainingSet:
         """The session of the rows."""
         return self.vectors.rows.sparkSession
 
+    def with_rows(self, rows: DataFrame) -> "TrainingSet":
+        """Other rows with the same layout, label and selection."""
+        return replace(self, vectors=self.vectors.with_rows(rows))
+
 
 @dataclass(frozen=True)
 class LinearSettings:
@@ -32,22 +36,21 @@ class LinearSettings:
     The objective is MLlib's: with ``L = reg_param`` and ``A = elastic_net_param``,
     ``MSE / 2 + L * A * sum(|s * w|) + L * (1 - A) / (2 * t) * sum((s * w)^2)``, where ``w`` is a
     slot's weight, ``s`` its population standard deviation and ``t`` that of the label.
-    ``max_iter`` bounds the iterations where there is an L1 share; ridge is always solved in full.
+    ``max_iter`` and ``tol`` stop the iterations where there is an L1 share; ridge is always solved in full.
     """
 
     reg_param: float
     elastic_net_param: float = 0.0
     max_iter: int = 10
+    tol: float = 1e-6
 
-    @property
-    def l1(self) -> float:
-        """The part of the penalty that falls on absolute weights."""
-        return self.reg_param * self.elastic_net_param
-
-    @property
-    def l2(self) -> float:
-        """The part of the penalty that falls on squared weights."""
-        return self.reg_param - self.l1
+    def parameter_map(self) -> dict[str, float | str]:
+        """Everything that is needed to repeat a fit, the choices that cannot be changed included."""
+        shared = {"reg_param": self.reg_param, "max_iter": self.max_iter, "tol": self.tol, "fit_intercept": "true"}
+        if not self.elastic_net_param:
+            return shared | {"family": "gaussian", "link": "identity"}
+        own = {"elastic_net_param": self.elastic_net_param, "standardization": "true", "loss": "squared_error"}
+        return shared | own
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,13 @@ class TreeSettings:
         """Whether rows and slots are sampled."""
         return self.num_trees > 1
 
+    def parameter_map(self) -> dict[str, float | str]:
+        """Everything that is needed to repeat a fit, the choices that cannot be changed included."""
+        tree = {"max_depth": self.max_depth, "max_bins": self.max_bins, "seed": self.seed}
+        splitting = {"impurity": "variance", "min_instances_per_node": 1, "min_info_gain": 0}
+        forest = {"num_trees": self.num_trees, "bootstrap": "true", "subsampling_rate": 1, "feature_subset": "onethird"}
+        return tree | splitting | (forest if self.is_forest else {})
+
 
 class Candidate(NamedTuple):
     """A model to be fitted: which slots it may use, and how."""

@@ -1,140 +1,213 @@
-"""Grow regression trees on wide, sparse vectors, with one aggregation per level.
+"""Grow regression trees on wide, sparse vectors, as one DataFrame aggregation per level.
 
 MLlib's trees expand every row to the full width of the vector, which grows with the data. Here
-only the non-zero values are grouped; what the zeros hold follows from a node's totals. All trees
-of a call, across selectors, folds and forests, share the same passes, and only the best split of
-each node is collected.
+only the non-zero values are grouped; what the zeros hold follows from a node's totals. The values
+are binned once. On each level a row is paired with the trees that sampled it, led to its nodes by
+joins with the splits so far, and summed per node and bin. All trees of a call, across selectors,
+folds and forests, share these passes, and only the best split of each node is collected.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+import math
+import random
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import accumulate
 
-import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gatecast.functions.sql import array, quoted
+from gatecast.functions.sql import array, quoted, struct
 from gatecast.models.evaluation import predict, regression_metrics
-from gatecast.models.thresholds import common_cuts
-from gatecast.models.training import Candidate, FoldError, TrainingSet, require_rows, require_rows_in_every_fold
-from gatecast.models.tree_sums import GrowingTree, sum_bins, sum_samples
+from gatecast.models.thresholds import candidate_thresholds, cut_of
+from gatecast.models.training import (
+    Candidate,
+    FoldError,
+    TrainingSet,
+    TreeSettings,
+    require_rows,
+    require_rows_in_every_fold,
+)
 from gatecast.models.trees import ROOT, Node, TreeModel
 from gatecast.operators.splitting import RECORD_ID
-from gatecast.operators.vectors import VECTOR_COLUMNS
-from gatecast.plans.concurrency import concurrently
-from gatecast.plans.staging import stage
+from gatecast.operators.vectors import VECTOR_COLUMNS, value_in
+from gatecast.plans.lookup import LookupTable
+from gatecast.plans.staging import stage, temporary_tables
 from gatecast.sources.tables import local_table
 
 # Two mean labels that differ by less than this share differ only by rounding.
 SAME_MEAN = 1e-12
 
+# A bootstrap sample holds each row a Poisson(1) number of times: k, if the row's 64-bit hash is below bound k.
+POISSON_BOUNDS = [int(p * 2**64) - 2**63 for p in accumulate(math.exp(-1) / math.factorial(k) for k in range(10))]
+
+
+@dataclass
+class GrowingTree:
+    """Member ``member_no`` of a forest, which learns from a selector's slots and from all folds but ``held_out``."""
+
+    selector: str
+    settings: TreeSettings
+    member_no: int
+    held_out: int | None
+    nodes: dict[int, Node] = field(default_factory=dict)
+
+    def chance(self, purpose: int | str) -> random.Random:
+        """The source of one of its random choices."""
+        return random.Random(f"{self.settings.seed}/{self.member_no}/{purpose}")
+
+    def slot_sample(self, node_id: int, n_kept: int) -> tuple[int, int]:
+        """A stride and a shift. The node considers the slots that they move into the first third, modulo ``n_kept``.
+
+        A stride that shares no factor with ``n_kept`` permutes the slots, so exactly a third pass
+        and no list of slots is needed. A single tree moves all slots to the first place.
+        """
+        if not self.settings.is_forest:
+            return 0, 0
+        chance = self.chance(node_id)
+        while math.gcd(stride := chance.randint(1, n_kept), n_kept) != 1:
+            pass
+        return stride, chance.randrange(n_kept)
+
 
 class TreeTrainer:
     """Fits and validates trees and forests. The result does not depend on partitioning."""
 
     def __init__(self, training: TrainingSet):
         self._training = training
+        self._models: dict[tuple[Candidate, int | None], list[GrowingTree]] = {}
 
     def fit(self, candidates: Sequence[Candidate]) -> list[TreeModel]:
         """Each candidate, fitted on all folds."""
-        return self._fit_without(candidates, [None])[None]
+        self._grow_missing(candidates, [None])
+        return [_finished(self._models[candidate, None]) for candidate in candidates]
 
     def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
-        """Each candidate's error on every fold when it is fitted on the others."""
-        folds = range(self._training.n_folds)
-        names = [f"candidate_{i}" for i in range(len(candidates))]
-        scored_folds = [
-            predict(self._training.vectors.where(f"fold = {fold}"), dict(zip(names, models, strict=True)))
-            for fold, models in self._fit_without(candidates, folds).items()
-        ]
-        scored = reduce(DataFrame.unionByName, scored_folds)
-        metrics = regression_metrics(scored, self._training.label, names, by=["fold"]).collect()
+        """Each candidate's error on every fold when it is fitted on the others. Its refit grows in the same passes."""
+        vectors, folds = self._training.vectors, range(self._training.n_folds)
+        sizes = dict(vectors.rows.groupBy("fold").count().collect())
+        require_rows_in_every_fold([sizes.get(fold) for fold in folds])
+        self._grow_missing(candidates, [*folds, None])
+
+        named = {f"candidate_{no}": candidate for no, candidate in enumerate(candidates)}
+        models = [{name: _finished(self._models[c, fold]) for name, c in named.items()} for fold in folds]
+        scored = reduce(DataFrame.union, (predict(vectors.where(f"fold = {fold}"), models[fold]) for fold in folds))
+        metrics = regression_metrics(scored, self._training.label, list(named), by=["fold"]).collect()
         errors = {(row.model, row.fold): FoldError(row.n_rows, row.rmse) for row in metrics}
-        require_rows_in_every_fold([(names[0], fold) in errors for fold in folds])
-        return [[errors[name, fold] for fold in folds] for name in names]
-
-    def _fit_without(
-        self, candidates: Sequence[Candidate], folds: Sequence[int | None]
-    ) -> dict[int | None, list[TreeModel]]:
-        """For each fold to be held out, the model of each candidate."""
-
-        def new_forest(candidate: Candidate, fold: int | None) -> list[GrowingTree]:
-            selector, settings = candidate
-            n_kept = self._training.selection.sizes[selector]
-            return [GrowingTree(selector, n_kept, settings, no, fold) for no in range(settings.num_trees)]
-
-        forests = {fold: [new_forest(candidate, fold) for candidate in candidates] for fold in folds}
-        trees = [tree for fold in folds for forest in forests[fold] for tree in forest]
+        return [[errors[name, fold] for fold in folds] for name in named]
+
+    def _grow_missing(self, candidates: Sequence[Candidate], folds: Sequence[int | None]) -> None:
+        forests = {
+            (candidate, fold): [GrowingTree(*candidate, no, fold) for no in range(candidate.settings.num_trees)]
+            for candidate in candidates
+            for fold in folds
+            if (candidate, fold) not in self._models
+        }
+        trees = [tree for forest in forests.values() for tree in forest]
         for max_bins in {tree.settings.max_bins for tree in trees}:
             self._grow([tree for tree in trees if tree.settings.max_bins == max_bins], max_bins)
-        return {fold: [_finished(forest) for forest in forests[fold]] for fold in folds}
+        self._models |= forests
 
+    @temporary_tables()
     def _grow(self, trees: Sequence[GrowingTree], max_bins: int) -> None:
-        rows, _ = self._rows_and_kept_slots
-        roots = sum_samples(rows, trees).where("n_rows > 0").groupBy("tree_no").sum("n_rows", "label_sum")
-        cuts, root_totals = concurrently(
-            self._training.spark, lambda: common_cuts(self._training.vectors, max_bins), roots.collect
+        """``rows`` holds each sampled row with its ``node``, a place in the list of the current ``level``."""
+        rows = self._samples(self._binned(max_bins), trees)
+        for node, n_rows, label_sum in _totals(rows, "node").collect():
+            trees[node].nodes[ROOT] = Node(n_rows, label_sum)
+        level = [(tree, ROOT) for tree in trees]
+        while splits := self._best_splits(rows, level):
+            routes, children = [], []
+            for node, best in splits:
+                tree, node_id = level[node]
+                _split(tree, node_id, best)
+                routes.append((node, best.slot, best.cut, len(children)))
+                children += [(tree, 2 * node_id), (tree, 2 * node_id + 1)]
+            routed = rows.join(self._fixed_size(routes, "node int, slot int, threshold double, left_child int"), "node")
+            child = F.expr(f"left_child + int({value_in('slot')} > threshold)")
+            rows, level = routed.withColumn("node", child).select(rows.columns), children
+
+    def _binned(self, max_bins: int) -> DataFrame:
+        """The rows with ``bins``: for each selector, the ``kept_no, slot, cut`` of the row's values."""
+        vectors, selection = self._training.vectors, self._training.selection
+        numbers = selection.numbers_by_slot()
+        joined, found = vectors.look_up(numbers)
+        kept = array(f"IF({own} IS NULL, NULL, get(slots, {i}))" for i, own in enumerate(found))
+        entries = vectors.with_rows(joined.withColumn("slots", F.expr(kept))).entries().where("slot IS NOT NULL")
+        known = candidate_thresholds(entries, vectors.rows.count(), max_bins).join(numbers.entries, "slot")
+        known = stage(known.select("slot", F.struct("numbers", "thresholds").alias("known")), "thresholds")
+
+        joined, found = vectors.look_up(LookupTable.measure(known))
+        cut = cut_of("slot_values[i]", "own.thresholds")
+        binned = struct({"numbers": "own.numbers", "slot": "slots[i]", "cut": cut})
+        values = f"filter(transform(slice({array(found)}, 1, size(slots)), (own, i) -> {binned}), v -> isnotnull(v.cut))"
+        bins = array(
+            f"transform(filter(_values, v -> v.numbers[{no}] IS NOT NULL),"
+            f" v -> {struct({'kept_no': f'v.numbers[{no}]', 'slot': 'v.slot', 'cut': 'v.cut'})})"
+            for no in range(len(selection.sizes))
         )
-        for tree_no, n_rows, label_sum in root_totals:
-            trees[tree_no].add_leaf(ROOT, Node(n_rows, label_sum))
-        while any(tree.open_leaves for tree in trees):
-            self._grow_one_level(trees, cuts)
-
-    def _grow_one_level(self, trees: Sequence[GrowingTree], cuts: Mapping[int, np.ndarray]) -> None:
-        rows, kept_slots = self._rows_and_kept_slots
-        leaves = [
-            (tree_no, node_id, tree.nodes[node_id].n_rows, tree.nodes[node_id].label_sum)
-            for tree_no, tree in enumerate(trees)
-            for node_id in tree.open_leaves
+        label = f"double({quoted(self._training.label)}) AS label"
+        carried = [column for column in ("fold", RECORD_ID, *VECTOR_COLUMNS) if column in joined.columns]
+        rows = joined.withColumn("_values", F.expr(values)).selectExpr(label, *carried, f"{bins} AS bins")
+        return stage(rows, "binned")
+
+    def _samples(self, binned: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
+        """Each row once for every tree that drew it, with the number of ``draws`` and the root as its ``node``."""
+        selectors = list(self._training.selection.sizes)
+        learners = [
+            (fold, node, selectors.index(tree.selector), tree.settings.is_forest, tree.chance("rows").getrandbits(63))
+            for node, tree in enumerate(trees)
+            for fold in range(self._training.n_folds)
+            if fold != tree.held_out
         ]
-        totals = local_table(self._training.spark, leaves, "tree_no int, node_id int, n_node bigint, node_sum double")
-        splits = _best_splits(sum_bins(rows, trees, cuts, kept_slots), totals).collect()
-        for tree in trees:
-            tree.open_leaves.clear()
-        for tree_no, node_id, best in sorted(splits):
-            _split(trees[tree_no], node_id, best)
-
-    @cached_property
-    def _rows_and_kept_slots(self) -> tuple[DataFrame, Broadcast | None]:
-        """A small selection is broadcast. A large one is joined to the rows, once."""
-        vectors, selection = self._training.vectors, self._training.selection
-        columns = [f"double({quoted(self._training.label)}) AS label", "fold", *VECTOR_COLUMNS]
-        if RECORD_ID in vectors.rows.columns:
-            columns.append(RECORD_ID)
-        table = selection.numbers_by_slot()
-        if table.can_broadcast:
-            return vectors.rows.selectExpr(*columns), self._training.spark.sparkContext.broadcast(selection.slots)
-        joined, found = vectors.look_up(table)
-        for i, selector in enumerate(selection.sizes):
-            kept_nos = array(f"coalesce({numbers}[{i}], -1)" for numbers in found)
-            columns.append(f"slice({kept_nos}, 1, size(slots)) AS {quoted(f'kept_{selector}')}")
-        return stage(joined.selectExpr(*columns), "numbered"), None
-
-
-def _best_splits(bin_sums: DataFrame, totals: DataFrame) -> DataFrame:
-    """``tree_no, node_id, best`` for each node that some cut improves.
-
-    A cut parts its own bin and all bins farther out, the *outer* side, from the zeros, so the bins
-    are summed from the outside in. ``totals`` has one row per node; the settings fix its size.
-    """
-    node = ["tree_no", "node_id"]
-    inward = Window.partitionBy(*node, "slot", F.expr("cut < 0")).orderBy(F.expr("-abs(cut)"))
-    return (
-        bin_sums.groupBy(*node, "slot", "cut")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(label_sum) AS label_sum"))
-        .withColumns({"n_outer": F.sum("n_rows").over(inward), "outer_sum": F.sum("label_sum").over(inward)})
-        .join(F.broadcast(totals), node)
-        .selectExpr(
-            "*",
-            "outer_sum / n_outer AS outer_mean",
-            "try_divide(node_sum - outer_sum, n_node - n_outer) AS inner_mean",
+        schema = "fold int, node int, selector_no int, bootstraps boolean, seed long"
+        rows, draws = binned.join(self._fixed_size(learners, schema), "fold"), "1"
+        if any(tree.settings.is_forest for tree in trees):
+            cases = (f"WHEN xxhash64(seed, {RECORD_ID}) < {bound}L THEN {k}" for k, bound in enumerate(POISSON_BOUNDS))
+            draws = f"CASE WHEN NOT bootstraps THEN 1 {' '.join(cases)} ELSE {len(POISSON_BOUNDS)} END"
+        columns = ("node", "label", *VECTOR_COLUMNS, "bins[selector_no] AS bins", f"{draws} AS draws")
+        return rows.selectExpr(*columns).where("draws > 0")
+
+    def _best_splits(self, rows: DataFrame, level: Sequence[tuple[GrowingTree, int]]) -> list[Row]:
+        """``node, best`` for each node of a level that may be split and that some cut improves.
+
+        A cut parts its own bin and all bins farther out, the *outer* side, from the zeros, so the
+        bins are summed from the outside in.
+        """
+        sizes = self._training.selection.sizes
+        open_nodes = [
+            (node, *tree.nodes[node_id][:2], sizes[tree.selector], *tree.slot_sample(node_id, sizes[tree.selector]))
+            for node, (tree, node_id) in enumerate(level)
+            if node_id in tree.nodes and node_id < 2**tree.settings.max_depth and sizes[tree.selector]
+        ]
+        if not open_nodes:
+            return []
+        schema = "node int, n_node long, node_sum double, n_kept long, stride long, shift long"
+        nodes = self._fixed_size(open_nodes, schema)
+        values = rows.join(nodes, "node").selectExpr("*", "inline(bins)")
+        considered = values.where("(kept_no * stride + shift) % n_kept * 3 < n_kept")
+
+        inward = Window.partitionBy("node", "slot", F.expr("cut < 0")).orderBy(F.expr("-abs(cut)"))
+        outer = {"n_outer": F.sum("n_rows").over(inward), "outer_sum": F.sum("label_sum").over(inward)}
+        means = ("outer_sum / n_outer AS outer_mean", "try_divide(node_sum - outer_sum, n_node - n_outer) AS inner_mean")
+        best = (
+            _totals(considered, "node", "slot", "cut")
+            .withColumns(outer)
+            .join(nodes, "node")
+            .selectExpr("*", *means)
+            .where(f"abs(outer_mean - inner_mean) > {SAME_MEAN} * abs(outer_mean)")
+            .selectExpr("*", "pow(outer_mean - inner_mean, 2) * n_outer * (n_node - n_outer) / n_node AS gain")
+            .groupBy("node")
+            .agg(F.expr("max(struct(gain, slot, cut, n_outer, outer_sum)) AS best"))
         )
-        .where(f"abs(outer_mean - inner_mean) > {SAME_MEAN} * abs(outer_mean)")
-        .selectExpr("*", "pow(outer_mean - inner_mean, 2) * n_outer * (n_node - n_outer) / n_node AS gain")
-        .groupBy(*node)
-        .agg(F.expr("max(struct(gain, slot, cut, n_outer, outer_sum)) AS best"))
-    )
+        return sorted(best.collect())
+
+    def _fixed_size(self, rows: Sequence[tuple], schema: str) -> DataFrame:
+        """A table of trees or nodes. The settings bound its size, so it is broadcast."""
+        return F.broadcast(local_table(self._training.spark, rows, schema))
+
+
+def _totals(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.expr("sum(draws) AS n_rows"), F.expr("sum(draws * label) AS label_sum"))
 
 
 def _split(tree: GrowingTree, node_id: int, best: Row) -> None:
@@ -143,8 +216,7 @@ def _split(tree: GrowingTree, node_id: int, best: Row) -> None:
     inner = Node(parent.n_rows - outer.n_rows, parent.label_sum - outer.label_sum)
     left, right = (outer, inner) if best.cut < 0 else (inner, outer)
     tree.nodes[node_id] = parent._replace(slot=best.slot, threshold=best.cut, gain=best.gain)
-    tree.add_leaf(2 * node_id, left)
-    tree.add_leaf(2 * node_id + 1, right)
+    tree.nodes[2 * node_id], tree.nodes[2 * node_id + 1] = left, right
 
 
 def _finished(forest: Sequence[GrowingTree]) -> TreeModel:

@@ -1,14 +1,15 @@
 """Regression trees and forests: their nodes and their predictions."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import inf
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatecast.models.blocks import Block, per_vector
-from gatecast.operators.vectors import Vectors
+from gatecast.functions.sql import number_array, struct
+from gatecast.operators.vectors import value_in
 from gatecast.sources.tables import local_table
 
 ROOT = 1
@@ -40,39 +41,31 @@ class Node(NamedTuple):
 Tree = Mapping[int, Node]
 
 
-def rows_by_leaf(tree: Tree, block: Block, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The id of each leaf that some of the block's ``rows`` reach, with those rows."""
-    pending = [(ROOT, rows)]
-    while pending:
-        node_id, rows = pending.pop()
-        if not len(rows):
-            continue
-        node = tree[node_id]
-        if node.slot is None:
-            yield node_id, rows
-        else:
-            left = block.column(node.slot)[rows] <= node.threshold
-            pending += [(2 * node_id, rows.compress(left)), (2 * node_id + 1, rows.compress(~left))]
-
-
 @dataclass(frozen=True)
 class TreeModel:
     """One or more trees. The model predicts the average of their leaves."""
 
     trees: Sequence[Tree]
 
-    def predict(self, vectors: Vectors, name: str) -> DataFrame:
-        """Add the prediction column. The size of the trees is fixed by their settings."""
-        trees = self.trees
-
-        def average_leaf(block: Block) -> np.ndarray:
-            total = np.zeros(len(block))
-            for tree in trees:
-                for leaf, rows in rows_by_leaf(tree, block, np.arange(len(block))):
-                    total[rows] += tree[leaf].prediction
-            return total / len(trees)
-
-        return vectors.rows.withColumn(name, per_vector(average_leaf))
+    def prediction(self) -> Column:
+        """The prediction for a row's vector. The nodes are constant arrays, whose size the settings fix."""
+        nodes = {(tree_no, i): node for tree_no, tree in enumerate(self.trees) for i, node in sorted(tree.items())}
+        places = {key: place for place, key in enumerate(nodes)}
+
+        # A leaf is its own left child and sends every row there, so all walks can take equally many steps.
+        lefts = (places.get((tree_no, 2 * i), place) for (tree_no, i), place in places.items())
+        arrays = {
+            "roots": number_array((places[tree_no, ROOT] for tree_no in range(len(self.trees))), "INT"),
+            "lefts": number_array(lefts, "INT"),
+            "slots": number_array((node.slot or 0 for node in nodes.values()), "INT"),
+            "thresholds": number_array(inf if node.slot is None else node.threshold for node in nodes.values()),
+            "means": number_array(node.prediction for node in nodes.values()),
+        }
+        step = f"_nodes.lefts[place] + int({value_in('_nodes.slots[place]')} > _nodes.thresholds[place])"
+        depth = max(i for _, i in nodes).bit_length() - 1
+        leaf = f"aggregate(array_repeat(0, {depth}), root, (place, level) -> {step})"
+        total = f"aggregate(_nodes.roots, 0D, (total, root) -> total + _nodes.means[{leaf}])"
+        return F.expr(f"transform(array({struct(arrays)}), _nodes -> {total})[0] / {len(self.trees)}")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per node."""

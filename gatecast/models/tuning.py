@@ -7,7 +7,7 @@ from statistics import fmean
 
 from gatecast.models.evaluation import Model
 from gatecast.models.linear_training import LinearTrainer
-from gatecast.models.mllib_training import MllibTrainer
+from gatecast.models.mllib_trees import MllibTreeTrainer
 from gatecast.models.training import Candidate, FoldError, LinearSettings, TrainingSet, TreeSettings
 from gatecast.models.tree_training import TreeTrainer
 from gatecast.plans.concurrency import concurrently
@@ -23,9 +23,9 @@ class Trial:
     errors: Sequence[FoldError]
 
     @property
-    def mean_rmse(self) -> float | None:
-        """The plain average over the folds, or None if the candidate was not validated."""
-        return fmean(error.rmse for error in self.errors) if self.errors else None
+    def mean_rmse(self) -> float:
+        """The plain average over the folds."""
+        return fmean(error.rmse for error in self.errors)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -36,15 +36,13 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 class Tuner:
     """Hands each candidate to its trainer, in batches, so that candidates share their passes.
 
-    With ``use_mllib``, all models are fitted one by one by MLlib's own estimators.
+    Linear models are always MLlib's. With ``use_mllib``, so are trees and forests.
     """
 
     def __init__(self, training: TrainingSet, use_mllib: bool = False):
         self._spark = training.spark
-        if use_mllib:
-            self._trainers = {LinearSettings | TreeSettings: MllibTrainer(training)}
-        else:
-            self._trainers = {LinearSettings: LinearTrainer(training), TreeSettings: TreeTrainer(training)}
+        tree_trainer = MllibTreeTrainer(training) if use_mllib else TreeTrainer(training)
+        self._trainers = {LinearSettings: LinearTrainer(training), TreeSettings: tree_trainer}
 
     def fit(self, candidates: Mapping[Hashable, Candidate]) -> dict[Hashable, Model]:
         """Fit each named candidate on all training rows."""
@@ -58,24 +56,10 @@ class Tuner:
         return {name: [Trial(c, errors[c]) for c in grid] for name, grid in grids.items()}
 
     def tune(self, grids: Grids) -> dict[Hashable, tuple[Trial, Model]]:
-        """The best trial of each named grid, and its model refitted on all training rows.
-
-        The only candidate of a grid wins anyway, so it is fitted without being validated.
-        """
-
-        def refit(winners: Mapping[Hashable, Trial]) -> dict[Hashable, tuple[Trial, Model]]:
-            models = self.fit({name: trial.candidate for name, trial in winners.items()})
-            return {name: (trial, models[name]) for name, trial in winners.items()}
-
-        def contested() -> dict:
-            trials = self.search({name: grid for name, grid in grids.items() if len(grid) > 1})
-            return refit({name: best_trial(found) for name, found in trials.items()})
-
-        def unopposed() -> dict:
-            return refit({name: Trial(grid[0], ()) for name, grid in grids.items() if len(grid) == 1})
-
-        first, second = concurrently(self._spark, contested, unopposed)
-        return {name: (first | second)[name] for name in grids}
+        """The best trial of each named grid, and its model refitted on all training rows."""
+        winners = {name: best_trial(trials) for name, trials in self.search(grids).items()}
+        models = self.fit({name: trial.candidate for name, trial in winners.items()})
+        return {name: (trial, models[name]) for name, trial in winners.items()}
 
     def _by_trainer(self, candidates: Collection[Candidate], run: Callable) -> dict:
         def run_batch(trainer, batch: list[Candidate]) -> list[tuple]:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gatecast.functions.sql import array, quoted, struct, text
 from gatecast.functions.statistics import f_test_p_value, varies
 from gatecast.operators.vectors import VECTOR_COLUMNS, Vectors
-from gatecast.plans.limits import MODEL_SLOTS
 from gatecast.plans.lookup import LookupTable
 from gatecast.plans.ranking import running_total
 from gatecast.plans.staging import stage
@@ -120,9 +119,7 @@ class Selection:
 
     @cached_property
     def slots(self) -> dict[str, np.ndarray]:
-        """Each selector's ascending slots in memory, for models, which have a weight for each."""
-        if max(self.sizes.values()) > MODEL_SLOTS.of(self.kept.sparkSession):
-            raise ValueError(f"{dict(self.sizes)} slots are more than {MODEL_SLOTS.setting} allows")
+        """Each selector's ascending slots, to name the weights of an MLlib model, which are twice that size."""
         kept = self.kept.select("selector", "slot").toArrow().sort_by("slot").to_pandas()
         return {name: kept.slot[kept.selector == name].to_numpy() for name in self.sizes}
 

@@ -29,14 +29,5 @@ WINDOW_ROWS = Limit("spark.gatecast.windowRows", 1_000_000)
 # Beyond this many categories in one column, rows are stored sorted by it before models are fitted.
 UNSORTED_CATEGORIES = Limit("spark.gatecast.unsortedCategories", 20_000)
 
-# Up to this many slots, the matrices of a linear fit are collected; wider ones stay a table.
-LOCAL_MATRIX_SLOTS = Limit("spark.gatecast.localMatrixSlots", 4096)
-
-# Up to this many cells times vectors, multiplying by that table is quicker in memory than as a job.
-LOCAL_PRODUCTS = Limit("spark.gatecast.localProducts", 25_000_000)
-
-# The most slots that a model may have weights for. Tuning takes about 20 KB of memory per slot.
-MODEL_SLOTS = Limit("spark.gatecast.modelSlots", 2_000_000)
-
 # A file stream takes about this much input per micro-batch, and always at least one file.
 BATCH_BYTES = Limit("spark.gatecast.batchBytes", 64 * 2**30)

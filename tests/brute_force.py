@@ -16,7 +16,7 @@ def minimizer(x, y, reg_param, l1_share=0.0) -> tuple[float, np.ndarray]:
     varying = np.ptp(x, axis=0) > 0
     deviations = x.std(axis=0)[varying]
     z = (x - x.mean(axis=0))[:, varying] / deviations / np.sqrt(len(y))
-    target, l2 = (y - y.mean()) / np.sqrt(len(y)), reg_param * (1 - l1_share) / y.std()
+    target, l2 = (y - y.mean()) / np.sqrt(len(y)), reg_param * (1 - l1_share) / (y.std() or 1)
     padded = np.vstack([z, np.sqrt(l2) * np.eye(z.shape[1])])
     scaled = np.linalg.lstsq(padded, np.append(target, np.zeros(z.shape[1])))[0]
     if l1_share and varying.any():
@@ -46,6 +46,16 @@ def r2(y, predictions) -> float | None:
     return float(1 - rmse(y, predictions) ** 2 / np.var(y)) if np.ptp(y) else None
 
 
+def strictest_slots(x, y, alpha=0.05) -> np.ndarray:
+    """The slots whose F-test has a p-value below ``alpha`` divided by the number of slots."""
+    # By chance alone, the angle whose sine is the correlation has a density proportional to cos^(n - 3).
+    angles = np.linspace(0, np.pi / 2, 400_001)
+    tails = np.cumsum(np.cos(angles[::-1]) ** (len(y) - 3))[::-1]
+    deviations = np.where(np.ptp(x, axis=0), x.std(axis=0), np.inf)
+    correlations = np.abs((y - y.mean()) @ x) / (len(y) * deviations * y.std())
+    return np.flatnonzero(np.interp(np.arcsin(correlations), angles, tails / tails[0]) < alpha / x.shape[1])
+
+
 def reach(tree, x) -> dict[int, np.ndarray]:
     """For each node, a mask of the rows that reach it."""
     masks = {1: np.ones(len(x), dtype=bool)}

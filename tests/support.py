@@ -75,6 +75,16 @@ def selection_of(spark, slots: dict[str, list[int]]) -> Selection:
     return Selection(local_table(spark, kept, "selector string, slot int, kept_no int"), sizes)
 
 
+def weights_of(model) -> np.ndarray:
+    """The weights of a linear model in slot order, without the intercept."""
+    return np.array([row.weight for row in sorted(model.table.collect())][1:])
+
+
+def runs_python(df) -> bool:
+    """Whether computing a DataFrame involves Python workers."""
+    return any(operator in plan_of(df) for operator in ("EvalPython", "InArrow", "InPandas"))
+
+
 def dense(slots, values, width: int) -> np.ndarray:
     """Sparse vectors as a dense matrix."""
     matrix = np.zeros((len(slots), width))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from gatecast.sources.tables import read_table, stream_table
+from tests.support import weights_of
 
 README = (Path(__file__).parents[1] / "README.md").read_text()
 FLIGHT_EXAMPLE, GENERAL_EXAMPLE = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
@@ -27,4 +28,4 @@ def test_general_example(spark):
     houses = spark.range(600).selectExpr("id", "40 + id % 97 / 2 AS area", "string(id % 5) AS town")
     names = {"houses": houses.selectExpr("*", "3 * area + 200 * int(town = '1') + id % 3 AS price")}
     exec(GENERAL_EXAMPLE, names)
-    assert names["model"].weights[0] == pytest.approx(3, abs=0.1)
+    assert weights_of(names["model"])[0] == pytest.approx(3, abs=0.1)

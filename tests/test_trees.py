@@ -4,15 +4,14 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
-from gatecast.models import blocks
 from gatecast.models.evaluation import predict
-from gatecast.models.thresholds import BELOW_ZERO, ZERO, common_cuts
+from gatecast.models.thresholds import candidate_thresholds
 from gatecast.models.training import Candidate, TrainingSet, TreeSettings
 from gatecast.models.tuning import Tuner
 from gatecast.operators.selection import Selection
 from gatecast.plans import limits
 from tests import brute_force
-from tests.support import selection_of, vectors_of
+from tests.support import runs_python, selection_of, vectors_of
 
 RNG = np.random.default_rng(5)
 N = 900
@@ -46,16 +45,41 @@ def models(vectors):
     return tuner_for(vectors).fit({"tree": TREE, "forest": FOREST})
 
 
+def thresholds_of(vectors) -> dict[int, list[float]]:
+    return dict(candidate_thresholds(vectors.entries(), vectors.rows.count(), 32).collect())
+
+
 def candidates_of(vectors, slots):
-    cuts = common_cuts(vectors, 32)
-    return [(slot, cut) for slot in slots for cut in cuts.get(slot, [BELOW_ZERO, ZERO])]
+    return [(slot, cut) for slot, cuts in thresholds_of(vectors).items() if slot in slots for cut in cuts]
+
+
+def test_thresholds_are_the_quantiles_or_else_all_values(vectors, set_limit):
+    set_limit(limits.WINDOW_ROWS, 300)
+    cuts = thresholds_of(vectors)
+    assert cuts[0] == np.quantile(X[:, 0], np.arange(1, 32) / 32, method="inverted_cdf").tolist()
+    assert cuts[1][0] == 0 and 14 < len(cuts[1]) < 20
+    assert [cuts.get(slot, []) for slot in range(2, 6)] == [np.unique(x)[:-1].tolist() for x in X.T[2:]]
+
+
+def test_a_frequent_value_is_parted_from_both_sides(spark):
+    values = np.concatenate([-1 - np.arange(20), np.zeros(2000), 1 + np.arange(20)])
+    [cuts] = thresholds_of(vectors_of(spark, values[:, None])).values()
+    assert np.bincount(np.searchsorted(cuts, values)).tolist() == [20, 2000, 20]
+
+
+def test_values_that_lie_close_together_can_be_split(spark):
+    years = 2003.0 + np.arange(N) % 4
+    [tree] = tuner_for(vectors_of(spark, years[:, None], label=years, fold=FOLDS)).fit({"tree": TREE})["tree"].trees
+    assert sorted(node.prediction for node in tree.values() if node.slot is None) == [2003, 2004, 2005, 2006]
 
 
-def test_thresholds_are_few_and_evenly_spread(vectors):
-    cuts = common_cuts(vectors, 32)
-    assert set(cuts) == {0, 1, 2, 4} and max(map(len, cuts.values())) <= 31
-    assert np.bincount(np.searchsorted(cuts[0], X[:, 0])).max() < 1.2 * N / 30
-    assert len(set(np.searchsorted(cuts[2], X[:, 2]))) == 4
+def test_growing_and_predicting_run_no_python(vectors, monkeypatch):
+    collected, collect = [], type(vectors.rows).collect
+    monkeypatch.setattr(type(vectors.rows), "collect", lambda df: collected.append(df) or collect(df))
+    monkeypatch.setattr("gatecast.models.tree_training.stage", lambda df, label: df)
+    monkeypatch.setattr("gatecast.models.thresholds.stage", lambda df, label: df)
+    fitted = tuner_for(vectors).fit({"forest": Candidate("none", TreeSettings(num_trees=2, max_depth=1))})
+    assert collected and not any(map(runs_python, [*collected, predict(vectors, fitted)]))
 
 
 def test_every_node_takes_the_best_candidate(vectors, models):
@@ -111,9 +135,7 @@ def test_models_taken_over_from_mllib_predict_as_mllib_does(vectors):
     assert brute_force.r2(Y, ours.forest) > 0.6
 
 
-def test_neither_partitions_nor_blocks_change_anything(vectors, models, monkeypatch, set_limit):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
-    set_limit(limits.Limit("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000), 20)
+def test_partitioning_changes_nothing(vectors, models):
     shuffled = vectors.with_rows(vectors.rows.repartition(7))
     assert tuner_for(shuffled).fit({"forest": FOREST})["forest"] == models["forest"]
 
