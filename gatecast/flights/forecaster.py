@@ -7,42 +7,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.flights.experiment import Experiment, stage_prepared
 from gatecast.flights.preparation import derive_categories
-from gatecast.flights.schema import LABEL
+from gatecast.flights.schema import LABEL, ROLES
 from gatecast.flights.study import STRICTEST
-from gatecast.models.evaluation import predict
+from gatecast.models.evaluation import predict, regression_metrics
 from gatecast.models.linear import LinearModel
 from gatecast.models.training import Candidate, LinearSettings
 from gatecast.operators.cleaning import drop_repeats
 from gatecast.operators.features import Featurizer
+from gatecast.operators.splitting import Splitter, with_record_id
 from gatecast.operators.vectors import VECTOR_COLUMNS
+from gatecast.sources.tables import local_table
 
 SERVICE_MODEL = Candidate(STRICTEST, LinearSettings(reg_param=0.01))
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Fill values, categories and the ridge weights of the selected slots."""
+    """Fill values, categories, and the ridge weights of the selected slots, which ``n_train`` rows gave."""
 
     featurizer: Featurizer
     model: LinearModel
+    n_train: int
 
     @classmethod
     def train(cls, records: DataFrame) -> "Forecaster":
-        """Learn from raw on-time records."""
-        experiment = Experiment.on_all_rows(stage_prepared(records), [SERVICE_MODEL.selector])
-        return cls(experiment.featurizer, experiment.tuner.fit({"ridge": SERVICE_MODEL})["ridge"])
+        """Learn from raw on-time records. The weights are fitted on the training side of the keyed split."""
+        return cls._of(Experiment.on_all_rows(stage_prepared(records), [SERVICE_MODEL.selector]))
+
+    @classmethod
+    def fit(cls, prepared: DataFrame) -> "Forecaster":
+        """Learn from all rows of a staged prepared table. A numeric column without any value is filled with 0."""
+        featurizer, keep_all = Featurizer.fit(prepared, ROLES, no_mean=0), Splitter(train_share=1).at_random
+        rows, selectors = with_record_id(prepared), [SERVICE_MODEL.selector]
+        return cls._of(Experiment.on_all_rows(rows, selectors, split=keep_all, featurizer=featurizer))
+
+    @classmethod
+    def _of(cls, experiment: Experiment) -> "Forecaster":
+        model = experiment.tuner.fit({"ridge": SERVICE_MODEL})["ridge"]
+        return cls(experiment.featurizer, model, experiment.training.vectors.rows.count())
 
     def save(self, folder: str) -> None:
         """Write the forecaster to a new folder. The slots that have a weight are the selection."""
         self.featurizer.save(folder)
-        spark = self.featurizer.encoder.index.table.sparkSession
-        self.model.to_table(spark).write.parquet(f"{folder}/weights")
+        self.model.table.write.parquet(f"{folder}/weights")
+        local_table(self.model.table.sparkSession, [[self.n_train]], "n_train long").write.parquet(f"{folder}/training")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
         """Read what ``save`` wrote."""
-        weights = spark.read.parquet(f"{folder}/weights")
-        return cls(Featurizer.load(spark, folder), LinearModel.from_table(weights))
+        weights, training = (spark.read.parquet(f"{folder}/{name}") for name in ("weights", "training"))
+        return cls(Featurizer.load(spark, folder), LinearModel.from_table(weights), training.first().n_train)
+
+    def accuracy(self, prepared: DataFrame) -> DataFrame:
+        """``n_features, n_train, n_test, mean_error, rmse, r2`` on the prepared flights that have a label."""
+        scored = predict(self.featurizer.transform(prepared, unfilled=[LABEL]), {"prediction": self.model})
+        sizes = (f"{self.model.n_slots} AS n_features", f"{self.n_train}L AS n_train", "n_rows AS n_test")
+        return regression_metrics(scored, LABEL, ["prediction"]).selectExpr(*sizes, "mean_error", "rmse", "r2")
 
     def score(self, flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Prepare and fill rows that hold what is known at take-off, and predict their delay.

@@ -2,22 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from gatecast.flights.experiment import SPLITTER, Experiment, stage_prepared
 from gatecast.flights.exploration import Exploration
 from gatecast.flights.preparation import read_records
-from gatecast.flights.schema import LABEL, ROLES
+from gatecast.flights.schema import LABEL, MODELLED, PREPARED, ROLES
 from gatecast.models.evaluation import Model, predict, regression_metrics
 from gatecast.models.training import Candidate, LinearSettings, TreeSettings
 from gatecast.models.tuning import Trial
 from gatecast.operators.features import Featurizer
 from gatecast.operators.selection import SELECTORS
 from gatecast.operators.splitting import IS_TRAIN
-from gatecast.operators.vectors import Vectors
+from gatecast.operators.vectors import VECTOR_COLUMNS, Vectors
 from gatecast.plans.concurrency import concurrently
+from gatecast.plans.staging import temporary_tables
 from gatecast.reporting import Report, to_console
 from gatecast.sources.tables import local_table
 
@@ -31,6 +34,8 @@ GRIDS = {
 
 STRICTEST = "fwe"
 
+PENALTIES = ("reg_param", "elastic_net_param")
+
 PARAMETER_TYPES = {
     "reg_param": "double",
     "elastic_net_param": "double",
@@ -111,9 +116,23 @@ class Study:
         return cls(experiment, combinations, winners, models)
 
     def parameters(self) -> DataFrame:
-        """The chosen settings. A model that had no rival was not validated and has no error."""
+        """The main settings and the cross-validated error of each winner."""
         return chosen_parameters(self._spark, self.combinations, self.winners)
 
+    def parameter_map(self) -> DataFrame:
+        """``algorithm, selector, parameter, number_value, text_value``: all settings of each winner.
+
+        A skipped combination has no winner, so its penalties are null.
+        """
+        rows = []
+        for combination in self.combinations:
+            won = self.winners.get(combination)
+            for name, value in (won.candidate if won else combination.grid[0]).settings.parameter_map().items():
+                shown = value if won or name not in PENALTIES else None
+                rows.append((*combination, name, *((None, shown) if isinstance(value, str) else (shown, None))))
+        schema = "algorithm string, selector string, parameter string, number_value double, text_value string"
+        return local_table(self._spark, rows, schema)
+
     def accuracy(self, vectors: Vectors) -> DataFrame:
         """``algorithm, selector, row_no, n_features, n_rows, rmse, r2`` on labelled vectors.
 
@@ -154,6 +173,7 @@ def compare(experiment: Experiment, report: Report = to_console) -> DataFrame:
     report("Features before and after selection", experiment.selection.feature_counts(experiment.vectors.width))
     study = Study.run(experiment)
     report("Chosen parameters", study.parameters())
+    report("All settings of the chosen models", study.parameter_map())
     rows = experiment.vectors.rows
     accuracy, n_train, _ = concurrently(
         rows.sparkSession,
@@ -166,14 +186,42 @@ def compare(experiment: Experiment, report: Report = to_console) -> DataFrame:
     )
 
 
+def preview_stages(records: DataFrame, prepared: DataFrame, featurizer: Featurizer, n_rows: int = 10) -> DataFrame:
+    """A few rows and the size of the raw, the prepared, the imputed and the encoded table, to expose a misread file.
+
+    The result has ``stage, row_no, n_rows`` and the columns of all four, null where a stage lacks one.
+    """
+    n_records, n_prepared, raw, some = concurrently(
+        records.sparkSession,
+        records.count,
+        prepared.count,
+        lambda: local_table(records.sparkSession, records.take(n_rows), records.schema),
+        lambda: local_table(records.sparkSession, prepared.take(n_rows), prepared.schema),
+    )
+    modelled, width = some.select(*MODELLED), f"{featurizer.encoder.width} AS width"
+    stages = {
+        "raw": (n_records, raw),
+        "prepared": (n_prepared, some.select(*PREPARED)),
+        "imputed": (n_prepared, featurizer.imputer.transform(modelled)),
+        "encoded": (n_prepared, featurizer.transform(modelled).rows.selectExpr(*MODELLED, width, *VECTOR_COLUMNS)),
+    }
+    parts = (rows.selectExpr(f"'{name}' AS stage", f"{size}L AS n_rows", "*") for name, (size, rows) in stages.items())
+    shown = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    row_no = F.row_number().over(Window.partitionBy("stage").orderBy(*MODELLED))
+    return shown.select("stage", row_no.alias("row_no"), *shown.columns[1:])
+
+
+@temporary_tables()
 def study_files(
     spark: SparkSession, paths: Sequence[str], report: Report = to_console, use_mllib: bool = False
 ) -> DataFrame:
     """The whole study: read plain or compressed CSV files, explore them, and compare ten models."""
-    prepared = stage_prepared(read_records(spark, paths))
+    records = read_records(spark, paths)
+    prepared = stage_prepared(records)
     featurizer = Featurizer.fit(prepared, ROLES)
 
     def explore() -> None:
+        report("Rows at each stage", preview_stages(records, prepared, featurizer))
         for title, table in Exploration.of(prepared, featurizer.imputer).tables().items():
             report(title, table)
 

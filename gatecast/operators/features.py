@@ -33,13 +33,18 @@ class Featurizer:
     norm: float | None = 1
 
     @classmethod
-    def fit(cls, df: DataFrame, roles: Roles, *, drop_last: bool = True, norm: float | None = 1) -> "Featurizer":
-        """Learn fill values and categories, reading each column of ``df`` once."""
+    def fit(
+        cls, df: DataFrame, roles: Roles, *, drop_last: bool = True, norm: float | None = 1, no_mean: float | None = None
+    ) -> "Featurizer":
+        """Learn fill values and categories, reading each column of ``df`` once.
+
+        ``no_mean`` fills a numeric column that has no values. Without it, such a column is an error.
+        """
         counts = stage(value_counts(df, roles.categorical), "counts")
         # Filling only adds to the category that already leads, so it does not change the numbers.
         means, modes, index = concurrently(
             df.sparkSession,
-            lambda: mean_fills(df, [roles.label, *roles.numeric]),
+            lambda: mean_fills(df, [roles.label, *roles.numeric], no_mean),
             lambda: category_fills(counts, roles.categorical),
             lambda: CategoryIndex.from_counts(counts, roles.categorical),
         )

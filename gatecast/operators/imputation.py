@@ -44,17 +44,22 @@ class Imputer:
         return df.fillna(fills) if fills else df
 
 
-def mean_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Each column's mean without nulls and NaN, cut toward zero in a whole-number column."""
+def mean_fills(df: DataFrame, columns: Sequence[str], default: float | None = None) -> dict[str, float]:
+    """Each column's mean without nulls and NaN. A column without values needs a ``default``."""
     rows = [
         {"column_name": text(column), "mean": f"avg(nanvl(double({quoted(column)}), NULL))"}
         for column in columns
     ]
+    return fills_from_means(df, dict(summarize(df, rows).collect()), default)
+
+
+def fills_from_means(df: DataFrame, means: Mapping[str, float | None], default: float | None = None) -> dict[str, float]:
+    """The known means of some columns of ``df``, cut toward zero where a column holds whole numbers."""
     fills = {}
-    for column, mean in summarize(df, rows).collect():
-        if mean is None:
+    for column, mean in means.items():
+        if (fill := default if mean is None else mean) is None:
             raise ValueError(f"column {column} has no value to take a mean of")
-        fills[column] = int(mean) if isinstance(df.schema[column].dataType, IntegralType) else mean
+        fills[column] = int(fill) if isinstance(df.schema[column].dataType, IntegralType) else fill
     return fills
 
 

@@ -1,12 +1,14 @@
 """Profiles of a table. Each reads its input once, however many columns it covers."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import array, quoted, struct, text
 from gatecast.functions.statistics import pearson
+from gatecast.sources.tables import in_memory
 
 # Distinct-count sketches have 2^14 buckets, which gives a standard error below 1%.
 SKETCH_BITS = 14
@@ -20,20 +22,7 @@ def summarize(df: DataFrame, rows: Iterable[Mapping[str, str]], by: Sequence[str
 
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Counts, mean, sample standard deviation and extremes of each numeric column."""
-
-    def measures(column: str) -> dict[str, str]:
-        value = quoted(column)
-        return {
-            "column_name": text(column),
-            "n_values": f"count({value})",
-            "n_missing": f"count(*) - count({value})",
-            "mean": f"avg({value})",
-            "stddev": f"stddev_samp({value})",
-            "min_value": f"min({value})",
-            "max_value": f"max({value})",
-        }
-
-    return summarize(df, map(measures, columns), by)
+    return summarize(df, map(_description, columns), by)
 
 
 def correlations(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
@@ -42,18 +31,40 @@ def correlations(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     ``r`` skips incomplete pairs. ``r_null_as_zero`` reads each null as 0, as ``df.stat.corr``
     does; the gap between the two shows how much that distorts.
     """
+    return summarize(df, starmap(_correlation, pairs))
+
+
+def describe_and_correlate(
+    df: DataFrame, columns: Sequence[str], pairs: Iterable[tuple[str, str]]
+) -> tuple[DataFrame, DataFrame]:
+    """The results of ``describe`` and ``correlations``, computed now, in a single pass."""
+    parts = {"described": map(_description, columns), "correlated": starmap(_correlation, pairs)}
+    both = in_memory(df.selectExpr(*(f"{array(map(struct, rows))} AS {name}" for name, rows in parts.items())))
+    return both.select(F.inline("described")), both.select(F.inline("correlated"))
+
+
+def _description(column: str) -> dict[str, str]:
+    value = quoted(column)
+    return {
+        "column_name": text(column),
+        "n_values": f"count({value})",
+        "n_missing": f"count(*) - count({value})",
+        "mean": f"avg({value})",
+        "stddev": f"stddev_samp({value})",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+    }
 
-    def measures(column_a: str, column_b: str) -> dict[str, str]:
-        a, b = quoted(column_a), quoted(column_b)
-        return {
-            "column_a": text(column_a),
-            "column_b": text(column_b),
-            "n_pairs": f"count({a}, {b})",
-            "r": pearson(a, b),
-            "r_null_as_zero": pearson(f"coalesce({a}, 0)", f"coalesce({b}, 0)"),
-        }
 
-    return summarize(df, (measures(*pair) for pair in pairs))
+def _correlation(column_a: str, column_b: str) -> dict[str, str]:
+    a, b = quoted(column_a), quoted(column_b)
+    return {
+        "column_a": text(column_a),
+        "column_b": text(column_b),
+        "n_pairs": f"count({a}, {b})",
+        "r": pearson(a, b),
+        "r_null_as_zero": pearson(f"coalesce({a}, 0)", f"coalesce({b}, 0)"),
+    }
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
@@ -97,23 +108,20 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return groups.agg(F.expr("count(*) AS n_rows"))
 
 
-def top_values(counts: DataFrame) -> DataFrame:
-    """The two leading non-null categories of each column of a ``value_counts`` table.
+def top_values(counts: DataFrame, k: int = 1) -> DataFrame:
+    """``column_name, ranked_by, rank_no, category, n_rows``: the ``k`` leaders of a ``value_counts`` table.
 
-    ``ranked_by`` is ``count`` for the most frequent one, a tie going to the smallest, and
-    ``value`` for the greatest one.
+    Non-null categories are ranked twice: by ``count``, with ties to the smallest category, and by
+    ``value``, the greatest first. Each task keeps only its own leaders before the shuffle, as long
+    as ``k`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    most_frequent = {
-        "ranked_by": "'count'",
-        "category": "min_by(category, struct(-n_rows, category))",
-        "n_rows": "max(n_rows)",
-    }
-    greatest = {
-        "ranked_by": "'value'",
-        "category": "max(category)",
-        "n_rows": "max_by(n_rows, category)",
-    }
-    return summarize(counts.where("category IS NOT NULL"), [most_frequent, greatest], ["column_name"])
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    rankings = counts.where("category IS NOT NULL").selectExpr("*", "explode(array('count', 'value')) AS ranked_by")
+    by_value = F.expr("IF(ranked_by = 'value', category, NULL)").desc()
+    order = Window.partitionBy("column_name", "ranked_by").orderBy(by_value, F.desc("n_rows"), "category")
+    ranked = rankings.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= k)
+    return ranked.select("column_name", "ranked_by", "rank_no", "category", "n_rows")
 
 
 def mark_modes(counts: DataFrame) -> DataFrame:

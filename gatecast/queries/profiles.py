@@ -16,21 +16,27 @@ from gatecast.flights.schema import (
     PREPARED_NUMBERS,
 )
 from gatecast.operators import outliers, profiling
-from gatecast.plans.staging import scratch_path, stage
+from gatecast.plans.staging import stage
 from gatecast.queries.preparation import prepare_flights
 from gatecast.reporting import to_console
-from gatecast.sources.tables import read_table
+from gatecast.sources.tables import local_table, read_table
+
+FILLED_FLIGHTS = "filled_flights"
 
 
 def exploration_report(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Report statistics, correlations, fill values and outliers of the flights in one table.
 
-    The filled flights, outliers included, are written to ``filled_flights`` in the ``folder``.
+    The filled flights, outliers included, become the session's view ``filled_flights``. With a
+    ``folder`` they are also written to a table of that name in it, which outlasts the session.
     """
-    folder = folder or scratch_path(spark, "exploration")
     exploration = Exploration.of(stage(prepare_flights(spark, data_dir), "prepared"))
-    exploration.filled.write.parquet(f"{folder}/filled_flights")
-    to_console("Most extreme outliers", exploration.histogram.extreme_outliers())
+    exploration.filled.createOrReplaceTempView(FILLED_FLIGHTS)
+    path = folder and f"{folder}/{FILLED_FLIGHTS}"
+    if path:
+        exploration.filled.write.parquet(path)
+    to_console("Filled flights", local_table(spark, [(FILLED_FLIGHTS, path)], "view string, path string"))
+    to_console("Most extreme outliers", exploration.extreme_outliers)
     return exploration.measures()
 
 
@@ -64,7 +70,12 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most frequent and the greatest value of each category column."""
-    return profiling.top_values(category_counts(spark, data_dir))
+    return top_values(spark, data_dir, k=1).drop("rank_no")
+
+
+def top_values(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Rank the leading values of each category column, by frequency and by value."""
+    return profiling.top_values(category_counts(spark, data_dir), k)
 
 
 def delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,16 @@ SELECT column_name, 'value', category, n_rows FROM counts
 QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY category DESC) = 1
 """
 
+TOP_VALUES = f"""
+WITH counts AS (FROM ({CATEGORY_COUNTS}) WHERE category NOTNULL), ranked AS (
+    SELECT *, 'count' AS ranked_by, rank() OVER (PARTITION BY column_name ORDER BY n_rows DESC, category) AS place
+    FROM counts
+    UNION ALL
+    SELECT *, 'value', rank() OVER (PARTITION BY column_name ORDER BY category DESC) FROM counts
+)
+SELECT column_name, ranked_by, place::INTEGER AS rank_no, category, n_rows FROM ranked WHERE place <= 10
+"""
+
 DELAY_BY_CATEGORY = f"""
 SELECT column_name, category, count(*) AS n_rows, count(arr_delay) AS n_labelled,
     avg(arr_delay) AS mean_delay, stddev_samp(arr_delay) AS stddev_delay

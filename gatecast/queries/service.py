@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.flights import monitoring
 from gatecast.flights.forecaster import Forecaster
+from gatecast.flights.retraining import refresh
 from gatecast.plans.staging import scratch_path, write_once
 from gatecast.queries.profiles import iqr_fences
+from gatecast.reporting import report_folder
 from gatecast.sources.tables import read_table, stream_table
 
 
@@ -20,6 +22,13 @@ def score_takeoffs(spark: SparkSession, data_dir: str, *, folder: str | None = N
     return forecaster.score_messages(read_table(spark, data_dir, "takeoffs"))
 
 
+def refresh_model(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Retrain after the later delivery, and put the new model in service only if it does better on new flights."""
+    folder = folder or scratch_path(spark, "refresh")
+    report_folder("Saved models", folder)
+    return refresh(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "later_flights"), folder)
+
+
 def stream_score_takeoffs(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Predict each flight's arrival delay as its take-off message arrives."""
     folder = folder or scratch_path(spark, "forecasts")

@@ -6,43 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.flights.baseline import numeric_baseline
+from gatecast.flights.carriers import compare_carrier_models
 from gatecast.flights.experiment import Experiment, stage_prepared
 from gatecast.flights.forecaster import SERVICE_MODEL
 from gatecast.flights.preparation import CLEANER, derive_categories
+from gatecast.flights.retraining import backtest_by_quarter
 from gatecast.flights.schema import LABEL, ROLES
-from gatecast.flights.study import COMBINATIONS, STRICTEST, Study, chosen_parameters, compare, feasible_grids
-from gatecast.models.evaluation import predict, regression_metrics
-from gatecast.models.tuning import best_trial
+from gatecast.flights.study import COMBINATIONS, STRICTEST, Study, compare
+from gatecast.models.evaluation import error_measures, predict, regression_metrics
 from gatecast.operators.cleaning import new_rows
 from gatecast.operators.features import Featurizer
-from gatecast.operators.profiling import by_category
+from gatecast.operators.profiling import by_category, summarize
 from gatecast.operators.splitting import IS_TEST
 from gatecast.plans.concurrency import concurrently
+from gatecast.plans.staging import scratch_path, temporary_tables
 from gatecast.queries.features import keyed_split
 from gatecast.queries.models import glm_predictions
 from gatecast.queries.preparation import prepare_flights
+from gatecast.reporting import report_folder, to_console
 from gatecast.sources.tables import read_table
 
+BAND_MINUTES = 15
 SEGMENTS = ("day_of_week", "dep_time", "unique_carrier", "origin")
 STRICTEST_COMBINATIONS = [combination for combination in COMBINATIONS if combination.selector == STRICTEST]
 
 
+@temporary_tables()
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune ten combinations of regressor and selector and compare them on a repeatable split."""
     return compare(Experiment.on_all_rows(_prepared(spark, data_dir)))
 
 
+@temporary_tables()
 def leak_free_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the ten models with no filled labels and with nothing learned from test rows."""
     return compare(Experiment.without_leaks(_prepared(spark, data_dir)))
 
 
+@temporary_tables()
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the chosen settings and the cross-validated error of each of the ten models."""
-    experiment = Experiment.on_all_rows(_prepared(spark, data_dir))
-    trials = experiment.tuner.search(feasible_grids(experiment))
-    winners = {combination: best_trial(found) for combination, found in trials.items()}
-    return chosen_parameters(spark, COMBINATIONS, winners).drop("skipped")
+    return Study.run(Experiment.on_all_rows(_prepared(spark, data_dir))).parameters().drop("skipped")
+
+
+@temporary_tables()
+def model_parameter_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all settings of each of the ten chosen models, so that a fit can be repeated."""
+    study = Study.run(Experiment.on_all_rows(_prepared(spark, data_dir)))
+    to_console("Chosen parameters", study.parameters())
+    return study.parameter_map()
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +95,28 @@ def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.drop("model")
 
 
+def errors_by_predicted_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the tuned GLM's error and bias by band of predicted delay, to see if long delays are underestimated."""
+    band = F.expr(f"floor(prediction) - pmod(floor(prediction), {BAND_MINUTES})")
+    scored = glm_predictions(spark, data_dir).withColumn("band_start", band)
+    means = {"n_rows": "count(*)", "mean_prediction": "avg(prediction)", "mean_delay": f"avg({LABEL})"}
+    return summarize(scored, [means | error_measures(LABEL, "prediction")], ["band_start"]).drop("r2")
+
+
+def carrier_models(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Train and save a model for every carrier, and show where it beats the one that all share."""
+    folder = folder or scratch_path(spark, "carriers")
+    report_folder("Saved carrier models", folder)
+    return compare_carrier_models(_prepared(spark, data_dir), folder)
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay quarterly retraining over both deliveries, and measure each model on the quarter after it."""
+    flights, later = (read_table(spark, data_dir, name) for name in ("flights", "later_flights"))
+    return backtest_by_quarter(flights.unionByName(later))
+
+
+@temporary_tables()
 def validate_on_later_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how the four kinds of model hold up on the new flights of the later delivery."""
     flights, later = (read_table(spark, data_dir, name) for name in ("flights", "later_flights"))
@@ -93,8 +127,9 @@ def validate_on_later_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.accuracy(vectors).select("algorithm", "n_rows", "rmse", "r2")
 
 
+@temporary_tables()
 def mllib_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the four kinds of model against MLlib's own estimators, on the strictest selector."""
+    """Show what the sparse trees gain or lose against a study with only MLlib's estimators, to choose between them."""
     experiment = Experiment.on_all_rows(_prepared(spark, data_dir), [STRICTEST])
     ours = Study.run(experiment, STRICTEST_COMBINATIONS).accuracy(experiment.test)
     theirs = Study.run(experiment.with_mllib(), STRICTEST_COMBINATIONS).accuracy(experiment.test)

@@ -71,7 +71,8 @@ def codes(spark):
 
 def test_leading_values_follow_code_points_and_are_never_null(codes):
     counts = profiling.value_counts(codes, codes.columns)
-    assert rows_of(profiling.top_values(counts)) == [("code", "count", "a", 2), ("code", "value", "\U0001f6eb", 1)]
+    leaders = rows_of(profiling.top_values(counts))
+    assert leaders == [("code", "count", 1, "a", 2), ("code", "value", 1, "\U0001f6eb", 1)]
     marked = profiling.mark_modes(counts)
     assert marked.where("NOT is_mode").count() == counts.count() - 1
     assert rows_of(marked.where("is_mode")) == [("code", "a", 2, True)]

@@ -3,6 +3,7 @@
 import bz2
 import csv
 import re
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.types import IntegerType
 
 from gatecast import cli
 from gatecast.flights.schema import RECORD
-from gatecast.queries import files, preparation_sql
+from gatecast.queries import features_sql, files, preparation_sql
 from tests.support import assert_matches_sql, assert_same_rows, connect
 
 
@@ -27,7 +28,7 @@ def contents(small_data) -> dict[str, bytes]:
 def parse(name: str, content: bytes, null_marker: str = "NA"):
     """Each record of a file, and whether it is malformed."""
     text = (bz2.decompress(content) if name.endswith(".bz2") else content).decode()
-    for fields in csv.reader([line for line in re.split("\r?\n", text) if line.strip()][1:]):
+    for fields in csv.reader([line for line in re.split("\r?\n", text) if line.strip(" ")][1:]):
         record, malformed = dict.fromkeys(RECORD.names), len(fields) != len(RECORD)
         for column, field in zip(RECORD, fields, strict=False):
             if field in ("", null_marker):
@@ -70,6 +71,25 @@ def test_parity_imputed_table(spark, small_data, contents):
     assert_matches_sql(files.parity_imputed_table(spark, small_data), as_flights(contents, ""), sql)
 
 
+def test_study_previews_show_real_rows_of_each_stage(spark, small_data, contents):
+    def exact_part(row) -> tuple:
+        return tuple(tuple(round(x, 9) for x in value) if isinstance(value, list) else value for value in row)
+
+    shown, tables = files.study_previews(spark, small_data).collect(), as_flights(contents)
+    statements = {
+        "raw": "FROM flights",
+        "prepared": preparation_sql.PREPARE_FLIGHTS,
+        "imputed": preparation_sql.IMPUTE_FLIGHTS,
+        "encoded": features_sql.ENCODE_FEATURES,
+    }
+    for name, sql in statements.items():
+        table, own = tables.sql(sql), [row.asDict() for row in shown if row.stage == name]
+        whole = Counter(map(exact_part, table.fetchall()))
+        assert sorted((row["row_no"], row["n_rows"]) for row in own) == [(no, whole.total()) for no in range(1, 11)]
+        assert Counter(exact_part(row.pop(column) for column in table.columns) for row in own) <= whole
+        assert {column for row in own for column in row if row[column] is not None} == {"stage", "row_no", "n_rows"}
+
+
 @pytest.fixture
 def paths(contents, tmp_path) -> list[str]:
     for name, content in contents.items():
@@ -97,6 +117,8 @@ def test_the_study_command_writes_every_report(spark, paths, tmp_path):
         "outliers_after_filling": 4,
         "features_before_and_after_selection": 4,
         "chosen_parameters": 10,
+        "all_settings_of_the_chosen_models": 75,
+        "rows_at_each_stage": 40,
         "test_predictions_beside_their_labels": 10,
         "comparison": 10,
     }

@@ -9,12 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gatecast.flights.experiment import Experiment, stage_prepared
 from gatecast.flights.forecaster import SERVICE_MODEL
+from gatecast.flights.retraining import backtest_by_quarter, refresh
 from gatecast.flights.schema import RECORD, UNKNOWN_AT_TAKEOFF
 from gatecast.plans import limits
 from gatecast.queries import features, features_sql, models, preparation, profiles, profiles_sql, studies
-from gatecast.queries.preparation_sql import FLIGHT_DATE
+from gatecast.queries.preparation_sql import FLIGHT_DATE, IMPUTE_FLIGHTS
 from gatecast.sources.tables import read_table
-from tests.support import assert_matches_sql, connect, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, connect, plan_of, weights_of
 
 FLOWN = {"cancelled": 0, "crs_elapsed_time": 60, "dep_delay": 5, "taxi_out": 10, "distance": 300}
 
@@ -68,6 +69,36 @@ def test_the_plans_for_large_data_select_the_same_vectors(spark, awkward, set_li
     assert_matches_sql(features.selected_vectors(spark, awkward), connect(awkward), features_sql.SELECTED_VECTORS)
 
 
+def test_only_a_column_that_is_too_large_to_broadcast_is_looked_up_by_shuffle(spark, tmp_path, set_limit):
+    records = [{"tail_num": str(i % 150), "origin": str(i % 3), "arr_delay": i % 150, "taxi_out": i} for i in range(900)]
+    data_dir = write_flights(tmp_path, records)
+    set_limit(limits.BROADCAST_BYTES, 2000)
+    selected = features.selected_vectors(spark, data_dir)
+    assert plan_of(selected).count("SortMergeJoin LeftOuter") == 1
+    assert_matches_sql(selected, connect(data_dir), features_sql.SELECTED_VECTORS)
+
+
+def test_the_exploration_delivers_the_filled_flights_and_shows_the_outliers(spark, awkward, tmp_path, capsys):
+    profiles.exploration_report(spark, awkward, folder=str(tmp_path))
+    for delivered in (spark.table("filled_flights"), spark.read.parquet(f"{tmp_path}/filled_flights")):
+        assert_matches_sql(delivered, connect(awkward), IMPUTE_FLIGHTS)
+    shown = [line.split() for line in capsys.readouterr().err.splitlines()]
+    assert ["distance", "1", str(2**31 - 1), "1"] in shown and ["taxi_out", "1", str(-(2**31)), "1"] in shown
+
+
+def test_a_backtest_skips_junk_months_and_fills_an_empty_column_with_zero(spark, tmp_path):
+    months = [("2007", "03", 4), ("2007", "3", 8), ("2008", "12", 9), ("2008", "13", 1), ("08", "1", 1), ("2009", "1", None)]
+    records = [{"flight_year": y, "flight_month": m, "arr_delay": delay, "taxi_out": None} for y, m, delay in months]
+    found = backtest_by_quarter(read_table(spark, write_flights(tmp_path, records), "flights"))
+    assert_same_rows(found.collect(), [(2008, 4, 0, 2, 1, -3.0, 3.0, None)])
+
+
+def test_without_new_flights_the_current_model_stays_in_service(spark, uninformative, tmp_path):
+    flights = read_table(spark, uninformative, "flights")
+    found = refresh(flights, flights, str(tmp_path)).select("model", "n_test", "rmse", "in_service")
+    assert_same_rows(found.collect(), [("current", 0, None, True), ("candidate", 0, None, False)])
+
+
 def test_without_kept_slots_every_model_is_skipped_with_a_reason(spark, uninformative, capsys):
     rows = studies.compare_models(spark, uninformative).collect()
     assert [(row.n_features, row.n_train + row.n_test, row.rmse, row.r2) for row in rows] == [(0, 80, None, None)] * 10
@@ -95,7 +126,7 @@ def test_neither_test_labels_nor_forbidden_columns_reach_a_leak_free_model(spark
 
     def weights(data_dir: str) -> list[float]:
         experiment = Experiment.without_leaks(stage_prepared(read_table(spark, data_dir, "flights")))
-        return experiment.tuner.fit({"ridge": SERVICE_MODEL})["ridge"].weights.tolist()
+        return weights_of(experiment.tuner.fit({"ridge": SERVICE_MODEL})["ridge"]).tolist()
 
     before = weights(awkward)
     assert before and weights(str(tmp_path)) == pytest.approx(before)
