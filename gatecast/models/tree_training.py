@@ -139,7 +139,8 @@ class TreeTrainer:
         joined, found = vectors.look_up(LookupTable.measure(known))
         cut = cut_of("slot_values[i]", "own.thresholds")
         binned = struct({"numbers": "own.numbers", "slot": "slots[i]", "cut": cut})
-        values = f"filter(transform(slice({array(found)}, 1, size(slots)), (own, i) -> {binned}), v -> isnotnull(v.cut))"
+        listed = f"slice({array(found)}, 1, size(slots))"
+        values = f"filter(transform({listed}, (own, i) -> {binned}), v -> v.cut IS NOT NULL)"
         bins = array(
             f"transform(filter(_values, v -> v.numbers[{no}] IS NOT NULL),"
             f" v -> {struct({'kept_no': f'v.numbers[{no}]', 'slot': 'v.slot', 'cut': 'v.cut'})})"
@@ -188,12 +189,12 @@ class TreeTrainer:
 
         inward = Window.partitionBy("node", "slot", F.expr("cut < 0")).orderBy(F.expr("-abs(cut)"))
         outer = {"n_outer": F.sum("n_rows").over(inward), "outer_sum": F.sum("label_sum").over(inward)}
-        means = ("outer_sum / n_outer AS outer_mean", "try_divide(node_sum - outer_sum, n_node - n_outer) AS inner_mean")
         best = (
             _totals(considered, "node", "slot", "cut")
             .withColumns(outer)
             .join(nodes, "node")
-            .selectExpr("*", *means)
+            .selectExpr("*", "outer_sum / n_outer AS outer_mean")
+            .selectExpr("*", "try_divide(node_sum - outer_sum, n_node - n_outer) AS inner_mean")
             .where(f"abs(outer_mean - inner_mean) > {SAME_MEAN} * abs(outer_mean)")
             .selectExpr("*", "pow(outer_mean - inner_mean, 2) * n_outer * (n_node - n_outer) / n_node AS gain")
             .groupBy("node")

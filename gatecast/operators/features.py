@@ -34,7 +34,13 @@ class Featurizer:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, roles: Roles, *, drop_last: bool = True, norm: float | None = 1, no_mean: float | None = None
+        cls,
+        df: DataFrame,
+        roles: Roles,
+        *,
+        drop_last: bool = True,
+        norm: float | None = 1,
+        no_mean: float | None = None,
     ) -> "Featurizer":
         """Learn fill values and categories, reading each column of ``df`` once.
 

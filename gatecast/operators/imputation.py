@@ -53,7 +53,9 @@ def mean_fills(df: DataFrame, columns: Sequence[str], default: float | None = No
     return fills_from_means(df, dict(summarize(df, rows).collect()), default)
 
 
-def fills_from_means(df: DataFrame, means: Mapping[str, float | None], default: float | None = None) -> dict[str, float]:
+def fills_from_means(
+    df: DataFrame, means: Mapping[str, float | None], default: float | None = None
+) -> dict[str, float]:
     """The known means of some columns of ``df``, cut toward zero where a column holds whole numbers."""
     fills = {}
     for column, mean in means.items():

@@ -70,7 +70,9 @@ def test_the_plans_for_large_data_select_the_same_vectors(spark, awkward, set_li
 
 
 def test_only_a_column_that_is_too_large_to_broadcast_is_looked_up_by_shuffle(spark, tmp_path, set_limit):
-    records = [{"tail_num": str(i % 150), "origin": str(i % 3), "arr_delay": i % 150, "taxi_out": i} for i in range(900)]
+    records = [
+        {"tail_num": str(i % 150), "origin": str(i % 3), "arr_delay": i % 150, "taxi_out": i} for i in range(900)
+    ]
     data_dir = write_flights(tmp_path, records)
     set_limit(limits.BROADCAST_BYTES, 2000)
     selected = features.selected_vectors(spark, data_dir)
@@ -87,7 +89,8 @@ def test_the_exploration_delivers_the_filled_flights_and_shows_the_outliers(spar
 
 
 def test_a_backtest_skips_junk_months_and_fills_an_empty_column_with_zero(spark, tmp_path):
-    months = [("2007", "03", 4), ("2007", "3", 8), ("2008", "12", 9), ("2008", "13", 1), ("08", "1", 1), ("2009", "1", None)]
+    months = [("2007", "03", 4), ("2007", "3", 8), ("2008", "12", 9)]
+    months += [("2008", "13", 1), ("08", "1", 1), ("2009", "1", None)]
     records = [{"flight_year": y, "flight_month": m, "arr_delay": delay, "taxi_out": None} for y, m, delay in months]
     found = backtest_by_quarter(read_table(spark, write_flights(tmp_path, records), "flights"))
     assert_same_rows(found.collect(), [(2008, 4, 0, 2, 1, -3.0, 3.0, None)])
