@@ -1,6 +1,6 @@
 """The public wordings by which licences are recognized, by SPDX identifier.
 
-Each licence has its usual one-line notices and, where there is one, its standard header or grant.
+Each licence has its SPDX tag, its usual one-line notices and, where there is one, its standard header or grant.
 Pass ``scan_licenses`` a mapping with full licence texts, or further licences, to extend them.
 """
 
@@ -16,8 +16,9 @@ _BSD_GRANT = (
 )
 
 
-def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
+def _gnu(name: str, short: str, version: str, date: str) -> tuple[str, ...]:
     return (
+        f"GNU {name} Version {version}, {date}",
         f"Licensed under the GNU {name}, version {version}.",
         f"Licensed under the {short} v{version}.",
         f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
@@ -30,8 +31,8 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     return f"Licensed under CC {code} 4.0.", f"Licensed under a Creative Commons {name} 4.0 International License."
 
 
-TEMPLATES = {
-    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3"),
+_WORDINGS = {
+    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3", "19 November 2007"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Apache License Version 2.0, January 2004",
@@ -53,16 +54,16 @@ TEMPLATES = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication", "Licensed under CC0 1.0."),
-    "GPL-2.0": _gnu("General Public License", "GPL", "2"),
-    "GPL-3.0": _gnu("General Public License", "GPL", "3"),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication", "Licensed under CC0 1.0."),
+    "GPL-2.0": _gnu("General Public License", "GPL", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "GPL", "3", "29 June 2007"),
     "ISC": (
         "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3", "29 June 2007"),
     "MIT": (
         "MIT License",
         "Licensed under the MIT License.",
@@ -82,3 +83,5 @@ TEMPLATES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     ALL_RIGHTS_RESERVED: ("All rights reserved.",),
 }
+
+TEMPLATES = {name: (f"SPDX-License-Identifier: {name}", *wordings) for name, wordings in _WORDINGS.items()}

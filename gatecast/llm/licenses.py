@@ -22,7 +22,7 @@ UNRECOGNIZED = "NOASSERTION"
 LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 
 # A line with one of these is a legal line. A header is a run of them with at most three lines in between.
-LEGAL_WORDS = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "warrant")
+LEGAL_WORDS = ("cc0", "copyright", "licen", "permission", "public domain", "redistribut", "rights reserved", "warrant")
 LEGAL_LINE = f"(?=.*?(?:{'|'.join(LEGAL_WORDS)})).*+"
 HEADER = rf"(?md)^{LEGAL_LINE}(?:(?:\n.*+){{0,3}}?\n{LEGAL_LINE}){{0,100}}(?:\n.*+)?"
 
@@ -80,7 +80,8 @@ def scan_licenses(
 def _notices() -> Column:
     """The passages of a lower-cased text that may state a licence, or null if it has none.
 
-    They are its headers, their legal lines and the sentences of those, and the whole of a licence file.
+    They are its headers, each legal line alone, with the next line and by sentences, and the whole
+    of a licence file.
     """
     text = F.col("text")
     lines = F.regexp_extract_all(text, F.lit(f"(?md)^{LEGAL_LINE}"), 0)
@@ -88,6 +89,7 @@ def _notices() -> Column:
     passages = F.concat(
         F.regexp_extract_all(text, F.lit(HEADER), 0),
         lines,
+        F.regexp_extract_all(text, F.lit(rf"(?md)^(?=({LEGAL_LINE}\n.++))"), 1),
         F.filter(sentences, lambda sentence: sentence.rlike("|".join(LEGAL_WORDS))),
         F.array_compact(F.array(F.when(F.col("is_license_file"), text))),
     )

@@ -50,6 +50,7 @@ def test_notices_are_recognized_anywhere_in_a_text(spark):
     cases = {
         GPL_HEADER: "GPL-2.0",
         MIT_FILE: "MIT",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nSee the GNU Affero General Public License.": "GPL-3.0",
         f"{LONG_TEXT}\nReleased under the MIT License.": "MIT",
         f"{LONG_TEXT} This photo is licensed under CC BY-SA 4.0. It shows a mill.": "CC-BY-SA-4.0",
         "Copyright 2020 Nobody. All rights reserved.": ALL_RIGHTS_RESERVED,
