@@ -84,7 +84,8 @@ class PivotIndex:
     def _search_block(self, ids: np.ndarray, vectors: np.ndarray, k: int, path: str) -> None:
         """Search each query's own pivot first. Its k-th score there is the bar for all other pivots."""
         pivots, context = self.pivots, self.rows.sparkSession.sparkContext
-        broadcasts = []
+        # Chosen once, because machines that round differently could disagree on a tie.
+        homes, broadcasts = distances(vectors, pivots).argmin(axis=1), []
 
         def sweep(at_home: bool, bars: np.ndarray) -> DataFrame:
             shared = context.broadcast((ids, vectors, bars))
@@ -93,7 +94,6 @@ class PivotIndex:
             def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 query_ids, queries, query_bars = shared.value
                 board, to_pivots = Leaderboard(query_ids, queries, query_bars, k), distances(queries, pivots)
-                homes = to_pivots.argmin(axis=1)
                 for batch in batches:
                     batch = batch.sort_by([("pivot", "ascending"), ("distance", "ascending")])
                     for start, end in zip(*run_bounds(batch["pivot"].to_numpy()), strict=True):
