@@ -131,7 +131,7 @@ class ChatFormatter:
         )
 
     def _choose_windows(self, segments: DataFrame) -> DataFrame:
-        """One row per window, with its ``system`` turn and the ``span`` of turns in which ``first`` is the first new."""
+        """One row per window, with its ``system`` turn and its ``span`` of turns, which are new from ``first``."""
         room = f"({self.budget} - system_tokens)"
         earliest_history = f"""array_min(filter(
             sequence(greatest(t.no - {self.history_turns}, n_system), greatest(t.no, n_system)),

@@ -30,7 +30,7 @@ def plain_windows(turns, formatter):
             windows[-1][1].append(no)
             continue
         history = list(range(max(len(system), no - formatter.history_turns), no))
-        while history and (cost(history) > formatter.history_tokens or cost([*system, *history, no]) > formatter.budget):
+        while history and cost(history) > min(formatter.history_tokens, formatter.budget - cost([*system, no])):
             history.pop(0)
         windows.append((no, sorted({*system, *history, no})))
     for first, numbers in windows:
@@ -58,7 +58,8 @@ def test_windows_equal_those_of_a_plain_loop(spark, history_turns, segment_turns
     rows = [(conv_id, 10 * no, *turn) for conv_id, turns in conversations.items() for no, turn in enumerate(turns)]
     windows = formatter.format(local_table(spark, rng.sample(rows, len(rows)), f"{SCHEMA}, n int"), tokens="n")
     found = windows.select("conv_id", "first_turn", "n_repeated", "n_tokens", "text", loss_texts()).collect()
-    assert_same_rows(found, [(i, *row) for i, turns in conversations.items() for row in plain_windows(turns, formatter)])
+    expected = [(i, *row) for i, turns in conversations.items() for row in plain_windows(turns, formatter)]
+    assert_same_rows(found, expected)
 
 
 def test_odd_turns_are_read_back_exactly(spark, either_plan):

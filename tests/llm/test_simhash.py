@@ -51,7 +51,8 @@ def test_bit_slicing_finds_exactly_the_close_pairs_of_each_bucket(radius):
     fingerprints, ends = clustered_fingerprints(300, 5), np.repeat([1, 64, 129, 131, 300], [1, 63, 65, 2, 169])
     found = close_pairs(np.array(fingerprints, np.uint64), ends, radius)
     pairs = [(i, j) for i in range(300) for j in range(i + 1, ends[i])]
-    assert sorted(zip(*found)) == [(i, j) for i, j in pairs if (fingerprints[i] ^ fingerprints[j]).bit_count() <= radius]
+    close = [(i, j) for i, j in pairs if (fingerprints[i] ^ fingerprints[j]).bit_count() <= radius]
+    assert sorted(zip(*found)) == close
 
 
 def test_crowded_buckets_are_divided_without_losing_a_link(spark, tiny_batches):
