@@ -77,7 +77,10 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
 
 
 class Memo(dict):
-    """The results of a function of short strings. It starts afresh when it is full."""
+    """The results of a function of short strings.
+
+    When it is full it forgets its newest quarter, since a string that took long to turn up is rare.
+    """
 
     MAX_KEY_LENGTH = 64
 
@@ -89,6 +92,7 @@ class Memo(dict):
         value = self._function(key)
         if len(key) <= self.MAX_KEY_LENGTH:
             if len(self) >= self._max_entries:
-                self.clear()
+                for _ in range(self._max_entries // 4):
+                    self.popitem()
             self[key] = value
         return value

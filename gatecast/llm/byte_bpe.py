@@ -32,7 +32,7 @@ CLEAN_SEAM = regex.compile(r"(?<=\S)\s")
 
 # The leaves of the trees: texts that are split into matches, bytes that are merged, ids that are looked up.
 LEAF_CHARS = 4096
-LEAF_BYTES = 4
+LEAF_BYTES = 8
 LEAF_IDS = 1024
 
 ID_BYTES = 4
@@ -81,6 +81,17 @@ class ByteBpe:
 
         return F.arrow_udf(decode_batch, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's packed ``ids`` and the ``decoded`` bytes of those, for verifying what is stored."""
+        coder = self._coder
+
+        def round_trip_block(texts: list[bytes]) -> pa.Array:
+            encoded = [coder().encode(text.decode(errors="replace")) for text in texts]
+            decoded = [coder().decode(unpack(ids)) for ids in encoded]
+            return pa.StructArray.from_arrays([encoded, decoded], ["ids", "decoded"])
+
+        return map_texts(text, round_trip_block, "ids binary, decoded binary")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file with their ranks, which are also their ids."""

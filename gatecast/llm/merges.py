@@ -1,7 +1,11 @@
-"""The rule that defines byte-pair encoding, for the short strings that the tokenizers apply it to."""
+"""The rule that defines byte-pair encoding, for the strings that the tokenizers apply it to."""
 
 import heapq
 from collections.abc import Mapping
+from math import inf
+
+# Up to this length, scanning for the lowest rank is quicker than keeping a heap.
+SCANNED_LENGTH = 64
 
 
 def merge_pairs[S: (str, bytes)](string: S, ranks: Mapping[S, float]) -> tuple[S, ...]:
@@ -10,16 +14,33 @@ def merge_pairs[S: (str, bytes)](string: S, ranks: Mapping[S, float]) -> tuple[S
     The merges on the two sides of a boundary that is never crossed do not affect each other. So
     any run of the resulting tokens is also the encoding of its own text.
     """
-    size = len(string)
-    end_of = list(range(1, size + 1))
-    start_before = list(range(-1, size))
-    offers = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(string[i : i + 2])) is not None]
-    heapq.heapify(offers)
+    return tuple(_by_scan(string, ranks) if len(string) <= SCANNED_LENGTH else _by_heap(string, ranks))
+
+
+def _by_scan[S: (str, bytes)](string: S, ranks: Mapping[S, float]) -> list[S]:
+    tokens = [string[i : i + 1] for i in range(len(string))]
+    with_next = [ranks.get(string[i : i + 2], inf) for i in range(len(string) - 1)] + [inf]
+    while (lowest := min(with_next)) != inf:
+        i = with_next.index(lowest)
+        tokens[i] += tokens.pop(i + 1)
+        del with_next[i]
+        if i:
+            with_next[i - 1] = ranks.get(tokens[i - 1] + tokens[i], inf)
+        if i + 1 < len(tokens):
+            with_next[i] = ranks.get(tokens[i] + tokens[i + 1], inf)
+    return tokens
+
+
+def _by_heap[S: (str, bytes)](string: S, ranks: Mapping[S, float]) -> list[S]:
+    size, offers = len(string), []
+    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
 
     def offer(start: int, end: int) -> None:
         if (rank := ranks.get(string[start:end])) is not None:
             heapq.heappush(offers, (rank, start, end))
 
+    for start in range(size - 1):
+        offer(start, start + 2)
     while offers:
         _, start, end = heapq.heappop(offers)
         middle = end_of[start]
@@ -29,4 +50,4 @@ def merge_pairs[S: (str, bytes)](string: S, ranks: Mapping[S, float]) -> tuple[S
                 offer(start_before[start], end)
             if end < size:
                 offer(start, end_of[end])
-    return tuple([string[start:end] for start, end in enumerate(end_of) if end])
+    return [string[start:end] for start, end in enumerate(end_of) if end]
