@@ -16,7 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_temporary_paths: ContextVar[list | None] = ContextVar("temporary_paths", default=None)
+
+class _Scope:
+    """Holds the paths of the innermost ``temporary_tables`` block."""
+
+    def __init__(self):
+        self.paths: ContextVar[list | None] = ContextVar("temporary_paths", default=None)
+
+    def __reduce__(self):
+        # Code that travels with a task can refer to this module, and a context variable cannot be pickled.
+        return type(self), ()
+
+
+_SCOPE = _Scope()
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -30,7 +42,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach. It lasts until the application or ``temporary_tables`` ends."""
     run_folder = _make_run_folder(spark.sparkContext, _shared_folder(spark))
     path = f"{run_folder}/{label}-{uuid.uuid4().hex}"
-    if (temporary := _temporary_paths.get()) is not None:
+    if (temporary := _SCOPE.paths.get()) is not None:
         temporary.append(_resolve(spark.sparkContext, path))
     return path
 
@@ -39,11 +51,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def temporary_tables() -> Iterator[None]:
     """Free what is staged within a block or decorated function as soon as it ends. Its result must not read it."""
     made = []
-    outer = _temporary_paths.set(made)
+    outer = _SCOPE.paths.set(made)
     try:
         yield
     finally:
-        _temporary_paths.reset(outer)
+        _SCOPE.paths.reset(outer)
         for file_system, path in made:
             file_system.delete(path, True)
 
