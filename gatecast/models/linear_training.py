@@ -163,11 +163,12 @@ def _shifted(training: TrainingSet, selector: str, by: str, shifts: Mapping[int,
     table = local_table(training.spark, listed, "part long, shifts struct<label: double, slots: map<int, double>>")
     lookup = LookupTable(table, len(listed), payload_bytes=16 * sum(map(len, shifts.values())))
     slots = "sort_array(array_union(slots, map_keys(_shifts.slots)))"
+    values = f"transform({slots}, slot -> {value_in('slot')} - coalesce(_shifts.slots[slot], 0D))"
     rows = look_up(vectors.rows, {"_shifts": (f"bigint({by})", lookup)}).selectExpr(
         by,
         f"{quoted(training.label)} - _shifts.label AS label",
-        f"{slots} AS slots",
-        f"transform({slots}, slot -> {value_in('slot')} - coalesce(_shifts.slots[slot], 0D)) AS slot_values",
+        f"IF(size(_shifts.slots) = 0, slots, {slots}) AS slots",
+        f"IF(size(_shifts.slots) = 0, slot_values, {values}) AS slot_values",
     )
     return vectors.with_rows(rows)
 

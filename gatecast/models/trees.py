@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import number_array, struct
-from gatecast.operators.vectors import value_in
 from gatecast.sources.tables import local_table
 
 ROOT = 1
@@ -54,18 +53,19 @@ class TreeModel:
 
         # A leaf is its own left child and sends every row there, so all walks can take equally many steps.
         lefts = (places.get((tree_no, 2 * i), place) for (tree_no, i), place in places.items())
-        arrays = {
+        bound = {
+            "values": "map_from_arrays(slots, slot_values)",
             "roots": number_array((places[tree_no, ROOT] for tree_no in range(len(self.trees))), "INT"),
             "lefts": number_array(lefts, "INT"),
             "slots": number_array((node.slot or 0 for node in nodes.values()), "INT"),
             "thresholds": number_array(inf if node.slot is None else node.threshold for node in nodes.values()),
             "means": number_array(node.prediction for node in nodes.values()),
         }
-        step = f"_nodes.lefts[place] + int({value_in('_nodes.slots[place]')} > _nodes.thresholds[place])"
+        step = "_walk.lefts[place] + int(coalesce(_walk.values[_walk.slots[place]], 0D) > _walk.thresholds[place])"
         depth = max(i for _, i in nodes).bit_length() - 1
         leaf = f"aggregate(array_repeat(0, {depth}), root, (place, level) -> {step})"
-        total = f"aggregate(_nodes.roots, 0D, (total, root) -> total + _nodes.means[{leaf}])"
-        return F.expr(f"transform(array({struct(arrays)}), _nodes -> {total})[0] / {len(self.trees)}")
+        total = f"aggregate(_walk.roots, 0D, (total, root) -> total + _walk.means[{leaf}])"
+        return F.expr(f"transform(array({struct(bound)}), _walk -> {total})[0] / {len(self.trees)}")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per node."""
