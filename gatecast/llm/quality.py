@@ -89,14 +89,15 @@ class QualityModel:
 
     def verdict(self, text: Column | str, wanted: float) -> Column:
         """A struct of ``expected_grade``, ``tail_probability`` and ``keep`` for a whole text."""
+        grades, thresholds, weights = self.grades, self.thresholds, self.weights
 
         def judge_block(texts: list[bytes]) -> pa.Array:
             rows = map(text_features, texts)
-            scores = np.array([self.weights[slots] @ values if len(slots) else -np.inf for slots, values in rows])
-            if len(self.grades):
-                at_least = np.column_stack([np.ones(len(scores)), sigmoid(scores[:, None] - self.thresholds)])
-                expected = at_least @ np.diff(self.grades, prepend=0)
-                tail = at_least[:, self.grades >= wanted].max(axis=1, initial=0)
+            scores = np.array([weights[slots] @ values if len(slots) else -np.inf for slots, values in rows])
+            if len(grades):
+                at_least = np.column_stack([np.ones(len(scores)), sigmoid(scores[:, None] - thresholds)])
+                expected = at_least @ np.diff(grades, prepend=0)
+                tail = at_least[:, grades >= wanted].max(axis=1, initial=0)
             else:
                 expected, tail = pa.nulls(len(scores), pa.float64()), np.ones(len(scores))
             keep = (tail >= 0.5) & np.isfinite(scores)

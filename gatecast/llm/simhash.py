@@ -6,9 +6,9 @@ A crowded bucket is divided again by the same rule on its remaining bits, so no
 task gets a large group. Within buckets, distances are counted on bit planes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import repeat
 
 import numpy as np
@@ -72,12 +72,7 @@ class SimHash:
 
     def fingerprint(self, text: Column | str) -> Column:
         """The 64 bits of a whole text, as a signed number."""
-
-        def fingerprint_block(texts: list[bytes]) -> pa.Array:
-            majorities = np.array([self._majority_bits(text) for text in texts])
-            return pa.array(np.packbits(majorities, bitorder="little").view("<i8"))
-
-        return map_texts(text, fingerprint_block, "long")
+        return map_texts(text, partial(_fingerprints, shingle_words=self.shingle_words, seed=self.seed), "long")
 
     def with_leaders(self, members: DataFrame) -> DataFrame:
         """To ``member, fingerprint``, add ``leader``: the smallest member with a connected fingerprint."""
@@ -91,7 +86,7 @@ class SimHash:
             .repartition("mask", "shared_bits")
             .sortWithinPartitions("mask", "shared_bits")
             .withColumn("node", F.xxhash64("fingerprint"))
-            .mapInArrow(self._link_buckets, LINK_SCHEMA)
+            .mapInArrow(partial(_link_buckets, radius=self.radius), LINK_SCHEMA)
         )
         labelled = distinct.join(component_labels(links), "node", "left").where("label IS NOT NULL OR n_rows > 1")
         grouped = stage(labelled.selectExpr("fingerprint", "first", "coalesce(label, node) AS label"), "grouped")
@@ -100,25 +95,6 @@ class SimHash:
         led = look_up(members, {"leader": ("fingerprint", LookupTable.measure(stage(leaders, "leaders")))})
         return led.selectExpr("member", "fingerprint", "coalesce(leader, member) AS leader")
 
-    def _majority_bits(self, text: bytes) -> np.ndarray:
-        votes, n_shingles = np.zeros(BITS, np.int64), 0
-        for shingles in self._shingles(text):
-            hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(self.seed)), np.uint64)
-            votes += bits_of(hashes).sum(axis=0, dtype=np.uint32)
-            n_shingles += len(hashes)
-        return 2 * votes > n_shingles
-
-    def _shingles(self, text: bytes) -> Iterator[Iterator[tuple[bytes, ...]]]:
-        """The shingles of a text, a block at a time."""
-        overlap, n_words = [], 0
-        for block in text_blocks(text):
-            words = overlap + block.lower().split()
-            n_words += len(words) - len(overlap)
-            yield zip(*(words[skip:] for skip in range(self.shingle_words)), strict=False)
-            overlap = words[max(0, len(words) - self.shingle_words + 1) :]
-        if 0 < n_words < self.shingle_words:
-            yield iter([tuple(overlap)])
-
     def _buckets(self, fingerprints: DataFrame) -> DataFrame:
         """``fingerprint, mask, shared_bits``: small buckets, such that any two close fingerprints share one.
 
@@ -142,12 +118,35 @@ class SimHash:
         free = np.array([bit for bit in range(BITS) if not mask >> bit & 1], int)
         return [mask | sum(1 << bit for bit in part.tolist()) for part in np.array_split(free, self.radius + 1)]
 
-    def _link_buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_runs(batches, ["mask", "shared_bits"]):
-            starts, ends = run_bounds(rows["mask"].to_numpy(), rows["shared_bits"].to_numpy())
-            fingerprints, nodes = rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy()
-            first, second = close_pairs(fingerprints, np.repeat(ends, ends - starts), self.radius)
-            yield as_stars(nodes[first], nodes[second])
+
+def _fingerprints(texts: list[bytes], shingle_words: int, seed: int) -> pa.Array:
+    votes, n_shingles = np.zeros((len(texts), BITS), np.int64), np.zeros((len(texts), 1), np.int64)
+    for row, text in enumerate(texts):
+        for shingles in _shingles(text, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(seed)), np.uint64)
+            votes[row] += bits_of(hashes).sum(axis=0, dtype=np.uint32)
+            n_shingles[row] += len(hashes)
+    return pa.array(np.packbits(2 * votes > n_shingles, bitorder="little").view("<i8"))
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles of a text, a block at a time."""
+    overlap, n_words = [], 0
+    for block in text_blocks(text):
+        words = overlap + block.lower().split()
+        n_words += len(words) - len(overlap)
+        yield zip(*(words[skip:] for skip in range(size)), strict=False)
+        overlap = words[max(0, len(words) - size + 1) :]
+    if 0 < n_words < size:
+        yield [overlap]
+
+
+def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    for rows in whole_runs(batches, ["mask", "shared_bits"]):
+        starts, ends = run_bounds(rows["mask"].to_numpy(), rows["shared_bits"].to_numpy())
+        fingerprints, nodes = rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy()
+        first, second = close_pairs(fingerprints, np.repeat(ends, ends - starts), radius)
+        yield as_stars(nodes[first], nodes[second])
 
 
 def _long(bits: int) -> str:

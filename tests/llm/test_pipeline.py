@@ -1,13 +1,27 @@
 """The corpus pipeline removes what it should and packs all the rest."""
 
+import pickle
+import subprocess
+import sys
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
+from gatecast.llm import queries
 from gatecast.plans.staging import stage
 from gatecast.sources.tables import read_table
 
 FILTERS = corpus_pipeline.STAGES[:-1]
 
+# Loads tasks as a worker would that cannot import the library. Broadcast values are left out.
+BARE_WORKER = """
+import pickle, sys, pyspark.core.broadcast
+sys.modules["gatecast"], pyspark.core.broadcast._from_id = None, str
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
+
 
 def test_every_stage_takes_effect_and_the_survivors_are_packed(spark, medium_data):
     docs = read_table(spark, medium_data, "documents")
@@ -32,3 +46,12 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, small_data, odd_docs,
     if (name, function) in FILTERS:
         assert result.dtypes == odd_docs.dtypes
     assert function(spark, stage(odd_docs.limit(0), "empty"), small_data).collect() == []
+
+
+def test_tasks_need_no_installation_of_the_library(spark, small_data, monkeypatch):
+    sent, dumps = [], CloudPickleSerializer.dumps
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda self, task: sent.append(dumps(self, task)) or sent[-1])
+    for job in (corpus_pipeline.run, queries.bpe_round_trip, queries.nearest_vectors):
+        job(spark, small_data)
+    assert sent
+    subprocess.run([sys.executable, "-c", BARE_WORKER], input=pickle.dumps(sent), check=True)
