@@ -3,14 +3,17 @@
 import pickle
 import subprocess
 import sys
+from statistics import fmean
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gatecast.llm import queries
 from gatecast.plans.staging import stage
 from gatecast.sources.tables import read_table
+from tests.llm.test_simhash import plain_fingerprint, plain_leaders
 
 FILTERS = corpus_pipeline.STAGES[:-1]
 
@@ -23,21 +26,28 @@ for task in pickle.load(sys.stdin.buffer):
 """
 
 
-def test_every_stage_takes_effect_and_the_survivors_are_packed(spark, medium_data):
-    docs = read_table(spark, medium_data, "documents")
-    labels = {row.doc_id: row for row in read_table(spark, medium_data, "labels").collect()}
-    rows, dropped = set(docs.collect()), {}
+def test_every_stage_takes_effect_and_the_survivors_are_packed(spark, medium_data, tmp_path):
+    given, data_dir = read_table(spark, medium_data, "documents"), str(tmp_path)
+    # Made up for the test: copies that differ only by a space, so that there are near copies for certain.
+    spaced = given.where("doc_id < 20").withColumns({"doc_id": given.doc_id + 10**6, "text": F.expr("text || ' '")})
+    given.union(spaced).write.parquet(f"{data_dir}/documents.parquet")
+    (tmp_path / "labels.parquet").symlink_to(f"{medium_data}/labels.parquet")
+
+    docs = read_table(spark, data_dir, "documents")
+    kept = [set(docs.collect())]
     for name, function in FILTERS:
-        docs = stage(function(spark, docs, medium_data), name)
-        kept = set(docs.collect())
-        assert kept < rows
-        rows, dropped[name] = kept, [labels[row.doc_id] for row in rows - kept if row.doc_id in labels]
-
-    assert sum(label.quality for label in dropped["quality"]) <= 0.05 * len(dropped["quality"])
-    assert sum(label.toxic for label in dropped["toxicity"]) >= 0.9 * len(dropped["toxicity"])
-    assert len({row.text for row in rows}) == len(rows)
-    packed = corpus_pipeline.run(spark, medium_data).collect()
-    assert {row.doc_id for row in packed} == {row.doc_id for row in rows}
+        docs = stage(function(spark, docs, data_dir), name)
+        kept.append(set(docs.collect()))
+    raw, good, clean, distinct, unique = kept
+    assert raw > good > clean > distinct > unique
+
+    labels = {row.doc_id: row for row in read_table(spark, data_dir, "labels").collect()}
+    assert fmean(labels[row.doc_id].quality for row in raw - good if row.doc_id in labels) <= 0.05
+    assert fmean(labels[row.doc_id].toxic for row in good - clean if row.doc_id in labels) >= 0.9
+    assert distinct == set({row.text: row for row in sorted(clean)}.values())
+    in_order = sorted(distinct)
+    assert unique == {in_order[no] for no in plain_leaders([plain_fingerprint(row.text) for row in in_order], 2)}
+    assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == {row.doc_id for row in unique}
 
 
 @pytest.mark.parametrize(("name", "function"), corpus_pipeline.STAGES)
