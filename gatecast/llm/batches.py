@@ -24,13 +24,16 @@ def map_texts(text: Column | str, function: Callable[[list[bytes]], pa.Array], r
     """A column computed by ``function``, which gets blocks of whole UTF-8 texts and returns a value for each."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        block_no = np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES
-        blocks = zip(*run_bounds(block_no), strict=True)
-        return pa.concat_arrays([function(texts[start:end].to_pylist()) for start, end in blocks])
+        return pa.concat_arrays([function(texts[rows].to_pylist()) for rows in row_blocks(texts)])
 
     return F.arrow_udf(apply, return_type)(utf8(text))
 
 
+def row_blocks(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive ranges of rows that hold about a block of text each, or one longer text."""
+    return map(slice, *run_bounds(np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES))
+
+
 def text_blocks(text: bytes) -> Iterator[bytes]:
     """A text in consecutive blocks that are cut before white space, so that no word is divided."""
     start = 0
@@ -84,7 +87,7 @@ class Memo(dict):
 
     MAX_KEY_LENGTH = 64
 
-    def __init__(self, function: Callable, max_entries: int = 2**18):
+    def __init__(self, function: Callable, max_entries: int = 2**17):
         self._function = function
         self._max_entries = max_entries
 

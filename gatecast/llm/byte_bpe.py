@@ -12,16 +12,16 @@ outside can change.
 
 import base64
 import struct
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.llm.batches import Memo, map_texts, per_worker
+from gatecast.llm.batches import Memo, map_texts, per_worker, row_blocks, utf8
 from gatecast.llm.merges import merge_pairs
 
 # The split pattern of the 50k byte-level vocabularies. No token spans two of its matches.
@@ -39,9 +39,9 @@ ID_BYTES = 4
 
 
 class ByteBpe:
-    """Column functions that encode and decode as the tiktoken library does, without special tokens.
+    """Encodes and decodes as the tiktoken library does, without special tokens.
 
-    They shuffle nothing, and every row is independent of the others. A null text is encoded as an
+    Nothing is shuffled, and every row is independent of the others. A null text is encoded as an
     empty one, and bytes that are not UTF-8 as U+FFFD. Null ids decode to no bytes, and an id
     outside the vocabulary is an error.
 
@@ -81,16 +81,21 @@ class ByteBpe:
 
         return F.arrow_udf(decode_batch, "binary")(ids)
 
-    def round_trip(self, text: Column | str) -> Column:
-        """A struct of a text's packed ``ids`` and the ``decoded`` bytes of those, for verifying what is stored."""
-        coder = self._coder
+    def round_trip(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """``id_column, ids, decoded`` for every row: its packed ids, and what those decode to, for verifying them.
 
-        def round_trip_block(texts: list[bytes]) -> pa.Array:
-            encoded = [coder().encode(text.decode(errors="replace")) for text in texts]
-            decoded = [coder().decode(unpack(ids)) for ids in encoded]
-            return pa.StructArray.from_arrays([encoded, decoded], ["ids", "decoded"])
+        The result is several times the size of the texts, so it leaves Python a block at a time.
+        """
+        coder, texts = self._coder, docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch[rows] for batch in batches for rows in row_blocks(batch["text"])):
+                encoded = [coder().encode(text.decode(errors="replace")) for text in block["text"].to_pylist()]
+                decoded = [coder().decode(unpack(ids)) for ids in encoded]
+                yield pa.record_batch({"id": block["id"], "ids": encoded, "decoded": decoded})
 
-        return map_texts(text, round_trip_block, "ids binary, decoded binary")
+        schema = texts.selectExpr("id", "text AS ids", "text AS decoded").schema
+        return texts.mapInArrow(code, schema).withColumnRenamed("id", id_column)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

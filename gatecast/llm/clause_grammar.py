@@ -142,7 +142,7 @@ class ClauseReader:
     def __init__(self, insults: Mapping[str, float]):
         self._insults = insults
         self._cues = {word: symbol for symbol, words in CUES.items() for word in words.split(" ")}
-        self._symbols = Memo(self._symbol_of)
+        self._symbols = Memo(self._symbol_of, max_entries=2**18)
         self._arcs = reduce(Transducer.then, GRAMMAR).to_table()
 
     def read(self, text: bytes) -> Reading:

@@ -90,12 +90,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document to byte-level BPE ids, decode them again, and digest both."""
     bpe = ByteBpe.from_file(spark, _vocabulary(BYTE_VOCABULARY, tokenizer_dir))
-    coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip("text").alias("coded"))
-    return coded.selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        f"length(coded.ids) DIV {ID_BYTES} AS n_tokens",
-        "sha2(coded.ids, 256) AS ids_sha256",
-        "sha2(coded.decoded, 256) AS decoded_sha256",
+        f"length(ids) DIV {ID_BYTES} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

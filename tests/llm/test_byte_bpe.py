@@ -74,6 +74,13 @@ def test_odd_rows_survive_a_round_trip(spark, ranks, library, odd_docs, packed):
     assert spark.sql("SELECT binary(NULL) AS ids").select(bpe.decode("ids")).first()[0] == b""
 
 
+def test_a_round_trip_in_one_pass_takes_odd_rows_and_empty_tables(spark, ranks, coder, odd_docs):
+    bpe = ByteBpe(spark, ranks)
+    expected = [(doc_id, coder.encode(text or ""), (text or "").encode()) for doc_id, text in ODD_DOCUMENTS]
+    assert_same_rows(bpe.round_trip(odd_docs).collect(), expected)
+    assert bpe.round_trip(odd_docs.limit(0)).collect() == []
+
+
 def test_the_job_digests_every_document_without_a_shuffle(spark, small_data, small_texts, library):
     def expected(doc_id, text):
         ids = library.encode_ordinary(text)
