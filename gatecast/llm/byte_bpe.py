@@ -12,12 +12,14 @@ outside can change.
 
 import base64
 import struct
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ LEAF_IDS = 1024
 
 ID_BYTES = 4
 
+# Neither a letter, a digit, white space nor an apostrophe, so it is split like an unassigned character.
+STAND_IN = "\ufffd"
+
+ASCII = bytes(range(128))
+
 
 class ByteBpe:
     """Encodes and decodes as the tiktoken library does, without special tokens.
@@ -50,7 +57,7 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
-        self._coder = per_worker(spark, TreeCoder, dict(ranks))
+        self._coder = per_worker(spark, TreeCoder, dict(ranks), newer_characters())
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "ByteBpe":
@@ -104,13 +111,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def newer_characters() -> str:
+    """The letters and digits that the ``regex`` package knows, but that are newer than tiktoken's Unicode tables."""
+    pattern = r"[\p{L}\p{N}]"
+    known = regex.findall(pattern, "".join(map(chr, range(sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("letters", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return "".join(sorted(set(known).difference(probe.decode(probe.encode_ordinary("".join(known))))))
+
+
 class TreeCoder:
     """Reduces one text or one list of ids. Small subtrees recur, so their results are remembered.
 
-    Encodings are held as packed ids, which take a fraction of the memory of tuples.
+    Encodings are held as packed ids, which take a fraction of the memory of tuples. The
+    ``unassigned`` characters count as neither letters nor digits when a text is split.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], unassigned: str = ""):
+        self._unassigned = frozenset(unassigned)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._packed = {token: rank.to_bytes(ID_BYTES, "little") for token, rank in ranks.items()}
         self._merged = Memo(lambda string: b"".join(map(self._packed.__getitem__, merge_pairs(string, ranks))))
@@ -122,7 +140,7 @@ class TreeCoder:
         """The packed ids of a text."""
         if len(text) > LEAF_CHARS and (seam := CLEAN_SEAM.search(text, len(text) // 2)):
             return self.encode(text[: seam.start()]) + self.encode(text[seam.start() :])
-        return b"".join(map(self._matches.__getitem__, SPLIT_PATTERN.findall(text, concurrent=False)))
+        return b"".join(map(self._matches.__getitem__, self._split(text)))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of some ids, concatenated up the tree."""
@@ -153,6 +171,12 @@ class TreeCoder:
             reach_right *= 1 if right_holds else 2
         return left + right
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._unassigned.isdisjoint(text.encode().translate(None, ASCII).decode()):
+            return SPLIT_PATTERN.findall(text, concurrent=False)
+        masked = "".join(STAND_IN if character in self._unassigned else character for character in text)
+        return [text[match.start() : match.end()] for match in SPLIT_PATTERN.finditer(masked)]
+
     def _encode_match(self, match: str) -> bytes:
         string = match.encode()
         return self._packed.get(string) or self.reduce(string)

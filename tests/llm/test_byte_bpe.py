@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gatecast.llm import queries
-from gatecast.llm.byte_bpe import ByteBpe, TreeCoder, read_ranks, unpack
+from gatecast.llm.byte_bpe import ByteBpe, TreeCoder, newer_characters, read_ranks, unpack
 from gatecast.llm.merges import merge_pairs
 from tests.llm.corpus import ODD_DOCUMENTS
 from tests.support import assert_same_rows, plan_of
@@ -29,17 +29,23 @@ def library(ranks):
 
 @pytest.fixture(scope="module")
 def coder(ranks):
-    return TreeCoder(ranks)
+    return TreeCoder(ranks, newer_characters())
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(st.characters(max_codepoint=0x5FF, codec="utf-8")) | st.text("ab 's\n\t\x1c\x85.0é漢", max_size=80))
+@given(st.text(st.characters(codec="utf-8")) | st.text("ab 's\n\t\x1c\x85.0é漢", max_size=80))
 def test_any_text_is_encoded_as_by_the_library(coder, library, text):
     ids = unpack(coder.encode(text))
     assert list(ids) == library.encode_ordinary(text)
     assert coder.decode(ids) == text.encode()
 
 
+def test_recently_assigned_characters_are_split_as_by_the_library(coder, library):
+    recent_blocks = [*range(0x10940, 0x10960), *range(0x11DB0, 0x11DF0), *range(0x323B0, 0x33480, 50)]
+    text = "".join(f"é{chr(point)}'s 1{chr(point)}!! " for point in recent_blocks)
+    assert list(unpack(coder.encode(text))) == library.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("unit", ["a", " ", "ha", "abc", "=-", "0", "漢", "\n ", "it's  so\n\n"])
 def test_long_runs_are_joined_without_a_seam(coder, library, unit):
     text = "x" + unit * 5001
