@@ -21,10 +21,10 @@ UNRECOGNIZED = "NOASSERTION"
 
 LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 
-# A line with one of these is a legal line. A header is a run of them with at most three lines in between.
+# A line with one of these is a legal line. A header is a run of them with at most five lines in between.
 LEGAL_WORDS = ("cc0", "copyright", "licen", "permission", "public domain", "redistribut", "rights reserved", "warrant")
 LEGAL_LINE = f"(?=.*?(?:{'|'.join(LEGAL_WORDS)})).*+"
-HEADER = rf"(?md)^{LEGAL_LINE}(?:(?:\n.*+){{0,3}}?\n{LEGAL_LINE}){{0,100}}(?:\n.*+)?"
+HEADER = rf"(?md)^{LEGAL_LINE}(?:(?:\n.*+){{0,5}}?\n{LEGAL_LINE}){{0,100}}(?:\n.*+)?"
 
 WORD = r"[\p{L}\p{N}]++(?:\.\d++)?"
 

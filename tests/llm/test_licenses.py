@@ -40,6 +40,23 @@ FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
 AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
 LIABILITY."""
 
+BSD_HEADER = """Copyright (c) The Regents of Nowhere.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+
+THIRD_CLAUSE = """3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+
 
 def scan(spark, files, **options):
     table = local_table(spark, [(no, *file) for no, file in enumerate(files)], SCHEMA)
@@ -50,6 +67,8 @@ def test_notices_are_recognized_anywhere_in_a_text(spark):
     cases = {
         GPL_HEADER: "GPL-2.0",
         MIT_FILE: "MIT",
+        BSD_HEADER: "BSD-2-Clause",
+        BSD_HEADER + THIRD_CLAUSE: "BSD-3-Clause",
         "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nSee the GNU Affero General Public License.": "GPL-3.0",
         f"{LONG_TEXT}\nReleased under the MIT License.": "MIT",
         f"{LONG_TEXT} This photo is licensed under CC BY-SA 4.0. It shows a mill.": "CC-BY-SA-4.0",
