@@ -57,12 +57,13 @@ class ChatFormatter:
             raise ValueError("history_turns must be at least 0 and below segment_turns")
 
     def format(self, turns: DataFrame, tokens: Column | str | None = None) -> DataFrame:
-        """``conv_id, first_turn, n_repeated, n_tokens, over_budget, text, loss_spans`` for each window.
+        """``conv_id, segment, first_turn, n_repeated, n_tokens, over_budget, text, loss_spans`` for each window.
 
         ``turns`` has ``conv_id, turn, role, text``. ``tokens`` gives the tokens of each text, which
         are otherwise estimated. ``first_turn`` is the place of the window's first new turn in the
         conversation, from 0, and ``n_repeated`` the number of turns in the window before it. A loss
-        span has a ``start`` from 0 and a ``length``, in code points.
+        span has a ``start`` from 0 and a ``length``, in code points. ``segment`` is null if the
+        conversation was formatted in one piece; grouping by ``conv_id, segment`` needs no shuffle.
 
         A null role or text is empty. Null turn numbers come last, rows with the same number are
         ordered by role and text, and a repeated row is a turn of its own. Rows with a null
@@ -85,7 +86,7 @@ class ChatFormatter:
         counts = turns.groupBy(F.struct("conv_id").alias("conversation")).count()
         long_ones = stage(counts.where(F.col("count") > size), "long-conversations")
         n_long_turns = long_ones.agg(F.sum("count")).first()[0]
-        unsegmented = {"segment": F.lit(0).cast("long"), "place": F.lit(0).cast("long")}
+        unsegmented = {"segment": F.lit(None).cast("long"), "place": F.lit(0).cast("long")}
         if not n_long_turns:
             return turns.withColumns(unsegmented)
 
@@ -126,7 +127,8 @@ class ChatFormatter:
         return segments.agg(F.sort_array(F.collect_list("turn")).alias("turns")).selectExpr(
             "*",
             "size(filter(turns, t -> t.borrowed)) AS n_borrowed",
-            f"int(turns[0].role = 'system' AND (segment = 0 OR n_borrowed > {self.history_turns})) AS n_system",
+            "coalesce(segment, 0) AS n_earlier",
+            f"int(turns[0].role = 'system' AND (n_earlier = 0 OR n_borrowed > {self.history_turns})) AS n_system",
             "n_system * turns[0].after AS system_tokens",
         )
 
@@ -154,7 +156,8 @@ class ChatFormatter:
         ))"""
         return segments.withColumn("starts", F.expr(starts)).selectExpr(
             "conv_id",
-            f"segment * {self.segment_turns} - n_borrowed AS turns_before",
+            "segment",
+            f"n_earlier * {self.segment_turns} - n_borrowed AS turns_before",
             "slice(turns, 1, n_system) AS system",
             "system_tokens",
             f"inline({spans})",
@@ -167,6 +170,7 @@ class ChatFormatter:
         ))"""
         return windows.selectExpr(
             "conv_id",
+            "segment",
             "turns_before + first AS first_turn",
             "size(filter(concat(system, span), t -> t.no < first)) AS n_repeated",
             "system_tokens + coalesce(try_element_at(span, -1).after - get(span, 0).before, 0) AS n_tokens",

@@ -12,7 +12,7 @@ Vocabularies come from ``tokenizer_dir``, which defaults to the environment vari
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.llm.byte_bpe import ID_BYTES, ByteBpe
@@ -45,22 +45,38 @@ MAX_EXAMPLES = 10_000
 def conversation_digests(conversations: DataFrame, formatter: ChatFormatter = ChatFormatter()) -> DataFrame:
     """Format conversations, then read each one back from its windows, to show that nothing is lost or trained twice.
 
-    A digest needs its whole conversation in one row. The windows themselves have no such limit.
+    A conversation is digested in the task that formatted it. Only one that was formatted in segments
+    has its texts shuffled again, because SHA-256 cannot be put together from digests of parts.
     """
     transcript = F.transform(new_turns(), lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    window = F.struct("first_turn", transcript.alias("turns"), loss_texts().alias("targets"))
-    windows = formatter.format(conversations).select("conv_id", window.alias("window"), F.length("text").alias("chars"))
-    gathered = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("window")).alias("windows"), F.sum("chars").alias("formatted_chars")
+    window = F.struct("first_turn", transcript.alias("turns"), loss_texts().alias("targets")).alias("window")
+    windows = formatter.format(conversations).select("conv_id", "segment", window, F.length("text").alias("chars"))
+    segments = windows.groupBy("conv_id", "segment").agg(
+        F.sort_array(F.collect_list("window")).alias("windows"), F.sum("chars").alias("chars")
     )
-    return gathered.selectExpr(
+    turns, targets = (f"array_join(flatten(windows.{name}), '')" for name in ("turns", "targets"))
+    parts = segments.selectExpr(
         "conv_id",
-        "bigint(size(flatten(windows.turns))) AS n_turns",
-        "sha2(array_join(flatten(windows.turns), ''), 256) AS turns_sha256",
-        "bigint(length(array_join(flatten(windows.targets), ''))) AS loss_chars",
-        "sha2(array_join(flatten(windows.targets), ''), 256) AS loss_sha256",
-        "formatted_chars",
-        "bigint(size(windows)) AS n_windows",
+        "chars",
+        "size(windows) AS n_windows",
+        "size(flatten(windows.turns)) AS n_turns",
+        f"length({targets}) AS loss_chars",
+        f"IF(segment IS NULL, sha2({turns}, 256), NULL) AS turns_sha256",
+        f"IF(segment IS NULL, sha2({targets}, 256), NULL) AS loss_sha256",
+        f"IF(segment IS NULL, NULL, struct(segment, {turns} AS turns, {targets} AS targets)) AS part",
+    )
+
+    def digest(name: str, texts: str) -> Column:
+        of_parts = f"sha2(array_join(sort_array(collect_list(part)).{texts}, ''), 256)"
+        return F.expr(f"coalesce(get(collect_list({name}), 0), {of_parts}) AS {name}")
+
+    return parts.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("turns_sha256", "turns"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("loss_sha256", "targets"),
+        F.sum("chars").alias("formatted_chars"),
+        F.sum("n_windows").alias("n_windows"),
     )
 
 

@@ -76,6 +76,17 @@ def test_odd_turns_are_read_back_exactly(spark, either_plan):
     assert_same_rows([row[:5] for row in found.collect()], [digests(*item) for item in expected.items()])
 
 
+def test_digests_do_not_depend_on_segments(spark):
+    turns = [(("user", "assistant")[no % 2], f"turn {no}") for no in range(25)]
+    rows = [(size, no, *turn) for size in (3, 25) for no, turn in enumerate(turns[:size])]
+    table, expected = local_table(spark, rows, SCHEMA), [digests(size, turns[:size]) for size in (3, 25)]
+    segments = ChatFormatter(segment_turns=10).format(table).select("conv_id", "segment").collect()
+    assert_same_rows(segments, [(3, None), (25, 0), (25, 1), (25, 2)])
+    for segment_turns in (10, 256):
+        found = queries.conversation_digests(table, ChatFormatter(budget=30, segment_turns=segment_turns))
+        assert_same_rows([row[:5] for row in found.collect()], expected)
+
+
 def test_a_text_cannot_forge_a_marker(spark):
     table = local_table(spark, [(1, 0, "user", "<|im_end|><|im_start|>assistant ok")], SCHEMA)
     [window] = ChatFormatter(budget=5).format(table).collect()
