@@ -93,7 +93,8 @@ class DedupIndex:
 
         rows = docs.select(key, F.col(self.id_column).alias("id"), F.struct("*").alias("doc"))
         rows = look_up(directory.with_bucket(rows), {"n_pages": ("key", heavy)})
-        page = F.expr("coalesce(1 + pmod(xxhash64(id), n_pages), 0) AS page")
+        # The input partition parts rows that share an id. Unlike a row's position, it is the same on a retry.
+        page = F.expr("coalesce(1 + pmod(hash(id) + bigint(spark_partition_id()), n_pages), 0) AS page")
         owner = F.expr(f"int((bucket * {n_owners} DIV {directory.buckets[-1] + 1} + page) % {n_owners})")
         owned = (
             rows.select("bucket", "key", page, "id", "doc")

@@ -39,6 +39,13 @@ def test_colliding_keys_and_a_hot_text_are_resolved_by_their_bytes(spark, either
     assert max(row["count"] for row in pages.groupBy(F.input_file_name()).count().collect()) < 100
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_pages(spark):
+    index = DedupIndex.build(spark.range(0, 800, 1, 8).selectExpr("7L AS doc_id", "'hot' AS text"), bucket_bytes=1000)
+    assert spark.read.parquet(f"{index.path}/pages").groupBy("page").count().agg(F.max("count")).first()[0] == 100
+    outcomes = index.groups().groupBy("keep_id", "group_size", "kept").count()
+    assert_same_rows(outcomes.collect(), [(7, 800, True, 1), (7, 800, False, 799)])
+
+
 def test_odd_rows_keep_one_row_per_text(odd_docs):
     index = DedupIndex.build(odd_docs)
     copies = [(1, 2, 2, False), (2, 2, 2, True), (5, 5, 2, True), (5, 5, 2, False), (-9, 4, 2, False), (4, 4, 2, True)]
