@@ -43,20 +43,27 @@ def pack(
     dealt by hash into shards of about ``shard_pieces``, which are packed independently.
 
     A document whose length is zero or null gets one empty piece without a sequence. Repeated rows
-    and rows with a null id are packed like all others. Ties go to the smaller id.
+    and rows with a null id are packed like all others: equal rows travel as counted lots, each to
+    another shard, so no shard outgrows its task. Ties go to the smaller id.
     """
     longest = max(costs)
     docs = lengths.select(F.col(id_column).alias("id"), F.greatest(length_column, F.lit(0)).cast("long").alias("size"))
+    docs = docs.groupBy("id", "size").count()
     pieces = docs.selectExpr("*", f"explode(sequence(0, int((size - 1) DIV {longest} * sign(size)))) AS piece_no")
-    pieces = pieces.selectExpr("id", "piece_no", f"piece_no * {longest}L AS token_start", "size")
+    pieces = pieces.selectExpr("id", "piece_no", f"piece_no * {longest}L AS token_start", "size", "count")
     pieces = stage(pieces.withColumn("size", F.least(F.expr("size - token_start"), F.lit(longest))), "pieces")
 
-    n_shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    pieces = pieces.withColumn("shard", F.expr(f"pmod(xxhash64(id, piece_no, size), {n_shards})"))
-    schema = pieces.selectExpr("*", "0L AS sequence_id", "0L AS capacity", "0L AS offset").schema.toNullable()
+    n_shards = math.ceil((pieces.agg(F.sum("count")).first()[0] or 1) / shard_pieces)
+    lots = pieces.selectExpr("*", f"explode(sequence(0, (count - 1) DIV {shard_pieces})) AS lot_no").selectExpr(
+        "* EXCEPT (count, lot_no)",
+        f"least(count - lot_no * {shard_pieces}, {shard_pieces}) AS copies",
+        f"(pmod(xxhash64(id, piece_no, size), {n_shards}) + lot_no) % {n_shards} AS shard",
+    )
+    placed = lots.selectExpr("* EXCEPT (copies)", "0L AS sequence_id", "0L AS capacity", "0L AS offset")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("size", "descending"), ("id", "ascending"), ("piece_no", "ascending")])
+        shard = shard.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy())).drop_columns("copies")
         sizes = shard["size"].to_numpy()
         sequences, capacities, offsets = best_fit(sizes, costs)
         sequences += shard["shard"][0].as_py() << SEQUENCE_BITS
@@ -64,7 +71,7 @@ def pack(
             shard = shard.append_column(name, pa.array(values, mask=sizes == 0))
         return shard
 
-    packed = pieces.groupBy("shard").applyInArrow(pack_shard, schema).drop("shard")
+    packed = lots.groupBy("shard").applyInArrow(pack_shard, placed.schema.toNullable()).drop("shard")
     return packed.withColumnsRenamed({"id": id_column, "size": "n_tokens"})
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from gatecast.llm import queries
-from gatecast.llm.packing import best_fit, pack, training_costs
+from gatecast.llm.packing import SEQUENCE_BITS, best_fit, pack, training_costs
 from gatecast.sources.tables import local_table
 from tests.support import assert_same_rows
 
@@ -71,3 +71,11 @@ def test_the_job_places_all_tokens_of_all_documents(spark, small_data):
     lengths = dict(queries.token_counts(spark, small_data).select("doc_id", "n_tokens").collect())
     rows = queries.packed_sequences(spark, small_data).collect()
     assert assert_valid_packing(rows, lengths, queries.SEQUENCE_LENGTHS) > 0.95
+
+
+def test_a_row_that_is_repeated_very_often_is_spread_over_shards(spark):
+    repeated = spark.range(1050).selectExpr("7L AS doc_id", "5 AS n_tokens")
+    pieces = pack(repeated, training_costs([10]), shard_pieces=100).collect()
+    assert len(pieces) == len({(piece.sequence_id, piece.offset) for piece in pieces}) == 1050
+    shards = [piece.sequence_id >> SEQUENCE_BITS for piece in pieces]
+    assert max(map(shards.count, set(shards))) == 100
