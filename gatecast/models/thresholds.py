@@ -37,7 +37,11 @@ def candidate_thresholds(entries: DataFrame, n_rows: int, max_bins: int) -> Data
     return few.union(quantiles.groupBy("slot").agg(F.expr(in_order)))
 
 
-def cut_of(value: str, thresholds: str) -> str:
-    """SQL for the bin of a non-zero value: the nearest threshold that parts it from zero, or null if none does."""
-    below, above = (f"filter({thresholds}, t -> {low} <= t AND t < {high})" for low, high in ((0, value), (value, 0)))
-    return f"IF({value} > 0, array_max({below}), array_min({above}))"
+def step_of(value: str, thresholds: str) -> str:
+    """SQL for the bin of a value: how many thresholds part it from zero, counted negative below zero."""
+    return f"size(filter({thresholds}, t -> t < {value})) - size(filter({thresholds}, t -> t < 0))"
+
+
+def threshold_at(step: str, thresholds: str) -> str:
+    """SQL for the last threshold on the way from zero to the values of a non-zero step."""
+    return f"{thresholds}[size(filter({thresholds}, t -> t < 0)) + {step} - int({step} > 0)]"

@@ -2,9 +2,10 @@
 
 MLlib's trees expand every row to the full width of the vector, which grows with the data. Here
 only the non-zero values are grouped; what the zeros hold follows from a node's totals. The values
-are binned once. On each level a row is paired with the trees that sampled it, led to its nodes by
-joins with the splits so far, and summed per node and bin. All trees of a call, across selectors,
-folds and forests, share these passes, and only the best split of each node is collected.
+are binned and the bootstrap samples drawn once. On each level a row is paired with the trees that
+sampled it, led to its nodes by joins with the splits so far, and summed per node and bin, which
+together make a single number. All trees of a call, across selectors, folds and forests, share
+these passes, and only the best split of each node is collected.
 """
 
 import math
@@ -14,12 +15,12 @@ from dataclasses import dataclass, field
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import array, quoted, struct
 from gatecast.models.evaluation import predict, regression_metrics
-from gatecast.models.thresholds import candidate_thresholds, cut_of
+from gatecast.models.thresholds import candidate_thresholds, step_of, threshold_at
 from gatecast.models.training import (
     Candidate,
     FoldError,
@@ -56,6 +57,11 @@ class GrowingTree:
         """The source of one of its random choices."""
         return random.Random(f"{self.settings.seed}/{self.member_no}/{purpose}")
 
+    @property
+    def bootstrap_seed(self) -> int | None:
+        """The seed of its sample of rows. A single tree takes every row once."""
+        return self.chance("rows").getrandbits(63) if self.settings.is_forest else None
+
     def slot_sample(self, node_id: int, n_kept: int) -> tuple[int, int]:
         """A stride and a shift. The node considers the slots that they move into the first third, modulo ``n_kept``.
 
@@ -111,103 +117,141 @@ class TreeTrainer:
     @temporary_tables()
     def _grow(self, trees: Sequence[GrowingTree], max_bins: int) -> None:
         """``rows`` holds each sampled row with its ``node``, a place in the list of the current ``level``."""
-        rows = self._samples(self._binned(max_bins), trees)
-        for node, n_rows, label_sum in _totals(rows, "node").collect():
-            trees[node].nodes[ROOT] = Node(n_rows, label_sum)
-        level = [(tree, ROOT) for tree in trees]
-        while splits := self._best_splits(rows, level):
+        thresholds = self._thresholds(max_bins)
+        seeds = list(dict.fromkeys(tree.bootstrap_seed for tree in trees))
+        binned = self._binned(thresholds, max_bins, seeds)
+        _plant(trees, binned, seeds)
+        rows, level = self._samples(binned, trees, seeds), [(tree, ROOT) for tree in trees]
+        while splits := self._best_splits(rows, level, thresholds, max_bins):
             routes, children = [], []
-            for node, best in splits:
-                tree, node_id = level[node]
+            for best in splits:
+                tree, node_id = level[best.node]
                 _split(tree, node_id, best)
-                routes.append((node, best.slot, best.cut, len(children)))
+                routes.append((best.node, best.slot, best.cut, len(children)))
                 children += [(tree, 2 * node_id), (tree, 2 * node_id + 1)]
             routed = rows.join(self._fixed_size(routes, "node int, slot int, threshold double, left_child int"), "node")
-            child = F.expr(f"left_child + int({value_in('slot')} > threshold)")
+            # A key that could be null would be computed twice, since the next join would first filter on it.
+            child = F.expr(f"coalesce(left_child + int({value_in('slot')} > threshold), -1)")
             rows, level = routed.withColumn("node", child).select(rows.columns), children
 
-    def _binned(self, max_bins: int) -> DataFrame:
-        """The rows with ``bins``: for each selector, the ``kept_no, slot, cut`` of the row's values."""
-        vectors, selection = self._training.vectors, self._training.selection
-        numbers = selection.numbers_by_slot()
+    def _thresholds(self, max_bins: int) -> DataFrame:
+        """``slot, known`` for the kept slots: each one's ``thresholds``, and its ``numbers`` in the selectors."""
+        vectors, numbers = self._training.vectors, self._training.selection.numbers_by_slot()
         joined, found = vectors.look_up(numbers)
         kept = array(f"IF({own} IS NULL, NULL, get(slots, {i}))" for i, own in enumerate(found))
         entries = vectors.with_rows(joined.withColumn("slots", F.expr(kept))).entries().where("slot IS NOT NULL")
         known = candidate_thresholds(entries, vectors.rows.count(), max_bins).join(numbers.entries, "slot")
-        known = stage(known.select("slot", F.struct("numbers", "thresholds").alias("known")), "thresholds")
+        return stage(known.select("slot", F.struct("numbers", "thresholds").alias("known")), "thresholds")
+
+    def _binned(self, thresholds: DataFrame, max_bins: int, seeds: Sequence[int | None]) -> DataFrame:
+        """The rows with their ``draws`` for each seed, and the ``bins`` of their values for each selector.
 
-        joined, found = vectors.look_up(LookupTable.measure(known))
-        cut = cut_of("slot_values[i]", "own.thresholds")
-        binned = struct({"numbers": "own.numbers", "slot": "slots[i]", "cut": cut})
+        Each slot that a selector keeps has ``2 * max_bins`` bins in a row, with zero in the middle.
+        """
+        joined, found = self._training.vectors.look_up(LookupTable.measure(thresholds))
+        stepped = struct({"numbers": "own.numbers", "step": step_of("slot_values[i]", "own.thresholds")})
         listed = f"slice({array(found)}, 1, size(slots))"
-        values = f"filter(transform({listed}, (own, i) -> {binned}), v -> v.cut IS NOT NULL)"
+        values = f"filter(transform({listed}, (own, i) -> {stepped}), v -> v.step != 0)"
         bins = array(
-            f"transform(filter(_values, v -> v.numbers[{no}] IS NOT NULL),"
-            f" v -> {struct({'kept_no': f'v.numbers[{no}]', 'slot': 'v.slot', 'cut': 'v.cut'})})"
-            for no in range(len(selection.sizes))
+            f"array_compact(transform(_values, v -> v.numbers[{no}] * {2 * max_bins}L + {max_bins} + v.step))"
+            for no in range(len(self._training.selection.sizes))
+        )
+        rows = joined.withColumn("_values", F.expr(values)).selectExpr(
+            f"double({quoted(self._training.label)}) AS label",
+            "fold",
+            *VECTOR_COLUMNS,
+            f"{bins} AS bins",
+            f"{array(map(_draws, seeds))} AS draws",
         )
-        label = f"double({quoted(self._training.label)}) AS label"
-        carried = [column for column in ("fold", RECORD_ID, *VECTOR_COLUMNS) if column in joined.columns]
-        rows = joined.withColumn("_values", F.expr(values)).selectExpr(label, *carried, f"{bins} AS bins")
         return stage(rows, "binned")
 
-    def _samples(self, binned: DataFrame, trees: Sequence[GrowingTree]) -> DataFrame:
+    def _samples(self, binned: DataFrame, trees: Sequence[GrowingTree], seeds: Sequence[int | None]) -> DataFrame:
         """Each row once for every tree that drew it, with the number of ``draws`` and the root as its ``node``."""
         selectors = list(self._training.selection.sizes)
         learners = [
-            (fold, node, selectors.index(tree.selector), tree.settings.is_forest, tree.chance("rows").getrandbits(63))
+            (fold, node, selectors.index(tree.selector), seeds.index(tree.bootstrap_seed))
             for node, tree in enumerate(trees)
             for fold in range(self._training.n_folds)
             if fold != tree.held_out
         ]
-        schema = "fold int, node int, selector_no int, bootstraps boolean, seed long"
-        rows, draws = binned.join(self._fixed_size(learners, schema), "fold"), "1"
-        if any(tree.settings.is_forest for tree in trees):
-            cases = (f"WHEN xxhash64(seed, {RECORD_ID}) < {bound}L THEN {k}" for k, bound in enumerate(POISSON_BOUNDS))
-            draws = f"CASE WHEN NOT bootstraps THEN 1 {' '.join(cases)} ELSE {len(POISSON_BOUNDS)} END"
-        columns = ("node", "label", *VECTOR_COLUMNS, "bins[selector_no] AS bins", f"{draws} AS draws")
-        return rows.selectExpr(*columns).where("draws > 0")
+        learners = self._fixed_size(learners, "fold int, node int, selector_no int, seed_no int")
+        rows = _drawn(binned).join(learners, ["fold", "seed_no"])
+        return rows.selectExpr("node", "label", *VECTOR_COLUMNS, "bins[selector_no] AS bins", "draws")
 
-    def _best_splits(self, rows: DataFrame, level: Sequence[tuple[GrowingTree, int]]) -> list[Row]:
-        """``node, best`` for each node of a level that may be split and that some cut improves.
+    def _best_splits(
+        self, rows: DataFrame, level: Sequence[tuple[GrowingTree, int]], thresholds: DataFrame, max_bins: int
+    ) -> list[Row]:
+        """``node, slot, cut, gain, n_outer, outer_sum`` for each node of a level that may be split and gains by it.
 
         A cut parts its own bin and all bins farther out, the *outer* side, from the zeros, so the
         bins are summed from the outside in.
         """
         sizes = self._training.selection.sizes
         open_nodes = [
-            (node, *tree.nodes[node_id][:2], sizes[tree.selector], *tree.slot_sample(node_id, sizes[tree.selector]))
+            (node, *tree.nodes[node_id][:2], list(sizes).index(tree.selector), size, *tree.slot_sample(node_id, size))
             for node, (tree, node_id) in enumerate(level)
-            if node_id in tree.nodes and node_id < 2**tree.settings.max_depth and sizes[tree.selector]
+            if node_id in tree.nodes and node_id < 2**tree.settings.max_depth and (size := sizes[tree.selector])
         ]
         if not open_nodes:
             return []
-        schema = "node int, n_node long, node_sum double, n_kept long, stride long, shift long"
+        schema = "node int, n_node long, node_sum double, selector_no int, n_kept long, stride long, shift long"
         nodes = self._fixed_size(open_nodes, schema)
-        values = rows.join(nodes, "node").selectExpr("*", "inline(bins)")
-        considered = values.where("(kept_no * stride + shift) % n_kept * 3 < n_kept")
+        per_slot, per_node = 2 * max_bins, 2 * max_bins * max(sizes.values())
+        values = rows.join(nodes, "node").selectExpr("*", "explode(bins) AS bin")
+        considered = values.where(f"(bin DIV {per_slot} * stride + shift) % n_kept * 3 < n_kept")
+        cells = _totals(considered, F.expr(f"node * {per_node}L + bin AS cell")).selectExpr(
+            "*",
+            f"int(cell DIV {per_node}) AS node",
+            f"cell % {per_node} DIV {per_slot} AS kept_no",
+            f"int(cell % {per_slot}) - {max_bins} AS step",
+        )
 
-        inward = Window.partitionBy("node", "slot", F.expr("cut < 0")).orderBy(F.expr("-abs(cut)"))
+        inward = Window.partitionBy("node", "kept_no", F.expr("step < 0")).orderBy(F.expr("-abs(step)"))
         outer = {"n_outer": F.sum("n_rows").over(inward), "outer_sum": F.sum("label_sum").over(inward)}
         best = (
-            _totals(considered, "node", "slot", "cut")
-            .withColumns(outer)
+            cells.withColumns(outer)
             .join(nodes, "node")
             .selectExpr("*", "outer_sum / n_outer AS outer_mean")
             .selectExpr("*", "try_divide(node_sum - outer_sum, n_node - n_outer) AS inner_mean")
             .where(f"abs(outer_mean - inner_mean) > {SAME_MEAN} * abs(outer_mean)")
             .selectExpr("*", "pow(outer_mean - inner_mean, 2) * n_outer * (n_node - n_outer) / n_node AS gain")
-            .groupBy("node")
-            .agg(F.expr("max(struct(gain, slot, cut, n_outer, outer_sum)) AS best"))
+            .groupBy("node", "selector_no")
+            .agg(F.expr("max(struct(gain, kept_no, step, n_outer, outer_sum)) AS best"))
+            .select("node", "selector_no", "best.*")
         )
-        return sorted(best.collect())
+        kept = thresholds.selectExpr("slot", "known.thresholds", "posexplode(known.numbers) AS (selector_no, kept_no)")
+        named = kept.join(F.broadcast(best), ["selector_no", "kept_no"])
+        cut = f"{threshold_at('step', 'thresholds')} AS cut"
+        return sorted(named.selectExpr("node", "slot", cut, "gain", "n_outer", "outer_sum").collect())
 
     def _fixed_size(self, rows: Sequence[tuple], schema: str) -> DataFrame:
         """A table of trees or nodes. The settings bound its size, so it is broadcast."""
         return F.broadcast(local_table(self._training.spark, rows, schema))
 
 
-def _totals(rows: DataFrame, *by: str) -> DataFrame:
+def _draws(seed: int | None) -> str:
+    """SQL for how often the sample with this seed holds a row."""
+    if seed is None:
+        return "1"
+    cases = (f"WHEN xxhash64({seed}L, {RECORD_ID}) < {bound}L THEN {k}" for k, bound in enumerate(POISSON_BOUNDS))
+    return f"CASE {' '.join(cases)} ELSE {len(POISSON_BOUNDS)} END"
+
+
+def _drawn(binned: DataFrame) -> DataFrame:
+    """Each row once for every sample that holds it, with that sample's ``seed_no`` and ``draws``."""
+    return binned.selectExpr("* EXCEPT (draws)", "posexplode(draws) AS (seed_no, draws)").where("draws > 0")
+
+
+def _plant(trees: Sequence[GrowingTree], binned: DataFrame, seeds: Sequence[int | None]) -> None:
+    """Give each tree whose sample has a row its root. Trees with the same seed share their sums per fold."""
+    totals = sorted(_totals(_drawn(binned), "seed_no", "fold").collect())
+    for tree in trees:
+        seed_no = seeds.index(tree.bootstrap_seed)
+        if own := [part for part in totals if part.seed_no == seed_no and part.fold != tree.held_out]:
+            tree.nodes[ROOT] = Node(sum(part.n_rows for part in own), sum(part.label_sum for part in own))
+
+
+def _totals(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.groupBy(*by).agg(F.expr("sum(draws) AS n_rows"), F.expr("sum(draws * label) AS label_sum"))
 
 
