@@ -3,11 +3,11 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.sql import array
 from gatecast.plans.limits import BROADCAST_BYTES
+from gatecast.plans.staging import stage
 
 # What an entry of a broadcast hash table costs besides its key and value.
 ENTRY_OVERHEAD_BYTES = 64
@@ -19,6 +19,10 @@ SALTS = 512
 # Spark's xxhash64 returns its seed for a null.
 HASH_OF_NULL = 42
 
+# A key sets three bits in one word of a Bloom filter. The six hash bits from each of these places name one.
+FILTER_SHIFTS = (46, 52, 58)
+FILTER_WORD_BYTES = ENTRY_OVERHEAD_BYTES + 16
+
 
 @dataclass(frozen=True)
 class LookupTable:
@@ -45,40 +49,61 @@ class LookupTable:
         size = self.payload_bytes + ENTRY_OVERHEAD_BYTES * self.n_entries
         return size <= BROADCAST_BYTES.of(self.entries.sparkSession)
 
+    def hash_of(self, key: str) -> Column:
+        """The hash of the SQL ``key``, taken in the type of the table's keys so that equal keys hash alike."""
+        return F.xxhash64(F.expr(key).try_cast(self.entries.schema.toNullable()[0].dataType))
+
 
 def look_up(rows: DataFrame, lookups: Mapping[str, tuple[str, LookupTable]]) -> DataFrame:
     """Add a column for each ``name: (key SQL, table)``: the key's value, or null without one.
 
     Small tables are broadcast. For a large one the rows are shuffled by key, and the busiest keys
-    are salted so that no task gets a large share of the rows.
+    are salted so that no task gets a large share of the rows. In a stream, so are the keys that a
+    Bloom filter shows to be missing from the table, such as a new placeholder.
     """
     large = {name: (key, table) for name, (key, table) in lookups.items() if not table.can_broadcast}
     busy = _busy_key_hashes(rows, large.values()) if large else []
     if busy:
         rows = rows.withColumn("_row_salt", F.expr(f"pmod(xxhash64(*), {SALTS})"))
-
-    def salt_if_busy(key: str, salt: str) -> str:
-        return f"IF(xxhash64({key}) IN ({', '.join(map(str, busy))}), {salt}, 0)"
+    among_busy = f"IN ({', '.join(map(str, busy))})"
 
     for name, (key, table) in lookups.items():
         entries, condition = table.entries.toDF("_key", name), f"{key} = _key"
         if name not in large:
             entries = F.broadcast(entries)
         elif busy:
-            salts = F.expr(f"explode(sequence(0, {salt_if_busy('_key', str(SALTS - 1))}))")
+            salts = F.expr(f"explode(sequence(0, IF(xxhash64(_key) {among_busy}, {SALTS - 1}, 0)))")
             entries = entries.withColumn("_salt", salts).hint("merge")
-            condition += f" AND {salt_if_busy(key, '_row_salt')} = _salt"
+            rows = _mark_missing(rows.withColumn("_key_hash", table.hash_of(key)), table)
+            condition += f" AND IF(_missing OR _key_hash {among_busy}, _row_salt, 0) = _salt"
         else:
             entries = entries.hint("merge")
-        rows = rows.join(entries, F.expr(condition), "left").drop("_key", "_salt")
+        rows = rows.join(entries, F.expr(condition), "left").drop("_key", "_salt", "_key_hash", "_missing")
     return rows.drop("_row_salt")
 
 
+def _mark_missing(rows: DataFrame, table: LookupTable) -> DataFrame:
+    """Add ``_missing``, which is true only if the table lacks the key with the row's ``_key_hash``.
+
+    Such a row finds no partner under any salt. The filter is as large as may be broadcast. Rows that
+    are no stream need none, since their busy keys are counted.
+    """
+    n_words = BROADCAST_BYTES.of(rows.sparkSession) // FILTER_WORD_BYTES
+    if not rows.isStreaming or n_words < 1:
+        return rows.withColumn("_missing", F.lit(False))
+    word = F.expr(f"pmod(_key_hash, {n_words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {shift}) & 63))" for shift in FILTER_SHIFTS)
+    hashes = table.entries.toDF("key", "value").selectExpr("xxhash64(key) AS _key_hash")
+    words = stage(hashes.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")), "key-filter")
+    joined = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return joined.withColumn("_missing", F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) != 0")).drop("_word", "_bits")
+
+
 def _busy_key_hashes(rows: DataFrame, lookups: Collection[tuple[str, LookupTable]]) -> list[int]:
     """Hashes of the most frequent keys. For a stream they are those of null and of the tables' usual keys."""
     if rows.isStreaming:
         usual = [table.usual_keys for _, table in lookups if table.usual_keys is not None]
         return [HASH_OF_NULL, *(row[0] for keys in usual for row in keys.selectExpr("xxhash64(*)").take(BUSY_KEYS))]
-    hashes = rows.selectExpr(f"explode({array(f'xxhash64({key})' for key, _ in lookups)}) AS key_hash")
+    hashes = rows.select(F.explode(F.array(*(table.hash_of(key) for key, table in lookups))).alias("key_hash"))
     busiest = hashes.groupBy("key_hash").count().orderBy(F.desc("count"))
     return [row.key_hash for row in busiest.take(BUSY_KEYS)]

@@ -13,6 +13,7 @@ from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.ranking import running_total
 from gatecast.plans.staging import SHARED_FOLDER_SETTING, path_exists, scratch_path, stage, temporary_tables, write_once
 from gatecast.sources.tables import local_table
+from gatecast.streaming.jobs import keep_appending
 from tests.support import assert_same_rows, plan_of
 
 
@@ -82,6 +83,28 @@ def test_a_large_lookup_is_not_broadcast_and_spreads_a_hot_key(spark):
     assert sum(sizes) == 4000 and max(sizes) < 1500
 
 
+def test_keys_of_another_width_are_found(spark, either_plan):
+    table = LookupTable.measure(spark.range(5).selectExpr("int(id)", "id * 2"))
+    keys = [0, 1, 1, 4, 7, 2**40, None]
+    found = look_up(local_table(spark, enumerate(keys), "i int, k long"), {"v": ("k", table)})
+    assert_same_rows(found.collect(), [(i, k, 2 * k if k in range(5) else None) for i, k in enumerate(keys)])
+
+
+def test_a_stream_spreads_a_hot_key_that_the_table_lacks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(limits.BROADCAST_BYTES.setting, 20_000)
+    table = LookupTable.measure(session.range(1000).selectExpr("string(id)", "id * 2"))
+    messages = session.range(4000).selectExpr("id", "IF(id < 1000, string(id), 'new placeholder') AS k")
+    messages.write.parquet(f"{tmp_path}/in")
+    stream = look_up(session.readStream.schema(messages.schema).parquet(f"{tmp_path}/in"), {"v": ("k", table)})
+    found = keep_appending(stream.withColumn("task", F.spark_partition_id()), f"{tmp_path}/job").catch_up().collect()
+
+    assert not table.can_broadcast and stream.columns == ["id", "k", "v"]
+    assert_same_rows([(row.id, row.v) for row in found], [(i, 2 * i if i < 1000 else None) for i in range(4000)])
+    assert max(Counter(row.task for row in found).values()) < 1500
+
+
 def test_running_totals_match_a_loop(spark, either_plan):
     rng = random.Random(1)
     rows = [(rng.choice(["hot", "hot", "cold", None]), i, rng.randrange(5)) for i in range(60)]
