@@ -67,13 +67,17 @@ class DedupIndex:
         return self._resolved().where("kept").select("doc.*")
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """``id_column, known, keep_id`` for other documents: whether the index holds their text, and under which id."""
+        """``id_column, known, keep_id`` for other documents: whether the index holds their text, and under which id.
+
+        Every row is answered, repeated ones as often as given. The copies of a frequent text are spread over tasks.
+        """
         directory = Directory.from_table(self.spark.read.parquet(f"{self.path}/directory"))
         probes = docs.select(F.col(self.id_column).alias("id"), utf8(self.text_column).alias("bytes"))
         probes = directory.with_bucket(probes.withColumn("key", self.hash_key(F.col("bytes"))))
-        held = self._resolved().where("kept").select("bucket", "key", self._stored_bytes(), "kept", "keep_id")
-        found = probes.join(held, ["bucket", "key", "bytes"], "left")
-        return found.select(F.col("id").alias(self.id_column), F.isnotnull("kept").alias("known"), "keep_id")
+        entry = F.struct("bucket", "key", self._stored_bytes())
+        held = LookupTable.measure(self._resolved().where("kept").select(entry, F.struct("keep_id")))
+        found = look_up(probes, {"held": ("struct(bucket, key, bytes)", held)})
+        return found.select(F.col("id").alias(self.id_column), F.isnotnull("held").alias("known"), "held.keep_id")
 
     def _write_pages(self, docs: DataFrame, bucket_bytes: int) -> None:
         text = utf8(self.text_column)

@@ -1,6 +1,7 @@
 """The extendible-hash index groups exactly the equal texts."""
 
 import hashlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from gatecast.llm import queries, queries_sql
 from gatecast.llm.exact_dedup import DedupIndex
 from gatecast.llm.hash_directory import Directory
+from gatecast.plans.limits import BROADCAST_BYTES
 from gatecast.sources.tables import local_table
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -71,3 +73,16 @@ def test_the_job_matches_its_sql(spark, medium_data):
     tables = duckdb.connect()
     tables.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
     assert_matches_sql(queries.exact_duplicates(spark, medium_data), tables, queries_sql.EXACT_DUPLICATES)
+
+
+def test_a_delivery_full_of_one_text_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(BROADCAST_BYTES.setting, -1)
+    index = DedupIndex.build(session.range(20).selectExpr("id AS doc_id", "'text ' || id AS text"))
+    delivery = session.range(4000).selectExpr("id AS doc_id", "'text ' || IF(id < 40, id, 7) AS text")
+    found = index.find(delivery).withColumn("task", F.spark_partition_id()).collect()
+
+    holders = [i if i < 20 else None if i < 40 else 7 for i in range(4000)]
+    assert sorted(row[:3] for row in found) == [(i, holder is not None, holder) for i, holder in enumerate(holders)]
+    assert max(Counter(row.task for row in found).values()) < 1500
