@@ -37,11 +37,11 @@ def candidate_thresholds(entries: DataFrame, n_rows: int, max_bins: int) -> Data
     return few.union(quantiles.groupBy("slot").agg(F.expr(in_order)))
 
 
-def step_of(value: str, thresholds: str) -> str:
-    """SQL for the bin of a value: how many thresholds part it from zero, counted negative below zero."""
-    return f"size(filter({thresholds}, t -> t < {value})) - size(filter({thresholds}, t -> t < 0))"
+def count_below(value: str, thresholds: str) -> str:
+    """SQL for the number of thresholds below a value. Less that number for zero, it is the value's *step*."""
+    return f"(int(array_position(sort_array(array_append({thresholds}, {value})), {value})) - 1)"
 
 
 def threshold_at(step: str, thresholds: str) -> str:
     """SQL for the last threshold on the way from zero to the values of a non-zero step."""
-    return f"{thresholds}[size(filter({thresholds}, t -> t < 0)) + {step} - int({step} > 0)]"
+    return f"{thresholds}[{count_below('0D', thresholds)} + {step} - int({step} > 0)]"

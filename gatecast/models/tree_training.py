@@ -2,25 +2,26 @@
 
 MLlib's trees expand every row to the full width of the vector, which grows with the data. Here
 only the non-zero values are grouped; what the zeros hold follows from a node's totals. The values
-are binned and the bootstrap samples drawn once. On each level a row is paired with the trees that
-sampled it, led to its nodes by joins with the splits so far, and summed per node and bin, which
-together make a single number. All trees of a call, across selectors, folds and forests, share
-these passes, and only the best split of each node is collected.
+are binned and the bootstrap samples drawn once. Of two sibling nodes only the smaller is summed
+per bin, since the larger is their parent less that one. Nodes that hold the same rows of the same
+sample share their sums, across selectors and folds. All trees of a call share these passes, and
+only the best split of each node is collected.
 """
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gatecast.functions.sql import array, quoted, struct
+from gatecast.functions.sql import array, number_array, quoted, struct
 from gatecast.models.evaluation import predict, regression_metrics
-from gatecast.models.thresholds import candidate_thresholds, step_of, threshold_at
+from gatecast.models.thresholds import candidate_thresholds, count_below, threshold_at
 from gatecast.models.training import (
     Candidate,
     FoldError,
@@ -31,8 +32,8 @@ from gatecast.models.training import (
 )
 from gatecast.models.trees import ROOT, Node, TreeModel
 from gatecast.operators.splitting import RECORD_ID
-from gatecast.operators.vectors import VECTOR_COLUMNS, value_in
-from gatecast.plans.lookup import LookupTable
+from gatecast.plans.codegen import with_long_columns
+from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.staging import stage, temporary_tables
 from gatecast.sources.tables import local_table
 
@@ -43,15 +44,24 @@ SAME_MEAN = 1e-12
 POISSON_BOUNDS = [int(p * 2**64) - 2**63 for p in accumulate(math.exp(-1) / math.factorial(k) for k in range(10))]
 
 
-@dataclass
+@dataclass(eq=False)
 class GrowingTree:
-    """Member ``member_no`` of a forest, which learns from a selector's slots and from all folds but ``held_out``."""
+    """Member ``member_no`` of a forest, which learns from a selector's slots and from all folds but ``held_out``.
+
+    ``last_left`` has the highest step that each split node sends to the left.
+    """
 
     selector: str
     settings: TreeSettings
     member_no: int
     held_out: int | None
     nodes: dict[int, Node] = field(default_factory=dict)
+    last_left: dict[int, int] = field(default_factory=dict)
+
+    def path_to(self, node_id: int) -> frozenset[tuple[int, int, int]]:
+        """What leads a row to a node: the slot, the last left step and the side taken of each split above it."""
+        turns = (divmod(node_id >> up, 2) for up in range(node_id.bit_length() - 1))
+        return frozenset((self.nodes[parent].slot, self.last_left[parent], side) for parent, side in turns)
 
     def chance(self, purpose: int | str) -> random.Random:
         """The source of one of its random choices."""
@@ -76,6 +86,23 @@ class GrowingTree:
         return stride, chance.randrange(n_kept)
 
 
+class OpenNode(NamedTuple):
+    """A node that may be split. Its sums per bin are those of some numbered ``tallies``, each taken with a sign."""
+
+    tree: GrowingTree
+    node_id: int
+    tallies: tuple[tuple[int, int], ...]
+
+
+class Tally(NamedTuple):
+    """Sums per bin that are to be taken, for each of the ``folds``, of the sampled rows that reach a node."""
+
+    number: int
+    tree: GrowingTree
+    node_id: int
+    folds: set[int]
+
+
 class TreeTrainer:
     """Fits and validates trees and forests. The result does not depend on partitioning."""
 
@@ -116,90 +143,79 @@ class TreeTrainer:
 
     @temporary_tables()
     def _grow(self, trees: Sequence[GrowingTree], max_bins: int) -> None:
-        """``rows`` holds each sampled row with its ``node``, a place in the list of the current ``level``."""
-        thresholds = self._thresholds(max_bins)
+        """The first tallies are the roots, one for each seed. Folds are told apart only if one is held out."""
+        thresholds, sizes = self._thresholds(max_bins), self._training.selection.sizes
         seeds = list(dict.fromkeys(tree.bootstrap_seed for tree in trees))
-        binned = self._binned(thresholds, max_bins, seeds)
+        n_folds = self._training.n_folds if any(tree.held_out is not None for tree in trees) else 1
+        binned = self._binned(thresholds, seeds, n_folds)
         _plant(trees, binned, seeds)
-        rows, level = self._samples(binned, trees, seeds), [(tree, ROOT) for tree in trees]
-        while splits := self._best_splits(rows, level, thresholds, max_bins):
-            routes, children = [], []
+        level = [
+            OpenNode(tree, ROOT, ((seeds.index(tree.bootstrap_seed), 1),))
+            for tree in trees
+            if tree.nodes and tree.settings.max_depth and sizes[tree.selector]
+        ]
+        numbers = LookupTable.measure(thresholds.select("slot", "numbers"))
+        sums, staged, n_tallies = _root_sums(binned, len(seeds)), [], len(seeds)
+        while level:
+            staged.append(look_up(stage(sums, "tallies"), {"numbers": ("slot", numbers)}))
+            splits = self._best_splits(reduce(DataFrame.union, staged), level, thresholds, max_bins, n_folds)
             for best in splits:
-                tree, node_id = level[best.node]
-                _split(tree, node_id, best)
-                routes.append((best.node, best.slot, best.cut, len(children)))
-                children += [(tree, 2 * node_id), (tree, 2 * node_id + 1)]
-            routed = rows.join(self._fixed_size(routes, "node int, slot int, threshold double, left_child int"), "node")
-            # A key that could be null would be computed twice, since the next join would first filter on it.
-            child = F.expr(f"coalesce(left_child + int({value_in('slot')} > threshold), -1)")
-            rows, level = routed.withColumn("node", child).select(rows.columns), children
+                _split(*level[best.node][:2], best)
+            level, tallies = _children([level[best.node] for best in splits], n_tallies, n_folds)
+            if tallies:
+                sums = _tally_sums(binned, tallies, seeds, n_folds, self._training.vectors.width, max_bins)
+                n_tallies += len(tallies)
 
     def _thresholds(self, max_bins: int) -> DataFrame:
-        """``slot, known`` for the kept slots: each one's ``thresholds``, and its ``numbers`` in the selectors."""
+        """Each kept ``slot`` with its ``thresholds``, and its ``numbers`` in the selectors."""
         vectors, numbers = self._training.vectors, self._training.selection.numbers_by_slot()
         joined, found = vectors.look_up(numbers)
         kept = array(f"IF({own} IS NULL, NULL, get(slots, {i}))" for i, own in enumerate(found))
         entries = vectors.with_rows(joined.withColumn("slots", F.expr(kept))).entries().where("slot IS NOT NULL")
         known = candidate_thresholds(entries, vectors.rows.count(), max_bins).join(numbers.entries, "slot")
-        return stage(known.select("slot", F.struct("numbers", "thresholds").alias("known")), "thresholds")
-
-    def _binned(self, thresholds: DataFrame, max_bins: int, seeds: Sequence[int | None]) -> DataFrame:
-        """The rows with their ``draws`` for each seed, and the ``bins`` of their values for each selector.
-
-        Each slot that a selector keeps has ``2 * max_bins`` bins in a row, with zero in the middle.
-        """
-        joined, found = self._training.vectors.look_up(LookupTable.measure(thresholds))
-        stepped = struct({"numbers": "own.numbers", "step": step_of("slot_values[i]", "own.thresholds")})
-        listed = f"slice({array(found)}, 1, size(slots))"
-        values = f"filter(transform({listed}, (own, i) -> {stepped}), v -> v.step != 0)"
-        bins = array(
-            f"array_compact(transform(_values, v -> v.numbers[{no}] * {2 * max_bins}L + {max_bins} + v.step))"
-            for no in range(len(self._training.selection.sizes))
-        )
-        rows = joined.withColumn("_values", F.expr(values)).selectExpr(
+        return stage(known, "thresholds")
+
+    def _binned(self, thresholds: DataFrame, seeds: Sequence[int | None], n_folds: int) -> DataFrame:
+        """The rows with their ``draws`` for each seed, and the non-zero ``steps`` of their kept ``slots``."""
+        known = struct({"thresholds": "thresholds", "n_negative": count_below("0D", "thresholds")})
+        joined, found = self._training.vectors.look_up(LookupTable.measure(thresholds.selectExpr("slot", known)))
+        below = {own: count_below(f"get(slot_values, {i})", f"{own}.thresholds") for i, own in enumerate(found)}
+        steps = {own: f"coalesce({count} - {own}.n_negative, 0)" for own, count in below.items()}
+        stepped = with_long_columns(joined, steps, per_method=4)
+        rows = stepped.withColumn("_steps", F.expr(array(steps))).selectExpr(
             f"double({quoted(self._training.label)}) AS label",
-            "fold",
-            *VECTOR_COLUMNS,
-            f"{bins} AS bins",
+            "fold" if n_folds > 1 else "0 AS fold",
+            "filter(slots, (slot, i) -> _steps[i] != 0) AS slots",
+            "array_remove(_steps, 0) AS steps",
             f"{array(map(_draws, seeds))} AS draws",
         )
         return stage(rows, "binned")
 
-    def _samples(self, binned: DataFrame, trees: Sequence[GrowingTree], seeds: Sequence[int | None]) -> DataFrame:
-        """Each row once for every tree that drew it, with the number of ``draws`` and the root as its ``node``."""
-        selectors = list(self._training.selection.sizes)
-        learners = [
-            (fold, node, selectors.index(tree.selector), seeds.index(tree.bootstrap_seed))
-            for node, tree in enumerate(trees)
-            for fold in range(self._training.n_folds)
-            if fold != tree.held_out
-        ]
-        learners = self._fixed_size(learners, "fold int, node int, selector_no int, seed_no int")
-        rows = _drawn(binned).join(learners, ["fold", "seed_no"])
-        return rows.selectExpr("node", "label", *VECTOR_COLUMNS, "bins[selector_no] AS bins", "draws")
-
     def _best_splits(
-        self, rows: DataFrame, level: Sequence[tuple[GrowingTree, int]], thresholds: DataFrame, max_bins: int
+        self, sums: DataFrame, level: Sequence[OpenNode], thresholds: DataFrame, max_bins: int, n_folds: int
     ) -> list[Row]:
-        """``node, slot, cut, gain, n_outer, outer_sum`` for each node of a level that may be split and gains by it.
+        """``node, slot, step, cut, gain, n_outer, outer_sum`` for each node of a level that gains by a split.
 
         A cut parts its own bin and all bins farther out, the *outer* side, from the zeros, so the
         bins are summed from the outside in.
         """
         sizes = self._training.selection.sizes
-        open_nodes = [
-            (node, *tree.nodes[node_id][:2], list(sizes).index(tree.selector), size, *tree.slot_sample(node_id, size))
-            for node, (tree, node_id) in enumerate(level)
-            if node_id in tree.nodes and node_id < 2**tree.settings.max_depth and (size := sizes[tree.selector])
-        ]
-        if not open_nodes:
-            return []
-        schema = "node int, n_node long, node_sum double, selector_no int, n_kept long, stride long, shift long"
-        nodes = self._fixed_size(open_nodes, schema)
+        listed, terms = [], []
+        for node, (tree, node_id, tallies) in enumerate(level):
+            selector_no, n_kept = list(sizes).index(tree.selector), sizes[tree.selector]
+            listed.append((node, *tree.nodes[node_id][:2], selector_no))
+            own = (node, selector_no, n_kept, *tree.slot_sample(node_id, n_kept))
+            terms += [(*term, fold, *own) for term in tallies for fold in range(n_folds) if fold != tree.held_out]
+        nodes = self._fixed_size(listed, "node int, n_node long, node_sum double, selector_no int")
+        schema = "tally int, sign int, fold int, node int, selector_no int, n_kept long, stride long, shift long"
         per_slot, per_node = 2 * max_bins, 2 * max_bins * max(sizes.values())
-        values = rows.join(nodes, "node").selectExpr("*", "explode(bins) AS bin")
-        considered = values.where(f"(bin DIV {per_slot} * stride + shift) % n_kept * 3 < n_kept")
-        cells = _totals(considered, F.expr(f"node * {per_node}L + bin AS cell")).selectExpr(
+        considered = (
+            sums.join(self._fixed_size(terms, schema), ["tally", "fold"])
+            .where("(numbers[selector_no] * stride + shift) % n_kept * 3 < n_kept")
+            .groupBy(F.expr(f"node * {per_node}L + numbers[selector_no] * {per_slot}L + {max_bins} + step AS cell"))
+            .agg(F.expr("sum(sign * n_rows) AS n_rows"), F.expr("sum(sign * label_sum) AS label_sum"))
+        )
+        cells = considered.where("n_rows > 0").selectExpr(
             "*",
             f"int(cell DIV {per_node}) AS node",
             f"cell % {per_node} DIV {per_slot} AS kept_no",
@@ -219,10 +235,10 @@ class TreeTrainer:
             .agg(F.expr("max(struct(gain, kept_no, step, n_outer, outer_sum)) AS best"))
             .select("node", "selector_no", "best.*")
         )
-        kept = thresholds.selectExpr("slot", "known.thresholds", "posexplode(known.numbers) AS (selector_no, kept_no)")
+        kept = thresholds.selectExpr("slot", "thresholds", "posexplode(numbers) AS (selector_no, kept_no)")
         named = kept.join(F.broadcast(best), ["selector_no", "kept_no"])
         cut = f"{threshold_at('step', 'thresholds')} AS cut"
-        return sorted(named.selectExpr("node", "slot", cut, "gain", "n_outer", "outer_sum").collect())
+        return sorted(named.selectExpr("node", "slot", "step", cut, "gain", "n_outer", "outer_sum").collect())
 
     def _fixed_size(self, rows: Sequence[tuple], schema: str) -> DataFrame:
         """A table of trees or nodes. The settings bound its size, so it is broadcast."""
@@ -255,6 +271,71 @@ def _totals(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.groupBy(*by).agg(F.expr("sum(draws) AS n_rows"), F.expr("sum(draws * label) AS label_sum"))
 
 
+def _root_sums(binned: DataFrame, n_seeds: int) -> DataFrame:
+    """``tally, fold, slot, step, n_rows, label_sum`` for each whole sample. A value is grouped once for all of them."""
+    values = binned.selectExpr("*", "posexplode(slots) AS (i, slot)")
+    sums = (struct({"n": f"sum(draws[{no}])", "total": f"sum(draws[{no}] * label)"}) for no in range(n_seeds))
+    cells = values.groupBy("fold", "slot", F.expr("steps[i] AS step")).agg(F.expr(f"{array(sums)} AS sums"))
+    return cells.selectExpr("*", "posexplode_outer(sums) AS (tally, own)").selectExpr(
+        "tally", "int(fold) AS fold", "slot", "step", "own.n AS n_rows", "own.total AS label_sum"
+    )
+
+
+def _tally_sums(
+    binned: DataFrame, tallies: Sequence[Tally], seeds: Sequence[int | None], n_folds: int, width: int, max_bins: int
+) -> DataFrame:
+    """The same columns for tallies of one level. The rows walk down the trees, whose nodes are constant arrays."""
+
+    def pick(numbers: Iterable[int], place: str = "place") -> str:
+        return f"get({number_array(numbers, 'INT')}, {place})"
+
+    trees = list(dict.fromkeys(tally.tree for tally in tallies))
+    places = {key: place for place, key in enumerate((tree, i) for tree in trees for i in sorted(tree.nodes))}
+    roots = number_array((places[tree, ROOT] for tree in trees), "INT")
+    seed_no = pick((seeds.index(tree.bootstrap_seed) for tree in trees), "tree_no")
+    rows = binned.selectExpr("*", f"posexplode({roots}) AS (tree_no, place)")
+    rows = rows.withColumn("draws", F.expr(f"coalesce(get(draws, {seed_no}), 0)")).where("draws > 0")
+
+    # A node without a split is its own left child and sends every row there.
+    left = pick(places.get((tree, 2 * i), place) for (tree, i), place in places.items())
+    slot = pick(tree.nodes[i].slot or 0 for tree, i in places)
+    last_left = pick(tree.last_left.get(i, max_bins) for tree, i in places)
+    child = F.expr(f"{left} + int(coalesce(get(steps, int(array_position(slots, {slot})) - 1), 0) > {last_left})")
+    for _ in range(tallies[0].node_id.bit_length() - 1):
+        rows = rows.withColumn("place", child)
+
+    parts = {(places[t.tree, t.node_id], fold): t.number * n_folds + fold for t in tallies for fold in t.folds}
+    listed = (parts.get((place, fold), -1) for place in places.values() for fold in range(n_folds))
+    rows = rows.withColumn("part", F.expr(pick(listed, f"place * {n_folds} + int(fold)")))
+    # A filter on the part would be pushed below the walk, and would repeat it many times over.
+    values = rows.selectExpr("*", "posexplode(IF(part >= 0, slots, NULL)) AS (i, slot)")
+    per_slot, per_part = 2 * max_bins, 2 * max_bins * width
+    cell = F.expr(f"part * {per_part}L + slot * {per_slot}L + {max_bins} + steps[i] AS cell")
+    return _totals(values, cell).selectExpr(
+        f"int(cell DIV {per_part * n_folds}) AS tally",
+        f"int(cell DIV {per_part} % {n_folds}) AS fold",
+        f"int(cell % {per_part} DIV {per_slot}) AS slot",
+        f"int(cell % {per_slot}) - {max_bins} AS step",
+        "n_rows",
+        "label_sum",
+    )
+
+
+def _children(parents: Sequence[OpenNode], first_tally: int, n_folds: int) -> tuple[list[OpenNode], list[Tally]]:
+    """The children that may be split in turn, and the new tallies that they need."""
+    children, tallies = [], {}
+    for tree, node_id, inherited in parents:
+        if 2 * node_id >= 2**tree.settings.max_depth:
+            continue
+        smaller = 2 * node_id + (tree.nodes[2 * node_id + 1].n_rows < tree.nodes[2 * node_id].n_rows)
+        new = Tally(first_tally + len(tallies), tree, smaller, set())
+        tally = tallies.setdefault((tree.bootstrap_seed, tree.path_to(smaller)), new)
+        tally.folds.update(set(range(n_folds)) - {tree.held_out})
+        children.append(OpenNode(tree, smaller, ((tally.number, 1),)))
+        children.append(OpenNode(tree, smaller ^ 1, (*inherited, (tally.number, -1))))
+    return children, list(tallies.values())
+
+
 def _split(tree: GrowingTree, node_id: int, best: Row) -> None:
     parent = tree.nodes[node_id]
     outer = Node(best.n_outer, best.outer_sum)
@@ -262,6 +343,7 @@ def _split(tree: GrowingTree, node_id: int, best: Row) -> None:
     left, right = (outer, inner) if best.cut < 0 else (inner, outer)
     tree.nodes[node_id] = parent._replace(slot=best.slot, threshold=best.cut, gain=best.gain)
     tree.nodes[2 * node_id], tree.nodes[2 * node_id + 1] = left, right
+    tree.last_left[node_id] = best.step - (best.step > 0)
 
 
 def _finished(forest: Sequence[GrowingTree]) -> TreeModel:

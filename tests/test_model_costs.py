@@ -4,14 +4,34 @@ import re
 
 import numpy as np
 
+from gatecast.models import tree_training
 from gatecast.models.evaluation import predict
 from gatecast.models.linear import LinearModel
+from gatecast.models.training import Candidate, TrainingSet, TreeSettings
 from gatecast.plans.staging import stage
 from tests.support import selection_of, vectors_of
 
 X = np.random.default_rng(9).normal(size=(300, 11))
 
 
+def test_only_the_smaller_child_is_summed_and_only_once_for_equal_trees(spark, monkeypatch):
+    summed = []
+
+    def counting_stage(df, label):
+        staged = stage(df, label)
+        if label == "tallies":
+            summed.append(staged.selectExpr("sum(n_rows)").first()[0])
+        return staged
+
+    monkeypatch.setattr(tree_training, "stage", counting_stage)
+    x = np.repeat([0.0, 1, 2, 30], [10, 40, 45, 5])
+    selection = selection_of(spark, {"one": [0], "other": [0]})
+    trainer = tree_training.TreeTrainer(TrainingSet(vectors_of(spark, x[:, None], label=x), "label", selection))
+    one, other = trainer.fit([Candidate(name, TreeSettings(max_depth=2)) for name in selection.sizes])
+    assert summed == [90, 5] and one == other
+    assert [node.n_rows for _, node in sorted(one.trees[0].items())] == [100, 95, 5, 50, 45]
+
+
 def test_the_code_that_scores_rows_is_short_enough_to_be_compiled(spark, capsys):
     models = {f"p{no}": LinearModel.of(spark, float(no), np.ones(11), np.arange(11)) for no in range(4)}
     vectors = vectors_of(spark, X)
