@@ -18,7 +18,10 @@ def predict(vectors: Vectors, models: Mapping[str, Model]) -> DataFrame:
     """Add a column with the prediction of each named model. The rows may be a stream."""
     linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
     rows = predict_linear(vectors, linear) if linear else vectors.rows
-    return rows.select("*", *(model.prediction().alias(name) for name, model in models.items() if name not in linear))
+    for name, model in models.items():
+        if name not in linear:
+            rows = model.predict(rows, name)
+    return rows
 
 
 def regression_metrics(df: DataFrame, label: str, predictions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

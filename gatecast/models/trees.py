@@ -1,5 +1,6 @@
 """Regression trees and forests: their nodes and their predictions."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import inf
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import number_array, struct
+from gatecast.operators.vectors import value_in
+from gatecast.plans.codegen import unfused, with_long_columns
 from gatecast.sources.tables import local_table
 
 ROOT = 1
@@ -17,6 +20,12 @@ NODE_SCHEMA = (
     " gain double"
 )
 
+# Up to this many nodes, a model is spelled out as nested conditions.
+MAX_SPELLED_NODES = 2048
+
+# Spark cuts a long expression into methods that the JVM can compile only if the expression holds a lambda.
+ZERO_BY_LAMBDA = "transform(array(0D), zero -> zero)[0]"
+
 
 class Node(NamedTuple):
     """The training rows that reach a node, and its split. A leaf has none.
@@ -46,6 +55,23 @@ class TreeModel:
 
     trees: Sequence[Tree]
 
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction for each row's vector, in generated code unless the model is too large for that."""
+        uses = Counter(node.slot for tree in self.trees for node in tree.values())
+        if uses.total() > MAX_SPELLED_NODES:
+            return rows.withColumn(name, self.prediction())
+        common = {slot: f"_slot_{slot}" for slot, _ in uses.most_common(17) if slot is not None}
+
+        def subtree(tree: Tree, i: int = ROOT) -> str:
+            if (slot := tree[i].slot) is None:
+                return f"{tree[i].prediction}D"
+            value = common.get(slot) or value_in(str(slot))
+            return f"IF({value} > {tree[i].threshold}D, {subtree(tree, 2 * i + 1)}, {subtree(tree, 2 * i)})"
+
+        rows = with_long_columns(unfused(rows), {own: value_in(str(slot)) for slot, own in common.items()}, 16)
+        total = " + ".join([ZERO_BY_LAMBDA, *map(subtree, self.trees)])
+        return rows.withColumn(name, F.expr(f"({total}) / {len(self.trees)}D")).drop(*common.values())
+
     def prediction(self) -> Column:
         """The prediction for a row's vector. The nodes are constant arrays, whose size the settings fix."""
         nodes = {(tree_no, i): node for tree_no, tree in enumerate(self.trees) for i, node in sorted(tree.items())}

@@ -3,13 +3,16 @@
 import re
 
 import numpy as np
+import pytest
 
 from gatecast.models import tree_training
 from gatecast.models.evaluation import predict
 from gatecast.models.linear import LinearModel
 from gatecast.models.training import Candidate, TrainingSet, TreeSettings
+from gatecast.models.trees import Node, TreeModel
 from gatecast.plans.staging import stage
-from tests.support import selection_of, vectors_of
+from tests import brute_force
+from tests.support import plan_of, selection_of, vectors_of
 
 X = np.random.default_rng(9).normal(size=(300, 11))
 
@@ -39,3 +42,13 @@ def test_the_code_that_scores_rows_is_short_enough_to_be_compiled(spark, capsys)
     np.testing.assert_allclose(sorted(scored.collect()), np.sort(X.sum(axis=1))[:, None] + np.arange(4))
     scored.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+@pytest.mark.parametrize("n_trees, is_interpreted", [(3, False), (40, True)])
+def test_only_a_very_large_forest_is_interpreted(spark, n_trees, is_interpreted):
+    x = np.hstack([X, X[::-1] * (X > 0)])
+    tree = {i: Node(1, i, i % 22, i % 5 / 9 - 0.2) if i < 32 else Node(1, -i) for i in range(1, 64)}
+    vectors = vectors_of(spark, x, i=np.arange(len(x)))
+    scored = predict(vectors.with_rows(stage(vectors.rows, "vectors")), {"p": TreeModel([tree] * n_trees)})
+    assert ("aggregate(" in plan_of(scored)) == is_interpreted
+    np.testing.assert_allclose(scored.toPandas().sort_values("i").p, brute_force.tree_forecast(tree, x))
