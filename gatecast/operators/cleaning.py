@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.sql import array, quoted, struct, text
+from gatecast.plans.copies import COPIES, gather_copies
 
 
 def not_flagged(column: str) -> str:
@@ -24,14 +25,15 @@ def positive(column: str) -> str:
 def drop_repeats(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Keep one of each set of equal rows. A ``key`` that identifies rows makes that cheaper.
 
-    However many copies a row has, they collapse before the shuffle. Spark sees to that itself in
-    a batch, but not in a stream.
+    However many copies a row has, they collapse before the shuffle, in a batch and in a stream.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
+    if not key and not df.isStreaming:
+        return gather_copies(df, df.columns).drop(COPIES).dropDuplicates()
     thinned = df.mapInArrow(thin_out, df.schema) if df.isStreaming else df
     return thinned.dropDuplicates(key and list(key))
 
@@ -47,7 +49,7 @@ def mark_new_rows(df: DataFrame, known: DataFrame) -> DataFrame:
     There is a single shuffle, and the copies on both sides collapse before it.
     """
     marked = df.selectExpr("*", "true AS is_new").unionByName(known.selectExpr("*", "false AS is_new"))
-    return marked.groupBy(*df.columns).agg(F.expr("bool_and(is_new) AS is_new"))
+    return gather_copies(marked, df.columns).groupBy(*df.columns).agg(F.expr("bool_and(is_new) AS is_new"))
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,8 @@ class Cleaner:
     def repeats(self, df: DataFrame) -> DataFrame:
         """The admitted rows that occur more than once, each with its ``n_copies``."""
         admitted = self.admit(df)
-        copies = admitted.groupBy(*admitted.columns).agg(F.expr("count(*) AS n_copies"))
-        return copies.where("n_copies > 1")
+        copies = gather_copies(admitted, admitted.columns).groupBy(*admitted.columns)
+        return copies.agg(F.expr(f"coalesce(sum({COPIES}), 0) AS n_copies")).where("n_copies > 1")
 
     def funnel(self, df: DataFrame) -> DataFrame:
         """``stage_no, stage, n_rows, n_removed``: the raw rows, each rule, then the repeats."""

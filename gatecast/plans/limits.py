@@ -23,6 +23,9 @@ class Limit:
 # A lookup table up to this size is broadcast; a larger one is joined through a salted shuffle.
 BROADCAST_BYTES = Limit("spark.gatecast.broadcastBytes", 64 * 2**20)
 
+# To find the repeats of a large input, each task gets the rows of about this many bytes of files.
+GROUPED_BYTES = Limit("spark.gatecast.groupedBytes", 8 * 2**20)
+
 # A table up to this size is ranked by a plain window; a larger one is ranked in ranges.
 WINDOW_ROWS = Limit("spark.gatecast.windowRows", 1_000_000)
 
