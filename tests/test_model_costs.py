@@ -52,3 +52,13 @@ def test_only_a_very_large_forest_is_interpreted(spark, n_trees, is_interpreted)
     scored = predict(vectors.with_rows(stage(vectors.rows, "vectors")), {"p": TreeModel([tree] * n_trees)})
     assert ("aggregate(" in plan_of(scored)) == is_interpreted
     np.testing.assert_allclose(scored.toPandas().sort_values("i").p, brute_force.tree_forecast(tree, x))
+
+
+def test_a_row_walks_only_the_trees_that_tally_its_fold(spark):
+    tree = tree_training.GrowingTree("none", TreeSettings(), member_no=0, held_out=2)
+    tree.nodes, tree.last_left = {1: Node(9, 0, slot=4), 3: Node(5, 0, slot=7)}, {1: 2, 3: -1}
+    rows = [(0, [4, 7], [3, -1]), (1, [4, 7], [5, -2]), (2, [4, 7], [3, -1]), (0, [4], [3]), (1, [7], [-1])]
+    schema = "i int, fold int, slots array<int>, steps array<int>, draws array<int>"
+    binned = spark.createDataFrame([(i, *row, [1]) for i, row in enumerate(rows)], schema)
+    walked = tree_training._walk(binned, [tree_training.Tally(5, tree, 6, {0, 1})], [None], 3)
+    assert {row.i: row.part for row in walked.collect()} == {0: 15, 1: 16, 3: -1, 4: None}
