@@ -8,6 +8,7 @@ import pytest
 from gatecast.models import tree_training
 from gatecast.models.evaluation import predict
 from gatecast.models.linear import LinearModel
+from gatecast.models.thresholds import with_steps
 from gatecast.models.training import Candidate, TrainingSet, TreeSettings
 from gatecast.models.trees import Node, TreeModel
 from gatecast.plans.staging import stage
@@ -62,3 +63,16 @@ def test_a_row_walks_only_the_trees_that_tally_its_fold(spark):
     binned = spark.createDataFrame([(i, *row, [1]) for i, row in enumerate(rows)], schema)
     walked = tree_training._walk(binned, [tree_training.Tally(5, tree, 6, {0, 1})], [None], 3)
     assert {row.i: row.part for row in walked.collect()} == {0: 15, 1: 16, 3: -1, 4: None}
+
+
+@pytest.mark.parametrize("max_bins", [2, 5, 32])
+def test_values_are_binned_without_sorting_their_thresholds(spark, either_plan, max_bins):
+    x = X[:, :5].round(1)
+    cuts = [np.unique(x[:, 0])[: max_bins - 1].tolist(), [], [0.0], np.linspace(-1, 1, max_bins - 1).tolist()]
+    thresholds = spark.createDataFrame(list(enumerate(cuts)), "slot int, thresholds array<double>")
+    stepped = with_steps(vectors_of(spark, x), thresholds, max_bins)
+    assert not any("sort_array" in line and "slot_values" in line for line in plan_of(stepped).splitlines())
+    for slots, values, steps in stepped.select("slots", "slot_values", "_steps").collect():
+        own = [[*cuts, []][slot] for slot in slots]
+        expected = [np.searchsorted(c, value) - np.searchsorted(c, 0) for c, value in zip(own, values)]
+        assert steps == expected + [0] * (5 - len(slots))
