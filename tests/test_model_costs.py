@@ -76,3 +76,14 @@ def test_values_are_binned_without_sorting_their_thresholds(spark, either_plan,
         own = [[*cuts, []][slot] for slot in slots]
         expected = [np.searchsorted(c, value) - np.searchsorted(c, 0) for c, value in zip(own, values)]
         assert steps == expected + [0] * (5 - len(slots))
+
+
+def test_the_roots_are_summed_without_a_copy_of_each_row_per_sample(spark, monkeypatch):
+    schema = "label double, fold int, slots array<int>, steps array<int>, draws array<int>"
+    binned = spark.createDataFrame([(2.0, 0, [], [], [3, 0]), (5.0, 1, [1], [1], [1, 2])], schema)
+    trees = [tree_training.GrowingTree("a", TreeSettings(num_trees=2), no, out) for out in (None, 1) for no in (0, 1)]
+    plans, collect = [], type(binned).collect
+    monkeypatch.setattr(type(binned), "collect", lambda df: plans.append(plan_of(df)) or collect(df))
+    tree_training._plant(trees, binned, [tree.bootstrap_seed for tree in trees[:2]])
+    assert [tree.nodes for tree in trees] == [{1: Node(4, 11)}, {1: Node(2, 10)}, {1: Node(3, 6)}, {}]
+    assert plans and not any("explode(draws" in plan for plan in plans)
