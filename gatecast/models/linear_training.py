@@ -26,7 +26,7 @@ from gatecast.functions.sql import quoted
 from gatecast.models.evaluation import regression_metrics
 from gatecast.models.least_squares import Problem, Solution, solve
 from gatecast.models.linear import GroupModels, LinearModel, weight_table
-from gatecast.models.moments import Moments
+from gatecast.models.moments import LABEL_SLOT, Moments
 from gatecast.models.training import (
     Candidate,
     FoldError,
@@ -42,8 +42,6 @@ from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.staging import stage
 from gatecast.sources.tables import local_table
 
-LABEL_SLOT = -1
-
 # Up to this width MLlib needs one pass, and solves ridge directly.
 NORMAL_SOLVER_SLOTS = 4096
 UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 1e-15}
@@ -122,7 +120,7 @@ class LinearTrainer:
             if np.isin(slots[selector], slots[other]).all():
                 return moments.cut(slots[other].searchsorted(slots[selector]))
         shifts = dict.fromkeys(self._folds, self._shifts)
-        self._moments[selector] = Moments.of(_shifted(self._training, selector, "fold", shifts), "fold")
+        self._moments[selector] = _summed(self._training, selector, "fold", shifts)
         return self._moments[selector]
 
     def _fit_without(self, fold: int | None, selector: str, settings: LinearSettings) -> LinearRegressionModel:
@@ -166,11 +164,11 @@ def fit_per_group(training: TrainingSet, candidate: Candidate, by: str) -> Group
     parts = _parts(numbered, "_group_no")
     require_rows(len(parts))
     shifts = {group_no: part.shifts for group_no, part in parts.items()}
-    vectors = _shifted(numbered, candidate.selector, "_group_no", shifts)
     if _is_wide(training, candidate.selector):
-        solutions = solve(Moments.of(vectors, "_group_no"), [Problem(candidate.settings, [no]) for no in parts])
+        moments = _summed(numbered, candidate.selector, "_group_no", shifts)
+        solutions = solve(moments, [Problem(candidate.settings, [no]) for no in parts])
     else:
-        rows = vectors.to_mllib("label", partition_by="_group_no")
+        rows = _shifted(numbered, candidate.selector, "_group_no", shifts).to_mllib("label", partition_by="_group_no")
         fits = (partial(_fit, rows.where(f"_group_no = {no}"), candidate.settings) for no in parts)
         solutions = map(_solution_of, concurrently(spark, *fits))
 
@@ -194,6 +192,11 @@ def _parts(training: TrainingSet, by: str) -> dict[int, Part]:
     return parts
 
 
+def _summed(training: TrainingSet, selector: str, by: str, shifts: Mapping[int, Mapping[int, float]]) -> Moments:
+    """A selector's sums for each part, less that part's shifts."""
+    return Moments.of(training.vectors, quoted(training.label), by, training.selection.slots[selector], shifts)
+
+
 def _shifted(training: TrainingSet, selector: str, by: str, shifts: Mapping[int, Mapping[int, float]]) -> Vectors:
     """A selector's vectors with ``by`` and ``label``, less the shifts of each row's part."""
     kept, vectors = training.selection.slots[selector], training.selection.cut(training.vectors, selector)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,11 @@ from gatecast.plans.limits import BROADCAST_BYTES
 from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.staging import stage
 
+LABEL_SLOT = -1
+
+# A task sums the products of about this many values at a time before it hands them to Spark.
+VALUES_PER_CHUNK = 3_000_000
+
 SUM_BYTES = 32
 SUMS_PER_TASK = 500_000
 
@@ -42,21 +48,65 @@ class Moments:
     width: int
 
     @classmethod
-    def of(cls, vectors: Vectors, by: str) -> "Moments":
-        """The sums for each number in the column ``by``, of vectors that have a ``label``."""
-        rows = vectors.rows.selectExpr(
-            f"bigint({by}) AS part",
-            f"concat(slots, array({vectors.width}, {vectors.width + 1})) AS slots",
-            "concat(slot_values, array(label, 1D)) AS slot_values",
-        )
-        # An inner explode would compute the slots twice, since it would first filter on their number.
-        pairs = rows.selectExpr("*", "posexplode_outer(slots) AS (i, low)")
-        pairs = pairs.selectExpr("*", "posexplode_outer(slots) AS (j, high)").where("i <= j")
-        sums = pairs.groupBy("part", F.expr("shiftleft(bigint(low), 32) + high AS pair")).agg(
-            F.expr("sum(slot_values[i] * slot_values[j]) AS total")
-        )
-        halves = ("int(shiftright(pair, 32)) AS low", f"int(pair & {2**32 - 1}) AS high")
-        return cls(stage(sums.selectExpr("part", *halves, "total"), "moments"), vectors.width)
+    def of(
+        cls, vectors: Vectors, label: str, by: str, slots: np.ndarray, shifts: Mapping[int, Mapping[int, float]]
+    ) -> "Moments":
+        """The sums of some ascending ``slots``, numbered anew, and the SQL ``label``, for each part in the SQL ``by``.
+
+        ``shifts`` has, for every part, what to subtract first from the ``LABEL_SLOT`` and from some other slots.
+        """
+        parts, size, n_places = np.array(sorted(shifts), np.int64), len(slots) + 2, vectors.max_active
+        rows_per_chunk = VALUES_PER_CHUNK // (n_places + 2)
+        numbers = np.full(vectors.width, -1, np.int32)
+        numbers[slots] = np.arange(len(slots))
+        label_shifts = np.array([shifts[part][LABEL_SLOT] for part in parts])
+        shifted = [[slot for slot in shifts[part] if slot != LABEL_SLOT and numbers[slot] >= 0] for part in parts]
+        shifted_slots = np.full((max(map(len, shifted)), len(parts)), -1, np.int32)
+        slot_shifts = np.zeros(shifted_slots.shape)
+        for no, (part, own) in enumerate(zip(parts, shifted, strict=True)):
+            shifted_slots[: len(own), no] = numbers[own]
+            slot_shifts[: len(own), no] = [shifts[part][slot] for slot in own]
+
+        def by_place(chunk: pa.RecordBatch, part_nos: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+            """The rows' first, second and further slot, each with its shifted value. That is 0 if it is not kept."""
+            is_listed = np.arange(n_places) < chunk["slots"].value_lengths().to_numpy()[:, None]
+            kept, values = np.full(is_listed.T.shape, -1, np.int32), np.zeros(is_listed.T.shape)
+            kept.T[is_listed] = numbers[chunk["slots"].flatten().to_numpy()]
+            values.T[is_listed] = chunk["slot_values"].flatten().to_numpy()
+            values[kept < 0] = 0
+            places = list(zip(kept, values, strict=True))
+            for slot, shift in zip(shifted_slots, slot_shifts, strict=True):
+                slot, shift = slot[part_nos], shift[part_nos]
+                np.subtract(values, shift, out=values, where=(is_shifted := kept == slot))
+                places.append((slot, np.where(is_shifted.any(axis=0), 0, -shift)))
+            places.append((np.full(len(chunk), size - 2), chunk["label"].to_numpy() - label_shifts[part_nos]))
+            places.append((np.full(len(chunk), size - 1), np.ones(len(chunk))))
+            return [(slot, value) for slot, value in places if value.any()]
+
+        def sums_of(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            part_nos = parts.searchsorted(chunk["part"].to_numpy())
+            for (a, a_values), (b, b_values) in combinations_with_replacement(by_place(chunk, part_nos), 2):
+                cells, products = (part_nos * size + np.minimum(a, b)) * size + np.maximum(a, b), a_values * b_values
+                met = pa.table({"cell": cells, "product": products}).filter(products != 0)
+                sums = met.group_by("cell", use_threads=False).aggregate([("product", "sum")])
+                part_no, pair = np.divmod(sums["cell"].to_numpy(), size * size)
+                yield pa.record_batch({"part": parts[part_no], "pair": pair, "total": sums["product_sum"].to_numpy()})
+
+        def sum_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = []
+            for batch in batches:
+                waiting.append(batch)
+                if sum(map(len, waiting)) >= rows_per_chunk:
+                    chunk, waiting = pa.concat_batches(waiting), []
+                    yield from sums_of(chunk)
+            if waiting:
+                yield from sums_of(pa.concat_batches(waiting))
+
+        rows = vectors.rows.selectExpr(f"bigint({by}) AS part", f"double({label}) AS label", "slots", "slot_values")
+        sums = rows.mapInArrow(sum_chunks, "part long, pair long, total double")
+        sums = sums.groupBy("part", "pair").agg(F.sum("total").alias("total"))
+        halves = (f"int(pair DIV {size}) AS low", f"int(pair % {size}) AS high")
+        return cls(stage(sums.selectExpr("part", *halves, "total"), "moments"), len(slots))
 
     def cut(self, slots: np.ndarray) -> "Moments":
         """The sums of some ascending slots, which are numbered anew."""

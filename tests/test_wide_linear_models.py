@@ -4,14 +4,15 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
 
+from gatecast.models import moments
 from gatecast.models.linear_training import fit_per_group
-from gatecast.models.moments import Moments
+from gatecast.models.moments import LABEL_SLOT, Moments
 from gatecast.models.training import Candidate, LinearSettings, TrainingSet
 from gatecast.models.tuning import Tuner
 from gatecast.operators.selection import Selection
 from gatecast.plans import limits
 from tests import brute_force
-from tests.support import assert_same_rows, selection_of, vectors_of, weights_of
+from tests.support import assert_same_rows, plan_of, selection_of, vectors_of, weights_of
 
 RNG = np.random.default_rng(8)
 N = 600
@@ -65,3 +66,17 @@ def test_groups_are_solved_together_and_a_lone_row_gives_its_label(training, set
     for own in (groups == group for group in (9, 0, 1)):
         expected += zip(np.flatnonzero(own).tolist(), brute_force.forecast(X, Y, own, own, 0.1).tolist())
     assert_same_rows(models.predict(grouped.vectors, "p").select("i", "p").collect(), expected)
+
+
+def test_shifted_products_are_summed_without_a_row_for_each_pair(training, monkeypatch):
+    monkeypatch.setattr(moments, "stage", lambda df, label: df)
+    slots = np.array([0, 2, 3, 15, 16])
+    shifts = {0: {LABEL_SLOT: 1.0, 15: 0.3, 1: 1e7}, 1: {LABEL_SLOT: -2.0, 2: 1.0, 0: 0.5}, 2: {LABEL_SLOT: 0.0}}
+    table = Moments.of(training.vectors, "label", "fold", slots, shifts).table
+    assert "Generate" not in plan_of(table)
+    found = np.zeros((3, 7, 7))
+    for part, low, high, total in table.collect():
+        found[part, low, high] = total
+    for part, own in shifts.items():
+        rows = np.column_stack([X[:, slots] - [own.get(slot, 0) for slot in slots], Y - own[LABEL_SLOT], np.ones(N)])
+        np.testing.assert_allclose(found[part], np.triu(rows[FOLDS == part].T @ rows[FOLDS == part]), atol=1e-9)
