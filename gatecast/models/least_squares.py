@@ -9,9 +9,12 @@ from collections.abc import Callable, Collection, Generator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from gatecast.models.moments import Moments, Multiplier
+from gatecast.models.moments import SUM_BYTES, Moments, Multiplier
 from gatecast.models.training import LinearSettings
+from gatecast.plans.limits import GROUP_FIT_BYTES
 
 # Ridge is solved once its gradient has shrunk to this share of the first one.
 SOLVED = 1e-10
@@ -55,6 +58,44 @@ def solve(moments: Moments, problems: Sequence[Problem]) -> list[Solution]:
     return [Solution(float(own[-1]), own[:-2], float(error)) for own, error in zip(vectors, errors, strict=True)]
 
 
+def solve_each_part(moments: Moments, settings: LinearSettings) -> dict[int, Solution]:
+    """A model for each part, from that part alone.
+
+    Parts share nothing, so each is solved in a task of its own, over just the slots that it lists,
+    and no iteration passes through the driver. Those too large for a task are left to ``solve``.
+    """
+    table, width = moments.table, moments.width
+
+    def solve_in_task(sums: pa.Table) -> pa.Table:
+        low, high, total = (sums[name].to_numpy() for name in ("low", "high", "total"))
+        is_listed = np.arange(width + 2) >= width
+        is_listed[low] = is_listed[high] = True
+        slots, numbers = np.flatnonzero(is_listed), is_listed.cumsum() - 1
+        low, high, size = numbers[low], numbers[high], len(slots)
+        fit, product = _fit(settings, np.bincount(low, total * (low == high), size)), None
+        total = np.where(low == high, total / 2, total)
+        while True:
+            try:
+                vector = fit.send(product)
+            except StopIteration as finished:
+                return pa.table({"part": pa.repeat(sums["part"][0], size), "slot": slots, "weight": finished.value})
+            product = np.bincount(low, total * vector.take(high), size)
+            product += np.bincount(high, total * vector.take(low), size)
+
+    sizes, limit = dict(table.groupBy("part").count().collect()), GROUP_FIT_BYTES.of(table.sparkSession)
+    large = [part for part, n_sums in sizes.items() if n_sums * SUM_BYTES > limit]
+    is_large, solutions = F.col("part").isin(large), {}
+    dealt = table.where(~is_large).repartition(len(sizes), "part").groupBy("part")
+    solved = dealt.applyInArrow(solve_in_task, "part long, slot long, weight double")
+    for part, own in solved.toArrow().to_pandas().groupby("part"):
+        found = np.bincount(own.slot, own.weight)
+        solutions[part] = Solution(float(found[-1]), found[:-2])
+    if large:
+        together = solve(Moments(table.where(is_large), width), [Problem(settings, [part]) for part in large])
+        solutions.update(zip(large, together, strict=True))
+    return solutions
+
+
 def _products(multiply: Multiplier, vectors: np.ndarray, parts: Sequence[Collection[int]]) -> np.ndarray:
     users = defaultdict(list)
     for no, own in enumerate(parts):

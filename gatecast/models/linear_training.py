@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.sql import quoted
 from gatecast.models.evaluation import regression_metrics
-from gatecast.models.least_squares import Problem, Solution, solve
+from gatecast.models.least_squares import Problem, Solution, solve, solve_each_part
 from gatecast.models.linear import GroupModels, LinearModel, weight_table
 from gatecast.models.moments import LABEL_SLOT, Moments
 from gatecast.models.training import (
@@ -165,8 +165,8 @@ def fit_per_group(training: TrainingSet, candidate: Candidate, by: str) -> Group
     require_rows(len(parts))
     shifts = {group_no: part.shifts for group_no, part in parts.items()}
     if _is_wide(training, candidate.selector):
-        moments = _summed(numbered, candidate.selector, "_group_no", shifts)
-        solutions = solve(moments, [Problem(candidate.settings, [no]) for no in parts])
+        solved = solve_each_part(_summed(numbered, candidate.selector, "_group_no", shifts), candidate.settings)
+        solutions = [solved[no] for no in parts]
     else:
         rows = _shifted(numbered, candidate.selector, "_group_no", shifts).to_mllib("label", partition_by="_group_no")
         fits = (partial(_fit, rows.where(f"_group_no = {no}"), candidate.settings) for no in parts)

@@ -35,5 +35,8 @@ UNSORTED_CATEGORIES = Limit("spark.gatecast.unsortedCategories", 20_000)
 # Up to this width, each task of a linear fit sums a dense matrix; wider vectors are summed by a shuffle.
 DENSE_SLOTS = Limit("spark.gatecast.denseSlots", 512)
 
+# A group whose sums take up to this size is fitted within one task; a larger one is spread over the cluster.
+GROUP_FIT_BYTES = Limit("spark.gatecast.groupFitBytes", 256 * 2**20)
+
 # A file stream takes about this much input per micro-batch, and always at least one file.
 BATCH_BYTES = Limit("spark.gatecast.batchBytes", 64 * 2**30)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
 
-from gatecast.models import moments
+from gatecast.models import least_squares, moments
 from gatecast.models.linear_training import fit_per_group
 from gatecast.models.moments import LABEL_SLOT, Moments
 from gatecast.models.training import Candidate, LinearSettings, TrainingSet
@@ -80,3 +80,18 @@ def test_shifted_products_are_summed_without_a_row_for_each_pair(training, monke
     for part, own in shifts.items():
         rows = np.column_stack([X[:, slots] - [own.get(slot, 0) for slot in slots], Y - own[LABEL_SLOT], np.ones(N)])
         np.testing.assert_allclose(found[part], np.triu(rows[FOLDS == part].T @ rows[FOLDS == part]), atol=1e-9)
+
+
+@pytest.mark.parametrize("task_bytes, n_large", [(2**20, 0), (1000, 1), (0, 3)])
+def test_only_groups_too_large_for_a_task_iterate_in_the_cluster(training, set_limit, monkeypatch, task_bytes, n_large):
+    set_limit(limits.GROUP_FIT_BYTES, task_bytes)
+    settings, slots = LinearSettings(0.1), np.array([0, *range(2, 15)])
+    sums = Moments.of(training.vectors, "label", "least(i DIV 3, 2)", slots, dict.fromkeys(range(3), {LABEL_SLOT: 0.0}))
+    spread, solve = [], least_squares.solve
+    monkeypatch.setattr(least_squares, "solve", lambda own, problems: spread.extend(problems) or solve(own, problems))
+    found = least_squares.solve_each_part(sums, settings)
+    assert len(spread) == n_large
+    for part in range(3):
+        own, x = np.minimum(np.arange(N) // 3, 2) == part, X[:, slots]
+        expected = brute_force.forecast(x, Y, own, own, 0.1)
+        np.testing.assert_allclose(x[own] @ found[part].weights + found[part].intercept, expected, atol=1e-7)
