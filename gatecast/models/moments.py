@@ -29,6 +29,7 @@ VALUES_PER_CHUNK = 3_000_000
 
 SUM_BYTES = 32
 SUMS_PER_TASK = 500_000
+MIN_SUMS_PER_BLOCK = 2**16
 
 # The results of more tasks than this are added up in the cluster before they are collected.
 MAX_COLLECTED_TASKS = 64
@@ -93,14 +94,8 @@ class Moments:
                 yield pa.record_batch({"part": parts[part_no], "pair": pair, "total": sums["product_sum"].to_numpy()})
 
         def sum_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting = []
-            for batch in batches:
-                waiting.append(batch)
-                if sum(map(len, waiting)) >= rows_per_chunk:
-                    chunk, waiting = pa.concat_batches(waiting), []
-                    yield from sums_of(chunk)
-            if waiting:
-                yield from sums_of(pa.concat_batches(waiting))
+            for chunk in in_chunks(batches, rows_per_chunk):
+                yield from sums_of(chunk)
 
         rows = vectors.rows.selectExpr(f"bigint({by}) AS part", f"double({label}) AS label", "slots", "slot_values")
         sums = rows.mapInArrow(sum_chunks, "part long, pair long, total double")
@@ -127,9 +122,11 @@ class Moments:
     @contextmanager
     def multiplier(self) -> Iterator[Multiplier]:
         """A function that multiplies each of many vectors by the summed matrices of its parts, in one pass."""
+        # Each block also costs a pass over the whole vector, so blocks grow with the width.
+        sums_per_block = max(MIN_SUMS_PER_BLOCK, 4 * self.width)
 
         def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_chunks(batches, sums_per_block):
                 parts, *columns = (column.to_numpy() for column in batch.columns)
                 for part in np.unique(parts):
                     packed = ([column[parts == part].tobytes()] for column in columns)
@@ -151,7 +148,7 @@ class Moments:
         table = self.table.withColumn("total", F.expr("IF(low = high, total / 2, total)"))
         spark, n_sums = table.sparkSession, table.count()
         if n_sums * SUM_BYTES <= BROADCAST_BYTES.of(spark):
-            batches = in_blocks(table.toArrow().sort_by("part").to_batches(2**16))
+            batches = in_blocks(table.toArrow().sort_by("part").to_batches(sums_per_block))
             yield partial(multiply, [tuple(row.values()) for batch in batches for row in batch.to_pylist()])
             return
 
@@ -171,3 +168,16 @@ class Moments:
             yield in_cluster
         finally:
             blocks.unpersist()
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches, joined so that all but the last have at least ``n_rows``."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= n_rows:
+            chunk, waiting, n_waiting = pa.concat_batches(waiting), [], 0
+            yield chunk
+    if n_waiting:
+        yield pa.concat_batches(waiting)

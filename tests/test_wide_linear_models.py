@@ -1,6 +1,7 @@
 """Linear models that are solved from the sums of their rows, against MLlib's and against plain NumPy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegression
 
@@ -95,3 +96,10 @@ def test_only_groups_too_large_for_a_task_iterate_in_the_cluster(training, set_l
         own, x = np.minimum(np.arange(N) // 3, 2) == part, X[:, slots]
         expected = brute_force.forecast(x, Y, own, own, 0.1)
         np.testing.assert_allclose(x[own] @ found[part].weights + found[part].intercept, expected, atol=1e-7)
+
+
+def test_small_batches_of_sums_are_joined_into_blocks():
+    batches = pa.table({"total": np.arange(23)}).to_batches(3)
+    blocks = [block["total"].to_pylist() for block in moments.in_chunks(batches, 8)]
+    assert blocks == [list(range(9)), list(range(9, 18)), list(range(18, 23))]
+    assert not list(moments.in_chunks([], 8))
