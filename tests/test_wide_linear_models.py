@@ -103,3 +103,10 @@ def test_small_batches_of_sums_are_joined_into_blocks():
     blocks = [block["total"].to_pylist() for block in moments.in_chunks(batches, 8)]
     assert blocks == [list(range(9)), list(range(9, 18)), list(range(18, 23))]
     assert not list(moments.in_chunks([], 8))
+
+
+@pytest.mark.parametrize("n_cells", [8, 2**40])
+def test_cells_have_the_same_sums_with_and_without_a_hash_table(n_cells):
+    cells = np.array([7, 2, 7, 5, 0])
+    assert dict(zip(*moments.sum_by_cell(cells, np.array([1, -2, 0.5, 0, 3]), n_cells))) == {0: 3, 2: -2, 7: 1.5}
+    assert not dict(zip(*moments.sum_by_cell(cells, np.zeros(5), n_cells)))
