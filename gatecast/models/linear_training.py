@@ -60,7 +60,7 @@ class LinearTrainer:
     def __init__(self, training: TrainingSet):
         self._training = training
         self._rows: dict[str, DataFrame] = {}
-        self._moments: dict[str, Moments] = {}
+        self._moments: dict[tuple[str, bool], Moments] = {}
 
     def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
         """Each candidate, fitted on all folds."""
@@ -108,20 +108,26 @@ class LinearTrainer:
             problems = [Problem(c.settings, folds - {fold}, folds & {fold}) for c, fold in keys]
             return zip(keys, solve(moments, problems), strict=True)
 
-        folds, sizes = set(self._folds), self._training.selection.sizes
+        by_fold = any(fold is not None for fold in held_out)
+        folds, sizes = set(self._folds) if by_fold else {0}, self._training.selection.sizes
         wide = dict.fromkeys(c.selector for c in candidates if _is_wide(self._training, c.selector))
-        actions = [partial(solve_all, s, self._moments_of(s)) for s in sorted(wide, key=sizes.get, reverse=True)]
+        widest_first = sorted(wide, key=sizes.get, reverse=True)
+        actions = [partial(solve_all, s, self._moments_of(s, by_fold)) for s in widest_first]
         return dict(pair for pairs in concurrently(self._training.spark, *actions) for pair in pairs)
 
-    def _moments_of(self, selector: str) -> Moments:
-        """The rows are not summed again if they were for a selector that has all these slots."""
+    def _moments_of(self, selector: str, by_fold: bool) -> Moments:
+        """The sums of each fold, or else the fewer sums of all folds together.
+
+        The rows are not summed again if they were for a selector that has all these slots.
+        """
         slots = self._training.selection.slots
-        for other, moments in self._moments.items():
-            if np.isin(slots[selector], slots[other]).all():
-                return moments.cut(slots[other].searchsorted(slots[selector]))
-        shifts = dict.fromkeys(self._folds, self._shifts)
-        self._moments[selector] = _summed(self._training, selector, "fold", shifts)
-        return self._moments[selector]
+        for (other, has_folds), moments in self._moments.items():
+            if (has_folds or not by_fold) and np.isin(slots[selector], slots[other]).all():
+                own = moments.cut(slots[other].searchsorted(slots[selector]))
+                return own if has_folds == by_fold else own.pooled()
+        by, parts = ("fold", self._folds) if by_fold else ("0", [0])
+        self._moments[selector, by_fold] = _summed(self._training, selector, by, dict.fromkeys(parts, self._shifts))
+        return self._moments[selector, by_fold]
 
     def _fit_without(self, fold: int | None, selector: str, settings: LinearSettings) -> LinearRegressionModel:
         return _fit(self._rows[selector].where("true" if fold is None else f"fold != {fold}"), settings)

@@ -116,6 +116,11 @@ class Moments:
         table = joined.selectExpr("part", "new_low AS low", "new_high AS high", "total")
         return Moments(table.dropna(subset=["low", "high"]), len(slots))
 
+    def pooled(self) -> "Moments":
+        """The sums of all parts together, as part 0."""
+        sums = self.table.groupBy("low", "high").agg(F.sum("total").alias("total"))
+        return Moments(stage(sums.selectExpr("0L AS part", "*"), "moments"), self.width)
+
     def squares(self) -> dict[int, np.ndarray]:
         """The diagonal of each part's matrix."""
         parts = self.table.where("low = high").toArrow().to_pandas().groupby("part")

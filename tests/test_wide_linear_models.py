@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegression
 
-from gatecast.models import least_squares, moments
+from gatecast.models import least_squares, linear_training, moments
 from gatecast.models.linear_training import fit_per_group
 from gatecast.models.moments import LABEL_SLOT, Moments
 from gatecast.models.training import Candidate, LinearSettings, TrainingSet
@@ -110,3 +110,13 @@ def test_cells_have_the_same_sums_with_and_without_a_hash_table(n_cells):
     cells = np.array([7, 2, 7, 5, 0])
     assert dict(zip(*moments.sum_by_cell(cells, np.array([1, -2, 0.5, 0, 3]), n_cells))) == {0: 3, 2: -2, 7: 1.5}
     assert not dict(zip(*moments.sum_by_cell(cells, np.zeros(5), n_cells)))
+
+
+@pytest.mark.parametrize("is_validated", [False, True])
+def test_a_fit_on_all_folds_needs_only_their_joint_sums(training, set_limit, is_validated):
+    set_limit(limits.DENSE_SLOTS, 0)
+    trainer = linear_training.LinearTrainer(training)
+    if is_validated:
+        trainer.cross_validate([Candidate("none", LinearSettings(0.1))])
+    [squares] = trainer._moments_of("none", by_fold=False).squares().values()
+    assert squares[2:14].tolist() == ONE_HOT.sum(axis=0).tolist() and squares[-1] == N
