@@ -87,3 +87,15 @@ def test_the_roots_are_summed_without_a_copy_of_each_row_per_sample(spark, monke
     tree_training._plant(trees, binned, [tree.bootstrap_seed for tree in trees[:2]])
     assert [tree.nodes for tree in trees] == [{1: Node(4, 11)}, {1: Node(2, 10)}, {1: Node(3, 6)}, {}]
     assert plans and not any("explode(draws" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("max_bins", [2, 31, 32])
+def test_a_level_is_summed_without_checked_arithmetic_for_each_value(spark, capsys, max_bins):
+    tree = tree_training.GrowingTree("none", TreeSettings(), 0, None, {1: Node(9, 0, slot=0)}, {1: 0})
+    slots, steps = [0, 2**31 - 1], [1 - max_bins, max_bins - 1]
+    schema = "label double, fold int, slots array<int>, steps array<int>, draws array<int>"
+    binned = spark.createDataFrame([(1.5, 2, slots, steps, [3])] * 2, schema)
+    sums = tree_training._tally_sums(binned, [tree_training.Tally(84, tree, 2, {0, 1, 2})], [None], 3, max_bins)
+    per_value = plan_of(sums).partition("partial_sum")[0].partition("\n\n")[2]
+    assert "array_position" in per_value and not re.search(r" [-+*] ", per_value)
+    assert sorted(map(tuple, sums.collect())) == [(84, 2, slot, step, 6, 9) for slot, step in zip(slots, steps)]
