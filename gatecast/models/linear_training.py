@@ -105,15 +105,18 @@ class LinearTrainer:
 
         def solve_all(selector: str, moments: Moments) -> Iterable[tuple]:
             keys = [(c, fold) for c in dict.fromkeys(candidates) if c.selector == selector for fold in held_out]
+            if not by_fold:
+                fits = concurrently(spark, *(partial(solve_each_part, moments, c.settings) for c, _ in keys))
+                return zip(keys, (solved[0] for solved in fits), strict=True)
             problems = [Problem(c.settings, folds - {fold}, folds & {fold}) for c, fold in keys]
             return zip(keys, solve(moments, problems), strict=True)
 
         by_fold = any(fold is not None for fold in held_out)
-        folds, sizes = set(self._folds) if by_fold else {0}, self._training.selection.sizes
+        spark, folds, sizes = self._training.spark, set(self._folds), self._training.selection.sizes
         wide = dict.fromkeys(c.selector for c in candidates if _is_wide(self._training, c.selector))
         widest_first = sorted(wide, key=sizes.get, reverse=True)
         actions = [partial(solve_all, s, self._moments_of(s, by_fold)) for s in widest_first]
-        return dict(pair for pairs in concurrently(self._training.spark, *actions) for pair in pairs)
+        return dict(pair for pairs in concurrently(spark, *actions) for pair in pairs)
 
     def _moments_of(self, selector: str, by_fold: bool) -> Moments:
         """The sums of each fold, or else the fewer sums of all folds together.

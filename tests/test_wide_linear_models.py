@@ -120,3 +120,11 @@ def test_a_fit_on_all_folds_needs_only_their_joint_sums(training, set_limit, is_
         trainer.cross_validate([Candidate("none", LinearSettings(0.1))])
     [squares] = trainer._moments_of("none", by_fold=False).squares().values()
     assert squares[2:14].tolist() == ONE_HOT.sum(axis=0).tolist() and squares[-1] == N
+
+
+def test_a_fit_on_few_sums_starts_no_job_per_iteration(training, set_limit, monkeypatch):
+    grid = {"ridge": Candidate("none", LinearSettings(0.1))}
+    expected = weights_of(Tuner(training).fit(grid)["ridge"])
+    set_limit(limits.DENSE_SLOTS, 0)
+    monkeypatch.setattr(Moments, "multiplier", lambda _: pytest.fail("the driver ran the iterations"))
+    assert weights_of(Tuner(training).fit(grid)["ridge"]) == pytest.approx(expected, abs=1e-7)
