@@ -169,9 +169,9 @@ class TreeTrainer:
     def _thresholds(self, max_bins: int) -> DataFrame:
         """Each kept ``slot`` with its ``thresholds``, and its ``numbers`` in the selectors."""
         vectors, numbers = self._training.vectors, self._training.selection.numbers_by_slot()
-        joined, found = vectors.look_up(numbers)
-        kept = array(f"IF({own} IS NULL, NULL, get(slots, {i}))" for i, own in enumerate(found))
-        entries = vectors.with_rows(joined.withColumn("slots", F.expr(kept))).entries().where("slot IS NOT NULL")
+        entries = vectors.entries()
+        if numbers.can_broadcast:
+            entries = entries.join(F.broadcast(numbers.entries), "slot", "semi")
         known = candidate_thresholds(entries, vectors.rows.count(), max_bins).join(numbers.entries, "slot")
         return stage(known, "thresholds")
 

@@ -11,6 +11,7 @@ from gatecast.models.linear import LinearModel
 from gatecast.models.thresholds import with_steps
 from gatecast.models.training import Candidate, TrainingSet, TreeSettings
 from gatecast.models.trees import Node, TreeModel
+from gatecast.operators.vectors import Vectors
 from gatecast.plans.staging import stage
 from tests import brute_force
 from tests.support import plan_of, selection_of, vectors_of
@@ -99,3 +100,10 @@ def test_a_level_is_summed_without_checked_arithmetic_for_each_value(spark, caps
     per_value = plan_of(sums).partition("partial_sum")[0].partition("\n\n")[2]
     assert "array_position" in per_value and not re.search(r" [-+*] ", per_value)
     assert sorted(map(tuple, sums.collect())) == [(84, 2, slot, step, 6, 9) for slot, step in zip(slots, steps)]
+
+
+def test_thresholds_need_no_lookup_for_each_place_in_a_vector(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(Vectors, "look_up", lambda *_: pytest.fail("the rows were joined once per place"))
+    vectors = vectors_of(spark, [[1, 5, 0], [2, 6, -1], [3, 7, 0]])
+    trainer = tree_training.TreeTrainer(TrainingSet(vectors, "label", selection_of(spark, {"a": [0], "b": [0, 2]})))
+    assert sorted(map(tuple, trainer._thresholds(32).collect())) == [(0, [1, 2], [0, 0]), (2, [-1], [None, 1])]
