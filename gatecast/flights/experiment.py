@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,8 @@ from gatecast.models.tuning import Tuner
 from gatecast.operators.features import Featurizer
 from gatecast.operators.selection import SELECTORS, Selection
 from gatecast.operators.splitting import IS_TEST, IS_TRAIN, RECORD_ID, Splitter
-from gatecast.operators.vectors import Vectors
+from gatecast.operators.vectors import VECTOR_COLUMNS, Vectors
+from gatecast.plans.concurrency import concurrently
 from gatecast.plans.staging import stage
 
 SPLITTER = Splitter(train_share=0.7, n_folds=3, seed=10)
@@ -61,6 +62,21 @@ class Experiment:
         vectors = _vectorize(featurizer, split(featurizer.index(prepared)), keep)
         return cls(featurizer, vectors, Selection.fit(vectors, LABEL, selectors))
 
+    @classmethod
+    def for_each_norm(
+        cls, prepared: DataFrame, selectors: Sequence[str], norms: Sequence[float | None]
+    ) -> list["Experiment"]:
+        """``on_all_rows`` with each scaling. That comes last, so the rows are filled, numbered and split only once."""
+        fitted = Featurizer.fit(prepared, ROLES)
+        indexed = _vectorize(fitted, split_by_flight(fitted.index(prepared)), keep=()).rows.drop(*VECTOR_COLUMNS)
+
+        def scaled_to(norm: float | None) -> "Experiment":
+            featurizer = replace(fitted, norm=norm)
+            vectors = featurizer.vectorize(indexed)
+            return cls(featurizer, vectors, Selection.fit(vectors, LABEL, selectors))
+
+        return concurrently(prepared.sparkSession, *(partial(scaled_to, norm) for norm in norms))
+
     @classmethod
     def without_leaks(
         cls, prepared: DataFrame, selectors: Sequence[str] = SELECTORS, *, keep: Sequence[str] = ()

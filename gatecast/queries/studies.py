@@ -11,11 +11,10 @@ from gatecast.flights.experiment import Experiment, stage_prepared
 from gatecast.flights.forecaster import SERVICE_MODEL
 from gatecast.flights.preparation import CLEANER, derive_categories
 from gatecast.flights.retraining import backtest_by_quarter
-from gatecast.flights.schema import LABEL, ROLES
+from gatecast.flights.schema import LABEL
 from gatecast.flights.study import COMBINATIONS, STRICTEST, Study, compare
 from gatecast.models.evaluation import error_measures, predict, regression_metrics
 from gatecast.operators.cleaning import new_rows
-from gatecast.operators.features import Featurizer
 from gatecast.operators.profiling import by_category, summarize
 from gatecast.operators.splitting import IS_TEST
 from gatecast.plans.concurrency import concurrently
@@ -71,20 +70,16 @@ def numeric_baseline_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalization_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what scaling each row to unit L1 norm costs or gains in accuracy."""
-    prepared = _prepared(spark, data_dir)
-    featurizer = Featurizer.fit(prepared, ROLES)
+    l1, plain = Experiment.for_each_norm(_prepared(spark, data_dir), [SERVICE_MODEL.selector], [1, None])
 
-    def accuracy(scaling: str, norm: float | None) -> DataFrame:
-        experiment = Experiment.on_all_rows(
-            prepared, [SERVICE_MODEL.selector], featurizer=replace(featurizer, norm=norm)
-        )
+    def accuracy(scaling: str, experiment: Experiment) -> DataFrame:
         scored = predict(experiment.test, experiment.tuner.fit({scaling: SERVICE_MODEL}))
         n_features = experiment.selection.sizes[SERVICE_MODEL.selector]
         return regression_metrics(scored, LABEL, [scaling]).selectExpr(
             "model AS scaling", f"{n_features} AS n_features", "n_rows AS n_test", "rmse", "r2"
         )
 
-    scaled, unscaled = concurrently(spark, lambda: accuracy("l1", 1), lambda: accuracy("none", None))
+    scaled, unscaled = concurrently(spark, lambda: accuracy("l1", l1), lambda: accuracy("none", plain))
     return scaled.unionByName(unscaled)
 
 

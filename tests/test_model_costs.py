@@ -5,6 +5,8 @@ import re
 import numpy as np
 import pytest
 
+from gatecast.flights.experiment import Experiment
+from gatecast.flights.schema import FLIGHT_KEY, LABEL, ROLES
 from gatecast.models import tree_training
 from gatecast.models.evaluation import predict
 from gatecast.models.linear import LinearModel
@@ -107,3 +109,15 @@ def test_thresholds_need_no_lookup_for_each_place_in_a_vector(spark, either_plan
     vectors = vectors_of(spark, [[1, 5, 0], [2, 6, -1], [3, 7, 0]])
     trainer = tree_training.TreeTrainer(TrainingSet(vectors, "label", selection_of(spark, {"a": [0], "b": [0, 2]})))
     assert sorted(map(tuple, trainer._thresholds(32).collect())) == [(0, [1, 2], [0, 0]), (2, [-1], [None, 1])]
+
+
+def test_experiments_that_differ_only_in_scaling_read_one_table(spark):
+    numbers = (f"int(1 + id % {3 + no}) AS {name}" for no, name in enumerate([LABEL, *ROLES.numeric]))
+    codes = (f"string(id % 2) AS {name}" for name in dict.fromkeys([*ROLES.categorical, *FLIGHT_KEY]))
+    prepared = spark.range(60).selectExpr("id AS record_id", *numbers, *codes)
+    experiments = Experiment.for_each_norm(prepared, ["fwe"], [1, None])
+    scaled, plain = (own.vectors.rows.orderBy("record_id") for own in experiments)
+    assert sorted(scaled.inputFiles()) == sorted(plain.inputFiles())
+    for ours, raw in zip(scaled.collect(), plain.collect(), strict=True):
+        assert raw.slot_values[0] == raw[ROLES.numeric[0]]
+        assert ours.slot_values == pytest.approx(np.divide(raw.slot_values, sum(raw.slot_values)))
