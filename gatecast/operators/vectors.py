@@ -44,7 +44,9 @@ class Vectors:
 
     def entries(self, *keep: str) -> DataFrame:
         """One row per non-zero value: the ``keep`` expressions, ``slot`` and ``value``."""
-        return self.rows.selectExpr(*keep, "inline(arrays_zip(slots, slot_values)) AS (slot, value)")
+        # Fused with the explode, the values would be computed again for each slot; zipped, each would be boxed.
+        listed = unfused(self.rows).selectExpr("*", "posexplode_outer(slots) AS (_place, _slot)")
+        return listed.where("_place >= 0").selectExpr(*keep, "_slot AS slot", "get(slot_values, _place) AS value")
 
     def look_up(self, table: LookupTable) -> tuple[DataFrame, list[str]]:
         """Add the table's value for a row's first, second and further slot, and name the columns.

@@ -121,3 +121,10 @@ def test_experiments_that_differ_only_in_scaling_read_one_table(spark):
     for ours, raw in zip(scaled.collect(), plain.collect(), strict=True):
         assert raw.slot_values[0] == raw[ROLES.numeric[0]]
         assert ours.slot_values == pytest.approx(np.divide(raw.slot_values, sum(raw.slot_values)))
+
+
+def test_the_values_of_vectors_are_listed_without_a_struct_for_each(spark):
+    vectors = vectors_of(spark, [[0, 2, -3], [0, 0, 0], [4, 0, 0]], i=[0, 1, 2])
+    entries = vectors.with_rows(stage(vectors.rows, "vectors")).entries("i + 1 AS row_no")
+    assert sorted(map(tuple, entries.collect())) == [(1, 1, 2), (1, 2, -3), (3, 0, 4)]
+    assert "arrays_zip" not in plan_of(entries)
