@@ -3,9 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatecast.operators.cleaning import Cleaner, drop_repeats, mark_new_rows
-from gatecast.plans import limits
+from gatecast.plans import copies, limits
 from gatecast.plans.copies import gather_copies
 from gatecast.plans.staging import stage
 from gatecast.sources.tables import local_table
@@ -41,3 +42,24 @@ def test_repeats_are_dropped_in_bounded_tasks(large):
     distinct = drop_repeats(large)
     assert plan_of(distinct).count("hashpartitioning") == 1 and distinct.rdd.getNumPartitions() > 8
     assert_same_rows(distinct.collect(), set(ROWS))
+
+
+def test_only_rows_that_may_have_a_copy_are_shuffled(large, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(copies, "gather_copies", lambda df, by: gathered.append(df) or gather_copies(df, by))
+    assert_same_rows(drop_repeats(large).collect(), set(ROWS))
+    assert set(gathered[0].collect()) == {row for row, n in Counter(ROWS).items() if n > 1}
+
+
+def test_rows_whose_hashes_collide_all_stay(large, either_plan, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.expr("coalesce(bigint(number), 0L)"))
+    assert_same_rows(drop_repeats(large).collect(), set(ROWS))
+
+
+def test_texts_that_a_collation_makes_equal_are_repeats(large):
+    names = large.selectExpr("collate(IF(name = '7', 'HUB', name), 'UTF8_LCASE') AS name")
+    assert drop_repeats(names).count() == len({name for name, _ in ROWS}) - 1
+
+
+def test_rows_that_may_change_between_two_reads_are_read_once(large):
+    assert "Union" not in plan_of(drop_repeats(large.where("rand() < 0.5")))

@@ -7,13 +7,17 @@ import pytest
 
 from gatecast.flights.experiment import Experiment
 from gatecast.flights.schema import FLIGHT_KEY, LABEL, ROLES
+from gatecast.functions.sql import packed
 from gatecast.models import tree_training
 from gatecast.models.evaluation import predict
 from gatecast.models.linear import LinearModel
-from gatecast.models.thresholds import with_steps
+from gatecast.models.thresholds import candidate_thresholds, with_steps
 from gatecast.models.training import Candidate, TrainingSet, TreeSettings
 from gatecast.models.trees import Node, TreeModel
+from gatecast.operators.encoding import CategoryIndex, assemble
+from gatecast.operators.selection import Selection
 from gatecast.operators.vectors import Vectors
+from gatecast.plans import limits, ranking
 from gatecast.plans.staging import stage
 from tests import brute_force
 from tests.support import plan_of, selection_of, vectors_of
@@ -128,3 +132,60 @@ def test_the_values_of_vectors_are_listed_without_a_struct_for_each(spark):
     entries = vectors.with_rows(stage(vectors.rows, "vectors")).entries("i + 1 AS row_no")
     assert sorted(map(tuple, entries.collect())) == [(1, 1, 2), (1, 2, -3), (3, 0, 4)]
     assert "arrays_zip" not in plan_of(entries)
+
+
+@pytest.fixture(scope="module")
+def assembled(spark):
+    inputs = ("id % 7 - 3 AS a", "id % 11 AS b", "int(nullif(id % 5, 2)) AS c", "int(id % 3) AS d")
+    rows = spark.range(300).selectExpr("id AS record_id", "0 AS fold", "id % 7 * (id % 5) + id % 3 AS label", *inputs)
+    return assemble(stage(rows, "inputs"), ["a", "b"], {"c": range(2, 6), "d": range(6, 9)}, norm=1).where("label != 1")
+
+
+@pytest.mark.parametrize("largest", [0, 10, 32, 2**31 - 1])
+def test_packed_numbers_are_read_back(spark, largest):
+    numbers = [largest, -1, 0, -largest] * 5
+    words, unpacked = packed("word", map(str, numbers), largest)
+    stored = spark.range(1).selectExpr(*(f"{sql} AS {name}" for name, sql in words.items()))
+    assert list(stored.selectExpr(*unpacked).first()) == numbers
+
+
+def test_a_forest_grows_alike_from_places_and_stores_no_arrays(assembled, either_plan, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(tree_training, "stage", lambda df, label: stored.update({label: df}) or stage(df, label))
+    forest, selection = Candidate("none", TreeSettings(num_trees=3, max_depth=2)), Selection.of_all(assembled)
+    ours, searched = (
+        tree_training.TreeTrainer(TrainingSet(vectors, "label", selection)).fit([forest])
+        for vectors in (assembled, assembled.with_rows(assembled.rows))
+    )
+    assert ours == searched and "array" not in stored["binned"].schema.simpleString()
+
+
+def test_assembled_values_are_listed_without_removing_zeros_from_arrays(assembled):
+    expected = sorted(assembled.with_rows(assembled.rows).entries().collect())
+    for entries in (assembled.entries(), assembled.entries_by_value()):
+        assert sorted(entries.collect()) == expected and "array_remove" not in plan_of(entries)
+
+
+def test_a_tree_reads_assembled_values_without_searching(assembled):
+    tree = {i: Node(1, i, i % 10, i % 5 / 20 - 0.02) if i < 32 else Node(1, -i) for i in range(1, 64)}
+    models = {"p": TreeModel([tree])}
+    ours, searched = (predict(own, models) for own in (assembled, assembled.with_rows(assembled.rows)))
+    assert "array_position" not in plan_of(ours) and ours.columns == searched.columns
+    assert sorted(ours.collect()) == sorted(searched.collect())
+
+
+def test_only_slots_too_long_for_a_task_are_ranked_in_ranges(spark, set_limit, monkeypatch):
+    entries = vectors_of(spark, np.column_stack([X[:, 0], X[:, 1].round(1)])).entries()
+    expected, ranged = sorted(candidate_thresholds(entries, len(X), 8).collect()), []
+    set_limit(limits.WINDOW_ROWS, 100)
+    monkeypatch.setattr(ranking, "stage", lambda df, label: ranged.append(df) or stage(df, label))
+    assert sorted(candidate_thresholds(entries, len(X), 8).collect()) == expected
+    assert {row.slot for row in ranged[0].collect()} == {0}
+
+
+def test_categories_are_restored_from_their_stored_numbers(spark, either_plan):
+    rows = spark.createDataFrame([(0, "b", None), (1, "", None), (2, "b", None)], "i int, code string, gap string")
+    index = CategoryIndex.fit(rows, ["code", "gap"])
+    stored = index.stage(index.transform(rows).drop("code", "gap"))
+    assert len(spark.read.parquet(*stored.inputFiles()).columns) == 2
+    assert sorted(index.restore(stored).select(*rows.columns).collect()) == rows.collect()
