@@ -189,6 +189,8 @@ class TreeTrainer:
         """The rows with their ``draws`` for each seed, and the ``steps`` of their ``slots``. Step 0 is never summed.
 
         Parquet stores a few long numbers much faster than arrays of many short ones, so they are packed.
+        A forest's rows are also ordered by the value that their one-hot slots share. A task then
+        meets only a few steps of each slot, and has far fewer sums to hold and to shuffle.
         """
         vectors, drawn = self._training.vectors, {f"_drawn_{no}": _draws(seed) for no, seed in enumerate(seeds)}
         slot_words, slots = packed("_slots", (slot for slot, _ in vectors.places), vectors.width)
@@ -198,7 +200,12 @@ class TreeTrainer:
         rows = with_steps(vectors, thresholds, max_bins)
         rows = with_long_columns(rows, slot_words | step_words | drawn, per_method=6)
         computed = (f"{sql} AS {name}" for name, sql in (plain | draw_words).items())
-        stored = stage(rows.selectExpr(*computed, *slot_words, *step_words), "binned")
+        rows = rows.selectExpr(*computed, *slot_words, *step_words, f"{vectors.places[-1][1]} AS last_value")
+        if len(seeds) > 1 and self._has_many_rows:
+            # Finding the ranges reads the rows a second time, which must not bin them again.
+            ranged = stage(rows, "unsorted").repartitionByRange("last_value", *draw_words)
+            rows = ranged.sortWithinPartitions("last_value")
+        stored = stage(rows.drop("last_value"), "binned")
         arrays = {"slots": slots, "steps": steps, "draws": draws}
         return stored.selectExpr(*plain, *(f"{array(numbers)} AS {name}" for name, numbers in arrays.items()))
 

@@ -160,6 +160,15 @@ def test_a_forest_grows_alike_from_places_and_stores_no_arrays(assembled, either
     assert ours == searched and "array" not in stored["binned"].schema.simpleString()
 
 
+def test_many_rows_of_a_forest_are_stored_in_the_order_of_their_steps(spark, set_limit):
+    set_limit(limits.WINDOW_ROWS, 100)
+    vectors = vectors_of(spark, X[:, :1], label=X[:, 1], record_id=np.arange(len(X)))
+    trainer = tree_training.TreeTrainer(TrainingSet(vectors, "label", Selection.of_all(vectors)))
+    binned = trainer._binned(trainer._thresholds(8), 8, [1, 2], 1)
+    files = binned.selectExpr("input_file_name() AS file", "steps[0] AS step").toPandas().groupby("file")
+    assert files.size().sum() == len(X) and files.step.is_monotonic_increasing.all()
+
+
 def test_assembled_values_are_listed_without_removing_zeros_from_arrays(assembled):
     expected = sorted(assembled.with_rows(assembled.rows).entries().collect())
     for entries in (assembled.entries(), assembled.entries_by_value()):
