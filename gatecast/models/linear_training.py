@@ -13,6 +13,7 @@ keeps a small spread around a large value from drowning in rounding.
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
+from itertools import product
 from statistics import median_low
 from typing import NamedTuple
 
@@ -36,6 +37,7 @@ from gatecast.models.training import (
     require_rows_in_every_fold,
 )
 from gatecast.operators.vectors import Vectors, value_in
+from gatecast.plans.codegen import unfused
 from gatecast.plans.concurrency import concurrently
 from gatecast.plans.limits import DENSE_SLOTS
 from gatecast.plans.lookup import LookupTable, look_up
@@ -61,23 +63,27 @@ class LinearTrainer:
         self._training = training
         self._rows: dict[str, DataFrame] = {}
         self._moments: dict[tuple[str, bool], Moments] = {}
+        self._solved: dict[tuple[Candidate, int | None], Solution] = {}
 
     def fit(self, candidates: Sequence[Candidate]) -> list[LinearModel]:
         """Each candidate, fitted on all folds."""
         require_rows(len(self._folds))
         self._stage_rows(candidates)
         spark, kept = self._training.spark, self._training.selection.slots
-        solved = self._solve_wide(candidates, [None])
+        self._solve_wide([(candidate, None) for candidate in candidates])
 
         def fit_one(candidate: Candidate) -> LinearModel:
-            fitted = solved.get((candidate, None)) or _solution_of(self._fit_without(None, *candidate))
+            fitted = self._solved.get((candidate, None)) or _solution_of(self._fit_without(None, *candidate))
             slots = kept[candidate.selector]
             return LinearModel.of(spark, *_unshifted(fitted, slots, self._shifts), slots)
 
         return concurrently(spark, *(partial(fit_one, candidate) for candidate in candidates))
 
     def cross_validate(self, candidates: Sequence[Candidate]) -> list[list[FoldError]]:
-        """Each candidate's error on every fold when it is fitted on the others."""
+        """Each candidate's error on every fold when it is fitted on the others.
+
+        Ridge takes hundreds of passes over wide sums, so its refit on all folds is solved in the same ones.
+        """
         folds = range(self._training.n_folds)
         require_rows_in_every_fold([fold in self._folds for fold in folds])
         self._stage_rows(candidates)
@@ -93,30 +99,32 @@ class LinearTrainer:
         selectors = dict.fromkeys(c.selector for c in candidates if not _is_wide(self._training, c.selector))
         found = concurrently(self._training.spark, *(partial(validate, s, fold) for s in selectors for fold in folds))
         errors = {key: error for some in found for key, error in some.items()}
-        for (candidate, fold), solution in self._solve_wide(candidates, folds).items():
-            n_rows = self._folds[fold].n_rows
+        wide = [c for c in candidates if _is_wide(self._training, c.selector)]
+        self._solve_wide([*product(wide, folds), *((c, None) for c in wide if not c.settings.elastic_net_param)])
+        for candidate, fold in product(wide, folds):
+            n_rows, solution = self._folds[fold].n_rows, self._solved[candidate, fold]
             errors[candidate, fold] = FoldError(n_rows, math.sqrt(solution.squared_error / n_rows))
         return [[errors[candidate, fold] for fold in folds] for candidate in candidates]
 
-    def _solve_wide(
-        self, candidates: Sequence[Candidate], held_out: Sequence[int | None]
-    ) -> dict[tuple[Candidate, int | None], Solution]:
-        """Each candidate of a wide selector, fitted without each of the ``held_out`` folds in turn."""
+    def _solve_wide(self, wanted: Sequence[tuple[Candidate, int | None]]) -> None:
+        """Fit each candidate of a wide selector without the fold beside it, unless that was done before."""
 
         def solve_all(selector: str, moments: Moments) -> Iterable[tuple]:
-            keys = [(c, fold) for c in dict.fromkeys(candidates) if c.selector == selector for fold in held_out]
+            keys = [(c, fold) for c, fold in missing if c.selector == selector]
             if not by_fold:
                 fits = concurrently(spark, *(partial(solve_each_part, moments, c.settings) for c, _ in keys))
                 return zip(keys, (solved[0] for solved in fits), strict=True)
-            problems = [Problem(c.settings, folds - {fold}, folds & {fold}) for c, fold in keys]
+            problems = [Problem(c.settings, parts - {fold}, parts & {fold}) for c, fold in keys]
             return zip(keys, solve(moments, problems), strict=True)
 
-        by_fold = any(fold is not None for fold in held_out)
-        spark, folds, sizes = self._training.spark, set(self._folds), self._training.selection.sizes
-        wide = dict.fromkeys(c.selector for c in candidates if _is_wide(self._training, c.selector))
+        missing = [key for key in dict.fromkeys(wanted) if key not in self._solved]
+        by_fold = any(fold is not None for _, fold in missing)
+        spark, sizes = self._training.spark, self._training.selection.sizes
+        parts = set(self._folds) if by_fold else {0}
+        wide = dict.fromkeys(c.selector for c, _ in missing if _is_wide(self._training, c.selector))
         widest_first = sorted(wide, key=sizes.get, reverse=True)
         actions = [partial(solve_all, s, self._moments_of(s, by_fold)) for s in widest_first]
-        return dict(pair for pairs in concurrently(spark, *actions) for pair in pairs)
+        self._solved.update(pair for pairs in concurrently(spark, *actions) for pair in pairs)
 
     def _moments_of(self, selector: str, by_fold: bool) -> Moments:
         """The sums of each fold, or else the fewer sums of all folds together.
@@ -192,15 +200,28 @@ def fit_per_group(training: TrainingSet, candidate: Candidate, by: str) -> Group
 def _parts(training: TrainingSet, by: str) -> dict[int, Part]:
     """The part for each number in the column ``by``. A part has at most ``max_active`` dense slots."""
     vectors, label = training.vectors, f"double({quoted(training.label)})"
+    if vectors.placed is not None:
+        return _placed_parts(vectors, label, by)
     labels = vectors.rows.groupBy(by).agg(F.count("*"), F.expr(f"min({label})")).collect()
     parts = {number: Part(n_rows, {LABEL_SLOT: smallest}) for number, n_rows, smallest in labels}
     sizes = local_table(training.spark, (row[:2] for row in labels), f"{by} long, n_rows long")
-    listed = vectors.entries(by).groupBy(by, "slot").agg(F.count("*").alias("n_rows"), F.min("value"))
+    # With the part first, the keys of neighbouring slots would collide in Spark's fast hash table.
+    listed = vectors.entries(by).groupBy("slot", by).agg(F.count("*").alias("n_rows"), F.min("value"))
     for number, _, slot, smallest in listed.join(sizes, [by, "n_rows"], "semi").collect():
         parts[number].shifts[slot] = smallest
     return parts
 
 
+def _placed_parts(vectors: Vectors, label: str, by: str) -> dict[int, Part]:
+    """The same in one pass: a slot is dense if its place never holds anything else."""
+    bounds = (F.expr(f"struct(min({slot}), max({slot}), min({value}))") for slot, value in vectors.places)
+    found = unfused(vectors.placed).groupBy(by).agg(F.count("*"), F.expr(f"min({label})"), *bounds)
+    return {
+        number: Part(n_rows, {LABEL_SLOT: smallest} | {low: value for low, high, value in places if low == high >= 0})
+        for number, n_rows, smallest, *places in found.collect()
+    }
+
+
 def _summed(training: TrainingSet, selector: str, by: str, shifts: Mapping[int, Mapping[int, float]]) -> Moments:
     """A selector's sums for each part, less that part's shifts."""
     return Moments.of(training.vectors, quoted(training.label), by, training.selection.slots[selector], shifts)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.operators.vectors import Vectors
+from gatecast.plans.chunks import in_chunks
 from gatecast.plans.limits import BROADCAST_BYTES
 from gatecast.plans.lookup import LookupTable, look_up
 from gatecast.plans.staging import stage
@@ -31,6 +32,9 @@ SUM_BYTES = 32
 SUMS_PER_TASK = 500_000
 MIN_SUMS_PER_BLOCK = 2**16
 
+# The sums of a slot that meets very many others are dealt to tasks in pieces of at most this length.
+LONGEST_RUN = 4096
+
 # The results of more tasks than this are added up in the cluster before they are collected.
 MAX_COLLECTED_TASKS = 64
 
@@ -56,9 +60,10 @@ class Moments:
 
         ``shifts`` has, for every part, what to subtract first from the ``LABEL_SLOT`` and from some other slots.
         """
-        parts, size, n_places = np.array(sorted(shifts), np.int64), len(slots) + 2, vectors.max_active
-        rows_per_chunk = VALUES_PER_CHUNK // (n_places + 2)
-        numbers = np.full(vectors.width, -1, np.int32)
+        parts, size, columns = np.array(sorted(shifts), np.int64), len(slots) + 2, vectors.places
+        rows_per_chunk = VALUES_PER_CHUNK // (len(columns) + 2)
+        # The extra number is that of slot -1, which marks an empty place.
+        numbers = np.full(vectors.width + 1, -1, np.int32)
         numbers[slots] = np.arange(len(slots))
         label_shifts = np.array([shifts[part][LABEL_SLOT] for part in parts])
         shifted = [[slot for slot in shifts[part] if slot != LABEL_SLOT and numbers[slot] >= 0] for part in parts]
@@ -70,10 +75,8 @@ class Moments:
 
         def by_place(chunk: pa.RecordBatch, part_nos: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
             """The rows' first, second and further slot, each with its shifted value. That is 0 if it is not kept."""
-            is_listed = np.arange(n_places) < chunk["slots"].value_lengths().to_numpy()[:, None]
-            kept, values = np.full(is_listed.T.shape, -1, np.int32), np.zeros(is_listed.T.shape)
-            kept.T[is_listed] = numbers[chunk["slots"].flatten().to_numpy()]
-            values.T[is_listed] = chunk["slot_values"].flatten().to_numpy()
+            kept = np.array([numbers[chunk[slot].to_numpy()] for slot, _ in columns])
+            values = np.array([chunk[value].to_numpy() for _, value in columns])
             values[kept < 0] = 0
             places = list(zip(kept, values, strict=True))
             for slot, shift in zip(shifted_slots, slot_shifts, strict=True):
@@ -99,7 +102,7 @@ class Moments:
             for chunk in in_chunks(batches, rows_per_chunk):
                 yield from sums_of(chunk)
 
-        rows = vectors.rows.selectExpr(f"bigint({by}) AS part", f"double({label}) AS label", "slots", "slot_values")
+        rows = vectors.by_place().selectExpr(f"bigint({by}) AS part", f"double({label}) AS label", *chain(*columns))
         sums = rows.mapInArrow(sum_chunks, "part long, pair long, total double")
         sums = sums.groupBy("part", "pair").agg(F.sum("total").alias("total"))
         halves = (f"int(pair DIV {size}) AS low", f"int(pair % {size}) AS high")
@@ -136,32 +139,37 @@ class Moments:
             for batch in in_chunks(batches, sums_per_block):
                 parts, *columns = (column.to_numpy() for column in batch.columns)
                 for part in np.unique(parts):
-                    packed = ([column[parts == part].tobytes()] for column in columns)
-                    yield pa.record_batch([[part], *packed], batch.column_names)
+                    low, high, total = (column[parts == part] for column in columns)
+                    starts = np.flatnonzero(np.diff(low, prepend=-1))
+                    runs = np.array([low[starts], starts, np.diff(starts, append=len(low))], np.int32)
+                    packed = ([column.tobytes()] for column in (runs, high, total))
+                    yield pa.record_batch([[part], *packed], ["part", "runs", "high", "total"])
 
         def multiply(blocks: Iterable[tuple], vectors: np.ndarray, users: Mapping[int, Sequence[int]]) -> np.ndarray:
-            products, size = np.zeros_like(vectors), vectors.shape[1]
-            for part, *halves, totals in blocks:
+            """The sums of one low slot form a run, which is added up in one go and needs that slot's value once."""
+            products = np.zeros_like(vectors)
+            for part, runs, highs, totals in blocks:
                 if part not in users:
                     continue
-                low, high = (np.frombuffer(half, np.int32).astype(np.intp) for half in halves)
-                total = np.frombuffer(totals)
+                low, starts, lengths = np.frombuffer(runs, np.int32).astype(np.intp).reshape(3, -1)
+                high, total = np.frombuffer(highs, np.int32).astype(np.intp), np.frombuffer(totals)
                 for no in users[part]:
-                    products[no] += np.bincount(low, total * vectors[no].take(high), size)
-                    products[no] += np.bincount(high, total * vectors[no].take(low), size)
+                    products[no, low] += np.add.reduceat(total * vectors[no].take(high), starts)
+                    products[no] += np.bincount(high, total * vectors[no, low].repeat(lengths), vectors.shape[1])
             return products
 
         # Every sum is applied in both directions, so those on the diagonal are halved.
         table = self.table.withColumn("total", F.expr("IF(low = high, total / 2, total)"))
         spark, n_sums = table.sparkSession, table.count()
         if n_sums * SUM_BYTES <= BROADCAST_BYTES.of(spark):
-            batches = in_blocks(table.toArrow().sort_by("part").to_batches(sums_per_block))
+            in_order = table.toArrow().sort_by([("part", "ascending"), ("low", "ascending")])
+            batches = in_blocks(in_order.to_batches(sums_per_block))
             yield partial(multiply, [tuple(row.values()) for batch in batches for row in batch.to_pylist()])
             return
 
         n_tasks = min(math.ceil(n_sums / SUMS_PER_TASK), spark.sparkContext.defaultParallelism)
-        dealt = table.repartition(n_tasks, "low", "high").sortWithinPartitions("part")
-        packed = dealt.mapInArrow(in_blocks, "part long, low binary, high binary, total binary")
+        dealt = table.repartition(n_tasks, "low", F.expr(f"high DIV {LONGEST_RUN}")).sortWithinPartitions("part", "low")
+        packed = dealt.mapInArrow(in_blocks, "part long, runs binary, high binary, total binary")
         blocks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
 
         def in_cluster(vectors: np.ndarray, users: Mapping[int, Sequence[int]]) -> np.ndarray:
@@ -177,19 +185,6 @@ class Moments:
             blocks.unpersist()
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """The batches, joined so that all but the last have at least ``n_rows``."""
-    waiting, n_waiting = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_waiting += len(batch)
-        if n_waiting >= n_rows:
-            chunk, waiting, n_waiting = pa.concat_batches(waiting), [], 0
-            yield chunk
-    if n_waiting:
-        yield pa.concat_batches(waiting)
-
-
 def sum_by_cell(cells: np.ndarray, values: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells and their sums, without cells that hold only zeros. Few cells need no hash table."""
     if n_cells <= 4 * len(cells):

@@ -8,7 +8,7 @@ import pytest
 from gatecast.flights.experiment import Experiment
 from gatecast.flights.schema import FLIGHT_KEY, LABEL, ROLES
 from gatecast.functions.sql import packed
-from gatecast.models import tree_training
+from gatecast.models import linear_training, tree_training
 from gatecast.models.evaluation import predict
 from gatecast.models.linear import LinearModel
 from gatecast.models.thresholds import candidate_thresholds, with_steps
@@ -198,3 +198,10 @@ def test_categories_are_restored_from_their_stored_numbers(spark, either_plan):
     stored = index.stage(index.transform(rows).drop("code", "gap"))
     assert len(spark.read.parquet(*stored.inputFiles()).columns) == 2
     assert sorted(index.restore(stored).select(*rows.columns).collect()) == rows.collect()
+
+
+def test_dense_slots_of_assembled_vectors_are_found_without_a_row_per_value(assembled, monkeypatch):
+    training = TrainingSet(assembled, "label", Selection.of_all(assembled))
+    expected = linear_training._parts(training.with_rows(assembled.rows), "d")
+    monkeypatch.setattr(Vectors, "entries", lambda *_: pytest.fail("each value became a row"))
+    assert linear_training._parts(training, "d") == expected and 7 in expected[1].shifts

@@ -128,3 +128,17 @@ def test_a_fit_on_few_sums_starts_no_job_per_iteration(training, set_limit, monk
     set_limit(limits.DENSE_SLOTS, 0)
     monkeypatch.setattr(Moments, "multiplier", lambda _: pytest.fail("the driver ran the iterations"))
     assert weights_of(Tuner(training).fit(grid)["ridge"]) == pytest.approx(expected, abs=1e-7)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 100])
+def test_ridge_is_refitted_in_the_passes_that_validate_it(spark, training, set_limit, monkeypatch, broadcast_bytes):
+    narrow = TrainingSet(training.vectors, "label", selection_of(spark, {"few": [0, 2, 3]}))
+    ridge = Candidate("few", LinearSettings(0.1))
+    [expected] = linear_training.LinearTrainer(narrow).fit([ridge])
+    set_limit(limits.DENSE_SLOTS, 0)
+    set_limit(limits.BROADCAST_BYTES, broadcast_bytes)
+    trainer = linear_training.LinearTrainer(narrow)
+    trainer.cross_validate([ridge])
+    monkeypatch.setattr(trainer, "_moments_of", lambda *_: pytest.fail("the sums were read again"))
+    [found] = trainer.fit([ridge])
+    assert [found.intercept, *weights_of(found)] == pytest.approx([expected.intercept, *weights_of(expected)])
