@@ -111,7 +111,7 @@ class LinearTrainer:
 
         def solve_all(selector: str, moments: Moments) -> Iterable[tuple]:
             keys = [(c, fold) for c, fold in missing if c.selector == selector]
-            if not by_fold:
+            if not by_fold and moments.suit_one_task():
                 fits = concurrently(spark, *(partial(solve_each_part, moments, c.settings) for c, _ in keys))
                 return zip(keys, (solved[0] for solved in fits), strict=True)
             problems = [Problem(c.settings, parts - {fold}, parts & {fold}) for c, fold in keys]

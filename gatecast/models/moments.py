@@ -30,6 +30,7 @@ VALUES_PER_CHUNK = 3_000_000
 
 SUM_BYTES = 32
 SUMS_PER_TASK = 500_000
+MAX_SUMS_PER_TASK = 4_000_000
 MIN_SUMS_PER_BLOCK = 2**16
 
 # The sums of a slot that meets very many others are dealt to tasks in pieces of at most this length.
@@ -124,6 +125,10 @@ class Moments:
         sums = self.table.groupBy("low", "high").agg(F.sum("total").alias("total"))
         return Moments(stage(sums.selectExpr("0L AS part", "*"), "moments"), self.width)
 
+    def suit_one_task(self) -> bool:
+        """Whether the sums are too few to be worth dealing to several tasks."""
+        return self.table.count() <= SUMS_PER_TASK
+
     def squares(self) -> dict[int, np.ndarray]:
         """The diagonal of each part's matrix."""
         parts = self.table.where("low = high").toArrow().to_pandas().groupby("part")
@@ -167,7 +172,8 @@ class Moments:
             yield partial(multiply, [tuple(row.values()) for batch in batches for row in batch.to_pylist()])
             return
 
-        n_tasks = min(math.ceil(n_sums / SUMS_PER_TASK), spark.sparkContext.defaultParallelism)
+        n_cores = min(math.ceil(n_sums / SUMS_PER_TASK), spark.sparkContext.defaultParallelism)
+        n_tasks = n_cores * math.ceil(n_sums / n_cores / MAX_SUMS_PER_TASK)
         dealt = table.repartition(n_tasks, "low", F.expr(f"high DIV {LONGEST_RUN}")).sortWithinPartitions("part", "low")
         packed = dealt.mapInArrow(in_blocks, "part long, runs binary, high binary, total binary")
         blocks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)

@@ -142,3 +142,18 @@ def test_ridge_is_refitted_in_the_passes_that_validate_it(spark, training, set_l
     monkeypatch.setattr(trainer, "_moments_of", lambda *_: pytest.fail("the sums were read again"))
     [found] = trainer.fit([ridge])
     assert [found.intercept, *weights_of(found)] == pytest.approx([expected.intercept, *weights_of(expected)])
+
+
+def test_many_sums_of_one_model_are_dealt_to_tasks_of_bounded_size(spark, training, set_limit, monkeypatch):
+    narrow = TrainingSet(training.vectors, "label", selection_of(spark, {"few": [0, 2, 3]}))
+    grid = {"ridge": Candidate("few", LinearSettings(0.1))}
+    expected = weights_of(Tuner(narrow).fit(grid)["ridge"])
+    set_limit(limits.DENSE_SLOTS, 0)
+    set_limit(limits.BROADCAST_BYTES, 100)
+    monkeypatch.setattr(moments, "SUMS_PER_TASK", 1)
+    monkeypatch.setattr(moments, "MAX_SUMS_PER_TASK", 2)
+    frame, n_tasks = type(training.vectors.rows), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, n, *by: n_tasks.append(n) or repartition(df, n, *by))
+    assert weights_of(Tuner(narrow).fit(grid)["ridge"]) == pytest.approx(expected)
+    assert n_tasks == [8]
